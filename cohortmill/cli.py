@@ -1,0 +1,177 @@
+"""The command line: the daily refresh, its two stages, table versions, and every query by name.
+
+Cluster settings are not its business; they come from ``spark-submit`` or ``spark-defaults.conf``.
+"""
+
+import argparse
+import inspect
+import json
+import logging
+from collections.abc import Callable, Sequence
+from dataclasses import asdict
+
+from pyspark.sql import DataFrame, SparkSession
+
+from cohortmill.cohorts import queries as cohorts
+from cohortmill.estimates import queries as estimates
+from cohortmill.landing import queries as landing
+from cohortmill.models import queries as models
+from cohortmill.plans import queries as plans
+from cohortmill.plans.extract import run_extract
+from cohortmill.plans.publish import run_publish
+from cohortmill.plans.refresh import ENVIRONMENTS, RefreshConfig, RefreshFailed, run_refresh
+from cohortmill.quality import queries as quality
+from cohortmill.scores import queries as scores
+from cohortmill.sources import catalog
+from cohortmill.sources.csv import CsvSource
+from cohortmill.sources.parquet import write_parquet
+from cohortmill.streaming import queries as streaming
+
+_QUERY_MODULES = (plans, landing, quality, cohorts, scores, estimates, models, streaming)
+_REFRESH_OVERRIDES = (
+    "source_root",
+    "destination_root",
+    "degrees_file",
+    "output_prefix",
+    "database",
+    "table",
+    "catalog",
+    "provider",
+)
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return the process's exit status."""
+    arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("cohortmill").setLevel(logging.INFO)
+    try:
+        arguments.run(arguments)
+    except RefreshFailed as failure:
+        _print_json(failure.report.summary())
+        return 1
+    return 0
+
+
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every public function of the packages' ``queries`` modules, by its name."""
+    return {
+        name: function
+        for module in _QUERY_MODULES
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and not name.startswith("_")
+    }
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="cohortmill", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def command(name: str, run: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
+        subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        subparser.set_defaults(run=run)
+        return subparser
+
+    refresh = command("refresh", _refresh)
+    refresh.add_argument("base", help="the URI under which each environment has its folders")
+    refresh.add_argument("--environment", choices=ENVIRONMENTS, default=ENVIRONMENTS[0])
+    refresh.add_argument("--results-file", default=RefreshConfig.results_file)
+    for name in _REFRESH_OVERRIDES:
+        refresh.add_argument("--" + name.replace("_", "-"))
+
+    extract = command("extract", _extract)
+    for name in ("results_file", "degrees_file", "output"):
+        extract.add_argument(name)
+    for reader in (refresh, extract):
+        reader.add_argument("--schema", help="the results' types as DDL; saves inferring them")
+
+    publish = command("publish", _publish)
+    publish.add_argument("folder")
+    versions = command("versions", _versions)
+    rollback = command("rollback", _rollback)
+    rollback.add_argument("version", type=int)
+    for on_table in (publish, versions, rollback):
+        for name in ("--warehouse", "--database", "--table"):
+            on_table.add_argument(name, required=True)
+        on_table.add_argument("--catalog")
+        on_table.add_argument("--provider", default="parquet")
+
+    command("list", _list)
+    query = command("query", _query)
+    query.add_argument("name", choices=named_queries(), metavar="NAME")
+    query.add_argument("tables_dir", help="the folder that holds the tables as <name>.parquet")
+    query.add_argument("--output", help="a folder to replace with the whole result, as Parquet")
+    return parser
+
+
+def _refresh(arguments: argparse.Namespace) -> None:
+    """Extract the cohort and publish it."""
+    overrides = {name: getattr(arguments, name) for name in _REFRESH_OVERRIDES}
+    config = RefreshConfig.for_environment(
+        arguments.environment,
+        arguments.base,
+        results_file=CsvSource(arguments.results_file, arguments.schema),
+        **{name: value for name, value in overrides.items() if value is not None},
+    )
+    _print_json(run_refresh(_session(), config).summary())
+
+
+def _extract(arguments: argparse.Namespace) -> None:
+    """Write the decoded cohort of a CSV export to a Parquet folder."""
+    results = CsvSource(arguments.results_file, arguments.schema)
+    _print_json(asdict(run_extract(_session(), results, arguments.degrees_file, arguments.output)))
+
+
+def _publish(arguments: argparse.Namespace) -> None:
+    """Create or replace a table from a Parquet folder, and show its size and ten of its rows."""
+    report = run_publish(_session(), arguments.folder, _target(arguments))
+    _print_json({**vars(report), "sample": [row.asDict() for row in report.sample]})
+
+
+def _versions(arguments: argparse.Namespace) -> None:
+    """List the published versions of a table."""
+    spark, target = _session(), _target(arguments)
+    current = catalog.current_version(spark, target)
+    for version in catalog.list_versions(spark, target):
+        rows = catalog.read_version(spark, target, version.number).count()
+        print(f"{version.number}\t{rows} rows" + ("\tcurrent" if version == current else ""))
+
+
+def _rollback(arguments: argparse.Namespace) -> None:
+    """Make an earlier version of a table the current one."""
+    catalog.roll_back(_session(), _target(arguments), arguments.version)
+
+
+def _list(_: argparse.Namespace) -> None:
+    """List the queries."""
+    for name, function in named_queries().items():
+        print(f"{name:27}{inspect.getdoc(function).splitlines()[0]}")
+
+
+def _query(arguments: argparse.Namespace) -> None:
+    """Run a query on a folder of tables, and store its result or show the first rows."""
+    result = named_queries()[arguments.name](_session(), arguments.tables_dir)
+    if arguments.output:
+        write_parquet(result, arguments.output)
+    else:
+        result.show()
+
+
+def _session() -> SparkSession:
+    return SparkSession.builder.getOrCreate()
+
+
+def _target(arguments: argparse.Namespace) -> catalog.TableTarget:
+    return catalog.TableTarget(
+        warehouse=arguments.warehouse,
+        database=arguments.database,
+        table=arguments.table,
+        catalog=arguments.catalog,
+        provider=arguments.provider,
+    )
+
+
+def _print_json(content: dict) -> None:
+    print(json.dumps(content, indent=2, default=str))

@@ -1,6 +1,6 @@
 """Finished sittings grouped into profiles of strengths and weaknesses."""
 
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from typing import Self
 
 from pyspark.ml.clustering import KMeans
@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortmill.functions.logic import sum_of
+from cohortmill.models.store import load_fields
 from cohortmill.operators.bounded import collect_bounded
 from cohortmill.operators.scaling import Scale, fit_scales
 from cohortmill.scores.catalogue import Catalogue, sitting_scores
-from cohortmill.sources.journal import Journal
 from cohortmill.sources.workspace import materialize
 
 CLUSTERS = 4
@@ -35,16 +35,10 @@ class ProfileModel:
             "sitting_id", "to.cluster_no", "to.sq_distance"
         )
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Store the model after any earlier ones in the folder."""
-        Journal(spark, folder).append(asdict(self))
-
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
-        """The model that was saved last."""
-        saved = Journal(spark, folder).last()
-        if saved is None:
-            raise LookupError(f"no model has been saved in {folder}")
+        """The model that was saved last in a folder."""
+        saved = load_fields(spark, folder)
         return cls([Scale(**scale) for scale in saved["scales"]], saved["centres"])
 
 

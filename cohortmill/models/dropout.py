@@ -7,30 +7,63 @@ more that index describes a self-selected group.
 import logging
 from dataclasses import dataclass
 from datetime import date
+from typing import Self
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortmill.cohorts.definition import education_code
-from cohortmill.functions.logic import any_of, is_true
+from cohortmill.functions.logic import any_of, is_true, sum_of
 from cohortmill.functions.numbers import is_plausible_age
 from cohortmill.functions.times import moment
+from cohortmill.models.store import load_fields
+from cohortmill.operators.bounded import collect_bounded
 from cohortmill.scores.catalogue import Catalogue, sitting_scores
 from cohortmill.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-HASHED_FEATURES = 2**12
-PRIOR_SITTINGS = 2.0
+RIDGE = 0.001
+# Rarer categories get no weight of their own and are covered by the intercept.
+MAX_CATEGORIES = 40
+MIN_SITTINGS_PER_CATEGORY = 100
+ROC_STEPS = 1_000
 
 _OPENING_COLUMNS = ("subtest_id", "raw_score", "age", "gender", "education_level", "country")
-_NUMERIC = ("score", "score_squared", "decades_past_fifty")
-_CATEGORICAL = ("subtest", "is_valid", "gender", "education_level", "country")
+_NUMERIC = ("is_invalid", "score", "score_squared", "decades_past_fifty")
+_CATEGORICAL = ("subtest_id", "gender", "education_level", "country")
+
+
+@dataclass(frozen=True)
+class DropoutModel:
+    """A logistic regression on the numeric features and one indicator per common category."""
+
+    categories: list[tuple[str, str]]
+    weights: list[float]
+    intercept: float
+
+    def predict(self, openings: DataFrame) -> DataFrame:
+        """The ``dropout_probability`` of each row of :func:`sitting_openings`."""
+        terms = (weight * x for weight, x in zip(self.weights, _features(self.categories)))
+        probability = 1 / (1 + F.exp(-(self.intercept + sum_of(terms))))
+        return openings.select("sitting_id", "unfinished", probability.alias("dropout_probability"))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """The model that was saved last in a folder."""
+        saved = load_fields(spark, folder)
+        return cls(list(map(tuple, saved["categories"])), saved["weights"], saved["intercept"])
+
+
+@dataclass(frozen=True)
+class HeldOutQuality:
+    """Ranking and calibration. The area is None unless both outcomes occur."""
+
+    area_under_roc: float | None
+    mean_probability: float
+    unfinished_share: float
 
 
 @dataclass(frozen=True)
@@ -38,10 +71,8 @@ class DropoutForecast:
     """The sittings that the model did not learn from, and how well it did on them."""
 
     sittings: DataFrame
-    model: PipelineModel | None = None
-    area_under_roc: float | None = None
-    mean_probability: float | None = None
-    unfinished_share: float | None = None
+    model: DropoutModel | None = None
+    quality: HeldOutQuality | None = None
 
 
 def sitting_openings(results: DataFrame, catalogue: Catalogue) -> DataFrame:
@@ -52,7 +83,8 @@ def sitting_openings(results: DataFrame, catalogue: Catalogue) -> DataFrame:
     undated_last = F.col("taken_at").isNull().alias("is_undated")
     opening = F.min(F.struct(undated_last, "taken_at", *_OPENING_COLUMNS)).alias("opening")
     unfinished = any_of(F.col(subtest.column).isNull() for subtest in catalogue.core)
-    score = F.coalesce(F.when(catalogue.is_valid(), 8 * (catalogue.share_of_range() - 0.5)), F.lit(0.0))
+    is_valid = is_true(catalogue.is_valid())
+    score = F.coalesce(F.when(is_valid, catalogue.share_of_range() - 0.5), F.lit(0.0))
     age = F.when(is_plausible_age(F.col("age")), (F.col("age") - 50) / 10).otherwise(0.0)
     return (
         sitting_scores(results, catalogue.core, opening)
@@ -61,11 +93,11 @@ def sitting_openings(results: DataFrame, catalogue: Catalogue) -> DataFrame:
             "sitting_id",
             "unfinished",
             F.col("taken_at").alias("started_at"),
+            (~is_valid).cast("double").alias("is_invalid"),
             score.alias("score"),
-            (score * score).alias("score_squared"),
+            F.pow(score, 2).alias("score_squared"),
             age.alias("decades_past_fifty"),
-            F.col("subtest_id").alias("subtest"),
-            is_true(catalogue.is_valid()).alias("is_valid"),
+            "subtest_id",
             "gender",
             education_code(),
             "country",
@@ -73,44 +105,65 @@ def sitting_openings(results: DataFrame, catalogue: Catalogue) -> DataFrame:
     )
 
 
-def predict_dropout(model: PipelineModel, openings: DataFrame) -> DataFrame:
-    """Each sitting's ``dropout_probability`` under a fitted or loaded model."""
-    probability = vector_to_array("probability")[1].alias("dropout_probability")
-    return model.transform(openings).select("sitting_id", "unfinished", probability)
-
-
-def forecast_dropout(results: DataFrame, catalogue: Catalogue, train_before: date) -> DropoutForecast:
-    """Fit a logistic regression on the sittings that began before a date, and score all others.
-
-    Categories are hashed, so the model has a fixed size however many spellings the export holds.
-    """
+def forecast_dropout(
+    results: DataFrame, catalogue: Catalogue, train_before: date
+) -> DropoutForecast:
+    """Learn from the sittings that began before a date, and score all others."""
     openings = materialize(sitting_openings(results, catalogue))
     is_training = is_true(F.col("started_at") < moment(train_before))
     training, others = openings.where(is_training), openings.where(~is_training)
-    n_training = training.count()
-    if n_training == 0:
+    if training.isEmpty():
         log.warning("No sitting began before %s, so there is nothing to learn from", train_before)
         unknown = F.lit(None).cast("double").alias("dropout_probability")
         return DropoutForecast(others.select("sitting_id", "unfinished", unknown))
 
-    hasher = FeatureHasher(
-        inputCols=[*_NUMERIC, *_CATEGORICAL],
-        categoricalCols=list(_CATEGORICAL),
-        outputCol="features",
-        numFeatures=HASHED_FEATURES,
+    model = _fit(training)
+    scored = model.predict(others)
+    quality = held_out_quality(scored)
+    log.info("Dropout model on held-out sittings: %s", quality)
+    return DropoutForecast(scored, model, quality)
+
+
+def held_out_quality(scored: DataFrame) -> HeldOutQuality | None:
+    """Judge predictions in one pass, from a histogram of them; None if there are none."""
+    histogram = scored.groupBy(F.floor(F.col("dropout_probability") * ROC_STEPS)).agg(
+        F.count_if("unfinished").alias("unfinished"),
+        F.count_if(~F.col("unfinished")).alias("finished"),
+        F.sum("dropout_probability").alias("expected"),
+    )
+    unfinished = finished = expected = ranked_right = 0
+    for step in sorted(collect_bounded(histogram, ROC_STEPS + 1, "steps of probability")):
+        ranked_right += step.unfinished * (finished + step.finished / 2)
+        unfinished += step.unfinished
+        finished += step.finished
+        expected += step.expected
+    total = unfinished + finished
+    if total == 0:
+        return None
+    area = ranked_right / (unfinished * finished) if unfinished and finished else None
+    return HeldOutQuality(area, expected / total, unfinished / total)
+
+
+def _fit(training: DataFrame) -> DropoutModel:
+    commonest = (
+        training.select(*(F.col(name).cast("string") for name in _CATEGORICAL))
+        .unpivot([], list(_CATEGORICAL), "column", "value")
+        .dropna()
+        .groupBy("column", "value")
+        .count()
+        .where(F.col("count") >= MIN_SITTINGS_PER_CATEGORY)
+        .orderBy(F.desc("count"), "column", "value")
+        .take(MAX_CATEGORIES)
     )
-    # Without standardisation the penalty holds rare categories back and leaves common ones free.
-    classifier = LogisticRegression(
-        family="binomial", regParam=PRIOR_SITTINGS / n_training, standardization=False, tol=1e-4
+    categories = [(row.column, row.value) for row in commonest]
+    examples = training.select(
+        array_to_vector(F.array(*_features(categories))).alias("features"),
+        F.col("unfinished").cast("double").alias("label"),
     )
-    label = F.col("unfinished").cast("double")
-    model = Pipeline(stages=[hasher, classifier]).fit(training.withColumn("label", label))
-
-    scored = predict_dropout(model, others)
-    mean_probability, share = scored.agg(F.avg("dropout_probability"), F.avg(label)).first()
-    area = None
-    if share is not None and 0 < share < 1:
-        evaluator = BinaryClassificationEvaluator(rawPredictionCol="dropout_probability")
-        area = evaluator.evaluate(scored.withColumn("label", label))
-    log.info("Dropout model: held-out AUC %s, mean %s for a share of %s", area, mean_probability, share)
-    return DropoutForecast(scored, model, area, mean_probability, share)
+    fitted = LogisticRegression(family="binomial", regParam=RIDGE, tol=1e-4).fit(examples)
+    return DropoutModel(categories, fitted.coefficients.toArray().tolist(), fitted.intercept)
+
+
+def _features(categories: list[tuple[str, str]]) -> list[Column]:
+    indicators = (F.col(name).cast("string").eqNullSafe(value) for name, value in categories)
+    return [*map(F.col, _NUMERIC), *(indicator.cast("double") for indicator in indicators)]

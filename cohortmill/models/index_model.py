@@ -1,7 +1,7 @@
 """The composite index learned from subtest scores, for the sittings that came without one."""
 
 import logging
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from datetime import date
 from typing import Self
 
@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from cohortmill.functions.logic import is_true, sum_of
 from cohortmill.functions.numbers import finite
 from cohortmill.functions.times import moment
+from cohortmill.models.store import load_fields
 from cohortmill.operators.scaling import Scale, fit_scales
 from cohortmill.scores.catalogue import Catalogue, sitting_scores
-from cohortmill.sources.journal import Journal
 from cohortmill.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -43,16 +43,10 @@ class IndexModel:
         featured = _with_features(sittings, self.scales, self.directions)
         return featured.withColumn("predicted_index", prediction).drop("features")
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Store the model after any earlier ones in the folder."""
-        Journal(spark, folder).append(asdict(self))
-
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
-        """The model that was saved last."""
-        saved = Journal(spark, folder).last()
-        if saved is None:
-            raise LookupError(f"no model has been saved in {folder}")
+        """The model that was saved last in a folder."""
+        saved = load_fields(spark, folder)
         return cls(**{**saved, "scales": [Scale(**scale) for scale in saved["scales"]]})
 
 

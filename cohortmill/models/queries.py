@@ -19,8 +19,8 @@ from cohortmill.models import (
     raking,
     regression,
 )
+from cohortmill.models.store import save_model
 from cohortmill.scores.catalogue import load_results_and_catalogue
-from cohortmill.sources import storage
 from cohortmill.sources.parquet import load_table, load_tables, write_parquet
 from cohortmill.sources.workspace import output_folder
 
@@ -69,7 +69,7 @@ def grand_index_imputation(
     """The composite index predicted from subtest scores, for sittings the model has not seen."""
     imputed = index_model.impute_index(*load_results_and_catalogue(spark, tables_dir), train_before)
     if imputed.model is not None:
-        imputed.model.save(spark, output_folder(spark, "index-model", output_dir))
+        save_model(spark, output_folder(spark, "index-model", output_dir), imputed.model)
     return imputed.sittings
 
 
@@ -78,7 +78,7 @@ def score_profile_clusters(
 ) -> DataFrame:
     """Each finished sitting's place among four profiles of strengths and weaknesses."""
     members, model = clusters.cluster_profiles(*load_results_and_catalogue(spark, tables_dir))
-    model.save(spark, output_folder(spark, "profile-model", output_dir))
+    save_model(spark, output_folder(spark, "profile-model", output_dir), model)
     return members
 
 
@@ -92,7 +92,7 @@ def sitting_dropout_model(
     results, catalogue = load_results_and_catalogue(spark, tables_dir)
     forecast = dropout.forecast_dropout(results, catalogue, train_before)
     if forecast.model is not None:
-        forecast.model.save(storage.join(output_folder(spark, "dropout", output_dir), "model"))
+        save_model(spark, output_folder(spark, "dropout-model", output_dir), forecast.model)
     return forecast.sittings
 
 

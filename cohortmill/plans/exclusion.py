@@ -2,9 +2,9 @@
 
 import logging
 import threading
-import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from time import sleep
 from typing import TypeVar
 
 from pyspark.sql import SparkSession
@@ -70,6 +70,6 @@ def run_alone(
         except StageBusy as busy:
             wait = first_wait * 2**retry
             log.warning("%s; trying again in %g seconds", busy, wait)
-            time.sleep(wait)
+            sleep(wait)
     with lease(spark, folder):
         return stage()

@@ -6,7 +6,6 @@ or to a new folder in the shared workspace. Jobs that start from CSV are given t
 files, values unchanged.
 """
 
-import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +28,13 @@ from cohortmill.sources import catalog, storage
 from cohortmill.sources.catalog import TableTarget
 from cohortmill.sources.csv import CsvSource, read_csv, write_csv
 from cohortmill.sources.parquet import load_table, load_tables, read_parquet, write_parquet
-from cohortmill.sources.workspace import output_folder, scratch_folder, shared_root
+from cohortmill.sources.workspace import (
+    fresh_database,
+    fresh_target,
+    output_folder,
+    scratch_folder,
+    shared_root,
+)
 
 
 def cohort_etl(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -199,16 +204,6 @@ def withdrawal_purge(
     return purge.purge_withdrawn(withdrawals, {"results": results, "cohort": cohort})
 
 
-def fresh_database() -> str:
-    """A database name that no other run uses, so that a trial run replaces nobody's table."""
-    return f"cohortmill_{uuid.uuid4().hex[:12]}"
-
-
-def fresh_target(spark: SparkSession, table: str, warehouse: str | None = None) -> TableTarget:
-    """A table in a new database, in the given warehouse or a new one in the shared workspace."""
-    return TableTarget(output_folder(spark, "warehouse", warehouse), fresh_database(), table)
-
-
 def _as_csv(spark: SparkSession, tables_dir: str, name: str) -> CsvSource:
     return write_csv(load_table(spark, tables_dir, name), storage.join(scratch_folder(spark), name))
 

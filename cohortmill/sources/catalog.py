@@ -204,4 +204,5 @@ def _replace_through_provider(df: DataFrame, target: TableTarget, audit: Audit |
 
 
 def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """Text as an SQL literal. Spark expands ``${...}`` even inside quotes, so ``$`` is escaped too."""
+    return "'" + text.translate(str.maketrans({"\\": r"\\", "'": r"\'", "$": r"$"})) + "'"

@@ -6,6 +6,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortmill.sources import storage
+from cohortmill.sources.catalog import TableTarget
 from cohortmill.sources.parquet import write_parquet
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -37,6 +38,16 @@ def output_folder(spark: SparkSession, job: str, chosen: str | None = None) -> s
     return chosen or storage.join(shared_root(spark), f"{job}-{uuid.uuid4().hex}")
 
 
+def fresh_database() -> str:
+    """A database name that no other run uses, so that a trial run replaces nobody's table."""
+    return f"cohortmill_{uuid.uuid4().hex[:12]}"
+
+
+def fresh_target(spark: SparkSession, table: str, warehouse: str | None = None) -> TableTarget:
+    """A table in a new database, in the given warehouse or a new one."""
+    return TableTarget(output_folder(spark, "warehouse", warehouse), fresh_database(), table)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a DataFrame once and continue from a table written to shared storage.
 

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from functools import cache
 from pathlib import Path
 from typing import Any
 
@@ -22,6 +23,7 @@ TABLES = (
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 
 
+@cache
 def open_tables(tables_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB connection that holds a copy of a folder's tables."""
     connection = duckdb.connect()
