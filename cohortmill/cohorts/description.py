@@ -49,26 +49,34 @@ def summary_by_degree(cohort: DataFrame) -> DataFrame:
 def demographic_cube(results: DataFrame) -> DataFrame:
     """Results, exact participants and mean index by gender, country and education, with subtotals.
 
-    ``totalled`` adds 4 where gender is totalled over, 2 for country and 1 for education. Rows are
-    reduced to one per participant and cell before the cube copies them eight times.
+    ``totalled`` adds 4 where gender is totalled over, 2 for country and 1 for education.
+
+    A plain cube would shuffle every participant eight times to count them. Here each participant's
+    cells, at most one row per row of the answer, are brought together first. The eight copies are
+    then made and counted in place.
     """
-    dimensions = ["gender", "country", "education_level"]
+    bits = {"gender": 4, "country": 2, "education_level": 1}
     index = finite(F.col("grand_index"))
     gender = recoded(F.col("gender"), GENDER_LABELS).alias("gender")
-    per_participant = results.groupBy(gender, "country", education_code(), "user_id").agg(
+    cells = results.groupBy("user_id", gender, "country", education_code()).agg(
         F.count("*").alias("n_rows"),
         F.sum(index).alias("index_sum"),
         F.count(index).alias("index_rows"),
     )
+    totalled = F.col("totalled")
+    kept = {name: F.when(totalled.bitwiseAND(bit) == 0, F.col(name)) for name, bit in bits.items()}
     return (
-        per_participant.cube(*dimensions)
+        cells.repartition("user_id")
+        .withColumn("totalled", F.explode(F.sequence(F.lit(0), F.lit(sum(bits.values())))))
+        .withColumns(kept)
+        .groupBy("user_id", totalled, *bits)
+        .agg(*(F.sum(name).alias(name) for name in ("n_rows", "index_sum", "index_rows")))
+        .groupBy(totalled, *bits)
         .agg(
-            F.grouping_id().cast("int").alias("totalled"),
             F.sum("n_rows").alias("n_rows"),
-            F.count_distinct("user_id").alias("n_participants"),
+            F.count("user_id").alias("n_participants"),
             F.try_divide(F.sum("index_sum"), F.sum("index_rows")).alias("mean_index"),
         )
-        .select("totalled", *dimensions, "n_rows", "n_participants", "mean_index")
     )
 
 
@@ -79,7 +87,8 @@ def follow_up(results: DataFrame, criteria: Criteria = MAIN_STUDY) -> DataFrame:
     follow-up, whether or not those meet the criteria themselves.
     """
     dated = results.where(F.col("user_id").isNotNull() & F.col("taken_at").isNotNull())
-    entries = select_cohort(dated, criteria).groupBy("user_id").agg(F.min("taken_at").alias("entry"))
+    entry = F.min("taken_at").alias("entry")
+    entries = select_cohort(dated, criteria).groupBy("user_id").agg(entry)
     index = finite(F.col("grand_index"))
     participant_months = (
         summary_join(dated.select("user_id", "taken_at", "grand_index"), entries, ["user_id"])
@@ -102,6 +111,6 @@ def follow_up(results: DataFrame, criteria: Criteria = MAIN_STUDY) -> DataFrame:
     )
     # Everybody is active in the month of their entry. The window holds one row per later month.
     entered = F.first("n_active").over(Window.partitionBy("entry_month").orderBy("months_since"))
-    return months.select(
-        "entry_month", "months_since", entered.alias("n_entered"), "n_active", "n_rows", "mean_index"
+    return months.withColumn("n_entered", entered).select(
+        "entry_month", "months_since", "n_entered", "n_active", "n_rows", "mean_index"
     )

@@ -1,11 +1,15 @@
 """How a cohort's criteria shape its size: the study's flow chart and a sweep of its thresholds."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortmill.cohorts.definition import MAIN_STUDY
+from cohortmill.functions import bitsets
 from cohortmill.functions.logic import all_of, is_true, sum_of
 from cohortmill.operators.filters import Above, Criteria, Equals, keep_rows
 
@@ -59,33 +63,31 @@ def threshold_sweep(
 ) -> DataFrame:
     """The cohort's rows and exact participants under every combination of threshold settings.
 
-    A result is reduced to its *reach*: the strictest cell of the grid that it passes. Participants
-    with the same set of reaches count alike everywhere, so they are tallied first, and only the
-    distinct sets are spread over the grid. No result is copied per grid cell.
+    The grid cells that a result passes are a set of bits, and a participant's are the union of
+    their results'. Equal sets are tallied, and only those tallies are spread over the grid, so no
+    result and no participant is copied per cell.
     """
     grid = _Grid(thresholds)
     loosest = [Above(column, bounds[0]) for column, bounds in thresholds.values()]
-    reaches = keep_rows(results, [*fixed, *loosest]).select(
-        "user_id", grid.reach(results).alias("reach")
-    )
-    rows = (
-        reaches.groupBy("reach")
-        .agg(F.count("*").alias("n_rows"))
-        .select(F.explode(grid.cells_within(F.col("reach"))).alias("cell"), "n_rows")
-    )
-    covered = F.array_distinct(F.flatten(F.transform("reaches", grid.cells_within)))
+    steps = keep_rows(results, [*fixed, *loosest]).select("user_id", *grid.steps(results))
+    words = grid.passed_cells()
+    rows = steps.groupBy(*thresholds).agg(F.count("*").alias("n_rows"))
     participants = (
-        reaches.where(F.col("user_id").isNotNull())
+        steps.where(F.col("user_id").isNotNull())
         .groupBy("user_id")
-        .agg(F.sort_array(F.collect_set("reach")).alias("reaches"))
-        .groupBy("reaches")
+        .agg(bitsets.union(words).alias("passed"))
+        .groupBy("passed")
         .agg(F.count("*").alias("n_participants"))
-        .select(F.explode(covered).alias("cell"), "n_participants")
+    )
+    tallies = (
+        rows.select(F.array(*words).alias("passed"), "n_rows")
+        .unionByName(participants, allowMissingColumns=True)
+        .withColumn("cell", F.explode(F.sequence(F.lit(0), F.lit(grid.size - 1))))
+        .where(bitsets.contains(F.col("passed"), F.col("cell")))
     )
     every_cell = results.sparkSession.range(grid.size, numPartitions=1).toDF("cell")
     return (
-        every_cell.unionByName(rows, allowMissingColumns=True)
-        .unionByName(participants, allowMissingColumns=True)
+        every_cell.unionByName(tallies, allowMissingColumns=True)
         .fillna(0)
         .groupBy("cell")
         .agg(F.sum("n_rows").alias("n_rows"), F.sum("n_participants").alias("n_participants"))
@@ -93,43 +95,50 @@ def threshold_sweep(
     )
 
 
+@dataclass(frozen=True)
+class _Axis:
+    """One swept threshold. Its step is one digit of a cell's number, with the weight ``stride``."""
+
+    name: str
+    column: str
+    bounds: list[int]
+    stride: int
+
+
 class _Grid:
-    """Numbers the combinations of settings, with one mixed-radix digit per threshold."""
+    """Numbers the combinations of settings from 0, with one mixed-radix digit per threshold."""
 
     def __init__(self, thresholds: Mapping[str, tuple[str, Sequence[int]]]) -> None:
         self.size = 1
         self._axes = []
         for name, (column, bounds) in thresholds.items():
-            self._axes.append((name, column, list(bounds), self.size))
+            self._axes.append(_Axis(name, column, list(bounds), self.size))
             self.size *= len(bounds)
 
-    def reach(self, results: DataFrame) -> Column:
-        """The strictest cell that a result passes, given that it passes the loosest."""
-        return sum_of(
-            F.when(Above(column, bound).condition(results), stride).otherwise(0)
-            for _, column, bounds, stride in self._axes
-            for bound in bounds[1:]
-        )
+    def steps(self, results: DataFrame) -> list[Column]:
+        """Under each threshold's name, how many settings beyond the loosest a result passes."""
+        return [
+            sum_of(
+                Above(axis.column, bound).condition(results).cast("int") for bound in axis.bounds[1:]
+            ).alias(axis.name)
+            for axis in self._axes
+        ]
 
-    def cells_within(self, reach: Column) -> Column:
-        """The array of all cells that are nowhere stricter than the given one."""
-        cells = F.array(F.lit(0))
-        for _, _, bounds, stride in self._axes:
-            furthest = self._digit(reach, stride, len(bounds)) * stride
-            cells = self._shifted(cells, F.sequence(F.lit(0), furthest, F.lit(stride)))
-        return cells
+    def passed_cells(self) -> list[Column]:
+        """The words of the set of cells that are on no axis beyond a row's :meth:`steps`."""
+        return [reduce(and_, word) for word in zip(*map(self._passed_on, self._axes))]
 
     def settings(self, cell: Column) -> list[Column]:
         """The setting of each threshold in a cell."""
         return [
-            F.get(F.lit(bounds), self._digit(cell, stride, len(bounds))).alias(name)
-            for name, _, bounds, stride in self._axes
+            F.lit(axis.bounds)[F.floor(cell / axis.stride) % len(axis.bounds)].alias(axis.name)
+            for axis in self._axes
         ]
 
-    @staticmethod
-    def _digit(cell: Column, stride: int, base: int) -> Column:
-        return (F.floor(cell / stride) % base).cast("int")
-
-    @staticmethod
-    def _shifted(cells: Column, offsets: Column) -> Column:
-        return F.flatten(F.transform(cells, lambda cell: F.transform(offsets, lambda by: cell + by)))
+    def _passed_on(self, axis: _Axis) -> list[Column]:
+        digits = [cell // axis.stride % len(axis.bounds) for cell in range(self.size)]
+        by_step = [
+            bitsets.constant_words([digit <= step for digit in digits])
+            for step in range(len(axis.bounds))
+        ]
+        return [F.get(F.lit(list(word)).cast("array<bigint>"), axis.name) for word in zip(*by_step)]

@@ -91,13 +91,16 @@ def multi_cohort_extract(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Every configured cohort, decoded and written to a folder of its own."""
-    tables = load_tables(spark, tables_dir, "battery", "cohort_rules", "degrees")
-    return rules.extract_cohorts(*tables, output_folder(spark, "cohorts", output_dir)).rows
+    results, degrees = load_tables(spark, tables_dir, "battery", "degrees")
+    cohorts = rules.load_cohorts(spark, tables_dir)
+    output = output_folder(spark, "cohorts", output_dir)
+    return rules.extract_cohorts(results, cohorts, degrees, output).rows
 
 
 def cohort_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The participants that each two studies share."""
-    return rules.cohort_overlap(*load_tables(spark, tables_dir, "battery", "cohort_rules"))
+    results = load_table(spark, tables_dir, "battery")
+    return rules.cohort_overlap(results, rules.load_cohorts(spark, tables_dir))
 
 
 def cohort_summary_by_degree(spark: SparkSession, tables_dir: str) -> DataFrame:

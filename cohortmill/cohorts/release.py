@@ -11,8 +11,9 @@ from cohortmill.cohorts.definition import education_code
 from cohortmill.functions.numbers import age_decade
 from cohortmill.operators.bounded import local_table
 from cohortmill.operators.joins import lookup_join
+from cohortmill.operators.sizing import store
 from cohortmill.sources.csv import write_csv
-from cohortmill.sources.workspace import materialize
+from cohortmill.tally import Tally
 
 log = logging.getLogger(__name__)
 
@@ -57,7 +58,7 @@ def pseudonym(spark: SparkSession, identifier: Column, secret: bytes) -> Column:
 def write_release(
     results: DataFrame, secret: bytes, output: str, min_group_size: int = MIN_GROUP_SIZE
 ) -> Release:
-    """Replace ``output`` with a CSV release: pseudonyms, ages by decade, no times and no free text.
+    """Replace ``output`` with a CSV release: pseudonyms, ages by decade, no times or free text.
 
     A row is released only if at least ``min_group_size`` participants share its gender, country,
     decade and education code. Rows without a ``user_id`` cannot be vouched for and are withheld.
@@ -72,14 +73,18 @@ def write_release(
         "raw_score",
         "grand_index",
     )
-    groups = materialize(
-        coarse.groupBy(*TRAITS).agg(
-            F.count_distinct("user_id").alias("group_size"),
-            F.count("user_id").alias("known_rows"),
-            F.count_if(F.col("user_id").isNull()).alias("unknown_rows"),
-        )
+    sizes = coarse.groupBy(*TRAITS).agg(
+        F.count_distinct("user_id").alias("group_size"),
+        F.count("user_id").alias("known_rows"),
+        F.count_if(F.col("user_id").isNull()).alias("unknown_rows"),
     )
     is_large = F.col("group_size") >= min_group_size
+    tally = Tally(
+        released=F.when(is_large, F.col("known_rows")),
+        in_small_groups=F.when(~is_large, F.col("known_rows")),
+        unknown=F.col("unknown_rows"),
+    )
+    groups = store(tally.watch(sizes))
     rows = lookup_join(
         coarse.where(F.col("user_id").isNotNull()),
         groups.where(is_large).select(*TRAITS, "group_size"),
@@ -92,12 +97,7 @@ def write_release(
     )
     write_csv(rows, output)
 
-    counts = groups.agg(
-        F.sum(F.when(is_large, F.col("known_rows"))),
-        F.sum(F.when(~is_large, F.col("known_rows"))),
-        F.sum("unknown_rows"),
-    ).first()
-    release = Release(rows, *(count or 0 for count in counts))
+    release = Release(rows, tally["released"], tally["in_small_groups"], tally["unknown"])
     log.info(
         "Released %d rows to %s; withheld %d in small groups and %d without a participant",
         release.released_rows,

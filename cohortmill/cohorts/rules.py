@@ -1,119 +1,129 @@
 """Many cohorts at once, each defined by a row of the studies' settings table.
 
 A rule has a ``cohort_name``, required values for ``gender`` and ``country``, and strict lower
-bounds ``age_above``, ``education_above`` and ``score_above``. A null sets no condition.
+bounds ``age_above``, ``education_above`` and ``score_above``. A null sets no condition. The rules
+become expressions, so every result is tested against all of them in one pass and without a join.
 """
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cohortmill.cohorts.definition import decode
-from cohortmill.functions.logic import all_of
-from cohortmill.functions.numbers import exceeds
+from cohortmill.functions import bitsets
+from cohortmill.functions.logic import any_of
 from cohortmill.operators.bounded import collect_bounded, local_table
 from cohortmill.operators.columns import select_columns
-from cohortmill.operators.joins import lookup_join
-from cohortmill.sources.parquet import write_partitioned
-from cohortmill.sources.workspace import materialize
+from cohortmill.operators.filters import Above, Criteria, Equals, meets
+from cohortmill.sources.parquet import load_table, read_parquet, write_partitioned
 
 log = logging.getLogger(__name__)
 
-MAX_RULES = 100_000
-MAX_COMPARED_RULES = 500
+MAX_RULES = 1_000
 
 _REQUIRED_VALUES = ("gender", "country")
 _LOWER_BOUNDS = {
-    "age": "age_above",
-    "education_level": "education_above",
-    "raw_score": "score_above",
+    "age_above": "age",
+    "education_above": "education_level",
+    "score_above": "raw_score",
 }
+_OVERLAP = "cohort_a string, cohort_b string, n_a bigint, n_b bigint, n_both bigint"
+
+Cohorts = Mapping[str, Criteria]
 
 
 @dataclass(frozen=True)
 class CohortsExtract:
-    """The stored rows of all cohorts, and the number of rows under each rule's name."""
+    """The stored rows of all cohorts, and the number of rows under each cohort's name."""
 
     rows: DataFrame
     row_counts: dict[str, int]
 
 
-def assign_cohorts(results: DataFrame, rules: DataFrame) -> DataFrame:
-    """One row per result and rule that it meets, with the rule's ``cohort_name`` in front.
+def cohorts_from_rules(rules: DataFrame) -> Cohorts:
+    """The criteria of each cohort in a settings table, which does not grow with the results."""
+    listed = collect_bounded(rules, MAX_RULES, "cohort rules")
+    return {rule.cohort_name: _criteria(rule) for rule in listed}
+
+
+def load_cohorts(spark: SparkSession, tables_dir: str) -> Cohorts:
+    """The cohorts that are configured in a folder of tables."""
+    return cohorts_from_rules(load_table(spark, tables_dir, "cohort_rules"))
 
-    Instead of testing every rule, a result looks rules up under four keys: its own gender or
-    "any", with its own country or "any". Only the rules found there have their bounds compared.
-    """
-    keys = {column: f"_rule_{column}" for column in _REQUIRED_VALUES}
-    probes = results
-    for column, key in keys.items():
-        own_or_any = F.array_distinct(F.array(F.col(column), F.lit(None)))
-        probes = probes.withColumn(key, F.explode(own_or_any))
-    settings = rules.select("cohort_name", *keys, *_LOWER_BOUNDS.values()).withColumnsRenamed(keys)
-    within_bounds = all_of(
-        F.col(bound).isNull() | exceeds(F.col(column), F.col(bound))
-        for column, bound in _LOWER_BOUNDS.items()
-    )
-    found = lookup_join(probes, settings, list(keys.values()), nulls_match=True)
-    return select_columns(found.where(within_bounds), ["cohort_name", *results.columns])
 
+def assign_cohorts(results: DataFrame, cohorts: Cohorts) -> DataFrame:
+    """One row per result and cohort that it is in, with the ``cohort_name`` in front."""
+    names = F.array(*(F.when(meets(results, criteria), name) for name, criteria in cohorts.items()))
+    assigned = results.select(F.explode(names.cast("array<string>")).alias("cohort_name"), "*")
+    return assigned.where(F.col("cohort_name").isNotNull())
 
-def count_by_cohort(members: DataFrame, rules: DataFrame, name: str) -> DataFrame:
-    """The rows of ``members`` under each rule's ``cohort_name``, 0 for a rule that has none."""
-    counts = members.groupBy("cohort_name").agg(F.count("*").alias(name))
-    every_rule = rules.select("cohort_name", F.lit(0).alias(name))
-    return counts.unionByName(every_rule).groupBy("cohort_name").agg(F.sum(name).alias(name))
+
+def count_by_cohort(members: DataFrame, cohorts: Cohorts) -> dict[str, int]:
+    """The rows of ``members`` under each ``cohort_name``, 0 for a cohort that has none."""
+    counts = dict(collect_bounded(members.groupBy("cohort_name").count(), len(cohorts), "cohorts"))
+    return {name: counts.get(name, 0) for name in sorted(cohorts)}
 
 
 def extract_cohorts(
-    results: DataFrame, rules: DataFrame, degrees: DataFrame, output: str
+    results: DataFrame, cohorts: Cohorts, degrees: DataFrame, output: str
 ) -> CohortsExtract:
-    """Decode every cohort in one pass and replace ``output`` with one subfolder per cohort."""
-    decoded = decode(assign_cohorts(results, rules), degrees)
-    stored = write_partitioned(decoded, output, ["cohort_name"])
-    # A folder name cannot tell empty text from null, and no rule's name is null.
-    stored = stored.fillna("", ["cohort_name"])
-    counts = collect_bounded(count_by_cohort(stored, rules, "n_rows"), MAX_RULES, "cohort rules")
-    row_counts = dict(sorted(counts))
+    """Decode every cohort and replace ``output`` with one subfolder each, without any shuffle."""
+    decoded = decode(assign_cohorts(results, cohorts), degrees)
+    write_partitioned(decoded, output, ["cohort_name"])
+    # A folder name cannot tell empty text from null, and no cohort's name is null.
+    stored = read_parquet(results.sparkSession, output, decoded.schema).fillna("", ["cohort_name"])
+    row_counts = count_by_cohort(stored, cohorts)
     log.info("Extracted %d cohorts to %s: %s", len(row_counts), output, row_counts)
     columns = ["cohort_name", *decoded.drop("cohort_name").columns]
     return CohortsExtract(select_columns(stored, columns), row_counts)
 
 
-def cohort_overlap(results: DataFrame, rules: DataFrame) -> DataFrame:
-    """The participants that each two cohorts share, and the Jaccard index of the two.
+def cohort_overlap(results: DataFrame, cohorts: Cohorts) -> DataFrame:
+    """The participants that each two cohorts share, and the Jaccard index of the two."""
+    names = sorted(cohorts)
+    shared = _shared_participants(results, [cohorts[name] for name in names])
+    pairs = [
+        (names[a], names[b], shared[a][a], shared[b][b], shared[a][b])
+        for a, b in combinations(range(len(names)), 2)
+    ]
+    jaccard = F.try_divide("n_both", F.col("n_a") + F.col("n_b") - F.col("n_both"))
+    return local_table(results.sparkSession, pairs, _OVERLAP).withColumn("jaccard", jaccard)
+
+
+def _shared_participants(results: DataFrame, cohorts: list[Criteria]) -> list[list[int]]:
+    """The square matrix of participants who are in both cohorts, with the sizes on its diagonal.
 
-    Participants are tallied by the set of cohorts that they are in. Pairs are formed from those
-    distinct sets of rule names only, never from results or participants.
+    Each participant is reduced to one bit per cohort. Participants with the same bits are tallied,
+    and the matrix is summed from those tallies.
     """
-    listed = collect_bounded(rules.select("cohort_name"), MAX_COMPARED_RULES, "rules to compare")
-    memberships = materialize(
-        assign_cohorts(results.where(F.col("user_id").isNotNull()), rules)
-        .select("user_id", "cohort_name")
-        .distinct()
+    positions = range(len(cohorts))
+    words = bitsets.words([meets(results, criteria) for criteria in cohorts])
+    tallies = (
+        results.where(F.col("user_id").isNotNull() & any_of(word != 0 for word in words))
         .groupBy("user_id")
-        .agg(F.sort_array(F.collect_list("cohort_name")).alias("cohorts"))
+        .agg(bitsets.union(words).alias("cohorts"))
         .groupBy("cohorts")
-        .agg(F.count("*").alias("participants"))
+        .count()
     )
-    members = memberships.withColumn("cohort_a", F.explode("cohorts"))
-    sizes = members.groupBy("cohort_a").agg(F.sum("participants").alias("n_a"))
-    shared = (
-        members.withColumn("cohort_b", F.explode("cohorts"))
-        .where(F.col("cohort_a") < F.col("cohort_b"))
-        .groupBy("cohort_a", "cohort_b")
-        .agg(F.sum("participants").alias("n_both"))
+    own = F.col("cohorts")
+    also_in = [F.when(bitsets.contains(own, i), F.col("count")).otherwise(0) for i in positions]
+    matrix = (
+        tallies.withColumn("cohort", F.explode(F.lit(list(positions)).cast("array<int>")))
+        .where(bitsets.contains(own, F.col("cohort")))
+        .groupBy("cohort")
+        .agg(F.array(*map(F.sum, also_in)))
     )
-    name_pairs = combinations(sorted(rule.cohort_name for rule in listed), 2)
-    in_either = F.col("n_a") + F.col("n_b") - F.col("n_both")
+    rows = dict(collect_bounded(matrix, len(cohorts), "cohorts"))
+    return [rows.get(i, [0] * len(cohorts)) for i in positions]
+
+
+def _criteria(rule: Row) -> Criteria:
+    given = {name: value for name, value in rule.asDict().items() if value is not None}
     return (
-        local_table(rules.sparkSession, name_pairs, "cohort_a string, cohort_b string")
-        .join(sizes, "cohort_a", "left")
-        .join(sizes.toDF("cohort_b", "n_b"), "cohort_b", "left")
-        .join(shared, ["cohort_a", "cohort_b"], "left")
-        .fillna(0)
-        .withColumn("jaccard", F.try_divide("n_both", in_either))
+        *(Equals(column, given[column]) for column in _REQUIRED_VALUES if column in given),
+        *(Above(column, given[name]) for name, column in _LOWER_BOUNDS.items() if name in given),
     )

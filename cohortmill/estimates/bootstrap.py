@@ -17,7 +17,7 @@ from cohortmill.functions.draws import exponential, gamma_attempt
 from cohortmill.functions.numbers import is_finite
 from cohortmill.operators.joins import summary_join
 from cohortmill.operators.ordered import running_sum, scan_in_order
-from cohortmill.sources.workspace import materialize
+from cohortmill.operators.sizing import store
 
 # At least nine in ten attempts give a resample; the others are rejected gamma draws.
 ATTEMPTS = 1_000
@@ -26,7 +26,7 @@ _ORIGINAL = 0
 
 
 def index_intervals(results: DataFrame, attempts: int = ATTEMPTS, seed: int = 0) -> DataFrame:
-    """The median index of each education code with a 95% interval, each participant counted once."""
+    """Each education code's median index with a 95% interval, each participant counted once."""
     participants = (
         results.where(F.col("user_id").isNotNull() & is_finite(F.col("grand_index")))
         .groupBy(education_code(), "user_id")
@@ -45,10 +45,9 @@ def median_intervals(
     coverage: float = 0.95,
 ) -> DataFrame:
     """Each group's ``n``, exact ``median`` and percentile interval, from one ``value`` per unit."""
-    ranked = materialize(
-        scan_in_order(values, group, ["value", unit], rank=running_sum(F.lit(1))).drop(unit)
-    )
-    sizes = ranked.groupBy(*group).agg(F.count("*").alias("n"))
+    stored = store(values)
+    ranked = scan_in_order(stored, group, ["value", unit], rank=running_sum(F.lit(1)))
+    sizes = stored.df.groupBy(*group).agg(F.count("*").alias("n"))
     middles = _middle_ranks(sizes, group, attempts, seed)
     medians = (
         summary_join(ranked, middles, [*group, "rank"], nulls_match=True)
@@ -84,7 +83,8 @@ def _middle_ranks(sizes: DataFrame, group: Sequence[str], attempts: int, seed: i
     return (
         sizes.withColumn("resample", F.explode(F.sequence(F.lit(_ORIGINAL), F.lit(attempts))))
         .withColumn("below", gamma_attempt(k, *key, "below"))
-        .withColumn("lower", F.col("below") / (F.col("below") + gamma_attempt(n + 1 - k, *key, "above")))
+        .withColumn("above", gamma_attempt(n + 1 - k, *key, "above"))
+        .withColumn("lower", F.col("below") / (F.col("below") + F.col("above")))
         .where(is_original | lower.isNotNull())
         .select(*group, "n", "resample", F.explode(ranks).alias("rank"))
     )

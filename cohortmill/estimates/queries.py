@@ -5,8 +5,9 @@ Each function takes a session and the folder that holds the tables as ``<name>.p
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortmill.cohorts.rules import load_cohorts
 from cohortmill.estimates import bootstrap, sketches
-from cohortmill.sources.parquet import load_table, load_tables, write_parquet
+from cohortmill.sources.parquet import load_table, write_parquet
 from cohortmill.sources.workspace import output_folder
 
 
@@ -31,7 +32,8 @@ def approx_shared_logins(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_cohort_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each configured cohort's size, estimated from a random tenth of the results."""
-    return sketches.cohort_sizes(*load_tables(spark, tables_dir, "battery", "cohort_rules"))
+    results = load_table(spark, tables_dir, "battery")
+    return sketches.cohort_sizes(results, load_cohorts(spark, tables_dir))
 
 
 def bootstrap_index_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:

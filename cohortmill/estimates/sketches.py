@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortmill.cohorts.rules import assign_cohorts, count_by_cohort
+from cohortmill.cohorts.rules import Cohorts, assign_cohorts, count_by_cohort
 from cohortmill.functions.numbers import is_finite
 from cohortmill.functions.times import month_of
 from cohortmill.operators.bounded import collect_bounded, local_table
@@ -18,7 +18,7 @@ _GRAINS = ["country_month", "country", "month", "all"]
 
 
 def participant_sketches(results: DataFrame) -> DataFrame:
-    """Per country and month: the number of results, and a HyperLogLog sketch of the participants."""
+    """Per country and month: the number of results, and a HyperLogLog sketch of participants."""
     return (
         results.where(F.col("user_id").isNotNull())
         .groupBy("country", month_of(F.col("taken_at")).alias("taken_month"))
@@ -78,10 +78,12 @@ def shared_logins(results: DataFrame, one_in: int = 200) -> DataFrame:
     return local_table(results.sparkSession, shared, "user_id long, est_rows long, total_rows long")
 
 
-def cohort_sizes(results: DataFrame, rules: DataFrame, one_in: int = 10, seed: int = 0) -> DataFrame:
-    """Every rule's cohort size and its standard error, from one Bernoulli sample of the results."""
-    members = assign_cohorts(results.sample(1 / one_in, seed=seed), rules)
-    drawn = F.col("sample_rows")
-    return count_by_cohort(members, rules, "sample_rows").withColumns(
-        {"est_rows": drawn * one_in, "std_error": F.sqrt(drawn * one_in * (one_in - 1))}
-    )
+def cohort_sizes(
+    results: DataFrame, cohorts: Cohorts, one_in: int = 10, seed: int = 0
+) -> DataFrame:
+    """Every cohort's size and its standard error, from one Bernoulli sample of the results."""
+    members = assign_cohorts(results.sample(1 / one_in, seed=seed), cohorts)
+    counts = count_by_cohort(members, cohorts).items()
+    drawn = local_table(results.sparkSession, counts, "cohort_name string, sample_rows bigint")
+    estimate = F.col("sample_rows") * one_in
+    return drawn.withColumns({"est_rows": estimate, "std_error": F.sqrt(estimate * (one_in - 1))})

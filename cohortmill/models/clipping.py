@@ -1,14 +1,14 @@
 """Each subtest's typical mean and spread, found without trusting the catalogue's ranges."""
 
-from itertools import count
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortmill.functions.numbers import is_finite
-from cohortmill.operators.distribution import histogram
+from cohortmill.operators.distribution import histogram, moments
 from cohortmill.operators.joins import lookup_join
+from cohortmill.operators.sizing import store
 from cohortmill.sources.workspace import materialize
+from cohortmill.tally import Tally
 
 DEVIATIONS = 3.0
 
@@ -20,64 +20,37 @@ def clipped_norms(results: DataFrame, deviations: float = DEVIATIONS) -> DataFra
     so a pass only has to store one row per subtest and no score is ever rewritten. ``n_rounds``
     counts the passes that discarded something.
     """
-    scored = results.where(F.col("subtest_id").isNotNull() & is_finite(F.col("raw_score")))
-    scores = materialize(histogram(scored, ["subtest_id"], F.col("raw_score")))
-    start = {"n_rows": F.col("n_kept"), "n_rounds": F.lit(0)}
-    state = materialize(_describe(scores, []).withColumns(start))
-
-    value, lowest, highest = F.col("value"), F.col("lowest_kept"), F.col("highest_kept")
+    value, lowest, highest = F.col("value"), F.col("lowest"), F.col("highest")
 
     def is_outlying(score: Column) -> Column:
-        is_far = F.abs(score - F.col("mean_score")) > deviations * F.col("sd_score")
-        return (lowest < highest) & is_far
+        return (lowest < highest) & (F.abs(score - F.col("mean")) > deviations * F.col("deviation"))
 
-    unsettled = is_outlying(lowest) | is_outlying(highest)
-    for passes in count(1):
-        if state.where(unsettled).isEmpty():
+    is_unsettled = is_outlying(lowest) | is_outlying(highest)
+    scored = results.where(F.col("subtest_id").isNotNull() & is_finite(F.col("raw_score")))
+    scores = materialize(histogram(scored, ["subtest_id"], F.col("raw_score")))
+    subtests = moments(scores, ["subtest_id"]).withColumns(
+        {"n_rows": F.col("total"), "n_rounds": F.lit(0)}
+    )
+    while True:
+        tally = Tally(unsettled=is_unsettled)
+        state = store(tally.watch(subtests))
+        if not tally["unsettled"]:
             break
-        kept = lookup_join(scores, state.where(unsettled), ["subtest_id"]).where(
-            value.between(lowest, highest) & ~is_outlying(value)
+        kept = (
+            lookup_join(scores, state.where(is_unsettled), ["subtest_id"])
+            .where(value.between(lowest, highest) & ~is_outlying(value))
+            .withColumn("n_rounds", F.col("n_rounds") + 1)
         )
-        clipped = _describe(kept, ["n_rows"]).withColumn("n_rounds", F.lit(passes))
-        state = materialize(state.where(~unsettled).unionByName(clipped))
-    return state.select(
+        clipped = moments(kept, ["subtest_id", "n_rows", "n_rounds"])
+        subtests = state.df.where(~is_unsettled).unionByName(clipped)
+
+    return state.df.select(
         "subtest_id",
         "n_rows",
-        "n_kept",
+        F.col("total").alias("n_kept"),
         "n_rounds",
-        "mean_score",
-        "sd_score",
-        "lowest_kept",
-        "highest_kept",
-    )
-
-
-def _describe(scores: DataFrame, carried: list[str]) -> DataFrame:
-    """Each subtest's moments from its histogram, free of cancellation however wild the outliers.
-
-    Spark's variance is stable but takes no weights, so scores that occur equally often are
-    described together first. N results have fewer than sqrt(2 N) different frequencies.
-    """
-    group = ["subtest_id", *carried]
-    rows, mean, of_subtest = F.col("rows"), F.col("mean"), Window.partitionBy(*group)
-    squares = F.sum(rows * (F.col("variance") + F.pow(mean - F.col("overall"), 2)))
-    varies = F.min("lowest") < F.max("highest")
-    return (
-        scores.groupBy(*group, "n")
-        .agg(
-            F.sum("n").alias("rows"),
-            F.avg("value").alias("mean"),
-            F.var_pop("value").alias("variance"),
-            F.min("value").alias("lowest"),
-            F.max("value").alias("highest"),
-        )
-        .withColumn("overall", F.sum(rows * mean).over(of_subtest) / F.sum(rows).over(of_subtest))
-        .groupBy(*group)
-        .agg(
-            F.sum(rows).alias("n_kept"),
-            F.max("overall").alias("mean_score"),
-            F.sqrt(F.try_divide(F.when(varies, squares).otherwise(0.0), F.sum(rows) - 1)).alias("sd_score"),
-            F.min("lowest").alias("lowest_kept"),
-            F.max("highest").alias("highest_kept"),
-        )
+        F.col("mean").alias("mean_score"),
+        F.col("deviation").alias("sd_score"),
+        lowest.alias("lowest_kept"),
+        highest.alias("highest_kept"),
     )

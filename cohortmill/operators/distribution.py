@@ -7,10 +7,11 @@ in blocks. The aggregates below apply to the table that :func:`accumulate` retur
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortmill.operators.ordered import group_sum, running_sum, scan_in_order
+from cohortmill.operators.sizing import SizedTable
 
 
 def histogram(df: DataFrame, group: Sequence[str], value: Column, *others: Column) -> DataFrame:
@@ -18,7 +19,38 @@ def histogram(df: DataFrame, group: Sequence[str], value: Column, *others: Colum
     return df.groupBy(*group, value.alias("value")).agg(F.count("*").alias("n"), *others)
 
 
-def accumulate(counts: DataFrame, group: Sequence[str]) -> DataFrame:
+def moments(counts: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Each group's ``total``, ``mean``, sample ``deviation``, ``lowest`` and ``highest`` value.
+
+    Spark's variance is free of cancellation but takes no weights, so the values of a histogram
+    that occur equally often are described together first. N rows have fewer than sqrt(2 N)
+    different frequencies, which bounds the window.
+    """
+    rows, mean, of_group = F.col("rows"), F.col("part_mean"), Window.partitionBy(*group)
+    squares = F.sum(rows * (F.col("variance") + F.pow(mean - F.col("overall"), 2)))
+    squares = F.when(F.min("lowest") < F.max("highest"), squares).otherwise(0.0)
+    return (
+        counts.groupBy(*group, "n")
+        .agg(
+            F.sum("n").alias("rows"),
+            F.avg("value").alias("part_mean"),
+            F.var_pop("value").alias("variance"),
+            F.min("value").alias("lowest"),
+            F.max("value").alias("highest"),
+        )
+        .withColumn("overall", F.sum(rows * mean).over(of_group) / F.sum(rows).over(of_group))
+        .groupBy(*group)
+        .agg(
+            F.sum(rows).alias("total"),
+            F.max("overall").alias("mean"),
+            F.sqrt(F.try_divide(squares, F.sum(rows) - 1)).alias("deviation"),
+            F.min("lowest").alias("lowest"),
+            F.max("highest").alias("highest"),
+        )
+    )
+
+
+def accumulate(counts: DataFrame | SizedTable, group: Sequence[str]) -> DataFrame:
     """Add to a histogram the rows ``below`` each value, and the group's ``total`` and ``mean``.
 
     A null value keeps its row, and with it any other aggregates, but counts in none of the three.

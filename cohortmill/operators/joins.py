@@ -2,27 +2,24 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from cohortmill.functions.logic import all_of, sum_of
+from cohortmill.functions.logic import all_of
 from cohortmill.functions.names import quoted
+from cohortmill.operators.sizing import SizedTable, measure, store
 from cohortmill.session import broadcast_bytes, parallelism
-from cohortmill.sources.workspace import materialize
 
 MAX_SALTS = 256
 MAX_HOT_KEYS = 2_000
 
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
-_VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
-_WORD_BYTES = 8
 _SALT = "_salt"
 
 
 def lookup_join(
     rows: DataFrame,
-    lookup: DataFrame,
+    lookup: DataFrame | SizedTable,
     on: Sequence[str],
     how: str = "inner",
     *,
@@ -30,19 +27,21 @@ def lookup_join(
 ) -> DataFrame:
     """Equi-join ``rows`` with a stored ``lookup`` that has few rows per key.
 
-    The lookup is measured first. If it is small it is broadcast and ``rows`` is not shuffled at
-    all. Otherwise both sides are shuffled, and the keys that hold a large share of ``rows`` are
-    salted over many tasks. The keys come first in the result, then the other columns of ``rows``,
-    then those of ``lookup``.
+    The lookup is measured unless its size is known. If it is small it is broadcast and ``rows`` is
+    not shuffled at all. Otherwise both sides are shuffled, and the keys that hold a large share of
+    ``rows`` are salted over many tasks. The keys come first in the result, then the other columns
+    of ``rows``, then those of ``lookup``.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"how must be one of {_JOIN_TYPES}, not {how!r}")
-    if measure_bytes(lookup) <= broadcast_bytes(rows.sparkSession):
-        return _equi_join(rows, F.broadcast(lookup), on, how, nulls_match)
+    if not isinstance(lookup, SizedTable):
+        lookup = measure(lookup)
+    if lookup.bytes <= broadcast_bytes(rows.sparkSession):
+        return _equi_join(rows, F.broadcast(lookup.df), on, how, nulls_match)
     if rows.isStreaming:
-        return _equi_join(rows, lookup.hint("merge"), on, how, nulls_match)
-    rows, lookup = _salt_hot_keys(rows, lookup, on)
-    return _equi_join(rows, lookup.hint("merge"), [*on, _SALT], how, nulls_match).drop(_SALT)
+        return _equi_join(rows, lookup.df.hint("merge"), on, how, nulls_match)
+    rows, copies = _salt_hot_keys(rows, lookup.df, on)
+    return _equi_join(rows, copies.hint("merge"), [*on, _SALT], how, nulls_match).drop(_SALT)
 
 
 def summary_join(
@@ -55,9 +54,9 @@ def summary_join(
 ) -> DataFrame:
     """Like :func:`lookup_join`, for a lookup that is costly to compute, such as an aggregate.
 
-    It is stored first, so that measuring and joining it do not each compute it.
+    It is computed once, into shared storage, and measured on the way.
     """
-    return lookup_join(rows, materialize(summary), on, how, nulls_match=nulls_match)
+    return lookup_join(rows, store(summary), on, how, nulls_match=nulls_match)
 
 
 def join_summaries(left: DataFrame, right: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -68,17 +67,6 @@ def join_summaries(left: DataFrame, right: DataFrame, group: Sequence[str]) -> D
     return _equi_join(left, right, group, "inner", nulls_match=True)
 
 
-def measure_bytes(df: DataFrame) -> int:
-    """The uncompressed size of a table's rows, from its data rather than from file statistics."""
-    variable = sum_of(
-        F.coalesce(F.octet_length(F.col(quoted(column.name)).cast("string")), F.lit(0)).cast("long")
-        for column in df.schema
-        if isinstance(column.dataType, _VARIABLE_WIDTH)
-    )
-    fixed = _WORD_BYTES * (len(df.columns) + 1)
-    return df.agg(F.sum(variable + fixed)).first()[0] or 0
-
-
 def _salt_hot_keys(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
@@ -105,6 +93,6 @@ def _equi_join(
     if not nulls_match:
         return rows.join(lookup, list(on), how)
     aliases = {key: f"_lookup_{key}" for key in on}
-    condition: Column = all_of(F.col(key).eqNullSafe(F.col(aliases[key])) for key in on)
+    condition = all_of(F.col(key).eqNullSafe(F.col(aliases[key])) for key in on)
     joined = rows.join(lookup.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
     return joined.select(*on, *(quoted(name) for name in joined.columns if name not in on))

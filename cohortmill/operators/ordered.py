@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from cohortmill.operators.joins import summary_join
+from cohortmill.operators.sizing import SizedTable, store
 from cohortmill.session import min_block_rows, parallelism
-from cohortmill.sources.workspace import materialize
 
 BLOCKS_PER_TASK = 4
 MAX_BLOCKS = 20_000
@@ -75,18 +75,20 @@ def next_value(value: Column) -> Measure:
 
 
 def scan_in_order(
-    df: DataFrame, group: Sequence[str], order: Sequence[str], **measures: Measure
+    table: DataFrame | SizedTable, group: Sequence[str], order: Sequence[str], **measures: Measure
 ) -> DataFrame:
     """Add one column per measure, computed within ``group`` in ascending ``order``.
 
-    ``order`` must tell the rows of a group apart. Null is a group like any other.
+    ``order`` must tell the rows of a group apart. Null is a group like any other. The table is
+    read more than once, so it is stored first unless it already has been.
     """
-    rows = materialize(df)
-    block = _block_number(rows, group, order)
+    if not isinstance(table, SizedTable):
+        table = store(table)
+    block = _block_number(table, group, order)
     if block is None:
-        return rows.withColumns(_in_window(measures, group, order))
+        return table.df.withColumns(_in_window(measures, group, order))
 
-    rows = rows.withColumn(_BLOCK, block)
+    rows = table.df.withColumn(_BLOCK, block)
     blocks = [*group, _BLOCK]
     carried = _carried_into_blocks(rows.where(F.col(_BLOCK) > 0), group, order, measures)
     local = rows.withColumns(_in_window(measures, blocks, order))
@@ -94,7 +96,7 @@ def scan_in_order(
     return (
         summary_join(local, carried, blocks, "left", nulls_match=True)
         .withColumns(merged)
-        .select(*df.columns, *measures)
+        .select(*table.df.columns, *measures)
     )
 
 
@@ -123,23 +125,22 @@ def _carried_into_blocks(
     return summaries.select(*group, _BLOCK, *carried)
 
 
-def _block_number(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> Column | None:
+def _block_number(table: SizedTable, group: Sequence[str], order: Sequence[str]) -> Column | None:
     """A number that rises with ``order`` in large groups and is 0 in others; None if all are small.
 
     Cut points come from a sample whose size depends on the cluster and not on the data. They only
     balance the work: any cut points give the same result.
     """
-    spark = rows.sparkSession
-    row_count = rows.count()
+    spark = table.df.sparkSession
     block_count = min(BLOCKS_PER_TASK * parallelism(spark), MAX_BLOCKS)
-    block_rows = max(min_block_rows(spark), row_count // block_count)
-    if row_count <= block_rows:
+    block_rows = max(min_block_rows(spark), table.rows // block_count)
+    if table.rows <= block_rows:
         return None
 
     group_hash = F.xxhash64(*group).alias("_group")
     key = F.struct(group_hash, *order)
     stride = min(SAMPLES_PER_BLOCK, block_rows)
-    sample = rows.select(key.alias("key")).sample(stride / block_rows, seed=0)
+    sample = table.df.select(key.alias("key")).sample(stride / block_rows, seed=0)
     sample_no = F.row_number().over(Window.partitionBy("key._group").orderBy("key"))
     cuts = (
         sample.withColumn("is_cut", sample_no % stride == 0)

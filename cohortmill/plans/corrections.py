@@ -16,8 +16,9 @@ from cohortmill.functions.times import moment
 from cohortmill.operators.joins import lookup_join
 from cohortmill.operators.ordered import next_value, running_max, running_sum, scan_in_order
 from cohortmill.operators.ranking import last_per_key
+from cohortmill.operators.sizing import store
 from cohortmill.sources.catalog import TableTarget, read_table, replace_table
-from cohortmill.sources.workspace import materialize
+from cohortmill.tally import Tally
 
 log = logging.getLogger(__name__)
 
@@ -48,34 +49,34 @@ def merge_corrections(changes: DataFrame, target: TableTarget) -> MergeReport:
     All stored rows of a corrected result give way to one row with the deciding change's values and
     ``change_id``, or to none for a delete. A change that the table already reflects is skipped, so
     merging a feed again changes nothing. The merged table is a new version: a merge that fails
-    leaves the previous one readable.
+    leaves the previous one readable. A deleted result leaves nothing in the table, so a feed
+    must go on holding a delete for as long as older changes to that result can still arrive.
     """
     table = read_table(changes.sparkSession, target)
     if "change_id" not in table.columns:
         table = table.withColumn("change_id", F.lit(None).cast("bigint"))
 
-    deciding = materialize(deciding_changes(changes))
+    deciding = store(deciding_changes(changes))
     stored = (
         lookup_join(table, deciding.select("result_id"), ["result_id"], "left_semi")
         .groupBy("result_id")
         .agg(F.max("change_id").alias("applied"), F.count("*").alias("stored_rows"))
     )
     is_news = F.col("applied").isNull() | (F.col("applied") < F.col("change_id"))
-    pending = materialize(deciding.join(stored, "result_id", "left").where(is_news))
-
     is_stored = F.col("stored_rows").isNotNull()
-    counts = pending.agg(
-        F.count_if(~is_delete() & ~is_stored).alias("inserted"),
-        F.count_if(~is_delete() & is_stored).alias("updated"),
-        F.count_if(is_delete() & is_stored).alias("deleted"),
-    ).first()
+    tally = Tally(
+        inserted=~is_delete() & ~is_stored,
+        updated=~is_delete() & is_stored,
+        deleted=is_delete() & is_stored,
+    )
+    pending = store(tally.watch(deciding.df.join(stored, "result_id", "left").where(is_news)))
 
     untouched = lookup_join(table, pending.select("result_id"), ["result_id"], "left_anti")
-    corrected = pending.where(~is_delete()).select("result_id", *DOCUMENTED_COLUMNS, "change_id")
+    corrected = pending.df.where(~is_delete()).select("result_id", *DOCUMENTED_COLUMNS, "change_id")
     merged = untouched.unionByName(corrected, allowMissingColumns=True)
     replace_table(merged.to(table.schema), target)
 
-    report = MergeReport(**counts.asDict())
+    report = MergeReport(tally["inserted"], tally["updated"], tally["deleted"])
     log.info("Merged corrections into %s: %s", target.name, report)
     return report
 

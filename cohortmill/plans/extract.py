@@ -7,9 +7,9 @@ from pyspark.sql import SparkSession
 
 from cohortmill.cohorts.definition import MAIN_STUDY, decode, select_cohort
 from cohortmill.operators.filters import Criteria
-from cohortmill.operators.inspection import RowCounter
 from cohortmill.sources.csv import CsvSource, read_csv
 from cohortmill.sources.parquet import write_parquet
+from cohortmill.tally import Tally
 
 log = logging.getLogger(__name__)
 
@@ -41,13 +41,13 @@ def run_extract(
     results = read_csv(spark, results_csv)
     degrees = read_csv(spark, degrees_csv)
 
-    raw, filtered, joined = RowCounter(), RowCounter(), RowCounter()
+    raw, lookup, filtered, joined = Tally(), Tally(), Tally(), Tally()
     cohort = filtered.watch(select_cohort(raw.watch(results), criteria))
-    written = write_parquet(joined.watch(decode(cohort, degrees)), output)
+    written = write_parquet(joined.watch(decode(cohort, lookup.watch(degrees))), output)
 
     report = ExtractReport(
         raw_rows=raw.rows,
-        lookup_rows=degrees.count(),
+        lookup_rows=lookup.rows,
         filtered_rows=filtered.rows,
         joined_rows=joined.rows,
         schema=written.schema.simpleString(),

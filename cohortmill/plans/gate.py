@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from cohortmill.cohorts.definition import MAIN_STUDY, decode, select_cohort
 from cohortmill.operators.filters import Criteria
-from cohortmill.operators.inspection import RowCounter
 from cohortmill.sources import storage
 from cohortmill.sources.catalog import TableTarget, is_published, read_table, replace_table
 from cohortmill.sources.journal import Journal
+from cohortmill.tally import Tally
 
 log = logging.getLogger(__name__)
 
@@ -50,7 +50,7 @@ def publish_if_sound(
     spark = results.sparkSession
     previous_rows = read_table(spark, target).count() if is_published(spark, target) else 0
     journal = _decisions(spark, target)
-    cohort = RowCounter()
+    cohort = Tally()
 
     def audit(candidate: DataFrame) -> None:
         rows, labelled = candidate.agg(F.count("*"), F.count("degree_description")).first()
@@ -66,8 +66,9 @@ def publish_if_sound(
             log.warning("Refused a candidate for %s: %s", target.name, decision)
             raise _Refused
 
+    decoded = decode(cohort.watch(select_cohort(results, criteria)), degrees)
     with suppress(_Refused):
-        replace_table(decode(cohort.watch(select_cohort(results, criteria)), degrees), target, audit)
+        replace_table(decoded, target, audit)
     return GateDecision(**journal.last())
 
 

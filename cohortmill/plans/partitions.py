@@ -5,15 +5,16 @@ from pyspark.sql import functions as F
 
 from cohortmill.functions.times import day_of
 from cohortmill.operators.joins import lookup_join
+from cohortmill.operators.sizing import store
 from cohortmill.sources.parquet import read_parquet, write_partitioned
 from cohortmill.sources.workspace import materialize
 
 PARTITION = "taken_on"
 
 
-def write_by_date(rows: DataFrame, folder: str) -> DataFrame:
+def write_by_date(rows: DataFrame, folder: str) -> None:
     """Replace a folder with the rows, one partition per date of ``taken_at`` and one for null."""
-    return write_partitioned(_dated(rows), folder, [PARTITION])
+    write_partitioned(_dated(rows), folder, [PARTITION], gather=True)
 
 
 def rebuild_touched_dates(all_rows: DataFrame, late_rows: DataFrame, folder: str) -> DataFrame:
@@ -24,17 +25,19 @@ def rebuild_touched_dates(all_rows: DataFrame, late_rows: DataFrame, folder: str
     in storage before and after and whether it was ``rebuilt``.
     """
     dated = _dated(all_rows)
-    stored = read_parquet(all_rows.sparkSession, folder, dated.schema)
-    before = materialize(_count_by_date(stored, "rows_before"))
-    touched = materialize(_count_by_date(_dated(late_rows), "late_rows"))
 
+    def stored() -> DataFrame:
+        return read_parquet(all_rows.sparkSession, folder, dated.schema)
+
+    before = materialize(_count_by_date(stored(), "rows_before"))
+    touched = store(_count_by_date(_dated(late_rows), "late_rows"))
     replacement = lookup_join(dated, touched, [PARTITION], "left_semi", nulls_match=True)
-    rebuilt = write_partitioned(replacement, folder, [PARTITION], keep_other_partitions=True)
+    write_partitioned(replacement, folder, [PARTITION], keep_other_partitions=True, gather=True)
 
     return (
-        _count_by_date(rebuilt, "rows_after")
+        _count_by_date(stored(), "rows_after")
         .unionByName(before, allowMissingColumns=True)
-        .unionByName(touched, allowMissingColumns=True)
+        .unionByName(touched.df, allowMissingColumns=True)
         .fillna(0)
         .groupBy(PARTITION)
         .agg(

@@ -9,6 +9,7 @@ from cohortmill.cohorts.definition import VALIDATION_COLUMNS
 from cohortmill.operators.inspection import preview, row_count
 from cohortmill.sources.catalog import Audit, TableTarget, read_table, register_view, replace_table
 from cohortmill.sources.parquet import read_parquet
+from cohortmill.tally import Tally
 
 log = logging.getLogger(__name__)
 
@@ -41,18 +42,18 @@ def run_publish(
     copy of the rows, so it remains readable while the next extract overwrites the folder.
     """
     processed = register_view(read_parquet(spark, folder), f"{target.table}_processed")
-    folder_rows = processed.count()
-    replace_table(processed, target, audit)
+    read = Tally()
+    replace_table(read.watch(processed), target, audit)
 
     table = read_table(spark, target)
     shown = [name for name in VALIDATION_COLUMNS if name in table.columns] or table.columns
     report = PublishReport(
-        folder_rows=folder_rows,
+        folder_rows=read.rows,
         schema=processed.schema.simpleString(),
         row_count=row_count(table).first().row_count,
         sample=preview(table, shown, SAMPLE_ROWS).collect(),
     )
-    if report.row_count != folder_rows:
-        raise ValidationError(f"{target.name} has {report.row_count} rows, {folder} {folder_rows}")
+    if report.row_count != read.rows:
+        raise ValidationError(f"{target.name} has {report.row_count} rows, {folder} {read.rows}")
     log.info("Published %s as %s: %s", folder, target.name, report)
     return report

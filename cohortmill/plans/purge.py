@@ -2,14 +2,15 @@
 
 import logging
 from collections.abc import Mapping
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from cohortmill.operators.joins import lookup_join
+from cohortmill.operators.sizing import SizedTable, store
 from cohortmill.plans.publish import ValidationError
-from cohortmill.sources import catalog, storage
+from cohortmill.sources import catalog
 from cohortmill.sources.catalog import TableTarget
 from cohortmill.sources.parquet import read_parquet, write_parquet
 from cohortmill.sources.workspace import materialize
@@ -17,66 +18,75 @@ from cohortmill.sources.workspace import materialize
 log = logging.getLogger(__name__)
 
 
-def withdrawn_participants(withdrawals: DataFrame) -> DataFrame:
+def withdrawn_participants(withdrawals: DataFrame) -> SizedTable:
     """One stored row per participant who asked to withdraw, with the time of the first request."""
     first_request = F.min("requested_at").alias("first_requested_at")
-    return materialize(withdrawals.groupBy("user_id").agg(first_request))
+    return store(withdrawals.groupBy("user_id").agg(first_request))
 
 
-def without_participants(rows: DataFrame, participants: DataFrame) -> DataFrame:
+def without_participants(rows: DataFrame, participants: SizedTable) -> DataFrame:
     """The rows of everybody else, those without a ``user_id`` included."""
-    return lookup_join(rows, participants.select("user_id"), ["user_id"], "left_anti").to(rows.schema)
+    others = lookup_join(rows, participants.select("user_id"), ["user_id"], "left_anti")
+    return others.to(rows.schema)
 
 
 def purge_withdrawn(withdrawals: DataFrame, tables: Mapping[str, TableTarget]) -> DataFrame:
     """Erase every row of the withdrawn participants from the published tables.
 
-    Returns a receipt per participant, with a column ``<label>_removed`` for each label in
-    ``tables``. Raises :class:`ValidationError` if reading back still finds one of their rows.
+    No version is dropped: each stays readable with everybody else's rows, so a study can still be
+    reproduced as far as consent allows. Returns a receipt per participant, with a column
+    ``<label>_removed`` for each label in ``tables``. Raises :class:`ValidationError` if reading
+    back still finds one of their rows.
     """
+    for target in tables.values():
+        if target.provider != "parquet":
+            raise ValueError(f"{target.name} keeps its history in {target.provider}; erase it there")
     withdrawn = withdrawn_participants(withdrawals)
-    receipts = withdrawn
+    receipts = withdrawn.df
     for label, target in tables.items():
         removed = _purge_table(target, withdrawn).withColumnRenamed("count", f"{label}_removed")
         receipts = receipts.join(removed, "user_id", "left")
     return receipts.fillna(0, [f"{label}_removed" for label in tables])
 
 
-def _purge_table(target: TableTarget, withdrawn: DataFrame) -> DataFrame:
+def _purge_table(target: TableTarget, withdrawn: SizedTable) -> DataFrame:
     """Readers move to a clean version first; the older copies are then rewritten behind them."""
-    if target.provider != "parquet":
-        raise ValueError(f"{target.name} keeps its history in {target.provider}; erase rows there")
-    spark = withdrawn.sparkSession
+    spark = withdrawn.df.sparkSession
     table = catalog.read_table(spark, target)
     removed = materialize(_rows_of(table, withdrawn).groupBy("user_id").count())
 
-    older_copies = catalog.data_folders(spark, target)
-    superseded = storage.join(target.folder, catalog.current_version(spark, target).data_folder)
-    schemas = {
-        storage.join(target.folder, version.data_folder): StructType.fromJson(version.schema)
-        for version in catalog.list_versions(spark, target)
-    }
+    older_copies = _copies(spark, target)
+    published = {version.folder(target) for version in catalog.list_versions(spark, target)}
+    superseded = catalog.current_version(spark, target).folder(target)
     catalog.replace_table(without_participants(table, withdrawn), target)
 
-    for folder in older_copies:
-        copy = read_parquet(spark, folder, schemas.get(folder, table.schema))
+    for folder, copy in older_copies.items():
         if folder == superseded:
             write_parquet(catalog.read_table(spark, target), folder)
         # An abandoned publication is always rewritten: it may hold files that readers skip.
-        elif folder not in schemas or _holds_any(copy, withdrawn):
+        elif folder not in published or not _rows_of(copy, withdrawn).isEmpty():
             write_parquet(materialize(without_participants(copy, withdrawn)), folder)
 
-    for folder in catalog.data_folders(spark, target):
-        if _holds_any(read_parquet(spark, folder, schemas.get(folder, table.schema)), withdrawn):
-            raise ValidationError(f"{folder} still holds rows of withdrawn participants")
+    remains = [_rows_of(copy, withdrawn) for copy in _copies(spark, target).values()]
+    if not reduce(DataFrame.union, remains).isEmpty():
+        raise ValidationError(f"{target.folder} still holds rows of withdrawn participants")
     log.info("Purged %s and %d older copies of it", target.name, len(older_copies))
     return removed
 
 
-def _rows_of(rows: DataFrame, participants: DataFrame) -> DataFrame:
-    ids = participants.select("user_id")
-    return lookup_join(rows.select("user_id"), ids, ["user_id"], "left_semi")
+def _copies(spark: SparkSession, target: TableTarget) -> dict[str, DataFrame]:
+    """The rows in each of the table's folders that can name a participant."""
+    schemas = {v.folder(target): v.struct_type for v in catalog.list_versions(spark, target)}
+    current = catalog.read_table(spark, target).schema
+    copies = {
+        folder: read_parquet(spark, folder, schemas.get(folder, current))
+        for folder in catalog.data_folders(spark, target)
+    }
+    return {
+        folder: copy for folder, copy in copies.items() if "user_id" in map(str.lower, copy.columns)
+    }
 
 
-def _holds_any(rows: DataFrame, participants: DataFrame) -> bool:
-    return "user_id" in rows.columns and not _rows_of(rows, participants).isEmpty()
+def _rows_of(rows: DataFrame, participants: SizedTable) -> DataFrame:
+    ids = participants.select("user_id")
+    return lookup_join(rows.select("user_id"), ids, ["user_id"], "left_semi")

@@ -1,22 +1,24 @@
 """What the export's columns hold, and how well the education lookup covers them."""
 
+from collections.abc import Callable
+from itertools import starmap
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType,
-    DoubleType,
-    FloatType,
+    DecimalType,
+    FractionalType,
     IntegralType,
-    NumericType,
     StructField,
     TimestampNTZType,
     TimestampType,
 )
 
+from cohortmill.functions.logic import any_of
 from cohortmill.functions.names import quoted
 from cohortmill.functions.numbers import finite, is_finite, truncate_to_int
 from cohortmill.functions.times import epoch_seconds
-from cohortmill.operators.bounded import local_table
 
 
 def column_profile(df: DataFrame) -> DataFrame:
@@ -25,28 +27,40 @@ def column_profile(df: DataFrame) -> DataFrame:
     The range is of the finite values for numbers, of the length for text, and of the seconds since
     1970 for times. Values are counted per column on the map side before anything is shuffled.
     """
-    values = (
-        df.select(F.inline(F.array(*map(_as_profiled_value, df.schema))))
-        .groupBy("column_name", "whole", "text", "size")
-        .agg(F.count("*").alias("n"))
-    )
-    every_column = local_table(df.sparkSession, [(name,) for name in df.columns], "column_name string")
-    size = F.col("size")
+    kinds = {column.name: _profiled_type(column) for column in df.schema}
+    slots = {kind: f"slot_{i}" for i, kind in enumerate(dict.fromkeys(kinds.values()))}
+
+    def as_entry(position: int, name: str) -> Column:
+        """A value in the slot for its type, so that all columns can share one aggregation."""
+        own = {kinds[name]: F.col(quoted(name))}
+        values = (own.get(kind, F.lit(None)).cast(kind).alias(slot) for kind, slot in slots.items())
+        return F.struct(F.lit(position).alias("position"), *values)
 
     def rows_where(condition: Column) -> Column:
         return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0))
 
+    def extreme(pick: Callable[[Column], Column]) -> Column:
+        return F.coalesce(*(_extreme(pick, F.col(slot), kind) for kind, slot in slots.items()))
+
+    has_value = any_of(F.col(slot).isNotNull() for slot in slots.values())
+    is_nonfinite = ~is_finite(F.col(slots["double"])) if "double" in slots else F.lit(False)
+    every_column = df.sparkSession.range(len(kinds), numPartitions=1).toDF("position")
     return (
-        values.unionByName(every_column, allowMissingColumns=True)
-        .groupBy("column_name")
+        df.select(F.inline(F.array(*starmap(as_entry, enumerate(kinds)))))
+        .groupBy("position", *slots.values())
+        .agg(F.count("*").alias("n"))
+        .unionByName(every_column, allowMissingColumns=True)
+        .groupBy("position")
         .agg(
+            F.lit(list(kinds))[F.col("position")].alias("column_name"),
             rows_where(F.lit(True)).alias("n_rows"),
-            rows_where(size.isNull()).alias("n_null"),
-            rows_where(~is_finite(size)).alias("n_nonfinite"),
-            F.count(size).alias("n_distinct"),
-            F.min(finite(size)).alias("min_value"),
-            F.max(finite(size)).alias("max_value"),
+            rows_where(~has_value).alias("n_null"),
+            rows_where(is_nonfinite).alias("n_nonfinite"),
+            F.count_if(has_value).alias("n_distinct"),
+            extreme(F.min).alias("min_value"),
+            extreme(F.max).alias("max_value"),
         )
+        .drop("position")
     )
 
 
@@ -61,7 +75,8 @@ def lookup_coverage(results: DataFrame, degrees: DataFrame) -> DataFrame:
         F.count("*").alias("lookup_rows"), F.count("description").alias("labels")
     )
     counts = ["fact_rows", "lookup_rows", "fractional_rows", "labels"]
-    no_code, fact_rows, lookup_rows = F.col("code").isNull(), F.col("fact_rows"), F.col("lookup_rows")
+    no_code = F.col("code").isNull()
+    fact_rows, lookup_rows = F.col("fact_rows"), F.col("lookup_rows")
     status = (
         F.when(no_code, "no_code")
         .when(fact_rows == 0, "unused")
@@ -81,27 +96,29 @@ def lookup_coverage(results: DataFrame, degrees: DataFrame) -> DataFrame:
     )
 
 
-def _as_profiled_value(column: StructField) -> Column:
-    """A value as the ``size`` that its range is taken of, plus what a double cannot tell apart."""
-    value = F.col(quoted(column.name))
-    whole = text = F.lit(None)
+def _profiled_type(column: StructField) -> str:
+    """The widest type of the column's family, which keeps different values different."""
     match column.dataType:
-        case DoubleType() | FloatType():
-            size = value
         case IntegralType():
-            size = whole = value
-        case NumericType():
-            size = text = value
+            return "bigint"
+        case DecimalType() | TimestampType():
+            return column.dataType.simpleString()
+        case FractionalType():
+            return "double"
         case TimestampNTZType() | DateType():
-            size = epoch_seconds(value.cast("timestamp_ntz"))
-            whole = F.date_part(F.lit("seconds"), value.cast("timestamp_ntz")) * 1_000_000
-        case TimestampType():
-            size, whole = value, F.unix_micros(value)
+            return "timestamp_ntz"
         case _:
-            size, text = F.length(value.cast("string")), value
-    return F.struct(
-        F.lit(column.name).alias("column_name"),
-        whole.cast("long").alias("whole"),
-        text.cast("string").alias("text"),
-        size.cast("double").alias("size"),
-    )
+            return "string"
+
+
+def _extreme(pick: Callable[[Column], Column], value: Column, kind: str) -> Column:
+    """Aggregate: one end of a column's range, as a number."""
+    match kind:
+        case "double":
+            return pick(finite(value))
+        case "string":
+            return pick(F.length(value)).cast("double")
+        case "timestamp_ntz":
+            return epoch_seconds(pick(value))
+        case _:
+            return pick(value).cast("double")

@@ -8,6 +8,7 @@ from cohortmill.functions.numbers import age_decade, is_plausible_age
 from cohortmill.operators import distribution
 from cohortmill.operators.joins import summary_join
 from cohortmill.operators.scaling import fit_scales
+from cohortmill.operators.sizing import store
 from cohortmill.scores.catalogue import Catalogue, sitting_scores, valid_results
 from cohortmill.sources.workspace import materialize
 
@@ -43,8 +44,9 @@ def normed_scores(results: DataFrame, catalogue: Catalogue) -> DataFrame:
     """
     peers = ["subtest_id", "age_decade"]
     scored = _with_decade(results, catalogue).select("result_id", "user_id", *peers, "raw_score")
-    ranked = distribution.accumulate(distribution.histogram(scored, peers, F.col("raw_score")), peers)
-    spreads = ranked.groupBy(*peers).agg(distribution.sample_deviation().alias("deviation"))
+    counts = store(distribution.histogram(scored, peers, F.col("raw_score")))
+    ranked = distribution.accumulate(counts, peers)
+    spreads = distribution.moments(counts.df, peers).select(*peers, "deviation")
 
     z = F.try_divide(F.col("value") - F.col("mean"), "deviation") * catalogue.direction()
     above = F.col("total") - F.col("below") - F.col("n")

@@ -1,55 +1,48 @@
 """How the subtests hang together: their correlations and their common factor."""
 
+from collections.abc import Sequence
 from itertools import combinations
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortmill.functions import bitsets
 from cohortmill.operators import distribution
 from cohortmill.operators.bounded import local_table
 from cohortmill.operators.joins import lookup_join
 from cohortmill.operators.scaling import fit_scales
-from cohortmill.scores.catalogue import Catalogue, sitting_scores
+from cohortmill.operators.sizing import SizedTable, store
+from cohortmill.scores.catalogue import Catalogue, Subtest, sitting_scores
 from cohortmill.sources.workspace import materialize
 
-_PAIR = ("subtest_a", "subtest_b")
-_CELLS = "array<struct<subtest_a: bigint, subtest_b: bigint, a: double, b: double>>"
-_LOADINGS = "subtest_id bigint, n_sittings bigint, loading double, explained_share double, alpha double"
+_CORRELATIONS = "subtest_a long, subtest_b long, n_sittings long, pearson double, spearman double"
+_LOADINGS = "subtest_id long, n_sittings long, loading double, explained_share double, alpha double"
+
+# Each kind of correlation, with what it correlates.
+_MEASURES = {"pearson": "score", "spearman": "rank"}
 
 
 def subtest_correlations(results: DataFrame, catalogue: Catalogue) -> DataFrame:
     """Pearson's and Spearman's correlation of every two subtests, over the sittings with both.
 
-    Each cell of the correlation matrix is reduced to a cross-table of its two scores, counted on
-    the map side. Means and exact ranks come from the margins of that table, so sittings are never
-    sorted, and the work per sitting depends on the catalogue alone.
+    Means and exact ranks come from histograms of the scores and are then looked up. A sitting
+    stays one row throughout, and sittings are never sorted.
     """
-    cells = [
-        F.struct(F.lit(a.subtest_id), F.lit(b.subtest_id), F.col(a.column).alias("a"), F.col(b.column).alias("b"))
-        for a, b in combinations(catalogue.subtests, 2)
-    ]
-    cross_table = materialize(
-        sitting_scores(results, catalogue.subtests)
-        .select(F.inline(F.array(*cells).cast(_CELLS)))
-        .dropna(subset=["a", "b"])
-        .groupBy(*_PAIR, "a", "b")
-        .agg(F.count("*").alias("n"))
-    )
-
-    margins = materialize(_centred_margins(cross_table))
-    for side in ("a", "b"):
-        margin = margins.where(F.col("side") == side).select(
-            *_PAIR,
-            F.col("value").alias(side),
-            F.col("centred_value").alias(f"value_{side}"),
-            F.col("centred_rank").alias(f"rank_{side}"),
-        )
-        cross_table = lookup_join(cross_table, margin, [*_PAIR, side])
-    return cross_table.groupBy(*_PAIR).agg(
-        F.sum("n").alias("n_sittings"),
-        _correlation(F.col("value_a"), F.col("value_b")).alias("pearson"),
-        _correlation(F.col("rank_a"), F.col("rank_b")).alias("spearman"),
+    subtests = catalogue.subtests
+    if len(subtests) < 2:
+        return local_table(results.sparkSession, [], _CORRELATIONS)
+    sittings = materialize(sitting_scores(results, subtests))
+    centred = store(_centred_scores(sittings, subtests))
+
+    def correlation(measure: str) -> Column:
+        spreads = F.sqrt(F.col(f"{measure}_squares_a") * F.col(f"{measure}_squares_b"))
+        return F.try_divide(f"{measure}_products", spreads)
+
+    pair = ["subtest_a", "subtest_b"]
+    sums = _sums_of_products(sittings, centred, subtests).join(_sums_of_squares(centred.df), pair)
+    return sums.select(
+        *pair, "n_sittings", *(correlation(of).alias(name) for name, of in _MEASURES.items())
     )
 
 
@@ -87,24 +80,65 @@ def general_factor(results: DataFrame, catalogue: Catalogue) -> DataFrame:
     return local_table(results.sparkSession, rows, _LOADINGS)
 
 
-def _centred_margins(cross_table: DataFrame) -> DataFrame:
-    """Each score's distance from the mean, and its mid-rank's from the mean rank, per pair and side."""
-    group = [*_PAIR, "side"]
+def _centred_scores(sittings: DataFrame, subtests: Sequence[Subtest]) -> DataFrame:
+    """One row per subtest and ``value``, with a map ``among`` from each other subtest.
+
+    An entry describes the value among the sittings that also have the other subtest: how often it
+    occurs, and how far its ``score`` and its mid-``rank`` lie from their means.
+    """
+    ids = F.lit([subtest.subtest_id for subtest in subtests]).cast("array<bigint>")
+    scores = [F.col(subtest.column) for subtest in subtests]
+    taken = F.array(*bitsets.words([score.isNotNull() for score in scores]))
+    group = ["subtest_id", "other_id"]
     counts = (
-        cross_table.unpivot([*_PAIR, "n"], ["a", "b"], "side", "value")
-        .groupBy(*group, "value")
-        .agg(F.sum("n").alias("n"))
+        sittings.withColumn("taken", taken)
+        .select("taken", F.posexplode(F.array(*scores)).alias("own", "value"))
+        .where(F.col("value").isNotNull())
+        .groupBy("own", "value", "taken")
+        .count()
+        .select("*", F.posexplode(ids).alias("other", "other_id"))
+        .where((F.col("other") != F.col("own")) & bitsets.contains(F.col("taken"), F.col("other")))
+        .groupBy(F.get(ids, "own").alias("subtest_id"), "other_id", "value")
+        .agg(F.sum("count").alias("n"))
     )
-    varies = F.col("n") < F.col("total")
-    return distribution.accumulate(counts, group).select(
-        *group,
-        "value",
-        F.when(varies, F.col("value") - F.col("mean")).otherwise(0.0).alias("centred_value"),
-        (F.col("below") + (F.col("n") - F.col("total")) / 2).alias("centred_rank"),
+    n, total = F.col("n"), F.col("total")
+    entry = F.struct(
+        n,
+        F.when(n < total, F.col("value") - F.col("mean")).otherwise(0.0).alias("score"),
+        (F.col("below") + (n - total) / 2).alias("rank"),
+    )
+    # The list holds at most one entry per subtest of the catalogue.
+    among = F.map_from_entries(F.collect_list(F.struct("other_id", entry))).alias("among")
+    return distribution.accumulate(counts, group).groupBy("subtest_id", "value").agg(among)
+
+
+def _sums_of_products(
+    sittings: DataFrame, centred: SizedTable, subtests: Sequence[Subtest]
+) -> DataFrame:
+    for subtest in subtests:
+        own = centred.where(F.col("subtest_id") == subtest.subtest_id).select("value", "among")
+        own = own.rename({"value": subtest.column, "among": f"{subtest.column}_among"})
+        sittings = lookup_join(sittings, own, [subtest.column], "left")
+
+    def cell(a: Subtest, b: Subtest) -> Column:
+        id_a, id_b = (F.lit(subtest.subtest_id).cast("long") for subtest in (a, b))
+        x, y = F.col(f"{a.column}_among")[id_b], F.col(f"{b.column}_among")[id_a]
+        products = (F.sum(x[of] * y[of]).alias(f"{of}_products") for of in _MEASURES.values())
+        return F.struct(id_a.alias("subtest_a"), id_b.alias("subtest_b"), *products)
+
+    cells = F.array(*(cell(a, b) for a, b in combinations(subtests, 2)))
+    return sittings.agg(cells.alias("cells")).select(F.inline("cells"))
+
+
+def _sums_of_squares(centred: DataFrame) -> DataFrame:
+    own, other, entry = F.col("subtest_id"), F.col("other_id"), F.col("entry")
+    squares = [
+        F.sum(F.when(on_side, entry["n"] * entry[of] * entry[of])).alias(f"{of}_squares_{side}")
+        for of in _MEASURES.values()
+        for side, on_side in {"a": own < other, "b": own > other}.items()
+    ]
+    return (
+        centred.select(own, F.explode("among").alias("other_id", "entry"))
+        .groupBy(F.least(own, other).alias("subtest_a"), F.greatest(own, other).alias("subtest_b"))
+        .agg(F.sum(F.when(own < other, entry["n"])).alias("n_sittings"), *squares)
     )
-
-
-def _correlation(x: Column, y: Column) -> Column:
-    """Aggregate: the correlation of two centred columns weighted by ``n``; null if one is constant."""
-    n = F.col("n")
-    return F.try_divide(F.sum(n * x * y), F.sqrt(F.sum(n * x * x) * F.sum(n * y * y)))

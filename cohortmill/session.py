@@ -20,7 +20,7 @@ def broadcast_bytes(spark: SparkSession) -> int:
 
 def min_block_rows(spark: SparkSession) -> int:
     """The number of rows below which a group is not worth splitting over several tasks."""
-    return int(spark.conf.get(MIN_BLOCK_ROWS, "20000"))
+    return int(spark.conf.get(MIN_BLOCK_ROWS, "50000"))
 
 
 def parallelism(spark: SparkSession) -> int:

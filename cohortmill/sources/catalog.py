@@ -8,6 +8,7 @@ is pointed at that folder only once it is complete. Earlier folders stay as read
     <warehouse>/<database>/<table>/history/      one record per publication or rollback
 """
 
+import re
 import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, field
@@ -22,13 +23,10 @@ from cohortmill.sources.journal import Journal
 from cohortmill.sources.parquet import COMPRESSION, read_parquet, write_parquet
 
 DATA_CODEC = "write.parquet.compression-codec"
+METADATA_CODEC = "write.metadata.compression-codec"
 
 # Properties recorded on every published table: file format, data codec and metadata codec.
-TABLE_PROPERTIES = {
-    "format": "parquet",
-    DATA_CODEC: "snappy",
-    "write.metadata.compression-codec": "gzip",
-}
+TABLE_PROPERTIES = {"format": "parquet", DATA_CODEC: "snappy", METADATA_CODEC: "gzip"}
 
 Audit = Callable[[DataFrame], None]
 
@@ -72,6 +70,15 @@ class TableVersion:
     data_folder: str
     schema: dict[str, Any]
 
+    @property
+    def struct_type(self) -> StructType:
+        """The schema that the version was published with."""
+        return StructType.fromJson(self.schema)
+
+    def folder(self, target: TableTarget) -> str:
+        """Where the version's files lie."""
+        return storage.join(target.folder, self.data_folder)
+
 
 def register_view(df: DataFrame, name: str) -> DataFrame:
     """Expose a DataFrame to SQL under a replaceable session name, and return it through SQL."""
@@ -120,7 +127,8 @@ def replace_table(df: DataFrame, target: TableTarget, audit: Audit | None = None
         audit(staged)
     latest = _history(spark, target).last()
     number = latest["published"] + 1 if latest else 1
-    _make_current(spark, target, TableVersion(number, data_folder, staged.schema.jsonValue()), number)
+    version = TableVersion(number, data_folder, staged.schema.jsonValue())
+    _make_current(spark, target, version, published=number)
 
 
 def current_version(spark: SparkSession, target: TableTarget) -> TableVersion | None:
@@ -138,8 +146,7 @@ def list_versions(spark: SparkSession, target: TableTarget) -> list[TableVersion
 def read_version(spark: SparkSession, target: TableTarget, number: int) -> DataFrame:
     """Read the table as it was published in one version."""
     version = _find(list_versions(spark, target), number, target)
-    location = storage.join(target.folder, version.data_folder)
-    return read_parquet(spark, location, StructType.fromJson(version.schema))
+    return read_parquet(spark, version.folder(target), version.struct_type)
 
 
 def roll_back(spark: SparkSession, target: TableTarget, number: int) -> None:
@@ -155,7 +162,8 @@ def data_folders(spark: SparkSession, target: TableTarget) -> list[str]:
 
 
 def _history(spark: SparkSession, target: TableTarget) -> Journal:
-    return Journal(spark, storage.join(target.folder, "history"))
+    compressed = target.properties.get(METADATA_CODEC) == "gzip"
+    return Journal(spark, storage.join(target.folder, "history"), compressed)
 
 
 def _find(versions: list[TableVersion], number: int, target: TableTarget) -> TableVersion:
@@ -175,8 +183,8 @@ def _make_current(
 
 def _point_name_at(spark: SparkSession, target: TableTarget, version: TableVersion) -> None:
     """Move the catalog entry to the version's folder: in one step unless the schema changes."""
-    location = _literal(storage.absolute(spark, storage.join(target.folder, version.data_folder)))
-    schema = StructType.fromJson(version.schema)
+    location = _literal(storage.absolute(spark, version.folder(target)))
+    schema = version.struct_type
     properties = {**target.properties, "cohortmill.version": str(version.number)}
     assignments = ", ".join(f"{_literal(k)} = {_literal(v)}" for k, v in properties.items())
 
@@ -204,5 +212,5 @@ def _replace_through_provider(df: DataFrame, target: TableTarget, audit: Audit |
 
 
 def _literal(text: str) -> str:
-    """Text as an SQL literal. Spark expands ``${...}`` even inside quotes, so ``$`` is escaped too."""
-    return "'" + text.translate(str.maketrans({"\\": r"\\", "'": r"\'", "$": r"$"})) + "'"
+    """Text as an SQL literal. Spark expands ``${...}`` even in quotes, so braces are escaped."""
+    return "'" + re.sub(r"[\\'{]", r"\\\g<0>", text) + "'"

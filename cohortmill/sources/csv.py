@@ -3,13 +3,14 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from cohortmill.functions.logic import any_of
 from cohortmill.functions.names import quoted
 from cohortmill.session import temporary_settings
+from cohortmill.tally import Tally
 
 CSV_DIALECT = {"header": "true", "escape": '"', "enforceSchema": "false"}
 _LOSSLESS_OUTPUT = {
@@ -59,15 +60,10 @@ def write_csv(df: DataFrame, path: str) -> CsvSource:
 
     Only where a value holds a line break does the reader have to give up splitting files.
     """
-    line_breaks = Observation()
     texts = [F.col(quoted(name)) for name, kind in df.dtypes if kind == "string"]
-    has_break = any_of(text.contains("\n") | text.contains("\r") for text in texts)
-    (
-        df.observe(line_breaks, F.count_if(has_break).alias("rows"))
-        .write.options(**CSV_DIALECT, **_LOSSLESS_OUTPUT)
-        .csv(path, mode="overwrite")
-    )
-    options = {"multiLine": "true", "lineSep": "\n"} if line_breaks.get["rows"] else {}
+    tally = Tally(line_breaks=any_of(text.contains("\n") | text.contains("\r") for text in texts))
+    tally.watch(df).write.options(**CSV_DIALECT, **_LOSSLESS_OUTPUT).csv(path, mode="overwrite")
+    options = {"multiLine": "true", "lineSep": "\n"} if tally["line_breaks"] else {}
     return CsvSource(path, df.schema, options)
 
 

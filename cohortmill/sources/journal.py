@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from cohortmill.sources import storage
 
-_ENTRY_NAME = re.compile(r"(\d+)\.json")
+_ENTRY_NAME = re.compile(r"(\d+)\.json(?:\.gz)?")
 
 
 @dataclass(frozen=True)
@@ -17,24 +17,23 @@ class Journal:
 
     spark: SparkSession
     folder: str
+    compressed: bool = False
 
     def append(self, entry: dict[str, Any]) -> None:
         """Add a record after the existing ones."""
-        number = max(self._numbers(), default=0) + 1
-        storage.write_json(self.spark, self._path(number), entry)
+        number = max(self._paths(), default=0) + 1
+        name = f"{number:08d}.json" + (storage.GZIP_SUFFIX if self.compressed else "")
+        storage.write_json(self.spark, storage.join(self.folder, name), entry)
 
     def entries(self) -> list[dict[str, Any]]:
         """All records, oldest first."""
-        return [storage.read_json(self.spark, self._path(number)) for number in self._numbers()]
+        return [storage.read_json(self.spark, path) for _, path in sorted(self._paths().items())]
 
     def last(self) -> dict[str, Any] | None:
         """The newest record, if there is one."""
-        numbers = self._numbers()
-        return storage.read_json(self.spark, self._path(numbers[-1])) if numbers else None
+        paths = self._paths()
+        return storage.read_json(self.spark, paths[max(paths)]) if paths else None
 
-    def _numbers(self) -> list[int]:
+    def _paths(self) -> dict[int, str]:
         matches = map(_ENTRY_NAME.fullmatch, storage.list_folder(self.spark, self.folder))
-        return sorted(int(match[1]) for match in matches if match)
-
-    def _path(self, number: int) -> str:
-        return storage.join(self.folder, f"{number:08d}.json")
+        return {int(match[1]): storage.join(self.folder, match[0]) for match in matches if match}

@@ -5,10 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from cohortmill.session import temporary_settings
 from cohortmill.sources import storage
 
 COMPRESSION = "snappy"
 
+# Opening a file costs the same however small it is, so many small files need many tasks.
+_KEEP_SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a Parquet file or folder, with its stored schema unless one is given."""
@@ -36,17 +40,25 @@ def write_parquet(df: DataFrame, path: str, compression: str = COMPRESSION) -> D
 
 
 def write_partitioned(
-    df: DataFrame, path: str, by: Sequence[str], *, keep_other_partitions: bool = False
-) -> DataFrame:
-    """Write one subfolder per value of ``by`` and return all rows that the folder then holds.
+    df: DataFrame,
+    path: str,
+    by: Sequence[str],
+    *,
+    keep_other_partitions: bool = False,
+    gather: bool = False,
+) -> None:
+    """Write one subfolder per value of ``by``.
 
     Everything in the folder is replaced, or with ``keep_other_partitions`` only the partitions
-    that ``df`` has rows for. Rebalancing first gives a small partition a single file, while
-    adaptive execution cuts a large one into as many tasks as its size calls for.
+    that ``df`` has rows for.
+
+    Each task writes a file to every partition that it has rows for, which suits a few partitions
+    and takes no shuffle. For many, ``gather`` rebalances first: a small partition gets one file,
+    and adaptive execution cuts a large one into as many tasks as its size calls for.
     """
-    (
-        df.hint("rebalance", *by)
-        .write.option("partitionOverwriteMode", "dynamic" if keep_other_partitions else "static")
-        .parquet(path, mode="overwrite", partitionBy=list(by), compression=COMPRESSION)
-    )
-    return read_parquet(df.sparkSession, path, df.schema)
+    mode = "dynamic" if keep_other_partitions else "static"
+    rows = df.hint("rebalance", *by) if gather else df
+    with temporary_settings(df.sparkSession, _KEEP_SMALL_TASKS if gather else {}):
+        rows.write.option("partitionOverwriteMode", mode).parquet(
+            path, mode="overwrite", partitionBy=list(by), compression=COMPRESSION
+        )

@@ -4,6 +4,7 @@ Data always moves through Spark's readers and writers. This module is for the fe
 a job, such as a version record or a marker, where starting a Spark job would be out of proportion.
 """
 
+import gzip
 import json
 import uuid
 from collections.abc import Callable, Iterator
@@ -12,6 +13,8 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+GZIP_SUFFIX = ".gz"
+
 
 def join(base: str, *parts: str) -> str:
     """Append relative parts to a path or URI."""
@@ -40,13 +43,18 @@ def read_json(spark: SparkSession, path: str) -> Any:
     file_system, location = _resolve(spark, path)
     stream = file_system.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        content = bytes(stream.readAllBytes())
     finally:
         stream.close()
+    return json.loads(gzip.decompress(content) if path.endswith(GZIP_SUFFIX) else content)
 
 
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
-    """Create a small JSON file that readers see whole or not at all. Never replaces a file."""
+    """Create a small JSON file that readers see whole or not at all. Never replaces a file.
+
+    A name that ends in ``.gz`` makes it a gzip file.
+    """
+    text = json.dumps(content, indent=1).encode()
     file_system, location = _resolve(spark, path)
     if file_system.exists(location):
         raise FileExistsError(path)
@@ -54,7 +62,7 @@ def write_json(spark: SparkSession, path: str, content: Any) -> None:
     _, draft = _resolve(spark, join(folder, f".draft-{uuid.uuid4().hex}"))
     stream = file_system.create(draft, False)
     try:
-        stream.write(json.dumps(content, indent=1).encode())
+        stream.write(gzip.compress(text) if path.endswith(GZIP_SUFFIX) else text)
     finally:
         stream.close()
     if not file_system.rename(draft, location):

@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 
 from cohortmill.models import queries
 from cohortmill.models.clusters import ProfileModel, cluster_profiles
-from cohortmill.models.dropout import DropoutModel, forecast_dropout, held_out_quality, sitting_openings
+from cohortmill.models.dropout import (
+    DropoutModel,
+    forecast_dropout,
+    held_out_quality,
+    sitting_openings,
+)
 from cohortmill.models.growth import growth_curves
 from cohortmill.models.imputation import estimate_cohort
 from cohortmill.models.index_model import IndexModel, impute_index
