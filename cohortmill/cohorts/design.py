@@ -3,7 +3,6 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -126,7 +125,8 @@ class _Grid:
 
     def passed_cells(self) -> list[Column]:
         """The words of the set of cells that are on no axis beyond a row's :meth:`steps`."""
-        return [reduce(and_, word) for word in zip(*map(self._passed_on, self._axes))]
+        by_word = zip(*map(self._passed_on, self._axes))
+        return [reduce(lambda a, b: a.bitwiseAND(b), on_axes) for on_axes in by_word]
 
     def settings(self, cell: Column) -> list[Column]:
         """The setting of each threshold in a cell."""
