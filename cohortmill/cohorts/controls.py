@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortmill.cohorts.definition import MAIN_STUDY
-from cohortmill.functions.numbers import is_finite
+from cohortmill.functions.numbers import finite, is_finite
+from cohortmill.functions.ratios import ratio, ratio_error
 from cohortmill.operators.filters import Criteria, keep_rows
 from cohortmill.operators.joins import summary_join
 from cohortmill.operators.ordered import next_value, previous_value, scan_in_order
@@ -62,6 +63,39 @@ def matched_controls(
     )
 
 
+def matched_contrast(results: DataFrame, matches: DataFrame) -> DataFrame:
+    """Per education level: by how much the cases' mean index exceeds that of their controls.
+
+    Uses the pairs of :func:`matched_controls` in which both have an index. Pairs that share a
+    control are not independent, and ``std_error`` allows for that. ``mean_age_gap`` and
+    ``most_cases_per_control`` show how close the matches are and how much rests on one man.
+    """
+    own_index = F.avg(finite(F.col("grand_index"))).alias("index")
+    indexes = materialize(results.groupBy("user_id").agg(own_index).dropna())
+    # Cases are summed per control before his index is joined, since he may serve most of them.
+    controls = (
+        matches.join(indexes.withColumnRenamed("user_id", "case_id"), "case_id")
+        .groupBy("education_level", F.col("control_id").alias("user_id"))
+        .agg(
+            F.count("*").alias("cases"),
+            F.sum(F.abs(F.col("case_age") - F.col("control_age"))).alias("age_gaps"),
+            F.sum("index").alias("case_indexes"),
+        )
+        .join(indexes, "user_id")
+    )
+    cases = F.col("cases")
+    differences = F.col("case_indexes") - cases * F.col("index")
+    return controls.groupBy("education_level").agg(
+        F.sum(cases).alias("n_pairs"),
+        F.count("*").alias("n_controls"),
+        F.max(cases).alias("most_cases_per_control"),
+        ratio(F.col("age_gaps"), cases).alias("mean_age_gap"),
+        ratio(F.col("case_indexes"), cases).alias("mean_case_index"),
+        ratio(differences, cases).alias("mean_difference"),
+        ratio_error(differences, cases).alias("std_error"),
+    )
+
+
 def _representatives(
     results: DataFrame, eligibility: Criteria, case_gender: str, control_gender: str
 ) -> DataFrame:

@@ -1,15 +1,13 @@
-"""Tables that describe a study's people: by degree, by demographics and over time."""
+"""Tables that describe a study's people: by degree and by demographics."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortmill.cohorts.definition import GENDER_LABELS, MAIN_STUDY, education_code, select_cohort
+from cohortmill.cohorts.definition import GENDER_LABELS, education_code
 from cohortmill.functions.numbers import finite
-from cohortmill.functions.times import month_of, months_apart
 from cohortmill.operators import distribution
 from cohortmill.operators.columns import recoded
-from cohortmill.operators.filters import Criteria
-from cohortmill.operators.joins import join_summaries, summary_join
+from cohortmill.operators.joins import join_summaries
 
 
 def summary_by_degree(cohort: DataFrame) -> DataFrame:
@@ -78,39 +76,3 @@ def demographic_cube(results: DataFrame) -> DataFrame:
             F.try_divide(F.sum("index_sum"), F.sum("index_rows")).alias("mean_index"),
         )
     )
-
-
-def follow_up(results: DataFrame, criteria: Criteria = MAIN_STUDY) -> DataFrame:
-    """Who of those who entered the cohort in a month returns in each later month, and their index.
-
-    A participant enters with their earliest cohort result. All their results from then on count as
-    follow-up, whether or not those meet the criteria themselves.
-    """
-    dated = results.where(F.col("user_id").isNotNull() & F.col("taken_at").isNotNull())
-    entry = F.min("taken_at").alias("entry")
-    entries = select_cohort(dated, criteria).groupBy("user_id").agg(entry)
-    index = finite(F.col("grand_index"))
-    participant_months = (
-        summary_join(dated.select("user_id", "taken_at", "grand_index"), entries, ["user_id"])
-        .where(F.col("taken_at") >= F.col("entry"))
-        .groupBy(
-            month_of(F.col("entry")).alias("entry_month"),
-            months_apart(F.col("entry"), F.col("taken_at")).alias("months_since"),
-            "user_id",
-        )
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.sum(index).alias("index_sum"),
-            F.count(index).alias("index_rows"),
-        )
-    )
-    months = participant_months.groupBy("entry_month", "months_since").agg(
-        F.count("*").alias("n_active"),
-        F.sum("n_rows").alias("n_rows"),
-        F.try_divide(F.sum("index_sum"), F.sum("index_rows")).alias("mean_index"),
-    )
-    # Everybody is active in the month of their entry. The window holds one row per later month.
-    entered = F.first("n_active").over(Window.partitionBy("entry_month").orderBy("months_since"))
-    return months.withColumn("n_entered", entered).select(
-        "entry_month", "months_since", "n_entered", "n_active", "n_rows", "mean_index"
-    )

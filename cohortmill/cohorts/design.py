@@ -1,18 +1,26 @@
-"""How a cohort's criteria shape its size: the study's flow chart and a sweep of its thresholds."""
+"""How a cohort's criteria shape its size: step by step, by threshold and through spelling."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from functools import reduce
+from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortmill.cohorts.definition import MAIN_STUDY
-from cohortmill.functions import bitsets
-from cohortmill.functions.logic import all_of, is_true, sum_of
-from cohortmill.operators.filters import Above, Criteria, Equals, keep_rows
-
-# Each swept threshold's name, with the column that it bounds and its settings in rising order.
+from cohortmill.functions.logic import all_of, is_true
+from cohortmill.functions.text import evened_out
+from cohortmill.operators.bounded import local_table
+from cohortmill.operators.filters import Above, Criteria, Equals, keep_rows, meets
+from cohortmill.operators.membership import (
+    RULE_NO,
+    RULES_MET,
+    explode_rules,
+    mark_rules,
+    tally_units,
+)
+from cohortmill.sources.workspace import materialize
+
+# Each swept threshold's name, with the column that it bounds and its settings.
 THRESHOLDS = {
     "age_above": ("age", range(20, 71, 5)),
     "education_above": ("education_level", range(0, 9)),
@@ -20,6 +28,9 @@ THRESHOLDS = {
 }
 FIXED_CRITERIA = tuple(criterion for criterion in MAIN_STUDY if isinstance(criterion, Equals))
 
+# The words, in lower case, that participants write in place of a code.
+LONG_FORMS = {"f": ("female",), "m": ("male",), "US": ("usa",)}
+
 
 def attrition(results: DataFrame, criteria: Criteria = MAIN_STUDY) -> DataFrame:
     """How many results and participants each criterion removes when they apply in turn.
@@ -62,83 +73,57 @@ def threshold_sweep(
 ) -> DataFrame:
     """The cohort's rows and exact participants under every combination of threshold settings.
 
-    The grid cells that a result passes are a set of bits, and a participant's are the union of
-    their results'. Equal sets are tallied, and only those tallies are spread over the grid, so no
-    result and no participant is copied per cell.
+    Each combination is a rule. Results, and participants, that meet the same rules are tallied,
+    and only those tallies are spread over the grid: nobody is copied per combination.
     """
-    grid = _Grid(thresholds)
-    loosest = [Above(column, bounds[0]) for column, bounds in thresholds.values()]
-    steps = keep_rows(results, [*fixed, *loosest]).select("user_id", *grid.steps(results))
-    words = grid.passed_cells()
-    rows = steps.groupBy(*thresholds).agg(F.count("*").alias("n_rows"))
-    participants = (
-        steps.where(F.col("user_id").isNotNull())
-        .groupBy("user_id")
-        .agg(bitsets.union(words).alias("passed"))
-        .groupBy("passed")
-        .agg(F.count("*").alias("n_participants"))
-    )
-    tallies = (
-        rows.select(F.array(*words).alias("passed"), "n_rows")
-        .unionByName(participants, allowMissingColumns=True)
-        .withColumn("cell", F.explode(F.sequence(F.lit(0), F.lit(grid.size - 1))))
-        .where(bitsets.contains(F.col("passed"), F.col("cell")))
-    )
-    every_cell = results.sparkSession.range(grid.size, numPartitions=1).toDF("cell")
+    columns, settings = zip(*thresholds.values())
+    grid = list(product(*settings))
+    rules = [list(map(Above, columns, bounds)) for bounds in grid]
+    loosest = map(Above, columns, map(min, settings))
+    marked = mark_rules(keep_rows(results, [*fixed, *loosest]), rules)
+
+    def per_rule(tallies: DataFrame, name: str) -> DataFrame:
+        return explode_rules(tallies, len(rules)).groupBy(RULE_NO).agg(F.sum("count").alias(name))
+
+    numbered = [(rule_no, *bounds) for rule_no, bounds in enumerate(grid)]
+    schema = ", ".join(f"{name} int" for name in (RULE_NO, *thresholds))
     return (
-        every_cell.unionByName(tallies, allowMissingColumns=True)
+        local_table(results.sparkSession, numbered, schema)
+        .join(per_rule(marked.groupBy(RULES_MET).count(), "n_rows"), RULE_NO, "left")
+        .join(per_rule(tally_units(marked, "user_id", len(rules)), "people"), RULE_NO, "left")
+        .select(*thresholds, "n_rows", F.col("people").alias("n_participants"))
         .fillna(0)
-        .groupBy("cell")
-        .agg(F.sum("n_rows").alias("n_rows"), F.sum("n_participants").alias("n_participants"))
-        .select(*grid.settings(F.col("cell")), "n_rows", "n_participants")
     )
 
 
-@dataclass(frozen=True)
-class _Axis:
-    """One swept threshold. Its step is one digit of a cell's number, with the weight ``stride``."""
-
-    name: str
-    column: str
-    bounds: list[int]
-    stride: int
-
-
-class _Grid:
-    """Numbers the combinations of settings from 0, with one mixed-radix digit per threshold."""
-
-    def __init__(self, thresholds: Mapping[str, tuple[str, Sequence[int]]]) -> None:
-        self.size = 1
-        self._axes = []
-        for name, (column, bounds) in thresholds.items():
-            self._axes.append(_Axis(name, column, list(bounds), self.size))
-            self.size *= len(bounds)
-
-    def steps(self, results: DataFrame) -> list[Column]:
-        """Under each threshold's name, how many settings beyond the loosest a result passes."""
-        return [
-            sum_of(
-                Above(axis.column, bound).condition(results).cast("int") for bound in axis.bounds[1:]
-            ).alias(axis.name)
-            for axis in self._axes
-        ]
-
-    def passed_cells(self) -> list[Column]:
-        """The words of the set of cells that are on no axis beyond a row's :meth:`steps`."""
-        by_word = zip(*map(self._passed_on, self._axes))
-        return [reduce(lambda a, b: a.bitwiseAND(b), on_axes) for on_axes in by_word]
-
-    def settings(self, cell: Column) -> list[Column]:
-        """The setting of each threshold in a cell."""
-        return [
-            F.lit(axis.bounds)[F.floor(cell / axis.stride) % len(axis.bounds)].alias(axis.name)
-            for axis in self._axes
-        ]
-
-    def _passed_on(self, axis: _Axis) -> list[Column]:
-        digits = [cell // axis.stride % len(axis.bounds) for cell in range(self.size)]
-        by_step = [
-            bitsets.constant_words([digit <= step for digit in digits])
-            for step in range(len(axis.bounds))
-        ]
-        return [F.get(F.lit(list(word)).cast("array<bigint>"), axis.name) for word in zip(*by_step)]
+def spelling_losses(
+    results: DataFrame,
+    criteria: Criteria = MAIN_STUDY,
+    long_forms: Mapping[str, Sequence[str]] = LONG_FORMS,
+) -> DataFrame:
+    """The results that only their spelling keeps out of the cohort, by their values as stored.
+
+    The criteria match text exactly, so ``F``, ``female`` or a padded ``US`` fail them.
+    ``n_lost_participants`` counts those who are not in the cohort through any other result either.
+    """
+    matches = [criterion for criterion in criteria if isinstance(criterion, Equals)]
+    columns = [match.column for match in matches]
+    is_meant = all_of(
+        evened_out(F.col(match.column)).isin(match.value.lower(), *long_forms.get(match.value, ()))
+        for match in matches
+    )
+    meant = keep_rows(results, [c for c in criteria if c not in matches]).where(is_meant)
+    spellings = materialize(meant.groupBy("user_id", *columns).count())
+
+    is_exact = meets(spellings, matches)
+    members = spellings.where(is_exact).select("user_id", F.lit(True).alias("is_member"))
+    return (
+        spellings.where(~is_exact)
+        .join(members, "user_id", "left")
+        .groupBy(*columns)
+        .agg(
+            F.sum("count").alias("n_rows"),
+            F.count("user_id").alias("n_participants"),
+            (F.count("user_id") - F.count("is_member")).alias("n_lost_participants"),
+        )
+    )

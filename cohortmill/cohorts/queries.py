@@ -7,7 +7,7 @@ import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortmill.cohorts import controls, description, design, release, rules
+from cohortmill.cohorts import controls, description, design, release, retention, rules
 from cohortmill.cohorts.definition import (
     GENDER_LABELS,
     MAIN_STUDY,
@@ -87,6 +87,11 @@ def cohort_threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     return design.threshold_sweep(load_table(spark, tables_dir, "battery"))
 
 
+def cohort_spelling_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The results that only the spelling of their gender or country keeps out of the cohort."""
+    return design.spelling_losses(load_table(spark, tables_dir, "battery"))
+
+
 def multi_cohort_extract(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -111,7 +116,12 @@ def cohort_summary_by_degree(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cohort_follow_up(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Who returns in the months after entering the cohort, and how they score."""
-    return description.follow_up(load_table(spark, tables_dir, "battery"))
+    return retention.follow_up(load_table(spark, tables_dir, "battery"))
+
+
+def return_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long participants of each age take to come back for a second sitting."""
+    return retention.return_survival(load_table(spark, tables_dir, "battery"))
 
 
 def demographic_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,6 +134,12 @@ def matched_controls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return controls.matched_controls(load_table(spark, tables_dir, "battery"))
 
 
+def matched_index_contrast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cohort's index against that of its matched controls, and how good the matches are."""
+    results = load_table(spark, tables_dir, "battery")
+    return controls.matched_contrast(results, controls.matched_controls(results))
+
+
 def deidentified_release(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:

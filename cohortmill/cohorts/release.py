@@ -12,7 +12,7 @@ from cohortmill.functions.numbers import age_decade
 from cohortmill.operators.bounded import local_table
 from cohortmill.operators.joins import lookup_join
 from cohortmill.operators.sizing import store
-from cohortmill.sources.csv import write_csv
+from cohortmill.sources.csv import read_back, write_csv
 from cohortmill.tally import Tally
 
 log = logging.getLogger(__name__)
@@ -28,7 +28,7 @@ _INNER_PAD, _OUTER_PAD = 0x36, 0x5C
 
 @dataclass(frozen=True)
 class Release:
-    """The released rows, and how many rows were withheld for each of the two reasons."""
+    """The rows in the released files, and how many were withheld for each of the two reasons."""
 
     rows: DataFrame
     released_rows: int
@@ -95,9 +95,9 @@ def write_release(
         *coarse.drop("user_id").columns,
         "group_size",
     )
-    write_csv(rows, output)
+    written = read_back(results.sparkSession, write_csv(rows, output))
 
-    release = Release(rows, tally["released"], tally["in_small_groups"], tally["unknown"])
+    release = Release(written, tally["released"], tally["in_small_groups"], tally["unknown"])
     log.info(
         "Released %d rows to %s; withheld %d in small groups and %d without a participant",
         release.released_rows,

@@ -1,8 +1,8 @@
 """Many cohorts at once, each defined by a row of the studies' settings table.
 
 A rule has a ``cohort_name``, required values for ``gender`` and ``country``, and strict lower
-bounds ``age_above``, ``education_above`` and ``score_above``. A null sets no condition. The rules
-become expressions, so every result is tested against all of them in one pass and without a join.
+bounds ``age_above``, ``education_above`` and ``score_above``. A null sets no condition. Every
+result is tested against all rules in one pass and without a join.
 """
 
 import logging
@@ -15,11 +15,18 @@ from pyspark.sql import functions as F
 
 from cohortmill.cohorts.definition import decode
 from cohortmill.functions import bitsets
-from cohortmill.functions.logic import any_of
+from cohortmill.functions.constants import constant_array
 from cohortmill.operators.bounded import collect_bounded, local_table
 from cohortmill.operators.columns import select_columns
-from cohortmill.operators.filters import Above, Criteria, Equals, meets
-from cohortmill.sources.parquet import load_table, read_parquet, write_partitioned
+from cohortmill.operators.filters import Above, Criteria, Equals
+from cohortmill.operators.membership import (
+    RULE_NO,
+    RULES_MET,
+    explode_rules,
+    mark_rules,
+    tally_units,
+)
+from cohortmill.sources.parquet import load_table, write_partitioned
 
 log = logging.getLogger(__name__)
 
@@ -57,9 +64,9 @@ def load_cohorts(spark: SparkSession, tables_dir: str) -> Cohorts:
 
 def assign_cohorts(results: DataFrame, cohorts: Cohorts) -> DataFrame:
     """One row per result and cohort that it is in, with the ``cohort_name`` in front."""
-    names = F.array(*(F.when(meets(results, criteria), name) for name, criteria in cohorts.items()))
-    assigned = results.select(F.explode(names.cast("array<string>")).alias("cohort_name"), "*")
-    return assigned.where(F.col("cohort_name").isNotNull())
+    members = explode_rules(mark_rules(results, list(cohorts.values())), len(cohorts))
+    name = F.get(constant_array(cohorts, "string"), RULE_NO).alias("cohort_name")
+    return members.select(name, "*").drop(RULES_MET, RULE_NO)
 
 
 def count_by_cohort(members: DataFrame, cohorts: Cohorts) -> dict[str, int]:
@@ -73,9 +80,8 @@ def extract_cohorts(
 ) -> CohortsExtract:
     """Decode every cohort and replace ``output`` with one subfolder each, without any shuffle."""
     decoded = decode(assign_cohorts(results, cohorts), degrees)
-    write_partitioned(decoded, output, ["cohort_name"])
     # A folder name cannot tell empty text from null, and no cohort's name is null.
-    stored = read_parquet(results.sparkSession, output, decoded.schema).fillna("", ["cohort_name"])
+    stored = write_partitioned(decoded, output, ["cohort_name"]).fillna("", ["cohort_name"])
     row_counts = count_by_cohort(stored, cohorts)
     log.info("Extracted %d cohorts to %s: %s", len(row_counts), output, row_counts)
     columns = ["cohort_name", *decoded.drop("cohort_name").columns]
@@ -101,22 +107,12 @@ def _shared_participants(results: DataFrame, cohorts: list[Criteria]) -> list[li
     and the matrix is summed from those tallies.
     """
     positions = range(len(cohorts))
-    words = bitsets.words([meets(results, criteria) for criteria in cohorts])
-    tallies = (
-        results.where(F.col("user_id").isNotNull() & any_of(word != 0 for word in words))
-        .groupBy("user_id")
-        .agg(bitsets.union(words).alias("cohorts"))
-        .groupBy("cohorts")
-        .count()
-    )
-    own = F.col("cohorts")
-    also_in = [F.when(bitsets.contains(own, i), F.col("count")).otherwise(0) for i in positions]
-    matrix = (
-        tallies.withColumn("cohort", F.explode(F.lit(list(positions)).cast("array<int>")))
-        .where(bitsets.contains(own, F.col("cohort")))
-        .groupBy("cohort")
-        .agg(F.array(*map(F.sum, also_in)))
+    tallies = tally_units(mark_rules(results, cohorts), "user_id", len(cohorts))
+    also_in = (
+        F.sum(F.when(bitsets.contains(F.col(RULES_MET), other), F.col("count")).otherwise(0))
+        for other in positions
     )
+    matrix = explode_rules(tallies, len(cohorts)).groupBy(RULE_NO).agg(F.array(*also_in))
     rows = dict(collect_bounded(matrix, len(cohorts), "cohorts"))
     return [rows.get(i, [0] * len(cohorts)) for i in positions]
 

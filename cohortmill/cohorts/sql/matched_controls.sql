@@ -3,7 +3,9 @@ WITH earliest AS (
     FROM battery
     WHERE user_id IS NOT NULL AND taken_at IS NOT NULL AND country = 'US' AND raw_score > 300
       AND isfinite(age) AND age > 30 AND isfinite(education_level) AND education_level > 6
-    QUALIFY row_number() OVER (PARTITION BY user_id, gender ORDER BY taken_at, age, education_level) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY user_id, gender ORDER BY taken_at, age, education_level
+    ) = 1
 ),
 cases AS (SELECT * FROM earliest WHERE gender = 'f'),
 controls AS (SELECT * FROM earliest ANTI JOIN cases USING (user_id) WHERE gender = 'm')

@@ -6,8 +6,9 @@ Each function takes a session and the folder that holds the tables as ``<name>.p
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortmill.cohorts.rules import load_cohorts
-from cohortmill.estimates import bootstrap, sketches
-from cohortmill.sources.parquet import load_table, write_parquet
+from cohortmill.estimates import bootstrap, sketches, weighted
+from cohortmill.models.raking import rake
+from cohortmill.sources.parquet import load_table, load_tables, write_parquet
 from cohortmill.sources.workspace import output_folder
 
 
@@ -39,3 +40,9 @@ def approx_cohort_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bootstrap_index_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A resampled 95% interval around the median index of each education code."""
     return bootstrap.index_intervals(load_table(spark, tables_dir, "battery"))
+
+
+def weighted_cohort_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cohort's share and mean index once the results are weighted to the population."""
+    results, targets = load_tables(spark, tables_dir, "battery", "weight_targets")
+    return weighted.weighted_estimates(rake(results, targets).apply(results))

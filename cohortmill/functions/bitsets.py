@@ -4,7 +4,8 @@ Such a set has a fixed width, so uniting it over a group is an ordinary hash agg
 combines on the map side, however many rows the group has.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,22 +16,27 @@ from cohortmill.functions.logic import sum_of
 _WORD_BITS = 63
 
 
-def words(flags: Sequence[Column]) -> list[Column]:
-    """The words of the set of positions whose flag is true."""
-    return [
+def from_flags(flags: Sequence[Column]) -> Column:
+    """The set of positions whose flag is true."""
+    return from_words(
         sum_of(F.when(flag, 1 << bit).otherwise(0).cast("long") for bit, flag in enumerate(word))
         for word in _by_word(flags)
-    ]
+    )
+
+
+def from_words(words: Iterable[Column]) -> Column:
+    """The set with these words, lowest positions first."""
+    return F.array(*words).cast("array<bigint>")
 
 
 def constant_words(flags: Sequence[bool]) -> list[int]:
-    """Like :func:`words`, for flags that are known in advance."""
+    """The words of a set whose flags are known in advance."""
     return [sum(flag << bit for bit, flag in enumerate(word)) for word in _by_word(flags)]
 
 
-def union(set_words: Sequence[Column]) -> Column:
-    """Aggregate: the union of the sets with these words, as an array."""
-    return F.array(*map(F.bit_or, set_words)).cast("array<bigint>")
+def union(bitset: Column, size: int) -> Column:
+    """Aggregate: the union of sets that hold positions below ``size``."""
+    return from_words(F.bit_or(F.get(bitset, i)) for i in range(math.ceil(size / _WORD_BITS)))
 
 
 def contains(bitset: Column, position: Column | int) -> Column:

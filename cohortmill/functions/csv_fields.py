@@ -8,6 +8,8 @@ possessive, so matching takes linear time and constant stack on lines of any len
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cohortmill.functions.numbers import INT_MAX, INT_MIN
+
 # The field syntax of RFC 4180, and the notations that count as numbers.
 _QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 _STRICT_FIELD = rf'(?:"{_QUOTED_TEXT}"|[^",]*+)'
@@ -33,9 +35,19 @@ def has_bad_quotes(line: Column) -> Column:
     return line.contains('"') & ~line.rlike(_STRICT_LINE)
 
 
-def is_number(field: Column) -> Column:
-    """Whether a field is in decimal or exponent notation, or ``NaN``, outer spaces aside."""
-    return field.rlike(_NUMBER)
+def narrowest_type(field: Column) -> Column:
+    """The first of ``int``, ``bigint``, ``double`` and ``string`` to hold a field; null if empty.
+
+    Ranges are compared instead of trying each cast, since a cast that fails costs an exception.
+    """
+    integer = F.trim(field).try_cast("bigint")
+    return (
+        F.when(field == "", None)
+        .when(~field.rlike(_NUMBER), "string")
+        .when(field.contains(".") | parse_field(field, "bigint").isNull(), "double")
+        .when(integer.between(INT_MIN, INT_MAX), "int")
+        .otherwise("bigint")
+    )
 
 
 def parse_field(field: Column, data_type: str) -> Column:

@@ -8,6 +8,9 @@ INT_MIN = -(2**31)
 INT_MAX = 2**31 - 1
 MAX_AGE = 120
 
+# A computed statistic this close to zero is rounding error.
+NOISE_LEVEL = 1e-9
+
 
 def is_finite(value: Column) -> Column:
     """Whether a number is neither NaN nor infinite; null for null."""

@@ -5,8 +5,13 @@ from pyspark.sql import functions as F
 
 from cohortmill.landing.headers import file_headers
 from cohortmill.operators.joins import lookup_join, summary_join
+from cohortmill.operators.ordered import running_sum, scan_in_order
+from cohortmill.operators.sizing import store
 from cohortmill.sources.workspace import materialize
 
+# Wide enough for a 64-bit hash, so that sums of hashes cannot overflow.
+_SUMMABLE = "decimal(20,0)"
+
 
 def repeated_deliveries(lines: DataFrame) -> DataFrame:
     """Each file with the first, by path, that has its header and the same lines in any order.
@@ -20,14 +25,58 @@ def repeated_deliveries(lines: DataFrame) -> DataFrame:
     )
 
 
+def truncated_deliveries(lines: DataFrame) -> DataFrame:
+    """Each file that is only the beginning of another, as a broken-off upload leaves it.
+
+    ``full_path`` is the longest such other file, and of those the first by path. A file that is
+    just a header does not count. Files are never compared in pairs: a running sum of 64-bit line
+    hashes names every beginning, and each file looks up its own total among them. Only files that
+    open like one of another length get that far.
+    """
+    line_hash = F.xxhash64("line_no", "line_text").cast(_SUMMABLE).alias("hash")
+    hashed = lines.select("file_path", "line_no", line_hash)
+    n_lines = F.col("n_lines")
+    files = materialize(
+        hashed.groupBy("file_path").agg(
+            F.count("*").alias("n_lines"),
+            F.min_by("hash", F.nullif("line_no", F.lit(0))).alias("opening"),
+            F.sum("hash").alias("digest"),
+        )
+    ).where(n_lines > 1)
+    uneven = files.groupBy("opening").agg((F.min(n_lines) < F.max(n_lines)).alias("is_uneven"))
+    suspects = store(summary_join(files, uneven.where("is_uneven"), ["opening"], "left_semi"))
+
+    lengths = suspects.select("file_path", "opening", "n_lines").rename({"n_lines": "full_lines"})
+    beginnings = scan_in_order(
+        lookup_join(hashed, lengths, ["file_path"]),
+        ["file_path"],
+        ["line_no"],
+        n_lines=running_sum(F.lit(1)),
+        digest=running_sum(F.col("hash")),
+    )
+    content = ["opening", "n_lines", "digest"]
+    longest_first = F.struct(-F.col("full_lines"), "file_path")
+    completions = (
+        beginnings.where(n_lines < F.col("full_lines"))
+        .groupBy(*content)
+        .agg(
+            F.min_by("file_path", longest_first).alias("full_path"),
+            F.max("full_lines").alias("full_lines"),
+        )
+    )
+    found = summary_join(suspects.df, completions, content)
+    return found.select("file_path", "n_lines", "full_path", "full_lines")
+
+
 def without_repeated_files(lines: DataFrame) -> DataFrame:
-    """The lines of those files that are not a repeat of another."""
+    """The lines of those files that are neither a repeat nor just the beginning of another."""
     repeats = repeated_deliveries(lines).where("is_repeat").select("file_path")
-    return summary_join(lines, repeats, ["file_path"], "left_anti")
+    surplus = repeats.union(truncated_deliveries(lines).select("file_path"))
+    return summary_join(lines, surplus, ["file_path"], "left_anti")
 
 
 def _proven_groups(lines: DataFrame, seed: int) -> DataFrame:
-    """Group the files; those whose fingerprints merely collide are grouped again under a new seed."""
+    """Group the files; those whose fingerprints merely collide are regrouped under a new seed."""
     files = materialize(_group_by_fingerprint(lines, seed))
     collisions = _groups_that_differ(lines, files.where(F.col("n_files") > 1))
     if collisions.isEmpty():
@@ -40,7 +89,7 @@ def _proven_groups(lines: DataFrame, seed: int) -> DataFrame:
 
 def _group_by_fingerprint(lines: DataFrame, seed: int) -> DataFrame:
     content = ["header", "n_lines", "fingerprint"]
-    fingerprint = F.sum(_line_hash(seed).cast("decimal(20,0)")).alias("fingerprint")
+    fingerprint = F.sum(_line_hash(seed).cast(_SUMMABLE)).alias("fingerprint")
     files = materialize(file_headers(lines, F.count("*").alias("n_lines"), fingerprint))
     groups = files.groupBy(*content).agg(
         F.min("file_path").alias("original_path"), F.count("*").alias("n_files")

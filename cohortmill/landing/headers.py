@@ -6,14 +6,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortmill.cohorts.definition import DOCUMENTED_COLUMNS
-from cohortmill.functions.csv_fields import is_number, parse_field, split_fields
+from cohortmill.functions.csv_fields import narrowest_type, split_fields
+from cohortmill.functions.logic import sum_of
+from cohortmill.sources.workspace import materialize
+
+_WIDEST_FIRST = ("string", "double", "bigint", "int")
 
 
 def file_headers(lines: DataFrame, *others: Column) -> DataFrame:
-    """One row per file with its ``header_no``, its ``header`` and any other aggregates."""
-    return lines.groupBy("file_path").agg(
-        F.min("line_no").alias("header_no"), F.min_by("line_text", "line_no").alias("header"), *others
-    )
+    """One row per file with its ``header_no``, its ``header`` and any other aggregates.
+
+    An aggregate that holds text, such as ``min_by``, makes Spark sort all lines. So the headers'
+    positions are found first, and their text is then fetched from the few lines that come so early.
+    """
+    position = ["file_path", "header_no"]
+    first_line = F.min("line_no").alias("header_no")
+    starts = materialize(lines.groupBy("file_path").agg(first_line, *others))
+    early = lines.where(F.col("line_no") <= starts.agg(F.max("header_no")).scalar())
+    renamed = early.select("file_path", "line_no", "line_text").toDF(*position, "header")
+    return renamed.join(starts, position)
 
 
 def header_names() -> Column:
@@ -21,7 +32,9 @@ def header_names() -> Column:
     return F.transform(split_fields(F.col("header")), F.lower)
 
 
-def header_audit(lines: DataFrame, expected: Sequence[str] = tuple(DOCUMENTED_COLUMNS)) -> DataFrame:
+def header_audit(
+    lines: DataFrame, expected: Sequence[str] = tuple(DOCUMENTED_COLUMNS)
+) -> DataFrame:
     """Compare each file's header with the expected names.
 
     ``fits_schema`` says whether reading the file by position would be right. ``reordered`` says
@@ -47,43 +60,31 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     ``NA`` turn a numeric column into text. All lines are tallied and the header's own fields are
     then taken off again, which saves joining every line to its file's header.
     """
-    every_line = lines.select("file_path", "line_text", F.lit(1).alias("weight"))
-    headers = file_headers(lines).select("file_path", "header", F.lit(-1))
-    fields = every_line.union(headers).select(
-        "file_path",
-        "weight",
-        F.posexplode_outer(split_fields(F.col("line_text"))).alias("position", "field"),
+    column = ["file_path", "column_no"]
+    is_of = {kind: F.col("kind").eqNullSafe(kind) for kind in _WIDEST_FIRST}
+    tallies = (
+        _typed_fields(lines, "line_text")
+        .groupBy(*column)
+        .agg(*(F.count_if(is_of[kind]).alias(f"n_{kind}") for kind in is_of))
     )
-
-    field, kind = F.col("field"), F.col("kind")
-    narrowest = (
-        F.when(field == "", "empty")
-        .when(~is_number(field), "string")
-        .when(field.contains(".") | parse_field(field, "bigint").isNull(), "double")
-        .when(parse_field(field, "int").isNull(), "bigint")
-        .otherwise("int")
+    n_of = {kind: F.col(f"n_{kind}") - is_of[kind].cast("int") for kind in is_of}
+    widest = F.coalesce(*(F.when(n > 0, kind) for kind, n in n_of.items()), F.lit("string"))
+    return (
+        _typed_fields(file_headers(lines), "header")
+        .join(tallies, column)
+        .select(
+            *column,
+            F.col("field").alias("column_name"),
+            widest.alias("inferred_type"),
+            sum_of(n_of.values()).alias("n_values"),
+            n_of["string"].alias("n_text"),
+        )
     )
 
-    def tally(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("weight")).otherwise(0))
 
-    inferred = (
-        F.when(tally(kind == "string") > 0, "string")
-        .when(tally(kind == "double") > 0, "double")
-        .when(tally(kind == "bigint") > 0, "bigint")
-        .when(tally(kind == "int") > 0, "int")
-        .otherwise("string")
-    )
-    return (
-        fields.withColumn("kind", narrowest)
-        .groupBy("file_path", "position", "kind", F.when(F.col("weight") < 0, field).alias("name"))
-        .agg(F.sum("weight").alias("weight"))
-        .groupBy("file_path", (F.col("position") + 1).alias("column_no"))
-        .agg(
-            F.max("name").alias("column_name"),
-            inferred.alias("inferred_type"),
-            tally(kind != "empty").alias("n_values"),
-            tally(kind == "string").alias("n_text"),
-        )
-        .where(F.col("column_name").isNotNull())
+def _typed_fields(lines: DataFrame, text: str) -> DataFrame:
+    """One row per line and ``field``, with its ``column_no`` and the ``kind`` of its value."""
+    fields = F.posexplode_outer(split_fields(F.col(text))).alias("position", "field")
+    return lines.select("file_path", fields).withColumns(
+        {"column_no": F.col("position") + 1, "kind": narrowest_type(F.col("field"))}
     )

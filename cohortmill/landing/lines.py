@@ -9,7 +9,7 @@ from cohortmill.sources.workspace import materialize
 
 
 def read_lines(spark: SparkSession, folder: str, pattern: str = "*.csv*") -> DataFrame:
-    """Every line of the files below a folder, as ``file_path``, ``line_no`` from 0 and ``line_text``.
+    """The lines of all files below a folder: ``file_path``, ``line_no`` from 0 and ``line_text``.
 
     A large file is read in splits by many tasks. Each numbers its own lines, and the numbers are
     then shifted by the length of the splits before it, so the lines themselves are not sorted.

@@ -12,7 +12,7 @@ from cohortmill.functions.logic import any_of
 from cohortmill.landing.headers import file_headers, header_names
 from cohortmill.operators.joins import lookup_join
 from cohortmill.sources import storage
-from cohortmill.sources.parquet import write_parquet
+from cohortmill.sources.parquet import write_parquet, write_partitioned
 from cohortmill.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -20,7 +20,9 @@ log = logging.getLogger(__name__)
 MAX_EXTRA_COLUMNS = 100
 
 _NUMERIC_COLUMNS = {name: kind for name, kind in DOCUMENTED_COLUMNS.items() if kind != "string"}
-_RESERVED_NAMES = (*DOCUMENTED_COLUMNS, "file_path", "line_no", "other_fields", "degree_description")
+_ORIGIN = ("file_path", "line_no")
+_VERDICT = ("reason", "line_text", "outcome")
+_RESERVED_NAMES = (*DOCUMENTED_COLUMNS, *_ORIGIN, *_VERDICT, "other_fields", "degree_description")
 _PLAIN_NAME = r"\A[a-z][a-z0-9_]{0,127}\z"
 
 
@@ -49,29 +51,34 @@ def load_leniently(lines: DataFrame) -> DataFrame:
 def load_strictly(lines: DataFrame, output: str) -> StrictLoad:
     """Store each line after a header either typed, or unchanged with the reason for rejecting it.
 
-    Writes ``accepted``, ``quarantine`` and ``counts_by_file`` under ``output``.
+    One pass over the lines writes both ``lines/outcome=accepted`` and ``lines/outcome=quarantined``
+    under ``output``, so no line can end up in both or in neither. ``counts_by_file`` follows.
     """
     bound, typed_columns = _bind_to_headers(lines)
-    judged = bound.withColumn("reason", _reason_to_reject())
-    accepted = write_parquet(
-        judged.where(F.col("reason").isNull()).select(*typed_columns),
-        storage.join(output, "accepted"),
+    is_rejected = F.col("reason").isNotNull()
+    judged = bound.withColumn("reason", _reason_to_reject()).select(
+        *typed_columns,
+        "reason",
+        F.when(is_rejected, F.col("line_text")).alias("line_text"),
+        F.when(is_rejected, "quarantined").otherwise("accepted").alias("outcome"),
     )
-    quarantined = write_parquet(
-        judged.where(F.col("reason").isNotNull()).select("file_path", "line_no", "reason", "line_text"),
-        storage.join(output, "quarantine"),
+    stored = write_partitioned(judged, storage.join(output, "lines"), ["outcome"])
+    accepted = stored.where(F.col("outcome") == "accepted").drop(*_VERDICT)
+    quarantined = stored.where(F.col("outcome") == "quarantined").select(
+        *_ORIGIN, "reason", "line_text"
     )
+    report = storage.join(output, "counts_by_file")
+    counts = write_parquet(_count_by_file(lines, quarantined), report)
+    log.info("Loaded the landed files; each one's accepted and rejected lines are in %s", report)
+    return StrictLoad(accepted, quarantined, counts)
+
 
+def _count_by_file(lines: DataFrame, quarantined: DataFrame) -> DataFrame:
     data_lines = lines.groupBy("file_path").agg((F.count("*") - 1).alias("data_lines"))
     rejected = quarantined.groupBy("file_path").agg(F.count("*").alias("rejected"))
-    counts = (
-        data_lines.join(rejected, "file_path", "left")
-        .fillna(0)
-        .select("file_path", (F.col("data_lines") - F.col("rejected")).alias("accepted"), "rejected")
-    )
-    counts = write_parquet(counts, storage.join(output, "counts_by_file"))
-    log.info("Loaded landed files to %s; counts_by_file has each file's outcome", output)
-    return StrictLoad(accepted, quarantined, counts)
+    accepted = (F.col("data_lines") - F.col("rejected")).alias("accepted")
+    both = data_lines.join(rejected, "file_path", "left").fillna(0)
+    return both.select("file_path", accepted, "rejected")
 
 
 def _bind_to_headers(lines: DataFrame) -> tuple[DataFrame, list[Column]]:
@@ -91,8 +98,7 @@ def _bind_to_headers(lines: DataFrame) -> tuple[DataFrame, list[Column]]:
         return F.struct(F.get("names", position).alias("name"), value.alias("value"))
 
     return bound, [
-        F.col("file_path"),
-        F.col("line_no"),
+        *map(F.col, _ORIGIN),
         *(parse_field(_field(i), kind).alias(name) for i, (name, kind) in enumerate(types.items())),
         F.transform("unbound", other_field).alias("other_fields"),
     ]

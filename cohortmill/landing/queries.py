@@ -12,7 +12,9 @@ from cohortmill.sources.parquet import load_table, load_tables, write_parquet
 from cohortmill.sources.workspace import output_folder
 
 
-def raw_files_load(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+def raw_files_load(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """All landed files as one typed table, whatever their column order and however ragged."""
     typed = loading.load_leniently(load_table(spark, tables_dir, "battery_lines"))
     stored = write_parquet(typed, output_folder(spark, "landed-results", output_dir))
@@ -22,7 +24,7 @@ def raw_files_load(spark: SparkSession, tables_dir: str, output_dir: str | None
 def raw_files_cohort_etl(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The decoded cohort from the landed files, each row with the file and line that it came from."""
+    """The decoded cohort from the landed files, each row with the file and line it came from."""
     lines, degrees = load_tables(spark, tables_dir, "battery_lines", "degrees")
     cohort = decoded_cohort(loading.load_leniently(lines), degrees)
     stored = write_parquet(cohort, output_folder(spark, "landed-cohort", output_dir))
@@ -51,3 +53,8 @@ def csv_schema_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which landed files repeat an earlier upload."""
     return deliveries.repeated_deliveries(load_table(spark, tables_dir, "battery_lines"))
+
+
+def truncated_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which landed files are broken-off uploads of another, whose first results they repeat."""
+    return deliveries.truncated_deliveries(load_table(spark, tables_dir, "battery_lines"))

@@ -1,6 +1,7 @@
 -- uses: split_lines
 WITH headers AS (
-    SELECT file_path, list_transform(any_value(fields) FILTER (is_header), lambda n: lower(n)) AS names,
+    SELECT file_path,
+           list_transform(any_value(fields) FILTER (is_header), lambda n: lower(n)) AS names,
            count(*) FILTER (NOT is_header AND line_text <> '') AS data_lines,
            ['user_id', 'age', 'gender', 'education_level', 'country', 'raw_score', 'grand_index']
                AS expected

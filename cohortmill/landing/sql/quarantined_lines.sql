@@ -10,7 +10,8 @@ WITH bad_numbers AS (
 SELECT l.file_path, l.line_no,
        CASE WHEN l.line_text = '' THEN 'blank'
             WHEN l.line_text = h.line_text THEN 'repeated_header'
-            WHEN NOT regexp_full_match(',' || l.line_text, '(,("([^"]|"")*"|[^",]*))*') THEN 'bad_quotes'
+            WHEN NOT regexp_full_match(',' || l.line_text, '(,("([^"]|"")*"|[^",]*))*')
+                THEN 'bad_quotes'
             WHEN len(l.fields) <> len(h.fields) THEN 'field_count'
             WHEN has_bad_number THEN 'bad_number' END AS reason,
        l.line_text

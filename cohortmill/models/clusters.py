@@ -31,9 +31,8 @@ class ProfileModel:
     def assign(self, sittings: DataFrame) -> DataFrame:
         """The nearest profile of each finished sitting in a table of sitting scores."""
         finished = sittings.dropna(subset=[scale.column for scale in self.scales])
-        return finished.select("sitting_id", _nearest(self.scales, self.centres).alias("to")).select(
-            "sitting_id", "to.cluster_no", "to.sq_distance"
-        )
+        nearest = finished.withColumn("to", _nearest(self.scales, self.centres))
+        return nearest.select("sitting_id", "to.cluster_no", "to.sq_distance")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
@@ -79,7 +78,8 @@ def cluster_profiles(
 
 def _distance(scales: list[Scale], centre: list[float], cluster_no: int) -> Column:
     squares = sum_of(F.pow(scale.z() - middle, 2) for scale, middle in zip(scales, centre))
-    return F.struct(squares.cast("double").alias("sq_distance"), F.lit(cluster_no).alias("cluster_no"))
+    sq_distance = squares.cast("double").alias("sq_distance")
+    return F.struct(sq_distance, F.lit(cluster_no).alias("cluster_no"))
 
 
 def _nearest(scales: list[Scale], centres: list[list[float]]) -> Column:

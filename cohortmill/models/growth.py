@@ -69,7 +69,8 @@ def growth_curves(results: DataFrame) -> tuple[DataFrame, Population]:
         (1 - reliability) * population.trend_variance
         + F.pow((1 - reliability) * population.trend_error, 2)
     )
-    net_mean = sum_of(w * F.col(f"mean_{v}") for v, w in _net_index(population.practice_gains).items())
+    net = _net_index(population.practice_gains)
+    net_mean = sum_of(weight * F.col(f"mean_{name}") for name, weight in net.items())
     upper_bound = trend + NormalDist().inv_cdf(DECLINE_CONFIDENCE) * error
     curves = participants.select(
         "user_id",
@@ -87,7 +88,7 @@ def growth_curves(results: DataFrame) -> tuple[DataFrame, Population]:
 
 
 def _participant_moments(results: DataFrame) -> DataFrame:
-    """Means and centred cross-products per participant: all that the model needs of the sittings."""
+    """Means and centred cross-products per participant, which is all that the model needs."""
     sittings = (
         results.dropna(subset=["user_id", "sitting_id", "taken_at"])
         .groupBy("user_id", "sitting_id")
@@ -107,7 +108,7 @@ def _participant_moments(results: DataFrame) -> DataFrame:
     ).where(F.col("index").isNotNull())
     predictors = {
         "years": days_between(F.col("first_at"), F.col("taken_at")) / DAYS_PER_YEAR,
-        **{name: (F.col("sitting_no") > step).cast("double") for step, name in enumerate(_PRACTICE, 1)},
+        **{name: (F.col("sitting_no") > i).cast("double") for i, name in enumerate(_PRACTICE, 1)},
     }
     n = F.count("*")
     is_crowd = (n >= SHARED_MIN_SITTINGS) & (F.stddev_pop("age") > SHARED_AGE_SPREAD)
@@ -130,7 +131,7 @@ def _participant_moments(results: DataFrame) -> DataFrame:
 
 
 def _fit_population(participants: DataFrame) -> Population:
-    """Least squares within participants, then the trends' variance by DerSimonian and Laird (1986)."""
+    """Least squares within participants, then the trends' variance (DerSimonian, Laird, 1986)."""
     sums = participants.agg(*(F.sum(_scatter(a, b)) for a, b in product(_PREDICTORS, _VARIABLES)))
     equations = np.reshape([value or 0.0 for value in sums.first()], (len(_PREDICTORS), -1))
     inverse = np.linalg.pinv(equations[:, :-1], hermitian=True)
@@ -155,7 +156,8 @@ def _fit_population(participants: DataFrame) -> Population:
     else:
         sitting_variance = max(around_lines, 0.0) / freedom
         excess = between_lines - (people - 1) * sitting_variance
-        trend_variance = max(excess, 0.0) / (weight - weight_squared / weight) if people > 1 else 0.0
+        effective_weight = weight - weight_squared / weight
+        trend_variance = max(excess, 0.0) / effective_weight if people > 1 else 0.0
     from_trends = trend_variance * weight_squared / weight**2 if weight else 0.0
     trend_error = float(np.sqrt(sitting_variance * inverse[0, 0] + from_trends))
     return Population(trend, trend_error, gains, sitting_variance, trend_variance)

@@ -127,13 +127,18 @@ def fill_answers(results: DataFrame, imputations: int = IMPUTATIONS, seed: int =
         donor=previous_value(F.col("answers")),
     )
     drawn = {name: F.coalesce(name, f"donor.{name}") for name in ANSWERS}
-    return matched.where("is_recipient").withColumns(drawn).select(*results.columns, "imputation_no")
+    filled = matched.where("is_recipient").withColumns(drawn)
+    return filled.select(*results.columns, "imputation_no")
 
 
 def _is_complete() -> Column:
     return all_of(F.col(name).isNotNull() for name in ANSWERS)
 
 
+def _score_band() -> Column:
+    return F.floor(finite(F.col("raw_score")) / SCORE_BAND)
+
+
 def _pool_name(answers: tuple[str, ...], with_score: bool) -> Column:
     """What the members of a pool agree in, as text. A null is left out, as if it were not asked."""
     classes = {
@@ -143,7 +148,7 @@ def _pool_name(answers: tuple[str, ...], with_score: bool) -> Column:
     }
     parts = [classes[name].alias(name) for name in answers]
     if with_score:
-        parts += [F.col("subtest_id"), F.floor(finite(F.col("raw_score")) / SCORE_BAND).alias("band")]
+        parts += [F.col("subtest_id"), _score_band().alias("band")]
     return F.to_json(F.struct(*parts), {"ignoreNullFields": "true"}) if parts else F.lit("{}")
 
 
@@ -151,7 +156,7 @@ def _donors(complete: DataFrame) -> DataFrame:
     """How often each set of answers occurs in every pool that an incomplete result can ask for."""
     given = [subset for size in range(len(ANSWERS)) for subset in combinations(ANSWERS, size)]
     pools = [_pool_name(answers, with_score) for answers in given for with_score in (True, False)]
-    band_start = (F.floor(finite(F.col("raw_score")) / SCORE_BAND) * float(SCORE_BAND)).alias("raw_score")
+    band_start = (_score_band() * float(SCORE_BAND)).alias("raw_score")
     return (
         complete.groupBy(*ANSWERS, "subtest_id", band_start)
         .agg(F.count("*").alias("n"))
@@ -162,7 +167,7 @@ def _donors(complete: DataFrame) -> DataFrame:
 
 
 def _with_pool(incomplete: DataFrame, donors: DataFrame) -> DataFrame:
-    """Give each result the narrowest pool that has donors: the score goes first, then the answers."""
+    """Give each result the narrowest pool with donors: the score goes first, then the answers."""
     stocked = materialize(donors.select(F.col("pool").alias("wanted"), "pool").distinct())
     chosen = incomplete.withColumn("fallback", _pool_name((), with_score=False))
     for with_score in (False, True):

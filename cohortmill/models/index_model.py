@@ -100,7 +100,8 @@ def _fit(training: DataFrame, catalogue: Catalogue, mean_index: float) -> IndexM
         array_to_vector("features").alias("features"), F.col("observed_index").alias("label")
     )
     regression = LinearRegression(regParam=RIDGE).fit(examples)
-    return IndexModel(scales, directions, regression.coefficients.toArray().tolist(), regression.intercept)
+    weights = regression.coefficients.toArray().tolist()
+    return IndexModel(scales, directions, weights, regression.intercept)
 
 
 def _with_features(sittings: DataFrame, scales: list[Scale], directions: list[int]) -> DataFrame:

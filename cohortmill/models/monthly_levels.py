@@ -1,18 +1,20 @@
 """A subtest's difficulty by month, separated from the ability of whoever took it in that month.
 
 The model is ``score = level[month] + effect[participant]``, with a ridge penalty of 1 on the
-effects. Given the levels, each effect has a closed form. Substituting it leaves one equation per
-month, whose terms Spark sums over participants, so the exact minimum takes no iteration.
+effects. Given the levels, each effect has a closed form, and substituting it leaves one equation
+per month. These are solved by conjugate gradients (Hestenes and Stiefel, 1952), so months are never
+paired. A step reads only a tally of the participants' patterns of attendance, not their results.
 """
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import groupby
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortmill.functions.constants import constant_array
 from cohortmill.functions.times import month_of
 from cohortmill.operators.bounded import collect_bounded, local_table
 from cohortmill.operators.joins import lookup_join
@@ -22,11 +24,13 @@ from cohortmill.sources.workspace import materialize
 log = logging.getLogger(__name__)
 
 PENALTY = 1.0
-TOLERANCE = 1e-6
-MAX_EQUATION_TERMS = 2_000_000
+TOLERANCE = 1e-9
+MAX_STEPS = 500
+MAX_LEVELS = 200_000
 
+_LEVEL = ("subtest_id", "taken_month")
 _PARTICIPANT = ("subtest_id", "user_id")
-_LEVELS = "subtest_id long, taken_month date, n_rows long, mean_score double, adjusted_level double"
+_MONTHS = "level_no int, subtest_id long, taken_month date, n_rows long, mean_score double"
 
 
 @dataclass(frozen=True)
@@ -39,80 +43,115 @@ class MonthlyFit:
 
     @property
     def converged(self) -> bool:
-        """Whether the minimum was reached to within rounding."""
+        """Whether the minimum was reached."""
         return self.largest_mean_residual <= TOLERANCE
 
 
 def fit_monthly_levels(results: DataFrame, catalogue: Catalogue) -> MonthlyFit:
     """Fit a level per month and an effect per participant, for each subtest on its own."""
-    # The list holds one entry per calendar month, however many results a login has.
-    participants = materialize(
+    used = (
         valid_results(results, catalogue)
         .dropna(subset=["user_id", "taken_at"])
-        .groupBy(*_PARTICIPANT, month_of(F.col("taken_at")).alias("taken_month"))
-        .agg(F.count("*").alias("n"), F.sum("raw_score").alias("total"))
-        .groupBy(*_PARTICIPANT)
-        .agg(
-            F.collect_list(F.struct("taken_month", "n", "total")).alias("months"),
-            F.sum("total").alias("own_total"),
-            (F.sum("n") + PENALTY).alias("shrunk_n"),
-        )
+        .withColumn("taken_month", month_of(F.col("taken_at")))
     )
-    terms = sorted(collect_bounded(_equations(participants), MAX_EQUATION_TERMS, "pairs of months"))
-    levels, residuals = [], [0.0]
-    for _, of_subtest in groupby(terms, key=lambda term: term.subtest_id):
-        solved, residual = _solve(list(of_subtest))
-        levels += solved
-        residuals.append(residual)
-    levels = local_table(results.sparkSession, levels, _LEVELS)
-
-    unexplained = F.col("total") - F.col("n") * F.col("adjusted_level")
-    effects = (
-        lookup_join(
-            participants.select(*_PARTICIPANT, "shrunk_n", F.inline("months")),
-            levels,
-            ["subtest_id", "taken_month"],
-        )
-        .groupBy(*_PARTICIPANT)
-        .agg(F.sum("n").alias("n_rows"), F.sum(unexplained / F.col("shrunk_n")).alias("effect"))
+    by_month = used.groupBy(*_LEVEL).agg(F.count("*").alias("n_rows"), F.avg("raw_score"))
+    listed = sorted(collect_bounded(by_month, MAX_LEVELS, "months of all subtests"))
+    months = local_table(results.sparkSession, [(i, *m) for i, m in enumerate(listed)], _MONTHS)
+    n_rows = np.array([month.n_rows for month in listed], dtype=float)
+    _, subtest_no = np.unique([month.subtest_id for month in listed], return_inverse=True)
+
+    participants = materialize(_attendance(used, months))
+    shifts, residuals = _fit_shifts(participants, n_rows, subtest_no)
+
+    level = F.col("mean_score") + F.get(constant_array(shifts, "double"), "level_no")
+    effect = (F.col("excess") - _summed_over_rows(shifts)) / (F.col("n_rows") + PENALTY)
+    fit = MonthlyFit(
+        levels=months.withColumn("adjusted_level", level).drop("level_no"),
+        effects=participants.select(*_PARTICIPANT, "n_rows", effect.alias("effect")),
+        largest_mean_residual=float(np.abs(residuals / n_rows).max(initial=0.0)),
     )
-    fit = MonthlyFit(levels, effects, max(residuals))
     log.info("Monthly levels converged: %s (residual %g)", fit.converged, fit.largest_mean_residual)
     return fit
 
 
-def _equations(participants: DataFrame) -> DataFrame:
-    """How strongly returning participants tie each two months together, and each month's totals."""
+def _attendance(used: DataFrame, months: DataFrame) -> DataFrame:
+    """Per participant and subtest: the ``visits``, and the ``excess`` over their months' means.
 
-    def on_diagonal(term: Column) -> Column:
-        return F.sum(F.when(F.col("taken_month") == F.col("other.taken_month"), term))
-
-    share = F.col("n") / F.col("shrunk_n")
+    The list holds one entry per calendar month, however many results a login has.
+    """
+    excess = F.col("raw_score") - F.col("mean_score")
     return (
-        participants.select("*", F.inline("months"))
-        .withColumn("other", F.explode("months"))
-        .groupBy("subtest_id", "taken_month", F.col("other.taken_month").alias("other_month"))
+        lookup_join(used, months.drop("n_rows"), _LEVEL)
+        .groupBy(*_PARTICIPANT, "level_no")
+        .agg(F.count("*").alias("n"), F.sum(excess).alias("excess"))
+        .groupBy(*_PARTICIPANT)
         .agg(
-            F.sum(share * F.col("other.n")).alias("coupling"),
-            on_diagonal(F.col("n")).alias("n_rows"),
-            on_diagonal(F.col("total")).alias("total"),
-            on_diagonal(F.col("total") - share * F.col("own_total")).alias("net_total"),
+            F.sort_array(F.collect_list(F.struct("level_no", "n"))).alias("visits"),
+            F.sum("n").alias("n_rows"),
+            F.sum("excess").alias("excess"),
         )
     )
 
 
-def _solve(terms: list[Row]) -> tuple[list[tuple], float]:
-    """One subtest's rows of levels, and the largest mean residual that they leave in a month."""
-    months = [term for term in terms if term.taken_month == term.other_month]
-    index = {month.taken_month: i for i, month in enumerate(months)}
-    n_rows = np.array([month.n_rows for month in months], dtype=float)
-    matrix = np.diag(n_rows)
-    for term in terms:
-        matrix[index[term.taken_month], index[term.other_month]] -= term.coupling
-    net_totals = np.array([month.net_total for month in months])
-    levels = np.linalg.solve(matrix, net_totals)
-    rows = [
-        (month.subtest_id, month.taken_month, month.n_rows, month.total / month.n_rows, level)
-        for month, level in zip(months, levels)
-    ]
-    return rows, float(np.abs((net_totals - matrix @ levels) / n_rows).max())
+def _fit_shifts(
+    participants: DataFrame, n_rows: np.ndarray, subtest_no: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """How far each level lies from its month's plain mean, and the residual left in each month."""
+    patterns = materialize(
+        participants.groupBy("visits", "n_rows").agg(
+            F.count("*").alias("people"), F.sum("excess").alias("excess")
+        )
+    )
+
+    def absorbed(amount: Column, weight: Column | float = 1.0) -> np.ndarray:
+        """How much of an amount per pattern the effects take up, summed in each month."""
+        per_row = (amount / (F.col("n_rows") + PENALTY)).alias("per_row")
+        sums = (
+            patterns.select(per_row, "visits")
+            .select("per_row", F.inline("visits"))
+            .groupBy("level_no")
+            .agg(F.sum(F.col("per_row") * F.col("n") * weight))
+        )
+        return np.array([row[1] for row in sorted(collect_bounded(sums, len(n_rows), "levels"))])
+
+    people = F.col("people")
+    return _conjugate_gradients(
+        multiply=lambda shifts: n_rows * shifts - absorbed(people * _summed_over_rows(shifts)),
+        target=-absorbed(F.col("excess")),
+        diagonal=n_rows - absorbed(people, weight=F.col("n")),
+        system_no=subtest_no,
+    )
+
+
+def _summed_over_rows(by_level: np.ndarray) -> Column:
+    """A value per level, added up over all rows of the ``visits``."""
+    values = constant_array(by_level, "double")
+    return F.aggregate(
+        "visits", F.lit(0.0), lambda total, visit: total + visit.n * F.get(values, visit.level_no)
+    )
+
+
+def _conjugate_gradients(
+    multiply: Callable[[np.ndarray], np.ndarray],
+    target: np.ndarray,
+    diagonal: np.ndarray,
+    system_no: np.ndarray,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Solve independent positive definite systems in step; gives the solution and its residual."""
+
+    def dot(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return np.bincount(system_no, a * b)[system_no]
+
+    def ratio(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return np.divide(a, b, out=np.zeros(len(a)), where=b > 0)
+
+    solution, residual, direction = np.zeros(len(target)), target, target / diagonal
+    for _ in range(MAX_STEPS):
+        if np.all(np.abs(residual) <= TOLERANCE * diagonal):
+            break
+        image, size = multiply(direction), dot(residual, residual / diagonal)
+        step = ratio(size, dot(direction, image))
+        solution, residual = solution + step * direction, residual - step * image
+        scaled = residual / diagonal
+        direction = scaled + ratio(dot(residual, scaled), size) * direction
+    return solution, residual

@@ -47,8 +47,9 @@ def rake(results: DataFrame, targets: DataFrame, sweeps: int = SWEEPS) -> RakedW
         trait: {row.category: row.population for row in listed if row.trait == trait}
         for trait in TRAITS
     }
-    takes_part = all_of(F.col(trait).cast("string").isin(list(population[trait])) for trait in TRAITS)
-    counted = _with_decade(results).where(takes_part).groupBy(*TRAITS).agg(F.count("*").alias("n_rows"))
+    has_target = (F.col(trait).cast("string").isin(list(population[trait])) for trait in TRAITS)
+    taking_part = _with_decade(results).where(all_of(has_target))
+    counted = taking_part.groupBy(*TRAITS).agg(F.count("*").alias("n_rows"))
     cells = sorted(collect_bounded(counted, MAX_CELLS, "combinations of traits"))
 
     weights, largest_gap = _fit(cells, population, sweeps) if cells else ([], 0.0)
@@ -63,7 +64,8 @@ def _fit(
     rows = np.array([cell.n_rows for cell in cells], dtype=float)
     margins = []
     for trait in TRAITS:
-        categories, category_of_cell = np.unique([str(cell[trait]) for cell in cells], return_inverse=True)
+        labels = [str(cell[trait]) for cell in cells]
+        categories, category_of_cell = np.unique(labels, return_inverse=True)
         people = np.array([population[trait][category] for category in categories], dtype=float)
         margins.append((category_of_cell, rows.sum() * people / people.sum()))
 
@@ -71,8 +73,8 @@ def _fit(
     for _ in range(sweeps):
         for category_of_cell, target in margins:
             weights *= (target / np.bincount(category_of_cell, rows * weights))[category_of_cell]
-    gaps = (np.abs(np.bincount(of_cell, rows * weights) - target).max() for of_cell, target in margins)
-    return weights.tolist(), float(max(gaps))
+    gaps = [np.bincount(of_cell, rows * weights) - target for of_cell, target in margins]
+    return weights.tolist(), float(np.abs(np.concatenate(gaps)).max())
 
 
 def _with_decade(results: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from itertools import product
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cohortmill.cohorts.definition import education_code
@@ -47,8 +47,8 @@ def fit_regression_norms(results: DataFrame, catalogue: Catalogue, output: str)
     cells = materialize(
         used.groupBy("subtest_id", "code").agg(
             F.count("*").alias("n"),
-            F.array(*(F.sum(x[i] * y) for i in _INDICES)).alias("xy"),
-            F.array(*(F.array(*(F.sum(x[i] * x[j]) for j in _INDICES)) for i in _INDICES)).alias("xx"),
+            F.array(*(F.sum(a * y) for a in x)).alias("xy"),
+            F.array(*(F.array(*(F.sum(a * b) for b in x)) for a in x)).alias("xx"),
         )
     )
     # The intercept's products are plain sums, and the rows without a code have no indicator.
@@ -57,7 +57,8 @@ def fit_regression_norms(results: DataFrame, catalogue: Catalogue, output: str)
 
     common = _solve_common_terms(cells, sum_x, sum_y, absorbed, len(catalogue.subtests))
     code_effect = (absorbed * (sum_y - _times_common(sum_x))).alias("code_effect")
-    model = lookup_join(cells, common, ["subtest_id"]).select("subtest_id", "code", "common", code_effect)
+    solved = lookup_join(cells, common, ["subtest_id"])
+    model = solved.select("subtest_id", "code", "common", code_effect)
 
     scored = (
         lookup_join(used, model, ["subtest_id", "code"], nulls_match=True)
@@ -93,14 +94,17 @@ def _solve_common_terms(
     cells: DataFrame, sum_x: list[Column], sum_y: Column, absorbed: Column, n_subtests: int
 ) -> DataFrame:
     """Each subtest's ``common`` coefficients, from its equations with the indicators eliminated."""
-    left = [F.col("xx")[i][j] - absorbed * sum_x[i] * sum_x[j] for i, j in product(_INDICES, _INDICES)]
+    entries = product(_INDICES, _INDICES)
+    left = [F.col("xx")[i][j] - absorbed * sum_x[i] * sum_x[j] for i, j in entries]
     right = [F.col("xy")[i] - absorbed * sum_x[i] * sum_y for i in _INDICES]
     equations = cells.groupBy("subtest_id").agg(
         F.array(*map(F.sum, left)).alias("left"), F.array(*map(F.sum, right)).alias("right")
     )
     ridge = np.diag([0.0 if term == "intercept" else PENALTY for term in COMMON_TERMS])
-    solved = [
-        (row.subtest_id, np.linalg.solve(np.reshape(row.left, ridge.shape) + ridge, row.right).tolist())
-        for row in collect_bounded(equations, n_subtests, "subtests")
-    ]
+
+    def solve(row: Row) -> list[float]:
+        return np.linalg.solve(np.reshape(row.left, ridge.shape) + ridge, row.right).tolist()
+
+    systems = collect_bounded(equations, n_subtests, "subtests")
+    solved = [(row.subtest_id, solve(row)) for row in systems]
     return local_table(cells.sparkSession, solved, "subtest_id bigint, common array<double>")

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from cohortmill.functions.logic import all_of
 from cohortmill.functions.numbers import as_number, exceeds
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, order=True)
 class Equals:
     """The column holds exactly this text: case and spaces count, and null fails."""
 
@@ -21,8 +22,12 @@ class Equals:
         """The criterion as an expression on ``df``."""
         return F.col(self.column).cast("string") == self.value
 
+    def implies(self, other: Self) -> bool:
+        """Whether every row that meets this criterion meets the other too."""
+        return self == other
 
-@dataclass(frozen=True)
+
+@dataclass(frozen=True, order=True)
 class Above:
     """The column lies strictly above this bound: null and non-numbers fail, NaN passes."""
 
@@ -33,8 +38,13 @@ class Above:
         """The criterion as an expression on ``df``."""
         return exceeds(as_number(df, self.column), self.bound)
 
+    def implies(self, other: Self) -> bool:
+        """Whether every row that meets this criterion meets the other too."""
+        return self.column == other.column and self.bound >= other.bound
+
 
-Criteria = Sequence[Equals | Above]
+Criterion = Equals | Above
+Criteria = Sequence[Criterion]
 
 
 def meets(df: DataFrame, criteria: Criteria) -> Column:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from cohortmill.functions.names import quoted
@@ -14,6 +14,15 @@ def row_count(df: DataFrame) -> DataFrame:
     return df.agg(F.count("*").alias("row_count"))
 
 
+def content_digest(df: DataFrame) -> Row:
+    """The ``row_count``, and a ``checksum`` of all values that ignores the order of the rows."""
+    values = [F.col(quoted(name)) for name in df.columns]
+    # The hash skips nulls, so where they stand is hashed as well.
+    row_hash = F.xxhash64(*values, *(value.isNull() for value in values))
+    checksum = F.sum(row_hash.cast("decimal(20,0)")).alias("checksum")
+    return df.agg(F.count("*").alias("row_count"), checksum).first()
+
+
 def preview(
     df: DataFrame, columns: Sequence[str], n: int = 10, order_by: Sequence[str] = ()
 ) -> DataFrame:

@@ -84,13 +84,14 @@ def scan_in_order(
     """
     if not isinstance(table, SizedTable):
         table = store(table)
-    block = _block_number(table, group, order)
-    if block is None:
+    cuts = _cut_large_groups(table, group, order)
+    if cuts is None:
         return table.df.withColumns(_in_window(measures, group, order))
 
-    rows = table.df.withColumn(_BLOCK, block)
+    is_cut, block = cuts
+    rows = table.df.withColumn(_BLOCK, F.when(is_cut, block))
     blocks = [*group, _BLOCK]
-    carried = _carried_into_blocks(rows.where(F.col(_BLOCK) > 0), group, order, measures)
+    carried = _carried_into_blocks(rows.where(is_cut), group, order, measures)
     local = rows.withColumns(_in_window(measures, blocks, order))
     merged = {name: m.merge(F.col(_carry(name)), F.col(name)) for name, m in measures.items()}
     return (
@@ -125,8 +126,10 @@ def _carried_into_blocks(
     return summaries.select(*group, _BLOCK, *carried)
 
 
-def _block_number(table: SizedTable, group: Sequence[str], order: Sequence[str]) -> Column | None:
-    """A number that rises with ``order`` in large groups and is 0 in others; None if all are small.
+def _cut_large_groups(
+    table: SizedTable, group: Sequence[str], order: Sequence[str]
+) -> tuple[Column, Column] | None:
+    """Whether a row's group is cut, and a block number that rises with ``order``; None if none is.
 
     Cut points come from a sample whose size depends on the cluster and not on the data. They only
     balance the work: any cut points give the same result.
@@ -155,7 +158,7 @@ def _block_number(table: SizedTable, group: Sequence[str], order: Sequence[str])
     if not cuts.size:
         return None
     points = F.from_json(F.lit(cuts.points), ArrayType(sample.schema[0].dataType), _EXACT_TIMES)
-    return F.when(group_hash.isin(cuts.groups), 1 + _bisect(points, cuts.size, key)).otherwise(0)
+    return group_hash.isin(cuts.groups), _bisect(points, cuts.size, key)
 
 
 def _bisect(points: Column, size: int, key: Column) -> Column:

@@ -19,11 +19,11 @@ def stratified_sample(df: DataFrame, strata: Sequence[str], size: int, seed: int
     earliest ``size`` arrivals are generated: with ``k`` copies still waiting, the next one comes
     after an exponential time with mean ``1 / k`` (Renyi, 1953).
     """
-    values = F.to_json(F.struct(*df.columns))
+    values, row, copies = F.to_json(F.struct(*df.columns)), F.col("_row"), F.col("_copies")
     arrival = F.aggregate(
         F.sequence(F.lit(0), F.col("_copy")),
         F.lit(0.0),
-        lambda time, gone: time + exponential(seed, F.col("_row"), gone) / (F.col("_copies") - gone),
+        lambda time, gone: time + exponential(seed, row, gone) / (copies - gone),
     )
     arrivals = (
         df.groupBy(*df.columns)

@@ -21,7 +21,7 @@ class Scale:
 
 
 def fit_scales(df: DataFrame, columns: Sequence[str]) -> dict[str, Scale]:
-    """The scale of each column that holds two different values, from one pass. Nulls are skipped."""
+    """The scale of each column with two different values, from one pass. Nulls are skipped."""
     if not columns:
         return {}
     moments = [

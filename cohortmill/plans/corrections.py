@@ -6,7 +6,7 @@ is the later, since ``changed_at`` comes from the editors' own clocks.
 
 import logging
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +16,9 @@ from cohortmill.functions.times import moment
 from cohortmill.operators.joins import lookup_join
 from cohortmill.operators.ordered import next_value, running_max, running_sum, scan_in_order
 from cohortmill.operators.ranking import last_per_key
-from cohortmill.operators.sizing import store
+from cohortmill.operators.sizing import SizedTable, store
 from cohortmill.sources.catalog import TableTarget, read_table, replace_table
+from cohortmill.sources.workspace import short_lived_scratch
 from cohortmill.tally import Tally
 
 log = logging.getLogger(__name__)
@@ -43,6 +44,7 @@ def deciding_changes(changes: DataFrame) -> DataFrame:
     return last_per_key(relevant, ["result_id"], ["change_id"])
 
 
+@short_lived_scratch()
 def merge_corrections(changes: DataFrame, target: TableTarget) -> MergeReport:
     """Apply the feed to a published table of results.
 
@@ -70,11 +72,7 @@ def merge_corrections(changes: DataFrame, target: TableTarget) -> MergeReport:
         deleted=is_delete() & is_stored,
     )
     pending = store(tally.watch(deciding.df.join(stored, "result_id", "left").where(is_news)))
-
-    untouched = lookup_join(table, pending.select("result_id"), ["result_id"], "left_anti")
-    corrected = pending.df.where(~is_delete()).select("result_id", *DOCUMENTED_COLUMNS, "change_id")
-    merged = untouched.unionByName(corrected, allowMissingColumns=True)
-    replace_table(merged.to(table.schema), target)
+    replace_table(_with_changes(table, pending).to(table.schema), target)
 
     report = MergeReport(tally["inserted"], tally["updated"], tally["deleted"])
     log.info("Merged corrections into %s: %s", target.name, report)
@@ -87,27 +85,52 @@ def result_history(changes: DataFrame) -> DataFrame:
     A change takes effect at the latest ``changed_at`` among itself and the changes before it, so
     periods never overlap even where clocks disagree. A delete ends a period and starts none.
     """
-    timeline = scan_in_order(
-        changes.distinct(),
-        ["result_id"],
-        ["change_id"],
-        version_no=running_sum((~is_delete()).cast("long")),
-        valid_from=running_max(F.col("changed_at")),
-        next_changed_at=next_value(F.col("changed_at")),
-    )
-    is_current = F.col("next_changed_at").isNull()
-    return timeline.where(~is_delete()).select(
+    versions = _periods(changes).where(~is_delete())
+    return versions.select(
         "change_id",
         "result_id",
         F.col("version_no").cast("int"),
         *DOCUMENTED_COLUMNS,
         "valid_from",
-        F.when(~is_current, F.greatest("valid_from", "next_changed_at")).alias("valid_to"),
-        is_current.alias("is_current"),
+        "valid_to",
+        F.col("valid_to").isNull().alias("is_current"),
     )
 
 
-def history_as_of(history: DataFrame, time: datetime) -> DataFrame:
+def history_as_of(history: DataFrame, time: date) -> DataFrame:
     """The version of each corrected result that was in effect at a past time."""
     not_ended = F.col("valid_to").isNull() | (F.col("valid_to") > moment(time))
     return history.where((F.col("valid_from") <= moment(time)) & not_ended)
+
+
+def results_as_of(results: DataFrame, changes: DataFrame, time: date) -> DataFrame:
+    """The results as they were known at a past time, in the documented columns.
+
+    These are the uncorrected ``results`` received by then, with the changes that had taken effect
+    by then merged in. ``change_id`` is null on rows that were still untouched.
+    """
+    shown = ["result_id", *DOCUMENTED_COLUMNS]
+    in_effect = store(history_as_of(_periods(changes), time).select(*shown, "change_id", "op"))
+    received = results.where(F.col("received_at") <= moment(time)).select(*shown)
+    return _with_changes(received, in_effect)
+
+
+def _with_changes(results: DataFrame, deciding: SizedTable) -> DataFrame:
+    """The rows of untouched results, and one row for each deciding change that is no delete."""
+    untouched = lookup_join(results, deciding.select("result_id"), ["result_id"], "left_anti")
+    upserts = deciding.df.where(~is_delete()).select("result_id", *DOCUMENTED_COLUMNS, "change_id")
+    return untouched.unionByName(upserts, allowMissingColumns=True)
+
+
+def _periods(changes: DataFrame) -> DataFrame:
+    """Every change, deletes included, with ``valid_from``, ``valid_to`` and ``version_no``."""
+    timeline = scan_in_order(
+        changes.distinct(),
+        ["result_id"],
+        ["change_id"],
+        version_no=running_sum((~is_delete()).cast("long")),
+        valid_from=running_max(F.col("changed_at")),
+        valid_to=next_value(F.col("changed_at")),
+    )
+    valid_to = F.when(F.col("valid_to").isNotNull(), F.greatest("valid_from", "valid_to"))
+    return timeline.withColumn("valid_to", valid_to)

@@ -2,10 +2,9 @@
 
 import logging
 import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 from time import sleep
-from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
@@ -20,26 +19,24 @@ RENEWALS_PER_LEASE = 6
 RETRIES = 3
 FIRST_WAIT_SECONDS = 60.0
 
-T = TypeVar("T")
-
 
 class StageBusy(RuntimeError):
     """Another run of the same stage is active."""
 
 
 @contextmanager
-def lease(spark: SparkSession, folder: str, seconds: float = LEASE_SECONDS) -> Iterator[None]:
-    """Hold a stage for the length of a ``with`` block, or raise :class:`StageBusy`.
+def lease(spark: SparkSession, path: str, seconds: float = LEASE_SECONDS) -> Iterator[None]:
+    """Claim a folder for the length of a ``with`` block, or raise :class:`StageBusy`.
 
     A run announces itself with a marker file before it looks for the markers of others, so of two
     runs that start together at least one sees the other. The marker is renewed in the background.
     That of a killed process lapses after ``seconds``, and nobody has to clean it up.
     """
-    with storage.marker_file(spark, folder) as (own_name, renew):
-        markers = storage.list_folder(spark, folder)
+    with storage.marker_file(spark, marker_folder(path)) as (own_name, renew):
+        markers = storage.list_folder(spark, marker_folder(path))
         now = markers.pop(own_name)
         if any(now - renewed_at < seconds for renewed_at in markers.values()):
-            raise StageBusy(f"another run holds {folder}")
+            raise StageBusy(f"another run holds {path}")
 
         finished = threading.Event()
 
@@ -48,7 +45,7 @@ def lease(spark: SparkSession, folder: str, seconds: float = LEASE_SECONDS) -> I
                 try:
                     renew()
                 except Exception:
-                    log.warning("Could not renew the lease on %s", folder, exc_info=True)
+                    log.warning("Could not renew the lease on %s", path, exc_info=True)
 
         renewer = threading.Thread(target=keep_renewing, name="lease-renewal", daemon=True)
         renewer.start()
@@ -59,17 +56,26 @@ def lease(spark: SparkSession, folder: str, seconds: float = LEASE_SECONDS) -> I
             renewer.join()
 
 
-def run_alone(
-    spark: SparkSession, folder: str, stage: Callable[[], T], first_wait: float = FIRST_WAIT_SECONDS
-) -> T:
-    """Run a stage under its lease. Only a busy stage is tried again; other errors are final."""
-    for retry in range(RETRIES):
-        try:
-            with lease(spark, folder):
-                return stage()
-        except StageBusy as busy:
-            wait = first_wait * 2**retry
-            log.warning("%s; trying again in %g seconds", busy, wait)
-            sleep(wait)
-    with lease(spark, folder):
-        return stage()
+@contextmanager
+def sole_access(
+    spark: SparkSession, path: str, first_wait: float = FIRST_WAIT_SECONDS
+) -> Iterator[None]:
+    """Hold the lease on a path, waiting for it if need be. The block itself is never retried."""
+    with ExitStack() as held:
+        for retry in range(RETRIES + 1):
+            try:
+                held.enter_context(lease(spark, path))
+                break
+            except StageBusy as busy:
+                if retry == RETRIES:
+                    raise
+                wait = first_wait * 2**retry
+                log.warning("%s; trying again in %g seconds", busy, wait)
+                sleep(wait)
+        yield
+
+
+def marker_folder(path: str) -> str:
+    """Where the markers for a path lie: beside it, so that overwriting the path leaves them."""
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    return f"{parent}{slash}_leases/{name}"

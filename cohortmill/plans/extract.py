@@ -41,13 +41,13 @@ def run_extract(
     results = read_csv(spark, results_csv)
     degrees = read_csv(spark, degrees_csv)
 
-    raw, lookup, filtered, joined = Tally(), Tally(), Tally(), Tally()
+    raw, filtered, joined = Tally(), Tally(), Tally()
     cohort = filtered.watch(select_cohort(raw.watch(results), criteria))
-    written = write_parquet(joined.watch(decode(cohort, lookup.watch(degrees))), output)
+    written = write_parquet(joined.watch(decode(cohort, degrees)), output)
 
     report = ExtractReport(
         raw_rows=raw.rows,
-        lookup_rows=lookup.rows,
+        lookup_rows=degrees.count(),
         filtered_rows=filtered.rows,
         joined_rows=joined.rows,
         schema=written.schema.simpleString(),

@@ -1,6 +1,7 @@
 """Write, audit, publish: an empty or cut-off export never replaces the published cohort."""
 
 import logging
+from collections.abc import Callable
 from contextlib import suppress
 from dataclasses import asdict, dataclass
 
@@ -10,12 +11,14 @@ from pyspark.sql import functions as F
 from cohortmill.cohorts.definition import MAIN_STUDY, decode, select_cohort
 from cohortmill.operators.filters import Criteria
 from cohortmill.sources import storage
-from cohortmill.sources.catalog import TableTarget, is_published, read_table, replace_table
+from cohortmill.sources.catalog import Audit, TableTarget, is_published, read_table, replace_table
 from cohortmill.sources.journal import Journal
 from cohortmill.tally import Tally
 
 log = logging.getLogger(__name__)
 
+MIN_PERCENT = 90
+
 
 @dataclass(frozen=True)
 class GateDecision:
@@ -31,45 +34,55 @@ class GateDecision:
     published: bool
 
 
-class _Refused(Exception):
-    pass
+class Refused(RuntimeError):
+    """A candidate is too small to replace the table."""
 
 
-def publish_if_sound(
-    results: DataFrame,
-    degrees: DataFrame,
-    target: TableTarget,
-    criteria: Criteria = MAIN_STUDY,
-    min_percent: int = 90,
-) -> GateDecision:
-    """Publish the decoded cohort if it is not empty and has ``min_percent`` of the table's rows.
+def size_gate(
+    target: TableTarget, cohort_rows: Callable[[], int], min_percent: int = MIN_PERCENT
+) -> Audit:
+    """An audit that passes a candidate with rows, and with ``min_percent`` of the table's rows.
 
-    The candidate is written once, out of readers' sight, and the audit reads those very files. A
-    refused candidate leaves the table untouched. Either way the decision is recorded.
+    It raises :class:`Refused` for any other, and records its decision either way. ``cohort_rows``
+    tells, once the candidate is written, how many rows it had before it was decoded.
     """
-    spark = results.sparkSession
-    previous_rows = read_table(spark, target).count() if is_published(spark, target) else 0
-    journal = _decisions(spark, target)
-    cohort = Tally()
 
     def audit(candidate: DataFrame) -> None:
+        spark = candidate.sparkSession
+        previous_rows = read_table(spark, target).count() if is_published(spark, target) else 0
         rows, labelled = candidate.agg(F.count("*"), F.count("degree_description")).first()
         decision = GateDecision(
             candidate_rows=rows,
-            fan_out_rows=rows - cohort.rows,
+            fan_out_rows=rows - cohort_rows(),
             unlabelled_rows=rows - labelled,
             previous_rows=previous_rows,
             published=rows > 0 and 100 * rows >= min_percent * previous_rows,
         )
-        journal.append(asdict(decision))
+        _decisions(spark, target).append(asdict(decision))
         if not decision.published:
             log.warning("Refused a candidate for %s: %s", target.name, decision)
-            raise _Refused
+            raise Refused(f"{rows} rows may not replace the {previous_rows} of {target.name}")
+
+    return audit
+
 
+def publish_if_sound(
+    results: DataFrame,
+    degrees: DataFrame,
+    target: TableTarget,
+    criteria: Criteria = MAIN_STUDY,
+    min_percent: int = MIN_PERCENT,
+) -> GateDecision:
+    """Publish the decoded cohort if it passes the :func:`size_gate`, and say whether it did.
+
+    The candidate is written once, out of readers' sight, and the audit reads those very files. A
+    refused candidate leaves the table untouched.
+    """
+    cohort = Tally()
     decoded = decode(cohort.watch(select_cohort(results, criteria)), degrees)
-    with suppress(_Refused):
-        replace_table(decoded, target, audit)
-    return GateDecision(**journal.last())
+    with suppress(Refused):
+        replace_table(decoded, target, size_gate(target, lambda: cohort.rows, min_percent))
+    return GateDecision(**_decisions(results.sparkSession, target).last())
 
 
 def past_decisions(spark: SparkSession, target: TableTarget) -> list[GateDecision]:

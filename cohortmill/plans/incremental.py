@@ -76,7 +76,8 @@ class IncrementalTable:
         is_undated = F.col("received_at").isNull()
         if last.took_undated:
             # No time tells which undated rows are new, so they are compared with the loaded ones.
-            undated = rows.where(is_undated).exceptAll(self.read().where(is_undated).drop("load_no"))
+            loaded = self.read().where(is_undated).drop("load_no")
+            undated = rows.where(is_undated).exceptAll(loaded)
             due = self._received_since(rows, last).unionByName(undated)
         elif last.loaded_until:
             due = rows.where(is_undated | (F.col("received_at") >= moment(last.loaded_until)))

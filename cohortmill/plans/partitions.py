@@ -1,9 +1,11 @@
 """A table kept in one folder per test date, of which late results rebuild only their own dates."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortmill.functions.times import day_of
+from cohortmill.functions.times import day_of, moment
 from cohortmill.operators.joins import lookup_join
 from cohortmill.operators.sizing import store
 from cohortmill.sources.parquet import read_parquet, write_partitioned
@@ -12,9 +14,14 @@ from cohortmill.sources.workspace import materialize
 PARTITION = "taken_on"
 
 
-def write_by_date(rows: DataFrame, folder: str) -> None:
+def write_by_date(rows: DataFrame, folder: str) -> DataFrame:
     """Replace a folder with the rows, one partition per date of ``taken_at`` and one for null."""
-    write_partitioned(_dated(rows), folder, [PARTITION], gather=True)
+    return write_partitioned(_dated(rows), folder, [PARTITION], gather=True)
+
+
+def arrived_since(rows: DataFrame, time: date) -> DataFrame:
+    """The rows that were not received before a time, those without a time of arrival included."""
+    return rows.where(F.col("received_at").isNull() | (F.col("received_at") >= moment(time)))
 
 
 def rebuild_touched_dates(all_rows: DataFrame, late_rows: DataFrame, folder: str) -> DataFrame:
@@ -25,17 +32,14 @@ def rebuild_touched_dates(all_rows: DataFrame, late_rows: DataFrame, folder: str
     in storage before and after and whether it was ``rebuilt``.
     """
     dated = _dated(all_rows)
-
-    def stored() -> DataFrame:
-        return read_parquet(all_rows.sparkSession, folder, dated.schema)
-
-    before = materialize(_count_by_date(stored(), "rows_before"))
+    stored = read_parquet(all_rows.sparkSession, folder, dated.schema)
+    before = materialize(_count_by_date(stored, "rows_before"))
     touched = store(_count_by_date(_dated(late_rows), "late_rows"))
-    replacement = lookup_join(dated, touched, [PARTITION], "left_semi", nulls_match=True)
-    write_partitioned(replacement, folder, [PARTITION], keep_other_partitions=True, gather=True)
+    renewed = lookup_join(dated, touched, [PARTITION], "left_semi", nulls_match=True)
+    after = write_partitioned(renewed, folder, [PARTITION], keep_other_partitions=True, gather=True)
 
     return (
-        _count_by_date(stored(), "rows_after")
+        _count_by_date(after, "rows_after")
         .unionByName(before, allowMissingColumns=True)
         .unionByName(touched.df, allowMissingColumns=True)
         .fillna(0)

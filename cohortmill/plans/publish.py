@@ -34,7 +34,7 @@ class PublishReport:
 
 
 def run_publish(
-    spark: SparkSession, folder: str, target: TableTarget, audit: Audit | None = None
+    spark: SparkSession, folder: str, target: TableTarget, *audits: Audit
 ) -> PublishReport:
     """Create or replace a table with the rows and schema of a Parquet folder, then validate it.
 
@@ -43,7 +43,7 @@ def run_publish(
     """
     processed = register_view(read_parquet(spark, folder), f"{target.table}_processed")
     read = Tally()
-    replace_table(read.watch(processed), target, audit)
+    replace_table(read.watch(processed), target, *audits)
 
     table = read_table(spark, target)
     shown = [name for name in VALIDATION_COLUMNS if name in table.columns] or table.columns

@@ -40,7 +40,7 @@ def purge_withdrawn(withdrawals: DataFrame, tables: Mapping[str, TableTarget]) -
     """
     for target in tables.values():
         if target.provider != "parquet":
-            raise ValueError(f"{target.name} keeps its history in {target.provider}; erase it there")
+            raise ValueError(f"the history of {target.name} must be erased in {target.provider}")
     withdrawn = withdrawn_participants(withdrawals)
     receipts = withdrawn.df
     for label, target in tables.items():

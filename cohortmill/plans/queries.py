@@ -21,6 +21,7 @@ from cohortmill.functions.times import moment
 from cohortmill.operators import inspection
 from cohortmill.operators.bounded import local_table
 from cohortmill.plans import corrections, purge
+from cohortmill.plans.compaction import compact_table
 from cohortmill.plans.extract import run_extract
 from cohortmill.plans.publish import SAMPLE_ROWS, run_publish
 from cohortmill.plans.refresh import RefreshConfig, run_refresh
@@ -36,6 +37,8 @@ from cohortmill.sources.workspace import (
     shared_root,
 )
 
+LAST_REFRESH = date(2024, 12, 1)
+
 
 def cohort_etl(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """The extract job: from CSV to a Parquet folder that holds the decoded cohort."""
@@ -164,7 +167,7 @@ def preview_limit(spark: SparkSession, tables_dir: str, output_dir: str | None =
 
 
 def refresh_diff(
-    spark: SparkSession, tables_dir: str, last_refresh: date = date(2024, 12, 1)
+    spark: SparkSession, tables_dir: str, last_refresh: date = LAST_REFRESH
 ) -> DataFrame:
     """What a refresh would change in the cohort, through new results and through withdrawals."""
     cohort = select_cohort(load_table(spark, tables_dir, "battery"))
@@ -192,6 +195,22 @@ def result_history(
     return write_parquet(history, output_folder(spark, "result-history", output_dir))
 
 
+def cohort_as_of(spark: SparkSession, tables_dir: str, time: date = LAST_REFRESH) -> DataFrame:
+    """The cohort as it stood at a past time, before later arrivals and corrections."""
+    results, changes = load_tables(spark, tables_dir, "battery", "battery_changes")
+    # A change replaces all values, so results outside the cohort can be left out from the start.
+    return select_cohort(corrections.results_as_of(select_cohort(results), changes, time))
+
+
+def table_compaction(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The published cohort after it was rewritten into even files, sorted by participant."""
+    target = _publish_cohort(spark, tables_dir, output_dir)
+    compact_table(spark, target)
+    return catalog.read_table(spark, target)
+
+
 def withdrawal_purge(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:

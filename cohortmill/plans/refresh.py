@@ -11,8 +11,9 @@ from pyspark.sql import SparkSession
 
 from cohortmill.cohorts.definition import MAIN_STUDY
 from cohortmill.operators.filters import Criteria
-from cohortmill.plans.exclusion import FIRST_WAIT_SECONDS, run_alone
+from cohortmill.plans.exclusion import FIRST_WAIT_SECONDS, sole_access
 from cohortmill.plans.extract import ExtractReport, run_extract
+from cohortmill.plans.gate import size_gate
 from cohortmill.plans.publish import PublishReport, run_publish
 from cohortmill.sources import storage
 from cohortmill.sources.catalog import Audit, TableTarget
@@ -26,7 +27,10 @@ ENVIRONMENTS = ("dev", "staging", "prod")
 
 @dataclass(frozen=True)
 class RefreshConfig:
-    """Where a refresh reads and writes. The two files' paths are relative to ``source_root``."""
+    """Where a refresh reads and writes. The two files' paths are relative to ``source_root``.
+
+    With ``min_percent``, a cohort is published only if it has rows, and that share of the table's.
+    """
 
     source_root: str
     destination_root: str
@@ -38,6 +42,7 @@ class RefreshConfig:
     catalog: str | None = None
     provider: str = "parquet"
     criteria: Criteria = MAIN_STUDY
+    min_percent: int | None = None
     first_retry_wait: float = FIRST_WAIT_SECONDS
 
     @classmethod
@@ -125,30 +130,21 @@ class RefreshFailed(RuntimeError):
         self.report = report
 
 
-def run_refresh(
-    spark: SparkSession, config: RefreshConfig, audit: Audit | None = None
-) -> RefreshReport:
+def run_refresh(spark: SparkSession, config: RefreshConfig, *audits: Audit) -> RefreshReport:
     """Extract the cohort to the processed folder and, if that succeeded, publish the folder.
 
     Both stages replace what was there, so a rerun never appends and a run that failed or was
-    stopped is simply started again. Until a publication is complete, and accepted by ``audit`` if
-    one is given, readers keep seeing the previous table. Raises :class:`RefreshFailed`.
+    stopped is simply started again. Until a publication is complete and has passed its audits,
+    readers keep seeing the previous table. Raises :class:`RefreshFailed`.
     """
     report = RefreshReport(f"refresh-{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:6]}")
     results, degrees = config.locate(config.results_file), config.locate(config.degrees_file)
-    # One lease covers both stages: an extract must not overwrite the folder under a publish.
-    lease_folder = storage.join(config.destination_root, "leases", config.output_prefix)
-
-    def extract() -> ExtractReport:
-        return run_extract(spark, results, degrees, config.output, config.criteria)
-
-    def publish() -> PublishReport:
-        return run_publish(spark, config.output, config.target, audit)
-
     try:
-        wait = config.first_retry_wait
-        report = replace(report, extract=run_alone(spark, lease_folder, extract, wait))
-        report = replace(report, publish=run_alone(spark, lease_folder, publish, wait))
+        # The folder stays held to the end: another extract must not overwrite it under a publish.
+        with sole_access(spark, config.output, config.first_retry_wait):
+            extracted = run_extract(spark, results, degrees, config.output, config.criteria)
+            report = replace(report, extract=extracted)
+            report = replace(report, publish=_publish(spark, config, extracted, *audits))
     except Exception as error:
         report = replace(report, error=f"{type(error).__name__}: {error}")
         _record(spark, config, report)
@@ -162,10 +158,20 @@ def past_runs(spark: SparkSession, config: RefreshConfig) -> list[dict[str, Any]
     return _run_log(spark, config).entries()
 
 
+def _publish(
+    spark: SparkSession, config: RefreshConfig, extracted: ExtractReport, *audits: Audit
+) -> PublishReport:
+    if config.min_percent is not None:
+        audits += (size_gate(config.target, lambda: extracted.filtered_rows, config.min_percent),)
+    with sole_access(spark, config.target.folder, config.first_retry_wait):
+        return run_publish(spark, config.output, config.target, *audits)
+
+
 def _record(spark: SparkSession, config: RefreshConfig, report: RefreshReport) -> None:
     log.log(logging.INFO if report.error is None else logging.ERROR, "%s", report.summary())
     _run_log(spark, config).append(report.summary())
 
 
 def _run_log(spark: SparkSession, config: RefreshConfig) -> Journal:
-    return Journal(spark, storage.join(config.destination_root, "runs", config.database, config.table))
+    folder = storage.join(config.destination_root, "runs", config.database, config.table)
+    return Journal(spark, folder)

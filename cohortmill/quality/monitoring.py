@@ -1,16 +1,22 @@
-"""Changes over time that silently alter a daily cohort: late arrivals and drifting scores."""
+"""What silently alters a daily cohort: late arrivals, withdrawals and drifting scores."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortmill.cohorts.definition import SCORE_THRESHOLD, education_code
 from cohortmill.functions.times import day_of, hours, month_of, seconds_between
 from cohortmill.operators import distribution
+from cohortmill.operators.joins import summary_join
 from cohortmill.operators.ordered import group_sum, running_sum, scan_in_order
+from cohortmill.operators.sizing import store
 from cohortmill.scores.catalogue import Catalogue, valid_results
+from cohortmill.sources.workspace import materialize
 
 # The hour of the day, in UTC, at which the refresh runs.
 REFRESH_HOUR = 6
 
+_SUBTEST_MONTH = ("subtest_id", "taken_month")
+
 
 def arrival_lateness(results: DataFrame, refresh_hour: int = REFRESH_HOUR) -> DataFrame:
     """Per test date: how many seconds results take to arrive, and how many miss the next refresh.
@@ -18,10 +24,9 @@ def arrival_lateness(results: DataFrame, refresh_hour: int = REFRESH_HOUR) -> Da
     A negative lag means that the device's clock ran fast. The quantiles are exact.
     """
     taken, received = F.col("taken_at"), F.col("received_at")
-    day_of_last_run = day_of(taken - hours(refresh_hour)).cast("timestamp_ntz")
-    next_run = day_of_last_run + hours(24 + refresh_hour)
+    next_run = _next_refresh_day(taken, refresh_hour).cast("timestamp_ntz") + hours(refresh_hour)
     lags = distribution.histogram(
-        results.where(taken.isNotNull() & received.isNotNull()).withColumn("taken_on", day_of(taken)),
+        results.dropna(subset=["taken_at", "received_at"]).withColumn("taken_on", day_of(taken)),
         ["taken_on"],
         seconds_between(taken, received),
         F.count_if(received > next_run).alias("missed"),
@@ -40,28 +45,67 @@ def arrival_lateness(results: DataFrame, refresh_hour: int = REFRESH_HOUR) -> Da
     )
 
 
+def size_timeline(
+    cohort: DataFrame, withdrawals: DataFrame, refresh_hour: int = REFRESH_HOUR
+) -> DataFrame:
+    """The size, per education code, that each daily refresh would have given the cohort.
+
+    A result counts from the first refresh after it arrived until the first after its participant
+    withdrew; one without a time of arrival never does. Only refreshes that change something have
+    a row. The sizes are running sums of these changes, so no refresh has to be repeated.
+    """
+    arrival = _next_refresh_day(F.col("received_at"), refresh_hour).alias("joins_on")
+    request = _next_refresh_day(F.min("requested_at"), refresh_hour).alias("leaves_on")
+    rows = materialize(
+        cohort.where(F.col("received_at").isNotNull())
+        .groupBy(education_code(), "user_id", arrival)
+        .agg(F.count("*").alias("rows"))
+        .join(withdrawals.groupBy("user_id").agg(request), "user_id", "left")
+        .where(F.col("leaves_on").isNull() | (F.col("joins_on") < F.col("leaves_on")))
+    )
+    people = (
+        rows.where(F.col("user_id").isNotNull())
+        .groupBy("education_level", "user_id", "leaves_on")
+        .agg(F.min("joins_on").alias("joins_on"), F.lit(1).alias("people"))
+    )
+    sign, both_ends = F.col("sign"), F.create_map(F.lit(1), "joins_on", F.lit(-1), "leaves_on")
+    changes = (
+        rows.unionByName(people, allowMissingColumns=True)
+        .fillna(0, ["rows", "people"])
+        .select("*", F.explode(both_ends).alias("sign", "refresh_on"))
+        .where(F.col("refresh_on").isNotNull())
+        .groupBy("education_level", "refresh_on")
+        .agg(
+            F.sum(F.when(sign > 0, F.col("rows")).otherwise(0)).alias("rows_added"),
+            F.sum(F.when(sign < 0, F.col("rows")).otherwise(0)).alias("rows_withdrawn"),
+            F.sum(sign * F.col("people")).alias("people"),
+        )
+    )
+    return scan_in_order(
+        changes,
+        ["education_level"],
+        ["refresh_on"],
+        n_rows=running_sum(F.col("rows_added") - F.col("rows_withdrawn")),
+        n_participants=running_sum(F.col("people")),
+    ).drop("people")
+
+
 def score_drift(results: DataFrame, catalogue: Catalogue) -> DataFrame:
     """Each subtest's scores against the month before: means and Kolmogorov-Smirnov distance.
 
     A month's histogram is used twice, for itself and as the next month's baseline, so the results
     are read once and never joined with themselves.
     """
-    group = ["subtest_id", "taken_month"]
-    dated = (
-        valid_results(results, catalogue)
-        .where(F.col("taken_at").isNotNull())
-        .withColumn("taken_month", month_of(F.col("taken_at")))
-    )
-    ahead = F.col("months_ahead")
+    n, ahead = F.col("n"), F.col("months_ahead")
     side_by_side = (
-        distribution.histogram(dated, group, F.col("raw_score"))
+        _monthly_histograms(results, catalogue)
         .withColumn("months_ahead", F.explode(F.lit([0, 1])))
         .groupBy("subtest_id", F.add_months("taken_month", ahead).alias("taken_month"), "value")
-        .agg(F.sum(F.col("n") * (1 - ahead)).alias("now"), F.sum(F.col("n") * ahead).alias("before"))
+        .agg(F.sum(n * (1 - ahead)).alias("now"), F.sum(n * ahead).alias("before"))
     )
     cumulative = scan_in_order(
         side_by_side,
-        group,
+        _SUBTEST_MONTH,
         ["value"],
         up_to_now=running_sum(F.col("now")),
         up_to_before=running_sum(F.col("before")),
@@ -71,10 +115,54 @@ def score_drift(results: DataFrame, catalogue: Catalogue) -> DataFrame:
     gap = F.col("up_to_now") / F.col("n_rows") - F.col("up_to_before") / F.col("n_previous")
     return (
         cumulative.where((F.col("n_rows") > 0) & (F.col("n_previous") > 0))
-        .groupBy(*group, "n_rows", "n_previous")
+        .groupBy(*_SUBTEST_MONTH, "n_rows", "n_previous")
         .agg(
             (F.sum(F.col("now") * F.col("value")) / F.col("n_rows")).alias("mean_score"),
             (F.sum(F.col("before") * F.col("value")) / F.col("n_previous")).alias("mean_previous"),
             F.max(F.abs(gap)).alias("ks_distance"),
         )
     )
+
+
+def equated_thresholds(
+    results: DataFrame, catalogue: Catalogue, threshold: float = SCORE_THRESHOLD
+) -> DataFrame:
+    """Per subtest and month: the score that is as hard to beat as ``threshold`` is over all months.
+
+    That is the month's lowest score at or below which at least the usual share of results lies.
+    The two counts show how many results beat the fixed and the equated threshold. Subtests in which
+    all results lie on one side of the fixed one are left out.
+    """
+    value, n = F.col("value"), F.col("n")
+    counts = store(_monthly_histograms(results, catalogue))
+    usual = (
+        counts.df.groupBy("subtest_id")
+        .agg((F.sum(F.when(value <= threshold, n)) / F.sum(n)).alias("failing_share"))
+        .where(F.col("failing_share") < 1)
+    )
+    up_to = F.col("below") + n
+    is_hard_enough = up_to / F.col("total") >= F.col("failing_share")
+    return (
+        summary_join(distribution.accumulate(counts, _SUBTEST_MONTH), usual, ["subtest_id"])
+        .groupBy(*_SUBTEST_MONTH)
+        .agg(
+            F.sum(n).alias("n_rows"),
+            F.sum(F.when(value > threshold, n).otherwise(0)).alias("n_above_fixed"),
+            F.min(F.when(is_hard_enough, value)).alias("equated_threshold"),
+            (F.sum(n) - F.min(F.when(is_hard_enough, up_to))).alias("n_above_equated"),
+        )
+    )
+
+
+def _next_refresh_day(time: Column, refresh_hour: int) -> Column:
+    """The date of the first daily refresh that starts strictly after a time."""
+    return F.date_add(day_of(time - hours(refresh_hour)), 1)
+
+
+def _monthly_histograms(results: DataFrame, catalogue: Catalogue) -> DataFrame:
+    dated = (
+        valid_results(results, catalogue)
+        .where(F.col("taken_at").isNotNull())
+        .withColumn("taken_month", month_of(F.col("taken_at")))
+    )
+    return distribution.histogram(dated, _SUBTEST_MONTH, F.col("raw_score"))

@@ -1,7 +1,8 @@
-"""What the export's columns hold, and how well the education lookup covers them."""
+"""What the export's columns hold and lack, and how well the education lookup covers them."""
 
+from collections import defaultdict
 from collections.abc import Callable
-from itertools import starmap
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,52 +16,43 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from cohortmill.functions.logic import any_of
 from cohortmill.functions.names import quoted
 from cohortmill.functions.numbers import finite, is_finite, truncate_to_int
 from cohortmill.functions.times import epoch_seconds
+from cohortmill.operators.bounded import local_table
 
 
 def column_profile(df: DataFrame) -> DataFrame:
-    """Nulls, non-finite numbers, exact distinct values and range of every column, from one pass.
+    """Nulls, non-finite numbers, exact distinct values and range of every column.
 
     The range is of the finite values for numbers, of the length for text, and of the seconds since
-    1970 for times. Values are counted per column on the map side before anything is shuffled.
+    1970 for times. Columns of one type share an aggregation, so each column is read once and its
+    values are counted on the map side before anything is shuffled.
     """
-    kinds = {column.name: _profiled_type(column) for column in df.schema}
-    slots = {kind: f"slot_{i}" for i, kind in enumerate(dict.fromkeys(kinds.values()))}
-
-    def as_entry(position: int, name: str) -> Column:
-        """A value in the slot for its type, so that all columns can share one aggregation."""
-        own = {kinds[name]: F.col(quoted(name))}
-        values = (own.get(kind, F.lit(None)).cast(kind).alias(slot) for kind, slot in slots.items())
-        return F.struct(F.lit(position).alias("position"), *values)
+    by_type = defaultdict(list)
+    for column in df.schema:
+        by_type[_profiled_type(column)].append(column.name)
+    profiles = [_profile_columns(df, names, kind) for kind, names in by_type.items()]
+    return (
+        local_table(df.sparkSession, zip(df.columns), "column_name string")
+        .join(reduce(DataFrame.union, profiles), "column_name", "left")
+        .fillna(0, ["n_rows", "n_null", "n_nonfinite", "n_distinct"])
+    )
 
-    def rows_where(condition: Column) -> Column:
-        return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0))
 
-    def extreme(pick: Callable[[Column], Column]) -> Column:
-        return F.coalesce(*(_extreme(pick, F.col(slot), kind) for kind, slot in slots.items()))
+def missing_patterns(df: DataFrame) -> DataFrame:
+    """How many rows lack each combination of columns; empty text stands for complete rows.
 
-    has_value = any_of(F.col(slot).isNotNull() for slot in slots.values())
-    is_nonfinite = ~is_finite(F.col(slots["double"])) if "double" in slots else F.lit(False)
-    every_column = df.sparkSession.range(len(kinds), numPartitions=1).toDF("position")
-    return (
-        df.select(F.inline(F.array(*starmap(as_entry, enumerate(kinds)))))
-        .groupBy("position", *slots.values())
-        .agg(F.count("*").alias("n"))
-        .unionByName(every_column, allowMissingColumns=True)
-        .groupBy("position")
-        .agg(
-            F.lit(list(kinds))[F.col("position")].alias("column_name"),
-            rows_where(F.lit(True)).alias("n_rows"),
-            rows_where(~has_value).alias("n_null"),
-            rows_where(is_nonfinite).alias("n_nonfinite"),
-            F.count_if(has_value).alias("n_distinct"),
-            extreme(F.min).alias("min_value"),
-            extreme(F.max).alias("max_value"),
-        )
-        .drop("position")
+    Columns that go missing together point to one cause, such as a skipped page of questions.
+    """
+    gaps = [F.col(quoted(name)).isNull().alias(f"gap_{i}") for i, name in enumerate(df.columns)]
+    names = [F.when(F.col(f"gap_{i}"), name) for i, name in enumerate(df.columns)]
+    missing = F.array_compact(F.array(*names))
+    patterns = df.groupBy(*gaps).agg(F.count("*").alias("n_rows"))
+    return patterns.select(
+        F.array_join(missing, ",").alias("missing_columns"),
+        F.array_size(missing).alias("n_missing"),
+        "n_rows",
     )
 
 
@@ -96,6 +88,26 @@ def lookup_coverage(results: DataFrame, degrees: DataFrame) -> DataFrame:
     )
 
 
+def _profile_columns(df: DataFrame, names: list[str], kind: str) -> DataFrame:
+    values = F.array(*(F.col(quoted(name)).cast(kind) for name in names))
+    value, n = F.col("value"), F.col("count")
+    is_nonfinite = ~is_finite(value) if kind == "double" else F.lit(False)
+    return (
+        df.select(F.posexplode(values).alias("position", "value"))
+        .groupBy("position", "value")
+        .count()
+        .groupBy(F.get(F.lit(names), "position").alias("column_name"))
+        .agg(
+            F.sum(n).alias("n_rows"),
+            F.sum(F.when(value.isNull(), n)).alias("n_null"),
+            F.sum(F.when(is_nonfinite, n)).alias("n_nonfinite"),
+            F.count(value).alias("n_distinct"),
+            _extreme(F.min, value, kind).alias("min_value"),
+            _extreme(F.max, value, kind).alias("max_value"),
+        )
+    )
+
+
 def _profiled_type(column: StructField) -> str:
     """The widest type of the column's family, which keeps different values different."""
     match column.dataType:

@@ -5,6 +5,7 @@ Each function takes a session and the folder that holds the tables as ``<name>.p
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortmill.cohorts.definition import select_cohort
 from cohortmill.quality import monitoring, profiles, records
 from cohortmill.scores.catalogue import load_results_and_catalogue
 from cohortmill.sources.parquet import load_table, load_tables
@@ -16,12 +17,19 @@ def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.column_profile(load_table(spark, tables_dir, "battery"))
 
 
+def missing_value_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which columns of the export go missing together, and how often."""
+    return profiles.missing_patterns(load_table(spark, tables_dir, "battery"))
+
+
 def lookup_coverage_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The education codes that the lookup misses, repeats or leaves unlabelled."""
     return profiles.lookup_coverage(*load_tables(spark, tables_dir, "battery", "degrees"))
 
 
-def latest_results(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+def latest_results(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The stored table with the latest version of each repeated or re-sent result."""
     results = load_table(spark, tables_dir, "battery")
     return records.write_latest_results(results, output_folder(spark, "latest-results", output_dir))
@@ -42,6 +50,17 @@ def arrival_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitoring.arrival_lateness(load_table(spark, tables_dir, "battery"))
 
 
+def cohort_size_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How arrivals and withdrawals change the cohort's size from one daily refresh to the next."""
+    results, withdrawals = load_tables(spark, tables_dir, "battery", "withdrawals")
+    return monitoring.size_timeline(select_cohort(results), withdrawals)
+
+
 def score_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far each subtest's scores shift from one month to the next."""
     return monitoring.score_drift(*load_results_and_catalogue(spark, tables_dir))
+
+
+def equated_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The score threshold that would be equally strict in every month, despite drift."""
+    return monitoring.equated_thresholds(*load_results_and_catalogue(spark, tables_dir))

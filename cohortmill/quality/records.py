@@ -1,6 +1,6 @@
 """One trustworthy row per result, per participant and per sitting."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortmill.functions.logic import any_of, is_true, sum_of
@@ -38,10 +38,6 @@ def participant_profiles(results: DataFrame) -> DataFrame:
         "education_level": finite(F.col("education_level")),
         "country": F.col("country"),
     }
-    latest = [
-        F.max(F.when(answer.isNotNull(), F.struct("taken_at", answer.alias(name))))[name].alias(name)
-        for name, answer in answers.items()
-    ]
     conflict = any_of(F.min(a) != F.max(a) for name, a in answers.items() if name != "age")
     return (
         results.where(F.col("user_id").isNotNull())
@@ -51,7 +47,7 @@ def participant_profiles(results: DataFrame) -> DataFrame:
             F.count_distinct("sitting_id").alias("n_sittings"),
             F.min("taken_at").alias("first_taken_at"),
             F.max("taken_at").alias("last_taken_at"),
-            *latest,
+            *(_latest(answer).alias(name) for name, answer in answers.items()),
             is_true(conflict).alias("has_conflict"),
         )
     )
@@ -72,3 +68,9 @@ def validate_sittings(results: DataFrame, catalogue: Catalogue) -> DataFrame:
         .agg(F.count("*").alias("n_rows"), *(count.alias(name) for name, count in faults.items()))
         .withColumn("usable", sum_of(map(F.col, faults)) == 0)
     )
+
+
+def _latest(answer: Column) -> Column:
+    """Aggregate: the non-null answer that was given last; ties go to the greatest."""
+    dated = F.when(answer.isNotNull(), F.struct("taken_at", answer.alias("answer")))
+    return F.max(dated)["answer"]

@@ -8,7 +8,8 @@ compared AS (
            list_avg(a.scores) AS mean_score, list_avg(b.scores) AS mean_previous,
            a.scores || b.scores AS scores
     FROM months a
-    JOIN months b ON a.subtest_id = b.subtest_id AND a.taken_month = b.taken_month + INTERVAL 1 MONTH
+    JOIN months b
+      ON a.subtest_id = b.subtest_id AND a.taken_month = b.taken_month + INTERVAL 1 MONTH
 ),
 steps AS (
     SELECT * EXCLUDE (scores), unnest(scores) AS score, generate_subscripts(scores, 1) AS place
@@ -16,7 +17,8 @@ steps AS (
 ),
 gaps AS (
     SELECT *, sum(CASE WHEN place <= n_rows THEN n_previous ELSE -n_rows END)
-                  OVER (PARTITION BY subtest_id, taken_month ORDER BY score) / n_rows / n_previous AS gap
+                  OVER (PARTITION BY subtest_id, taken_month ORDER BY score)
+                  / n_rows / n_previous AS gap
     FROM steps
 )
 SELECT subtest_id, taken_month, n_rows, n_previous, mean_score, mean_previous,

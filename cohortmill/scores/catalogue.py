@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, fields
+from operator import attrgetter
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortmill.functions.constants import constant_array
 from cohortmill.operators.bounded import collect_bounded
 from cohortmill.sources.parquet import load_tables
 
@@ -68,21 +70,24 @@ class Catalogue:
 
     def is_valid(self) -> Column:
         """Whether a result's score is possible in its subtest; null where either is unknown."""
-        return F.col("raw_score").between(self._of_subtest("min_score"), self._of_subtest("max_score"))
+        return F.col("raw_score").between(*self._range())
 
     def share_of_range(self) -> Column:
-        """Where a result's score lies in its subtest's range, from 0 at the worst to 1 at the best."""
-        low, high = self._of_subtest("min_score"), self._of_subtest("max_score")
+        """Where a score lies in its subtest's range, from 0 at the worst to 1 at the best."""
+        low, high = self._range()
         return 0.5 + self.direction() * (F.try_divide(F.col("raw_score") - low, high - low) - 0.5)
 
     def direction(self) -> Column:
         """The factor that makes higher mean better in a row's subtest."""
         return self._of_subtest("direction")
 
+    def _range(self) -> tuple[Column, Column]:
+        return self._of_subtest("min_score"), self._of_subtest("max_score")
+
     def _of_subtest(self, attribute: str) -> Column:
-        ids = F.lit([subtest.subtest_id for subtest in self.subtests]).cast("array<bigint>")
-        values = F.lit([getattr(subtest, attribute) for subtest in self.subtests])
-        return F.try_element_at(F.map_from_arrays(ids, values.cast("array<double>")), "subtest_id")
+        ids = constant_array((subtest.subtest_id for subtest in self.subtests), "bigint")
+        values = constant_array(map(attrgetter(attribute), self.subtests), "double")
+        return F.try_element_at(F.map_from_arrays(ids, values), "subtest_id")
 
 
 def load_results_and_catalogue(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Catalogue]:
@@ -97,14 +102,14 @@ def valid_results(results: DataFrame, catalogue: Catalogue) -> DataFrame:
 
 
 def sitting_scores(results: DataFrame, subtests: Sequence[Subtest], *others: Column) -> DataFrame:
-    """One row per sitting: its ``n_rows``, its mean valid score per subtest, and other aggregates."""
+    """One row per sitting: ``n_rows``, its mean valid score per subtest, and other aggregates."""
     scores = [F.avg(F.when(s.is_valid(), F.col("raw_score"))).alias(s.column) for s in subtests]
     sittings = results.where(F.col("sitting_id").isNotNull()).groupBy("sitting_id")
     return sittings.agg(F.count("*").alias("n_rows"), *scores, *others)
 
 
 def attempts(results: DataFrame, catalogue: Catalogue) -> DataFrame:
-    """One row per participant, subtest and sitting, with its mean ``score`` and first ``taken_at``."""
+    """One row per participant, subtest and sitting: the mean ``score`` and first ``taken_at``."""
     return (
         valid_results(results, catalogue)
         .dropna(subset=["user_id", "sitting_id", "taken_at"])

@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortmill.functions.numbers import NOISE_LEVEL
 from cohortmill.functions.times import days_between
+from cohortmill.operators.joins import summary_join
 from cohortmill.operators.ordered import (
     first_value,
     previous_value,
@@ -13,6 +15,10 @@ from cohortmill.operators.ordered import (
 )
 from cohortmill.operators.ranking import first_n_per_group
 from cohortmill.scores.catalogue import Catalogue, attempts
+from cohortmill.sources.workspace import materialize
+
+# By chance alone, one change in twenty lies this many deviations above the expected, and one below.
+RELIABLE_Z = 1.645
 
 _SERIES = ("user_id", "subtest_id")
 _ATTEMPT_ORDER = ("taken_at", "sitting_id")
@@ -48,26 +54,68 @@ def score_trajectories(results: DataFrame, catalogue: Catalogue) -> DataFrame:
 
 def retest_reliability(results: DataFrame, catalogue: Catalogue) -> DataFrame:
     """Each subtest's stability and practice gain between participants' first two attempts."""
+    first, second = F.col("first_score"), F.col("second_score")
+    both_vary = (F.min(first) < F.max(first)) & (F.min(second) < F.max(second))
+    spreads = F.when(both_vary, F.stddev_pop(first) * F.stddev_pop(second))
+    return (
+        _first_two_attempts(results, catalogue)
+        .groupBy("subtest_id")
+        .agg(
+            F.count("*").alias("n_pairs"),
+            F.avg(first).alias("mean_first"),
+            F.avg(second).alias("mean_second"),
+            F.avg("gap_days").alias("mean_gap_days"),
+            F.try_divide(F.covar_pop(first, second), spreads).alias("reliability"),
+        )
+    )
+
+
+def reliable_change(results: DataFrame, catalogue: Catalogue) -> DataFrame:
+    """Whether a participant's second score differs from their first by more than is usual.
+
+    The ``expected_score`` comes from the subtest's regression of second on first scores, so that
+    practice and regression to the mean do not pass for change (McSweeny and others, 1993).
+    ``change_z`` is positive for better than expected. Where the regression leaves no scatter to
+    judge by, it is null and so is the ``verdict``.
+    """
+    pairs = materialize(_first_two_attempts(results, catalogue))
+    first, second = F.col("first_score"), F.col("second_score")
+    slope = F.coalesce(F.regr_slope(second, first), F.lit(0.0))
+    unexplained = F.var_pop(second) - slope * F.covar_pop(first, second)
+    n = F.count("*")
+    scatter = F.when((n > 2) & (unexplained > NOISE_LEVEL), F.sqrt(n * unexplained / (n - 2)))
+    lines = pairs.groupBy("subtest_id").agg(
+        slope.alias("slope"),
+        (F.avg(second) - slope * F.avg(first)).alias("intercept"),
+        scatter.alias("scatter"),
+    )
+    expected, z = F.col("expected_score"), F.col("change_z")
+    verdict = (
+        F.when(z > RELIABLE_Z, "improved")
+        .when(z < -RELIABLE_Z, "declined")
+        .when(z.isNotNull(), "stable")
+    )
+    return (
+        summary_join(pairs, lines, ["subtest_id"])
+        .withColumn("expected_score", F.col("intercept") + F.col("slope") * first)
+        .withColumn("change_z", catalogue.direction() * (second - expected) / F.col("scatter"))
+        .select(*pairs.columns, expected, z, verdict.alias("verdict"))
+    )
+
+
+def _first_two_attempts(results: DataFrame, catalogue: Catalogue) -> DataFrame:
+    """One row per participant and subtest with at least two attempts."""
 
     def of_attempt(attempt_no: int, column: str) -> Column:
         return F.max(F.when(F.col("attempt_no") == attempt_no, F.col(column)))
 
-    pairs = (
+    return (
         first_n_per_group(attempts(results, catalogue), _SERIES, _ATTEMPT_ORDER, 2, "attempt_no")
         .groupBy(*_SERIES)
         .agg(
-            of_attempt(1, "score").alias("first"),
-            of_attempt(2, "score").alias("second"),
+            of_attempt(1, "score").alias("first_score"),
+            of_attempt(2, "score").alias("second_score"),
             days_between(of_attempt(1, "taken_at"), of_attempt(2, "taken_at")).alias("gap_days"),
         )
-        .where(F.col("second").isNotNull())
-    )
-    both_vary = (F.min("first") < F.max("first")) & (F.min("second") < F.max("second"))
-    spreads = F.stddev_pop("first") * F.stddev_pop("second")
-    return pairs.groupBy("subtest_id").agg(
-        F.count("*").alias("n_pairs"),
-        F.avg("first").alias("mean_first"),
-        F.avg("second").alias("mean_second"),
-        F.avg("gap_days").alias("mean_gap_days"),
-        F.when(both_vary, F.try_divide(F.covar_pop("first", "second"), spreads)).alias("reliability"),
+        .where(F.col("second_score").isNotNull())
     )

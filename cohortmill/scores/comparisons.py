@@ -4,11 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortmill.cohorts.definition import education_code
+from cohortmill.functions.numbers import NOISE_LEVEL
 from cohortmill.operators.ranking import first_n_per_group
 from cohortmill.scores.catalogue import Catalogue, valid_results
 
-NOISE_LEVEL = 1e-9
-
 
 def gender_contrasts(results: DataFrame, catalogue: Catalogue) -> DataFrame:
     """Women's against men's scores per subtest and education code: Welch's t and Cohen's d.

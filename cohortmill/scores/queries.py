@@ -39,6 +39,11 @@ def retest_reliability(spark: SparkSession, tables_dir: str) -> DataFrame:
     return change.retest_reliability(*load_results_and_catalogue(spark, tables_dir))
 
 
+def reliable_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whose second attempt is better or worse than practice and chance would explain."""
+    return change.reliable_change(*load_results_and_catalogue(spark, tables_dir))
+
+
 def score_trajectories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each participant's attempts in order, with baseline, previous and best scores."""
     return change.score_trajectories(*load_results_and_catalogue(spark, tables_dir))

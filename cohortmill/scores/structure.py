@@ -88,7 +88,7 @@ def _centred_scores(sittings: DataFrame, subtests: Sequence[Subtest]) -> DataFra
     """
     ids = F.lit([subtest.subtest_id for subtest in subtests]).cast("array<bigint>")
     scores = [F.col(subtest.column) for subtest in subtests]
-    taken = F.array(*bitsets.words([score.isNotNull() for score in scores]))
+    taken = bitsets.from_flags([score.isNotNull() for score in scores])
     group = ["subtest_id", "other_id"]
     counts = (
         sittings.withColumn("taken", taken)

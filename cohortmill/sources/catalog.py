@@ -109,21 +109,21 @@ def is_published(spark: SparkSession, target: TableTarget) -> bool:
     return spark.catalog.tableExists(target.name) or current_version(spark, target) is not None
 
 
-def replace_table(df: DataFrame, target: TableTarget, audit: Audit | None = None) -> None:
+def replace_table(df: DataFrame, target: TableTarget, *audits: Audit) -> None:
     """Create the table from ``df``, or replace both its rows and its schema.
 
-    ``audit`` is shown the new rows before any reader is, and refuses them by raising. If it does,
+    Each audit is shown the new rows before any reader is, and refuses them by raising. If one does,
     or if the write fails or is stopped, the previous table stays whole. ``df`` may read the table
     that it replaces. One writer per table at a time is assumed.
     """
     if target.provider != "parquet":
-        _replace_through_provider(df, target, audit)
+        _replace_through_provider(df, target, *audits)
         return
     spark = df.sparkSession
     data_folder = f"data/{uuid.uuid4().hex}"
     codec = target.properties.get(DATA_CODEC, COMPRESSION)
     staged = write_parquet(df, storage.join(target.folder, data_folder), codec)
-    if audit is not None:
+    for audit in audits:
         audit(staged)
     latest = _history(spark, target).last()
     number = latest["published"] + 1 if latest else 1
@@ -201,8 +201,8 @@ def _point_name_at(spark: SparkSession, target: TableTarget, version: TableVersi
     )
 
 
-def _replace_through_provider(df: DataFrame, target: TableTarget, audit: Audit | None) -> None:
-    if audit is not None:
+def _replace_through_provider(df: DataFrame, target: TableTarget, *audits: Audit) -> None:
+    for audit in audits:
         audit(df)
     ensure_database(df.sparkSession, target)
     writer = df.writeTo(target.name).using(target.provider)

@@ -1,7 +1,8 @@
 """CSV files with a header line, quoted as in RFC 4180."""
 
+import uuid
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,6 @@ _LOSSLESS_OUTPUT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "lineSep": "\n",
 }
 
@@ -62,11 +62,20 @@ def write_csv(df: DataFrame, path: str) -> CsvSource:
     """
     texts = [F.col(quoted(name)) for name, kind in df.dtypes if kind == "string"]
     tally = Tally(line_breaks=any_of(text.contains("\n") | text.contains("\r") for text in texts))
-    tally.watch(df).write.options(**CSV_DIALECT, **_LOSSLESS_OUTPUT).csv(path, mode="overwrite")
+    # A cast keeps the microseconds too, and takes half as long as the writer's own formatting.
+    times = [name for name, kind in df.dtypes if kind == "timestamp_ntz"]
+    rows = tally.watch(df).withColumns({name: F.col(quoted(name)).cast("string") for name in times})
+    rows.write.options(**CSV_DIALECT, **_LOSSLESS_OUTPUT).csv(path, mode="overwrite")
     options = {"multiLine": "true", "lineSep": "\n"} if tally["line_breaks"] else {}
     return CsvSource(path, df.schema, options)
 
 
+def read_back(spark: SparkSession, written: CsvSource) -> DataFrame:
+    """The very rows that :func:`write_csv` was given: quoted empty text is not read as null."""
+    matches_nothing = {"nullValue": uuid.uuid4().hex}
+    return read_csv(spark, replace(written, options={**written.options, **matches_nothing}))
+
+
 def _bind_by_name(source: CsvSource, header: list[str]) -> StructType:
     declared = source.schema
     if isinstance(declared, str):

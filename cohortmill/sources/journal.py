@@ -1,6 +1,6 @@
 """An append-only list of small records on shared storage."""
 
-import re
+from bisect import bisect
 from dataclasses import dataclass
 from typing import Any
 
@@ -8,12 +8,10 @@ from pyspark.sql import SparkSession
 
 from cohortmill.sources import storage
 
-_ENTRY_NAME = re.compile(r"(\d+)\.json(?:\.gz)?")
-
 
 @dataclass(frozen=True)
 class Journal:
-    """Numbered JSON files in a folder, where any later process finds what earlier ones did."""
+    """JSON files numbered from 1, where any later process finds what earlier ones did."""
 
     spark: SparkSession
     folder: str
@@ -21,19 +19,32 @@ class Journal:
 
     def append(self, entry: dict[str, Any]) -> None:
         """Add a record after the existing ones."""
-        number = max(self._paths(), default=0) + 1
-        name = f"{number:08d}.json" + (storage.GZIP_SUFFIX if self.compressed else "")
-        storage.write_json(self.spark, storage.join(self.folder, name), entry)
+        storage.write_json(self.spark, self._path(self._count() + 1, self.compressed), entry)
 
     def entries(self) -> list[dict[str, Any]]:
         """All records, oldest first."""
-        return [storage.read_json(self.spark, path) for _, path in sorted(self._paths().items())]
+        return [self._read(number) for number in range(1, self._count() + 1)]
 
     def last(self) -> dict[str, Any] | None:
         """The newest record, if there is one."""
-        paths = self._paths()
-        return storage.read_json(self.spark, paths[max(paths)]) if paths else None
-
-    def _paths(self) -> dict[int, str]:
-        matches = map(_ENTRY_NAME.fullmatch, storage.list_folder(self.spark, self.folder))
-        return {int(match[1]): storage.join(self.folder, match[0]) for match in matches if match}
+        count = self._count()
+        return self._read(count) if count else None
+
+    def _count(self) -> int:
+        """Found by doubling and bisecting: a stream's journal soon grows too long to list."""
+        absent = 1
+        while self._find(absent):
+            absent *= 2
+        unknown = range(absent // 2 + 1, absent)
+        return absent // 2 + bisect(unknown, False, key=lambda number: not self._find(number))
+
+    def _read(self, number: int) -> dict[str, Any]:
+        return storage.read_json(self.spark, self._find(number))
+
+    def _find(self, number: int) -> str | None:
+        paths = (self._path(number, packed) for packed in (self.compressed, not self.compressed))
+        return next((path for path in paths if storage.exists(self.spark, path)), None)
+
+    def _path(self, number: int, compressed: bool) -> str:
+        suffix = storage.GZIP_SUFFIX if compressed else ""
+        return storage.join(self.folder, f"{number:08d}.json{suffix}")

@@ -46,8 +46,8 @@ def write_partitioned(
     *,
     keep_other_partitions: bool = False,
     gather: bool = False,
-) -> None:
-    """Write one subfolder per value of ``by``.
+) -> DataFrame:
+    """Write one subfolder per value of ``by``, and return all rows that the folder then holds.
 
     Everything in the folder is replaced, or with ``keep_other_partitions`` only the partitions
     that ``df`` has rows for.
@@ -62,3 +62,4 @@ def write_partitioned(
         rows.write.option("partitionOverwriteMode", mode).parquet(
             path, mode="overwrite", partitionBy=list(by), compression=COMPRESSION
         )
+    return read_parquet(df.sparkSession, path, df.schema)

@@ -69,13 +69,21 @@ def write_json(spark: SparkSession, path: str, content: Any) -> None:
         raise FileExistsError(path)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Create a uniquely named folder that is removed when the Spark application ends."""
-    path = join(parent, f"{prefix}-{uuid.uuid4().hex}")
+def make_temporary_folder(spark: SparkSession, parent: str) -> tuple[str, Callable[[], None]]:
+    """Create a uniquely named folder that is removed when the Spark application ends.
+
+    Returns its path, and a function that removes it sooner.
+    """
+    path = join(parent, f"scratch-{uuid.uuid4().hex}")
     file_system, location = _resolve(spark, path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
-    return path
+
+    def remove() -> None:
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+
+    return path, remove
 
 
 @contextmanager

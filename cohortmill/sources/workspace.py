@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +14,8 @@ from cohortmill.sources.parquet import write_parquet
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_scratch_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The session's checkpoint directory.
@@ -22,15 +27,31 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if root:
         return root
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise ValueError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="cohortmill-"))
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder for intermediate data, removed when the application ends."""
-    return storage.make_temporary_folder(spark, shared_root(spark), "scratch")
+    """A new folder for intermediate data, removed at the latest when the application ends."""
+    folder, remove = storage.make_temporary_folder(spark, shared_root(spark))
+    scope = _scratch_scope.get()
+    if scope is not None:
+        scope.callback(remove)
+    return folder
+
+
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove the scratch folders that are made in a block, or a decorated function, when it ends.
+
+    This keeps a stream, or any other long-lived application, from piling them up. No DataFrame
+    that is built inside may be used afterwards.
+    """
+    with ExitStack() as scope:
+        scope.callback(_scratch_scope.reset, _scratch_scope.set(scope))
+        yield
 
 
 def output_folder(spark: SparkSession, job: str, chosen: str | None = None) -> str:

@@ -9,7 +9,7 @@ from cohortmill.functions.logic import is_true
 from cohortmill.operators.filters import Criteria, meets
 from cohortmill.plans.corrections import deciding_changes, is_delete
 from cohortmill.sources import storage
-from cohortmill.sources.parquet import COMPRESSION, read_parquet
+from cohortmill.sources.parquet import read_parquet
 from cohortmill.streaming import runs
 from cohortmill.streaming.tables import KeyedTable
 
@@ -36,12 +36,8 @@ def start_extract(
     """
     counted = results.observe("input", F.count("*").alias("rows_read"))
     cohort = decoded_cohort(counted, degrees, criteria)
-    writer = (
-        cohort.observe("output", F.count("*").alias("rows_written"))
-        .writeStream.format("parquet")
-        .options(path=storage.join(folder, "rows"), compression=COMPRESSION)
-    )
-    return runs.start(writer, folder, interval)
+    written = cohort.observe("output", F.count("*").alias("rows_written"))
+    return runs.start_appending(written, folder, interval)
 
 
 def read_extract(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,21 +61,20 @@ def start_corrections(
     """
     table = _corrected_table(changes.sparkSession, folder)
     untouched = {"change_id": F.lit(None).cast("bigint"), "in_cohort": F.lit(True)}
-    table.start_from(
-        decoded_cohort(results, degrees, criteria).withColumns(untouched).select(*_CORRECTED_COLUMNS)
-    )
+    initial = decoded_cohort(results, degrees, criteria).withColumns(untouched)
+    table.start_from(initial.select(*_CORRECTED_COLUMNS))
 
     def apply(deciding: DataFrame, batch_id: int) -> None:
         judged = deciding.withColumn("in_cohort", ~is_delete() & is_true(meets(deciding, criteria)))
         values = {name: F.when(F.col("in_cohort"), F.col(name)) for name in DOCUMENTED_COLUMNS}
-        table.write_batch(decode(judged.withColumns(values), degrees).select(*_CORRECTED_COLUMNS), batch_id)
+        decoded = decode(judged.withColumns(values), degrees)
+        table.write_batch(decoded.select(*_CORRECTED_COLUMNS), batch_id)
 
-    writer = deciding_changes(changes).writeStream.outputMode("update").foreachBatch(apply)
-    return runs.start(writer, folder, interval)
+    return runs.start_updating(deciding_changes(changes), apply, folder, interval)
 
 
 def read_corrected_cohort(spark: SparkSession, folder: str) -> DataFrame:
-    """The cohort as :func:`start_corrections` has left it; ``change_id`` is null where untouched."""
+    """The cohort as :func:`start_corrections` left it; ``change_id`` is null where untouched."""
     return _corrected_table(spark, folder).read().where("in_cohort").drop("in_cohort")
 
 

@@ -35,8 +35,7 @@ def start_daily_intake(
         F.avg(finite(F.col("grand_index"))).alias("mean_index"),
     )
     table = _intake_table(results.sparkSession, folder)
-    writer = counts.writeStream.outputMode("update").foreachBatch(table.write_batch)
-    return runs.start(writer, folder, interval)
+    return runs.start_updating(counts, table.write_batch, folder, interval)
 
 
 def read_daily_intake(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,8 +63,7 @@ def start_distinct_results(
     )
     table = AppendedTable(results.sparkSession, folder)
     passing = first_copies.unionByName(compared.where(~has_id))
-    writer = passing.writeStream.outputMode("update").foreachBatch(table.write_batch)
-    return runs.start(writer, folder, interval)
+    return runs.start_updating(passing, table.write_batch, folder, interval)
 
 
 def read_distinct_results(spark: SparkSession, folder: str) -> DataFrame:

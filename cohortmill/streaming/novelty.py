@@ -20,7 +20,7 @@ def with_batch_time(stream: DataFrame) -> DataFrame:
 
 
 def first_seen_now(condition: Column | None = None) -> Column:
-    """Aggregate: whether this batch brought the group's first rows, or its first with a condition."""
+    """Aggregate: whether this batch brought the group's first rows, or first with a condition."""
     stamp = F.col(_BATCH_TIME) if condition is None else F.when(condition, F.col(_BATCH_TIME))
     now = F.current_timestamp()
     return is_true((F.min(stamp) == now) & (F.max(stamp) == now))

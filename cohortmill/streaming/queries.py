@@ -62,7 +62,7 @@ def stream_completed_sittings(
     results, catalogue = load_results_and_catalogue(spark, tables_dir)
     folder = _new_folder(spark, "completed-sittings", output_dir)
     replay(
-        results,
+        results.select(*sittings.INPUT_COLUMNS, "received_at"),
         "received_at",
         lambda stream: sittings.start_completed_sittings(stream, catalogue, folder),
     )
@@ -73,9 +73,9 @@ def stream_testing_sessions(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Each login's sessions of continuous testing, which expose retakes and shared logins."""
-    results = load_table(spark, tables_dir, "battery")
+    used = load_table(spark, tables_dir, "battery").select(*sessions.INPUT_COLUMNS, "received_at")
     folder = _new_folder(spark, "testing-sessions", output_dir)
-    replay(results, "received_at", lambda stream: sessions.start_testing_sessions(stream, folder))
+    replay(used, "received_at", lambda stream: sessions.start_testing_sessions(stream, folder))
     return sessions.read_sessions(spark, folder)
 
 

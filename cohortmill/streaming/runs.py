@@ -14,7 +14,8 @@ from cohortmill.functions.times import moment
 from cohortmill.session import temporary_settings
 from cohortmill.sources import storage
 from cohortmill.sources.csv import CSV_DIALECT
-from cohortmill.sources.workspace import scratch_folder
+from cohortmill.sources.parquet import COMPRESSION
+from cohortmill.sources.workspace import scratch_folder, short_lived_scratch
 
 log = logging.getLogger(__name__)
 
@@ -23,12 +24,16 @@ MAX_BATCH_BYTES = 64 * 1024**3
 _POLL_SECONDS = 1
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
-# State that is never evicted belongs on disk, and is best checkpointed as changes.
+# State that is never evicted belongs on disk, and is best checkpointed as changes. Keeping count of
+# its rows would cost a read before every write.
 _STATE_ON_DISK = {
     _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+BatchWriter = Callable[[DataFrame, int], None]
+
 
 def read_landing(
     spark: SparkSession,
@@ -48,17 +53,27 @@ def read_landing(
     return reader.load(folder, format=file_format)
 
 
-def start(writer: DataStreamWriter, folder: str, interval: str | None = None) -> StreamingQuery:
-    """Start a job from the progress saved under its folder, or from the beginning.
+def start_appending(rows: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
+    """Start appending a stream to ``<folder>/rows`` as Parquet, from any progress saved there.
 
-    With an ``interval`` such as ``"1 minute"`` it runs until it is stopped. Without one it works
-    off what has landed so far and ends. State goes to RocksDB unless the session names a store.
+    With an ``interval`` such as ``"1 minute"`` the job runs until it is stopped. Without one it
+    works off what has landed so far and ends.
     """
-    spark = SparkSession.active()
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = writer.trigger(**trigger).option("checkpointLocation", storage.join(folder, "checkpoint"))
+    writer = _resumable(rows, folder, interval).option("compression", COMPRESSION)
+    return writer.start(storage.join(folder, "rows"), format="parquet")
+
+
+def start_updating(
+    rows: DataFrame, store_batch: BatchWriter, folder: str, interval: str | None = None
+) -> StreamingQuery:
+    """Like :func:`start_appending`, but hand each batch's new and changed rows to a function.
+
+    Scratch tables last for their batch. State goes to RocksDB unless the session names a store.
+    """
+    spark = rows.sparkSession
+    writer = _resumable(rows, folder, interval).outputMode("update")
     with temporary_settings(spark, {} if spark.conf.get(_STATE_STORE, None) else _STATE_ON_DISK):
-        return writer.start()
+        return writer.foreachBatch(short_lived_scratch()(store_batch)).start()
 
 
 def await_counts(query: StreamingQuery) -> Counter[str]:
@@ -88,9 +103,17 @@ def replay(
     spark = table.sparkSession
     landing = scratch_folder(spark)
     first, last = table.agg(F.min(arrival), F.max(arrival)).first()
-    is_early = is_true(F.col(arrival) < moment(first + (last - first) / 2)) if first else F.lit(False)
+    is_early = F.lit(False)
+    if first is not None:
+        is_early = is_true(F.col(arrival) < moment(first + (last - first) / 2))
     counts = Counter()
     for delivery in (table.where(is_early), table.where(~is_early)):
         delivery.write.parquet(landing, mode="append")
         counts.update(await_counts(start_job(read_landing(spark, landing, table.schema))))
     return counts
+
+
+def _resumable(rows: DataFrame, folder: str, interval: str | None) -> DataStreamWriter:
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    progress = storage.join(folder, "checkpoint")
+    return rows.writeStream.trigger(**trigger).option("checkpointLocation", progress)

@@ -17,6 +17,7 @@ from cohortmill.streaming import runs
 from cohortmill.streaming.tables import AppendedTable, KeyedTable
 
 GAP_SECONDS = 30 * 60
+INPUT_COLUMNS = ("user_id", "sitting_id", "taken_at")
 
 
 def start_testing_sessions(
@@ -37,8 +38,7 @@ def start_testing_sessions(
         _sessions_table(spark, folder).write_batch(_join_up(touched, gap_seconds), batch_id)
 
     timed = results.where(F.col("user_id").isNotNull() & F.col("taken_at").isNotNull())
-    writer = timed.select("user_id", "sitting_id", "taken_at").writeStream.foreachBatch(update)
-    return runs.start(writer, folder, interval)
+    return runs.start_updating(timed.select(*INPUT_COLUMNS), update, folder, interval)
 
 
 def read_sessions(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,8 @@ from cohortmill.streaming import runs
 from cohortmill.streaming.novelty import first_seen_now, with_batch_time
 from cohortmill.streaming.tables import AppendedTable, KeyedTable
 
+INPUT_COLUMNS = ("sitting_id", "subtest_id", "raw_score", "taken_at")
+
 
 def start_completed_sittings(
     results: DataFrame, catalogue: Catalogue, folder: str, interval: str | None = None
@@ -21,7 +23,8 @@ def start_completed_sittings(
     may arrive months apart, and one that is sent again must not announce it a second time.
     """
     of_subtest = [F.col("subtest_id") == subtest.subtest_id for subtest in catalogue.core]
-    used = valid_results(results, catalogue).where(catalogue.is_core() & F.col("sitting_id").isNotNull())
+    valid = valid_results(results.select(*INPUT_COLUMNS), catalogue)
+    used = valid.where(catalogue.is_core() & F.col("sitting_id").isNotNull())
     n_core = sum_of(F.bool_or(condition).cast("int") for condition in of_subtest).cast("long")
     progress = (
         with_batch_time(used)
@@ -40,14 +43,14 @@ def start_completed_sittings(
         changed.persist()
         try:
             _sittings_table(spark, folder).write_batch(changed.drop("gained_subtest"), batch_id)
-            notices = changed.where(F.col("is_complete") & F.col("gained_subtest")).select(
-                "sitting_id", "started_at", "ended_at", F.lit(batch_id).cast("long").alias("batch_id")
-            )
+            completed = changed.where(F.col("is_complete") & F.col("gained_subtest"))
+            this_batch = F.lit(batch_id).cast("long").alias("batch_id")
+            notices = completed.select("sitting_id", "started_at", "ended_at", this_batch)
             _notices_table(spark, folder).write_batch(notices, batch_id)
         finally:
             changed.unpersist()
 
-    return runs.start(progress.writeStream.outputMode("update").foreachBatch(store), folder, interval)
+    return runs.start_updating(progress, store, folder, interval)
 
 
 def read_sittings(spark: SparkSession, folder: str) -> DataFrame:

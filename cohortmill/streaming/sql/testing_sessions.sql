@@ -4,7 +4,8 @@ WITH marked AS (
     FROM battery WHERE user_id IS NOT NULL AND taken_at IS NOT NULL
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY user_id ORDER BY taken_at) AS session_no
+    SELECT *,
+           count(*) FILTER (after_pause) OVER (PARTITION BY user_id ORDER BY taken_at) AS session_no
     FROM marked
 )
 SELECT user_id, min(taken_at) AS started_at, max(taken_at) AS ended_at, count(*) AS n_rows,

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortmill.operators.bounded import local_table
+from cohortmill.plans.refresh import RefreshConfig
 
 NAN, INF = float("nan"), float("inf")
 
@@ -97,8 +98,14 @@ def write_tables(folder: Path, **rows: list[tuple]) -> str:
     return str(folder)
 
 
+def deliver(config: RefreshConfig, members: int) -> None:
+    """Put an export where a refresh finds it, with so many cohort results and one other."""
+    rows = [f"{user_id},45,f,7,US,350,100" for user_id in range(members)] + ["0,20,m,1,CA,1,1"]
+    Path(config.source_root, config.results_file).write_text("\n".join([HEADER, *rows]))
+
+
 def awkward_rows(seed: int = 0) -> dict[str, list[tuple]]:
-    """All tables, dense with nulls, NaN, ties, copies, boundary values and one hot key of each kind."""
+    """All tables, dense with nulls, NaN, ties, copies, boundary values and hot keys."""
     rng = random.Random(seed)
     battery = [_awkward_result(rng) for _ in range(1500)]
     battery += rng.choices(battery, k=100) + [Result(user_id=3, result_id=7, sitting_id=2)] * 60
@@ -107,12 +114,13 @@ def awkward_rows(seed: int = 0) -> dict[str, list[tuple]]:
     changes = [_awkward_change(rng, change_id) for change_id in range(200)]
     changes += rng.choices(changes, k=40)
     rng.shuffle(changes)
+    odd_degrees = [(8, 'Short, "odd" \\'), (11, None), (12, ""), (14, "x"), (None, "No")]
     return {
         "battery": battery,
         "battery_changes": changes,
         "battery_lines": _awkward_lines(rng),
         "withdrawals": [(rng.randrange(1, 140), _awkward_time(rng)) for _ in range(25)] * 2,
-        "degrees": [*DEGREES, (8, 'Short, "odd" \\'), (11, None), (12, ""), (14, "x"), (None, "No")],
+        "degrees": [*DEGREES, *odd_degrees],
         "subtests": SUBTESTS,
         "cohort_rules": [
             ("main", "f", "US", 30, 6, 300),
@@ -182,7 +190,8 @@ def _awkward_change(rng: random.Random, change_id: int) -> Change:
 
 def _awkward_lines(rng: random.Random) -> list[tuple]:
     odd = ["", "NA", " 41 ", '"41,5"', '"77"', "NaN", "nan", "1e3", "4e", "-.5", "5.", "+7", "7d"]
-    odd += ["Infinity", "0x10", " ", "2147483648", "9223372036854775808", 'a"b', '"a"b', '"a""b', '""']
+    odd += ["Infinity", "0x10", " ", "2147483648", "9223372036854775808"]
+    odd += ['a"b', '"a"b', '"a""b', '""']
 
     def line() -> str:
         usual = ["12", "45.0", "f", "8", "US", "350", "101.5", '"x, ""y"""']

@@ -5,17 +5,23 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from cohortmill.plans.refresh import RefreshConfig
 from cohortmill.scores.catalogue import Catalogue
 from cohortmill.session import BROADCAST_BYTES, MIN_BLOCK_ROWS, temporary_settings
 from cohortmill.sources.catalog import TableTarget
 from tests import building
 
+# Short runs on few rows gain nothing from the JVM's optimising compiler.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.extraJavaOptions", QUICK_START)
+        .config("spark.buffer.pageSize", "1m")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
@@ -67,3 +73,21 @@ def as_if_large(spark):
     """Make small inputs take the paths meant for large ones: salted joins and groups in blocks."""
     with temporary_settings(spark, {BROADCAST_BYTES: "-1", MIN_BLOCK_ROWS: "2"}):
         yield
+
+
+@pytest.fixture
+def plan_of(capsys):
+    def explain(df):
+        df.explain("formatted")
+        return capsys.readouterr().out
+
+    return explain
+
+
+@pytest.fixture
+def config(tmp_path):
+    config = RefreshConfig.for_environment("dev", str(tmp_path), database=f"db_{uuid.uuid4().hex}")
+    lookup = Path(config.source_root, config.degrees_file)
+    lookup.parent.mkdir(parents=True)
+    lookup.write_text("education_level,description\n7,Doctor\n")
+    return config

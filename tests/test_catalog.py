@@ -30,7 +30,8 @@ def test_the_table_equals_the_folder_however_often_it_is_published(
     for _ in range(2):
         report = run_publish(spark, folder, target)
         assert report.folder_rows == report.row_count == count
-        assert [tuple(row.asDict()) for row in report.sample] == [VALIDATION_COLUMNS] * min(count, 10)
+        shown = [tuple(row.asDict()) for row in report.sample]
+        assert shown == [VALIDATION_COLUMNS] * min(count, 10)
         assert spark.table(target.name).schema == processed.schema
         assert_same_rows(spark.table(target.name), processed)
     assert_same_rows(spark.sql("SELECT * FROM cohort_processed"), processed)
@@ -65,10 +66,9 @@ def test_the_warehouse_path_may_hold_quotes_and_spaces(spark, target):
 
 def test_a_failed_write_leaves_the_previous_table(spark, target):
     catalog.replace_table(spark.range(3), target)
+    fails_at_the_end = F.assert_true(F.col("id") < 8, "broken on purpose").isNull()
     with pytest.raises(Exception, match="broken on purpose"):
-        catalog.replace_table(
-            spark.range(9).where(F.assert_true(F.col("id") < 8, "broken on purpose").isNull()), target
-        )
+        catalog.replace_table(spark.range(9).where(fails_at_the_end), target)
     assert spark.table(target.name).count() == 3
     assert len(catalog.list_versions(spark, target)) == 1
 
@@ -76,9 +76,11 @@ def test_a_failed_write_leaves_the_previous_table(spark, target):
 def test_an_audit_sees_the_new_rows_while_readers_see_the_old(spark, target):
     catalog.replace_table(spark.range(3), target)
     seen = []
-    catalog.replace_table(
-        spark.range(5), target, lambda new: seen.extend([new.count(), spark.table(target.name).count()])
-    )
+
+    def audit(new):
+        seen.extend([new.count(), spark.table(target.name).count()])
+
+    catalog.replace_table(spark.range(5), target, audit)
     assert seen == [5, 3]
 
 
@@ -87,7 +89,8 @@ def test_versions_stay_readable_after_a_rollback_and_numbers_are_not_reused(spar
         catalog.replace_table(participants(spark, count), target)
     catalog.roll_back(spark, target, 2)
     expected = {"v1": 1, "v2": 2, "v3": 3, "current": 2}
-    assert_same_rows(describe_versions(spark, target), [(v, n, n, NOON) for v, n in expected.items()])
+    described = describe_versions(spark, target)
+    assert_same_rows(described, [(name, n, n, NOON) for name, n in expected.items()])
 
     catalog.replace_table(participants(spark, 4), target)
     assert [version.number for version in catalog.list_versions(spark, target)] == [1, 2, 3, 4]

@@ -7,8 +7,10 @@ import pytest
 
 from cohortmill.cohorts import queries
 from cohortmill.cohorts.controls import matched_controls
+from cohortmill.cohorts.design import spelling_losses
 from cohortmill.cohorts.release import write_release
-from cohortmill.cohorts.rules import extract_cohorts
+from cohortmill.cohorts.retention import return_survival
+from cohortmill.cohorts.rules import cohorts_from_rules, extract_cohorts
 from cohortmill.quality.records import write_latest_results
 from cohortmill.session import temporary_settings
 from cohortmill.sources.csv import CsvSource, read_csv
@@ -25,13 +27,35 @@ def test_each_cohort_gets_a_folder_and_every_rule_a_count(spark, tmp_path, degre
 
     def extract(**genders):
         rules = [(name, gender, None, None, None, None) for name, gender in genders.items()]
-        return extract_cohorts(export, table(spark, "cohort_rules", rules), degrees, str(output))
+        cohorts = cohorts_from_rules(table(spark, "cohort_rules", rules))
+        return extract_cohorts(export, cohorts, degrees, str(output))
 
     extract(earlier="f")
-    assert extract(men="m", anyone=None, nobody="x").row_counts == {"anyone": 3, "men": 1, "nobody": 0}
+    counts = extract(men="m", anyone=None, nobody="x").row_counts
+    assert counts == {"anyone": 3, "men": 1, "nobody": 0}
     assert {path.name for path in output.glob("*=*")} == {"cohort_name=anyone", "cohort_name=men"}
 
 
+def test_only_other_spellings_of_the_same_answer_count_as_losses(spark):
+    export = [Result(), Result(gender="F"), Result(2, gender="F"), Result(3, 20.0, "F")]
+    export += [Result(None, gender="Female\t", country="\u3000ＵＳ"), Result(4, gender="x")]
+    expected = [("F", "US", 2, 2, 1), ("Female\t", "\u3000ＵＳ", 1, 0, 0)]
+    assert_same_rows(spelling_losses(results(spark, export)), expected)
+
+
+def test_a_recent_joiner_does_not_count_as_lost(spark):
+    days_by_participant = {1: [0, 2, 9], 2: [0, 6], 3: [0], 4: [5]}
+    export = [
+        Result(user_id, sitting_id=10 * user_id + day, taken_at=NOON + timedelta(days=day))
+        for user_id, days in days_by_participant.items()
+        for day in days
+    ]
+    assert_same_rows(
+        return_survival(results(spark, export)).select("days", "at_risk", "returned", "still_away"),
+        [(2, 4, 1, 0.75), (4, 3, 0, 0.75), (6, 2, 1, 0.375), (9, 1, 0, 0.375)],
+    )
+
+
 def test_controls_are_chosen_by_age_then_time_then_id(spark):
     def man(user_id, age, hours, level):
         return Result(user_id, age, "m", level, taken_at=NOON + timedelta(hours=hours))
@@ -41,7 +65,8 @@ def test_controls_are_chosen_by_age_then_time_then_id(spark):
     by_time = [man(31, 44.0, -2, 8.0), man(32, 46.0, 1, 8.0)]
     by_id = [man(43, 44.0, -1, 9.0), man(41, 46.0, 1, 9.0), man(42, 46.0, 1, 9.0)]
     matched = matched_controls(results(spark, cases + by_age + by_time + by_id))
-    assert_same_rows(matched.select("case_id", "control_id"), [(7, 22), (8, 32), (9, 41), (10, None)])
+    expected = [(7, 22), (8, 32), (9, 41), (10, None)]
+    assert_same_rows(matched.select("case_id", "control_id"), expected)
 
 
 @pytest.mark.parametrize("tables", ["small_tables", "awkward_tables", "empty_tables"])
@@ -58,7 +83,8 @@ def test_the_release_is_keyed_counted_and_written_as_csv(spark, tmp_path, capsys
     output = str(tmp_path / "release")
     release = write_release(results(spark, export), secret, output)
 
-    expected = [(hmac.new(secret, b"%d" % user, "sha256").hexdigest(),) for user in (0, 1, 2, 3, 4, 4)]
+    released = (0, 1, 2, 3, 4, 4)
+    expected = [(hmac.new(secret, b"%d" % user, "sha256").hexdigest(),) for user in released]
     assert_same_rows(release.rows.select("pseudonym"), expected)
     assert release.released_rows == 6
     assert (release.withheld_in_small_groups, release.withheld_without_participant) == (5, 1)
@@ -74,7 +100,8 @@ def test_a_short_secret_is_refused(spark, tmp_path):
 
 def test_releases_are_linkable_only_under_a_configured_secret(spark, awkward_tables):
     def pseudonyms():
-        return {row.pseudonym for row in queries.deidentified_release(spark, awkward_tables).collect()}
+        release = queries.deidentified_release(spark, awkward_tables)
+        return {row.pseudonym for row in release.collect()}
 
     assert pseudonyms().isdisjoint(pseudonyms())
     with temporary_settings(spark, {queries.PSEUDONYM_SECRET: SECRET.decode()}):

@@ -6,11 +6,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cohortmill.estimates import bootstrap, queries, sketches
+from cohortmill.estimates import bootstrap, queries, sketches, weighted
+from cohortmill.models.raking import rake
 from cohortmill.operators.bounded import local_table
+from cohortmill.sources.parquet import load_tables
 from cohortmill.sql_definitions import sql_definition
 from tests.building import Result, results
-from tests.comparing import open_tables
+from tests.comparing import assert_same_rows, open_tables
 
 
 @pytest.fixture(params=["medium_tables", "awkward_tables", "empty_tables"])
@@ -72,11 +74,11 @@ def test_a_login_right_at_the_limit_is_found_wherever_its_rows_lie(spark, is_sha
 
 
 def test_cohort_sizes_are_within_five_standard_errors(spark, tables_dir):
-    sizes = dict(
-        exact(tables_dir, f"SELECT cohort_name, count(*) FROM ({sql_definition('cohort_members')}) GROUP BY ALL")
-    )
+    members = sql_definition("cohort_members")
+    sizes = dict(exact(tables_dir, f"SELECT cohort_name, count(*) FROM ({members}) GROUP BY ALL"))
     rows = queries.approx_cohort_sizes(spark, tables_dir).collect()
-    assert sorted(row[:1] for row in rows) == sorted(exact(tables_dir, "SELECT cohort_name FROM cohort_rules"))
+    names = exact(tables_dir, "SELECT cohort_name FROM cohort_rules")
+    assert sorted(row[:1] for row in rows) == sorted(names)
     for name, drawn, estimate, error in rows:
         size = sizes.get(name, 0)
         assert (estimate, error) == (10 * drawn, math.sqrt(90 * drawn))
@@ -88,10 +90,12 @@ def test_intervals_surround_the_exact_median_at_the_expected_distance(spark, tab
         tables_dir,
         """SELECT code, list(value) FROM (
                SELECT TRY_CAST(trunc(education_level) AS INT) AS code, avg(grand_index) AS value
-               FROM battery WHERE user_id IS NOT NULL AND isfinite(grand_index) GROUP BY code, user_id
+               FROM battery WHERE user_id IS NOT NULL AND isfinite(grand_index)
+               GROUP BY code, user_id
            ) GROUP BY code""",
     )
-    found = {row[0]: row[1:] for row in queries.bootstrap_index_intervals(spark, tables_dir).collect()}
+    intervals = queries.bootstrap_index_intervals(spark, tables_dir)
+    found = {row[0]: row[1:] for row in intervals.collect()}
     assert len(found) == len(truth)
     for code, values in truth:
         n, median, low, high = found[code]
@@ -108,7 +112,47 @@ def test_intervals_equal_those_of_really_resampling(spark, as_if_large, coverage
     sizes = [1, 2, 3, 40, 41]
     values = [(n, unit, float(unit)) for n in sizes for unit in range(n)]
     df = local_table(spark, values, "size int, unit int, value double")
-    for row in bootstrap.median_intervals(df, ["size"], "unit", 10_000, coverage=coverage).collect():
+    intervals = bootstrap.median_intervals(df, ["size"], "unit", 10_000, coverage=coverage)
+    for row in intervals.collect():
         medians = np.median(rng.integers(0, row.n, (50_000, row.n)), axis=1)
         expected = np.quantile(medians, [(1 - coverage) / 2, (1 + coverage) / 2])
         assert [row.ci_low, row.ci_high] == pytest.approx(expected, abs=0.5 if row.n > 3 else 0)
+
+
+def test_weighted_estimates_equal_those_from_every_residual(spark, tables_dir):
+    export, targets = load_tables(spark, tables_dir, "battery", "weight_targets")
+    is_member = "gender = 'f' AND country = 'US' AND age > 30 AND education_level > 6"
+    rows = (
+        rake(export, targets)
+        .apply(export)
+        .dropna(subset=["user_id", "weight"])
+        .withColumn("member", F.expr(f"({is_member} AND raw_score > 300) IS TRUE"))
+        .toPandas()
+    )
+    index = rows.grand_index.where(np.isfinite(rows.grand_index))
+    estimands = {
+        "cohort_share": rows.member * 1.0,
+        "cohort_mean_index": index.where(rows.member),
+        "overall_mean_index": index,
+    }
+
+    def estimate(value):
+        if value.isna().all():
+            return 0, None, None, None
+        weight, people = rows.weight[value.notna()], rows.user_id.nunique()
+        mean = np.average(value.dropna(), weights=weight)
+        residuals = (weight * (value - mean)).groupby(rows.user_id).sum()
+        error = math.sqrt(people / (people - 1) * (residuals**2).sum()) / weight.sum()
+        return rows.user_id[value.notna()].nunique(), value.mean(), mean, error
+
+    expected = [(name, *estimate(value)) for name, value in estimands.items()]
+    assert_same_rows(queries.weighted_cohort_estimates(spark, tables_dir), expected)
+
+
+def test_repeating_a_participants_results_does_not_shrink_the_error(spark):
+    def errors(copies):
+        rows = [Result(user_id, grand_index=90.0 + user_id) for user_id in range(9)] * copies
+        estimates = weighted.weighted_estimates(results(spark, rows).selectExpr("*", "2 AS weight"))
+        return estimates.where("estimand = 'overall_mean_index'").first().std_error
+
+    assert errors(1) == pytest.approx(errors(5)) == np.std(range(9), ddof=1) / 3

@@ -68,12 +68,14 @@ def test_raking_equals_scaling_row_by_row(spark, tables_dir, tmp_path):
         """SELECT gender, country, CASE WHEN age BETWEEN 0 AND 120
                   THEN (floor(age / 10) * 10)::INT::VARCHAR END AS age_decade FROM battery""",
     )
-    rows = everyone[np.all([everyone[t].isin(people[t].index) for t in traits], axis=0)].assign(w=1.0)
+    takes_part = np.all([everyone[t].isin(people[t].index) for t in traits], axis=0)
+    rows = everyone[takes_part].assign(w=1.0)
     for trait in traits * 50:
         occurring = people[trait][rows[trait].unique()]
         target = rows[trait].map(len(rows) * occurring / occurring.sum())
         rows["w"] *= target / rows.groupby(trait).w.transform("sum")
-    expected = [(g, c, int(d), len(cell), cell.w.mean()) for (g, c, d), cell in rows.groupby(traits)]
+    cells = rows.groupby(traits)
+    expected = [(g, c, int(d), len(cell), cell.w.mean()) for (g, c, d), cell in cells]
 
     output = str(tmp_path / "weighted")
     assert_same_rows(queries.survey_raking_weights(spark, tables_dir, output), expected)
@@ -120,7 +122,8 @@ def test_regression_norms_equal_the_full_ridge_solution(spark, tables_dir, tmp_p
     )
     expected = []
     for subtest, scores in rows.groupby("subtest_id"):
-        design = scores[["intercept", "age", "age_squared", "female"]].join(pd.get_dummies(scores.code))
+        common = scores[["intercept", "age", "age_squared", "female"]]
+        design = common.join(pd.get_dummies(scores.code))
         solution = ridge(design, scores.raw_score, [0] + [1] * (design.shape[1] - 1))
         rmse = np.sqrt(np.mean((scores.raw_score - design.astype(float) @ solution) ** 2))
         expected += [(subtest, *pair, len(scores), rmse) for pair in zip(design.columns, solution)]

@@ -51,13 +51,15 @@ def test_unclosed_quotes_end_with_the_line_and_misplaced_ones_are_text(spark):
 
 def test_very_long_lines_are_split_whole(spark):
     long_lines = ['"' + 'a""' * 200_000 + '",z', '"a",' * 50_000 + "z"]
-    assert evaluate(spark, split_fields, long_lines) == [['a"' * 200_000, "z"], ["a"] * 50_000 + ["z"]]
+    expected = [['a"' * 200_000, "z"], ["a"] * 50_000 + ["z"]]
+    assert evaluate(spark, split_fields, long_lines) == expected
     assert not any(evaluate(spark, has_bad_quotes, long_lines))
 
 
 def test_only_plain_notations_are_numbers(spark):
     numbers = {" 41 ": 41.0, "-.5": -0.5, "5.": 5.0, "+1E2": 100.0, "1e999": INF, "NaN": NAN}
-    numbers |= dict.fromkeys(["", " ", ".", "NA", "nan", "inf", "4,5", "7d", "0x1p3", "\t1", "１", "1\n"])
+    numbers |= dict.fromkeys(["", " ", ".", "NA", "nan", "inf", "4,5", "7d", "0x1p3"])
+    numbers |= dict.fromkeys(["\t1", "１", "1\n"])
     integers = {" +7 ": 7, "007": 7, str(-(2**63)): -(2**63)}
     integers |= dict.fromkeys(["7.0", "1e3", str(2**63), "-"])
     for kind, cases in [("double", numbers), ("bigint", integers)]:
@@ -85,7 +87,8 @@ def test_each_line_is_either_loaded_or_quarantined(spark, tmp_path):
     body = ["1, 45 ", ",", "", "user_id,age", '1,"45', "1", "1.0,45", "1, "]
     files = {"a": ["user_id,age", *body], "bare": ["user_id"]}
     load = loading.load_strictly(landed(spark, files), str(tmp_path))
-    assert_same_rows(load.accepted.select("line_no", "user_id", "age"), [(1, 1, 45.0), (2, None, None)])
+    accepted = load.accepted.select("line_no", "user_id", "age")
+    assert_same_rows(accepted, [(1, 1, 45.0), (2, None, None)])
     reasons = ["blank", "repeated_header", "bad_quotes", "field_count", "bad_number", "bad_number"]
     assert_same_rows(load.quarantined.select("line_text", "reason"), zip(body[2:], reasons))
     assert_same_rows(load.counts_by_file, [("a", 2, 6), ("bare", 0, 0)])
@@ -93,15 +96,26 @@ def test_each_line_is_either_loaded_or_quarantined(spark, tmp_path):
 
 def test_files_whose_fingerprints_collide_are_told_apart(spark, monkeypatch):
     real_hash = deliveries._line_hash
-    monkeypatch.setattr(deliveries, "_line_hash", lambda seed: real_hash(seed) if seed else F.lit(0))
+
+    def colliding_at_first(seed):
+        return real_hash(seed) if seed else F.lit(0)
+
+    monkeypatch.setattr(deliveries, "_line_hash", colliding_at_first)
     files = {"a": list("hxxy"), "b": list("hxyy"), "c": list("hyxx"), "d": ["h"], "e": ["h"]}
     found = deliveries.repeated_deliveries(landed(spark, files))
     assert_same_rows(found.select("file_path", "original_path"), zip("abcde", "abadd"))
 
 
-def test_repeated_files_can_be_left_out_of_a_load(spark):
+def test_a_broken_off_upload_points_to_the_longest_file_that_continues_it(spark, as_if_large):
+    contents = {"a": "hx", "b": "hxy", "c": "hxyz", "d": "hxyz", "e": "hxz", "f": "gx", "g": "h"}
+    files = {path: list(content) for path, content in contents.items()}
+    found = deliveries.truncated_deliveries(landed(spark, files))
+    assert_same_rows(found, [("a", 2, "c", 4), ("b", 3, "c", 4)])
+
+
+def test_repeated_and_broken_off_files_can_be_left_out_of_a_load(spark):
     kept = {"a": ["h", "x", "y"], "c": ["x", "h", "y"]}
-    all_lines = landed(spark, {**kept, "b": ["h", "y", "x"]})
+    all_lines = landed(spark, {**kept, "b": ["h", "y", "x"], "d": ["h", "y"]})
     assert_same_rows(deliveries.without_repeated_files(all_lines), lines(kept))
 
 

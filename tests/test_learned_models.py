@@ -38,16 +38,19 @@ LEARNING_QUERIES = [
 def test_awkward_and_empty_tables_give_finite_numbers(spark, query, awkward_tables, empty_tables):
     awkward, empty = query(spark, awkward_tables), query(spark, empty_tables)
     assert awkward.dtypes == empty.dtypes
-    numbers = [x for row in awkward.collect() + empty.collect() for x in row if isinstance(x, float)]
+    rows = awkward.collect() + empty.collect()
+    numbers = [x for row in rows for x in row if isinstance(x, float)]
     assert numbers and np.isfinite(numbers).all()
 
 
 @pytest.mark.parametrize("tables", ["small_tables", "medium_tables"])
 def test_the_index_model_halves_the_error_of_the_mean(spark, request, tables):
-    imputed = impute_index(*load_results_and_catalogue(spark, request.getfixturevalue(tables)), CUT_OFF)
+    export, catalogue = load_results_and_catalogue(spark, request.getfixturevalue(tables))
+    imputed = impute_index(export, catalogue, CUT_OFF)
     rows = imputed.sittings.toPandas()
     assert rows.predicted_index.notna().all()
-    assert imputed.rmse == pytest.approx(((rows.observed_index - rows.predicted_index) ** 2).mean() ** 0.5)
+    errors = rows.observed_index - rows.predicted_index
+    assert imputed.rmse == pytest.approx((errors**2).mean() ** 0.5)
     assert imputed.rmse < imputed.baseline_rmse / 2
 
 
@@ -55,17 +58,20 @@ def test_a_saved_index_model_predicts_alike_and_held_out_indexes_do_not_leak(
     spark, small_tables, tmp_path
 ):
     export, catalogue = load_results_and_catalogue(spark, small_tables)
-    predicted = queries.grand_index_imputation(spark, small_tables, str(tmp_path)).drop("observed_index")
-    again = IndexModel.load(spark, str(tmp_path)).predict(sitting_scores(export, catalogue.subtests))
-    assert_same_rows(again.select(*predicted.columns).join(predicted, "sitting_id", "semi"), predicted)
+    shown = ["sitting_id", "predicted_index"]
+    predicted = queries.grand_index_imputation(spark, small_tables, str(tmp_path)).select(shown)
+    model = IndexModel.load(spark, str(tmp_path))
+    again = model.predict(sitting_scores(export, catalogue.subtests))
+    assert_same_rows(again.select(shown).join(predicted, "sitting_id", "semi"), predicted)
 
     altered = export.withColumn("grand_index", F.expr(f"if({IS_LATER}, -5, grand_index)"))
-    assert_same_rows(impute_index(altered, catalogue, CUT_OFF).sittings.drop("observed_index"), predicted)
+    assert_same_rows(impute_index(altered, catalogue, CUT_OFF).sittings.select(shown), predicted)
 
 
 def test_there_are_no_predictions_with_nothing_to_learn_from(spark, catalogue):
     export = results(spark, [Result(taken_at=NOVEMBER), Result(sitting_id=2, taken_at=None)])
-    imputed, forecast = (fit(export, catalogue, CUT_OFF) for fit in (impute_index, forecast_dropout))
+    imputed = impute_index(export, catalogue, CUT_OFF)
+    forecast = forecast_dropout(export, catalogue, CUT_OFF)
     assert_same_rows(imputed.sittings, [(1, 100.0, None), (2, 100.0, None)])
     assert_same_rows(forecast.sittings, [(1, True, None), (2, True, None)])
 
@@ -79,7 +85,8 @@ def test_a_single_sitting_is_enough_to_learn_from(spark, catalogue):
 def test_dropout_is_ranked_and_calibrated_on_held_out_sittings(spark, medium_tables, tmp_path):
     scored = queries.sitting_dropout_model(spark, medium_tables, str(tmp_path))
     rows = scored.toPandas()
-    left, stayed = (rows.dropout_probability[rows.unfinished == u].to_numpy() for u in (True, False))
+    probability = rows.dropout_probability.to_numpy()
+    left, stayed = probability[rows.unfinished], probability[~rows.unfinished]
     area = (left[:, None] > stayed).mean() + (left[:, None] == stayed).mean() / 2
     assert area > 0.65
     assert rows.dropout_probability.mean() == pytest.approx(rows.unfinished.mean(), abs=0.04)
@@ -150,29 +157,33 @@ def test_imputation_recovers_a_cohort_whose_answers_were_hidden(spark, tmp_path,
 
     imputed = estimate_cohort(results(spark, hidden), str(tmp_path / "filled"))
     estimates = {row.estimand: row for row in imputed.estimates.collect()}
-    for estimand, truth in [("cohort_size", len(cohort_scores)), ("mean_score", np.mean(cohort_scores))]:
+    truths = {"cohort_size": len(cohort_scores), "mean_score": np.mean(cohort_scores)}
+    for estimand, truth in truths.items():
         pooled = estimates[estimand]
-        assert abs(pooled.estimate - truth) < 3 * pooled.std_error < abs(pooled.complete_case - truth)
+        assert abs(pooled.estimate - truth) < 3 * pooled.std_error
+        assert abs(pooled.complete_case - truth) > 3 * pooled.std_error
 
     filled = imputed.filled.collect()
     assert len(filled) == 10 * sum(None in row[:7] for row in hidden)
     for row in filled:
         for answer in ("age", "gender", "education_level"):
-            assert row[answer] is not None and getattr(hidden[row.result_id], answer) in (None, row[answer])
+            assert row[answer] is not None
+            assert getattr(hidden[row.result_id], answer) in (None, row[answer])
 
 
 def test_growth_curves_separate_practice_from_trend_and_shrink_noise(spark):
     rng = np.random.default_rng(0)
     trends, rows = rng.normal(-1, 6, 1500), []
     for user_id, trend in enumerate(trends):
-        level, days = rng.normal(100, 15), np.sort(rng.choice(360, rng.integers(2, 7), replace=False))
+        level = rng.normal(100, 15)
+        days = np.sort(rng.choice(360, rng.integers(2, 7), replace=False))
         for visit, day in enumerate(days.tolist()):
             index = level + trend * day / 365.25 + [0, 4, 6, 7, 7, 7][visit] + rng.normal(0, 2)
             time = datetime(2024, 1, 1) + timedelta(days=day)
             rows.append(Result(user_id, grand_index=index, sitting_id=len(rows), taken_at=time))
     crowd = [
-        Result(-1, 20.0 + i % 50, grand_index=200.0 - i, sitting_id=-i, taken_at=NOVEMBER + timedelta(hours=i))
-        for i in range(1, 150)
+        Result(-1, 20.0 + i % 50, grand_index=200.0 - i, sitting_id=-i, taken_at=time)
+        for i, time in ((i, NOVEMBER + timedelta(hours=i)) for i in range(1, 150))
     ]
     curves, population = growth_curves(results(spark, rows + crowd + [Result(-2, sitting_id=-999)]))
 
@@ -185,6 +196,7 @@ def test_growth_curves_separate_practice_from_trend_and_shrink_noise(spark):
     assert found.likely_shared[-1] and not found.declining[-1]
     people = found.drop(-1)
     assert people.index.tolist() == list(range(1500))
-    assert np.mean((people.trend - trends) ** 2) < min(np.mean((people.raw_trend - trends) ** 2), 25)
-    assert (abs(people.trend - trends) < 1.96 * people.trend_error).mean() == pytest.approx(0.95, abs=0.03)
+    errors, raw_errors = people.trend - trends, people.raw_trend - trends
+    assert np.mean(errors**2) < min(np.mean(raw_errors**2), 25)
+    assert (abs(errors) < 1.96 * people.trend_error).mean() == pytest.approx(0.95, abs=0.03)
     assert people.declining.sum() > 30 and (trends[people.declining] < 0).mean() > 0.9

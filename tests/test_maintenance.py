@@ -7,11 +7,12 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from cohortmill.plans import corrections
+from cohortmill.plans import compaction, corrections
 from cohortmill.plans.corrections import MergeReport, merge_corrections
 from cohortmill.plans.gate import past_decisions, publish_if_sound
 from cohortmill.plans.incremental import IncrementalTable
 from cohortmill.plans.partitions import rebuild_touched_dates, write_by_date
+from cohortmill.plans.publish import ValidationError
 from cohortmill.plans.purge import purge_withdrawn
 from cohortmill.sources import catalog
 from tests.building import DEGREES, NOON, Change, Result, results, table
@@ -54,7 +55,8 @@ def test_loads_append_and_resume_without_loss_or_doubling(spark, tmp_path):
     for received_before in (first_of(7), None):
         assert resumed.append(export, received_before).rows == 2
         assert resumed.append(export, received_before) is None
-    assert_same_rows(resumed.read().select("received_at", "load_no"), zip(arrivals, [1, 2, 2, 3, 3]))
+    loaded = resumed.read().select("received_at", "load_no")
+    assert_same_rows(loaded, zip(arrivals, [1, 2, 2, 3, 3]))
     assert first_load.items() <= files_below(folder).items()
 
 
@@ -98,10 +100,10 @@ def test_a_merge_counts_results_and_skips_what_it_has_applied(spark, target):
 
     def merge(changes):
         report = merge_corrections(table(spark, "battery_changes", changes), target)
-        assert_same_rows(
-            spark.table(target.name).select("result_id", "age", "remark", "change_id"),
-            [(1, 50.0, None, 5), (8, 45.0, None, 7), (3, 45.0, "kept", None), (None, 45.0, "kept", None)],
-        )
+        corrected = [(1, 50.0, None, 5), (8, 45.0, None, 7)]
+        untouched = [(3, 45.0, "kept", None), (None, 45.0, "kept", None)]
+        merged = spark.table(target.name).select("result_id", "age", "remark", "change_id")
+        assert_same_rows(merged, corrected + untouched)
         return report
 
     assert merge(feed) == MergeReport(inserted=1, updated=1, deleted=1)
@@ -132,6 +134,39 @@ def test_a_history_can_be_read_as_of_any_time(spark):
         assert_same_rows(versions.select("change_id"), in_effect)
 
 
+def test_past_results_leave_out_later_arrivals_and_later_changes(spark):
+    export = results(spark, [Result(result_id=i, received_at=first_of(i)) for i in (1, 3)])
+    feed = [Change(7, age=50.0, changed_at=first_of(2)), Change(8, 1, "delete", first_of(4))]
+    changes = table(spark, "battery_changes", feed)
+    known = {1: [(1, 45.0, None)], 3: [(1, 50.0, 7), (3, 45.0, None)], 4: [(3, 45.0, None)]}
+    for month, expected in known.items():
+        past = corrections.results_as_of(export, changes, first_of(month))
+        assert_same_rows(past.select("result_id", "age", "change_id"), expected)
+
+
+def test_compaction_sorts_across_files_and_cuts_a_flood_of_equal_rows(spark, target):
+    rows = spark.range(4000, numPartitions=20).selectExpr("if(id % 4 = 0, id % 997, 0) AS user_id")
+    catalog.replace_table(rows, target)
+    report = compaction.compact_table(spark, target, ["user_id"], files=4)
+
+    assert astuple(report) == (4000, 20, 4)
+    stored = spark.table(target.name).inputFiles()
+    files = sorted(pq.read_table(file)["user_id"].to_pylist() for file in stored)
+    assert sum(files, []) == sorted(row.user_id for row in rows.collect())
+    assert max(map(len, files)) < 1500
+
+
+def test_a_compaction_that_would_change_rows_is_not_published(spark, target, monkeypatch):
+    def lose_a_row(df, *others):
+        catalog.replace_table(df.limit(1), *others)
+
+    catalog.replace_table(results(spark, [Result(), Result()]), target)
+    monkeypatch.setattr(compaction, "replace_table", lose_a_row)
+    with pytest.raises(ValidationError):
+        compaction.compact_table(spark, target)
+    assert spark.table(target.name).count() == 2
+
+
 def test_a_purge_leaves_no_trace_in_any_file_and_keeps_everybody_else(spark, target):
     def export(*user_ids):
         return results(spark, [Result(user_id=user_id) for user_id in user_ids])

@@ -15,25 +15,19 @@ from cohortmill.functions import draws
 from cohortmill.operators import distribution, ordered
 from cohortmill.operators.bounded import TooManyRows, collect_bounded, local_table
 from cohortmill.operators.columns import cast_key, rename_columns
-from cohortmill.operators.filters import Above, keep_rows
-from cohortmill.operators.inspection import preview
+from cohortmill.operators.filters import Above, Equals, keep_rows, meets
+from cohortmill.operators.inspection import content_digest, preview
 from cohortmill.operators.joins import lookup_join
+from cohortmill.operators.membership import explode_rules, mark_rules
 from cohortmill.operators.ranking import first_n_per_group
 from cohortmill.operators.sampling import stratified_sample
+from cohortmill.operators.sizing import measure, store
 from cohortmill.session import BROADCAST_BYTES, temporary_settings
+from cohortmill.sources.parquet import load_table
 from tests.building import INF, NAN
 from tests.comparing import assert_same_rows
 
 
-@pytest.fixture
-def plan_of(capsys):
-    def explain(df):
-        df.explain("formatted")
-        return capsys.readouterr().out
-
-    return explain
-
-
 @pytest.fixture
 def largest_task_share(spark):
     def share(df):
@@ -78,6 +72,38 @@ def test_the_cohort_is_pruned_filtered_at_the_scan_and_never_shuffled(spark, sma
     assert not any(word in plan for word in ("hashpartitioning", "remark", "Python"))
 
 
+def test_rules_tested_together_equal_rules_tested_one_by_one(spark, awkward_tables):
+    rng = random.Random(3)
+    criteria = [Equals("gender", value) for value in ("f", "m", "")] + [Equals("country", "US")]
+    criteria += [Above("age", bound) for bound in (-1, 30, 30.5, 64)] + [Equals("age", "31.0")]
+    rules = [rng.sample(criteria, rng.randrange(4)) for _ in range(70)]
+    export = load_table(spark, awkward_tables, "battery").select("age", "gender", "country")
+
+    verdicts = F.posexplode(F.array(*(meets(export, rule) for rule in rules)))
+    one_by_one = export.select("*", verdicts.alias("rule_no", "is_met")).where("is_met")
+    together = explode_rules(mark_rules(export, rules), len(rules))
+    assert_same_rows(together.drop("rules_met"), one_by_one.drop("is_met"))
+
+
+def test_the_tables_of_rules_are_constants_in_the_plan(spark, plan_of):
+    rules = [[Above("id", bound)] for bound in range(5)]
+    plan = plan_of(explode_rules(mark_rules(spark.range(9), rules), len(rules)))
+    assert not any(word in plan for word in ("from_json", "Join", "Exchange"))
+
+
+def test_a_digest_ignores_order_but_not_copies_or_the_place_of_nulls(spark):
+    def digest(*rows):
+        return content_digest(local_table(spark, rows, "a int, b int"))
+
+    assert digest((1, 2), (3, None)) == digest((3, None), (1, 2)) != digest((1, 2), (None, 3))
+    assert digest((1, 1), (1, 1), (2, 2)) != digest((3, 3), (3, 3), (2, 2))
+
+
+def test_nested_values_count_towards_a_size(spark):
+    nested = spark.range(10).selectExpr("map(1, array(struct(repeat('x', 1000)))) AS deep")
+    assert 10_000 < measure(nested).bytes == store(nested).bytes < 11_000
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize("nulls_match", [False, True])
 def test_a_salted_join_equals_a_plain_one(spark, as_if_large, how, nulls_match):
@@ -100,7 +126,7 @@ def test_a_lookup_is_broadcast_by_its_bytes_and_not_its_rows(spark, plan_of):
 
 
 def test_a_hot_key_is_joined_on_many_tasks(spark, as_if_large, largest_task_share):
-    rows = spark.range(8000, numPartitions=8).select(F.greatest(F.col("id"), F.lit(7000)).alias("id"))
+    rows = spark.range(8000, numPartitions=8).select(F.greatest("id", F.lit(7000)).alias("id"))
     assert largest_task_share(lookup_join(rows, spark.range(8000), ["id"])) < 0.5
 
 
@@ -113,10 +139,12 @@ def test_a_hot_group_is_scanned_on_many_tasks(spark, as_if_large, largest_task_s
 
 def test_a_scan_in_blocks_equals_a_plain_window(spark, as_if_large):
     rng = random.Random(1)
-    values = [
-        (rng.choice([0, None, i]), rng.choice([None, -0.5, NAN]), i, rng.choice([None] * 20 + [i, -i]))
-        for i in range(900)
-    ]
+
+    def row(i):
+        team, stage = rng.choice([0, None, i]), rng.choice([None, -0.5, NAN])
+        return team, stage, i, rng.choice([None] * 20 + [i, -i])
+
+    values = map(row, range(900))
     rows = local_table(spark, values, "team int, stage double, id int, x int")
     x, team = F.col("x"), Window.partitionBy("team")
     in_order = team.orderBy("stage", "id")
@@ -147,7 +175,8 @@ def test_quantiles_and_spread_are_exact_far_from_zero(spark, as_if_large):
     values = 1e9 + np.random.default_rng(2).integers(0, 400, 1001) / 8
     rows = local_table(spark, [(0, value) for value in [*values, None]], "team int, x double")
     shares = [0, 0.013, 0.5, 0.9995, 1]
-    summary = distribution.accumulate(distribution.histogram(rows, ["team"], F.col("x")), ["team"]).agg(
+    counts = distribution.histogram(rows, ["team"], F.col("x"))
+    summary = distribution.accumulate(counts, ["team"]).agg(
         distribution.sample_deviation(), *map(distribution.quantile, shares)
     )
     expected = [values.std(ddof=1), *np.quantile(values, shares)]
@@ -160,7 +189,8 @@ def test_leading_rows_are_cut_before_the_shuffle(spark, plan_of):
 
 
 def test_a_sample_depends_on_the_seed_and_not_on_the_order(spark):
-    values = [(stratum, i % 7) for stratum, size in [(1, 40), (2, 3), (None, 12)] for i in range(size)]
+    sizes = [(1, 40), (2, 3), (None, 12)]
+    values = [(stratum, i % 7) for stratum, size in sizes for i in range(size)]
 
     def sample(rows, seed):
         df = local_table(spark, rows, "stratum int, x int")
@@ -169,9 +199,7 @@ def test_a_sample_depends_on_the_seed_and_not_on_the_order(spark):
     drawn = sample(values, seed=1)
     assert drawn == sample(values[::-1], seed=1) != sample(values, seed=2)
     assert {row[:3] for row in drawn} == {
-        (stratum, draw_no + 1, size)
-        for stratum, size in [(1, 40), (2, 3), (None, 12)]
-        for draw_no in range(min(size, 10))
+        (stratum, draw_no + 1, size) for stratum, size in sizes for draw_no in range(min(size, 10))
     }
     assert Counter((row.stratum, row.x) for row in drawn) <= Counter(values)
 

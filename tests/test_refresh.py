@@ -1,28 +1,17 @@
-"""The daily refresh and the command line that starts it. All exports here are made up."""
+"""The daily refresh: reruns, failures and overlapping runs. All exports here are made up."""
 
-import json
 import os
 import time
-import uuid
 from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
-from cohortmill import cli
 from cohortmill.plans import exclusion
-from cohortmill.plans.exclusion import StageBusy, lease, run_alone
+from cohortmill.plans.exclusion import StageBusy, lease, marker_folder, sole_access
+from cohortmill.plans.gate import past_decisions
 from cohortmill.plans.refresh import RefreshConfig, RefreshFailed, past_runs, run_refresh
-from tests.building import HEADER
-
-
-@pytest.fixture
-def config(tmp_path):
-    config = RefreshConfig.for_environment("dev", str(tmp_path), database=f"db_{uuid.uuid4().hex}")
-    lookup = Path(config.source_root, config.degrees_file)
-    lookup.parent.mkdir(parents=True)
-    lookup.write_text("education_level,description\n7,Doctor\n")
-    return config
+from tests.building import deliver
 
 
 @pytest.fixture
@@ -32,11 +21,6 @@ def waits(monkeypatch):
     return recorded
 
 
-def deliver(config, members):
-    rows = [f"{user_id},45,f,7,US,350,100" for user_id in range(members)] + ["0,20,m,1,CA,1,1"]
-    Path(config.source_root, config.results_file).write_text("\n".join([HEADER, *rows]))
-
-
 def sizes(spark, config):
     return spark.read.parquet(config.output).count(), spark.table(config.target.name).count()
 
@@ -62,7 +46,7 @@ def test_failures_name_their_stage_keep_the_table_and_need_no_cleanup(spark, con
         run_refresh(spark, replace(config, results_file="absent.csv"))
     assert sizes(spark, config) == (2, 2)
     with pytest.raises(RefreshFailed, match="failed to publish.*stopped on purpose"):
-        run_refresh(spark, config, audit=stop)
+        run_refresh(spark, config, stop)
     assert sizes(spark, config) == (4, 2)
     run_refresh(spark, config)
     assert sizes(spark, config) == (4, 4)
@@ -81,64 +65,57 @@ def test_environments_share_no_location():
         RefreshConfig.for_environment("test", "hdfs://lake")
 
 
-def test_a_busy_stage_is_retried_three_times_with_doubling_waits(spark, tmp_path, waits):
-    with lease(spark, str(tmp_path)), pytest.raises(StageBusy):
-        run_alone(spark, str(tmp_path), lambda: pytest.fail("ran beside another run"))
-    assert waits == [60, 120, 240]
-    assert run_alone(spark, str(tmp_path), lambda: "ran") == "ran"
+def test_a_gated_refresh_keeps_the_table_when_the_export_is_cut_off(spark, config):
+    gated = replace(config, min_percent=90)
+    deliver(config, 10)
+    run_refresh(spark, gated)
+    deliver(config, 8)
+    with pytest.raises(RefreshFailed, match="failed to publish: Refused: 8 rows"):
+        run_refresh(spark, gated)
+    assert sizes(spark, config) == (8, 10)
+    assert [found.published for found in past_decisions(spark, config.target)] == [True, False]
+
+
+@pytest.mark.parametrize("stage", ["extract", "publish"])
+def test_a_busy_stage_is_retried_three_times_with_doubling_waits(spark, config, waits, stage):
+    deliver(config, 1)
+    in_use = config.output if stage == "extract" else config.target.folder
+    with lease(spark, in_use), pytest.raises(RefreshFailed, match=f"to {stage}: StageBusy"):
+        run_refresh(spark, config)
+    assert waits == [60, 120, 240] and not Path(in_use).exists()
+    assert run_refresh(spark, config).outcome == "succeeded"
+
+
+def test_no_extract_can_start_under_a_publish(spark, config):
+    def try_to_extract(_):
+        with pytest.raises(StageBusy), lease(spark, config.output):
+            pass
+
+    deliver(config, 1)
+    run_refresh(spark, config, try_to_extract)
 
 
 def test_other_errors_are_not_retried(spark, tmp_path, waits):
-    with pytest.raises(ZeroDivisionError):
-        run_alone(spark, str(tmp_path), lambda: 1 / 0)
-    assert waits == [] and not list(tmp_path.iterdir())
+    folder = str(tmp_path / "out")
+    with pytest.raises(InterruptedError), sole_access(spark, folder):
+        raise InterruptedError
+    assert waits == [] and not list(Path(marker_folder(folder)).iterdir())
 
 
 def test_the_marker_of_a_killed_run_lapses_and_is_left_alone(spark, tmp_path, waits):
-    marker = tmp_path / "killed-run"
+    folder = str(tmp_path / "out")
+    marker = Path(marker_folder(folder), "killed-run")
+    marker.parent.mkdir(parents=True)
     marker.touch()
     os.utime(marker, (0, time.time() - 2 * exclusion.LEASE_SECONDS))
-    assert run_alone(spark, str(tmp_path), lambda: "ran") == "ran"
+    with sole_access(spark, folder):
+        pass
     assert waits == [] and marker.exists()
 
 
 def test_a_long_stage_keeps_its_lease(spark, tmp_path):
-    with lease(spark, str(tmp_path), seconds=2):
+    folder = str(tmp_path / "out")
+    with lease(spark, folder, seconds=2):
         time.sleep(3)
-        with pytest.raises(StageBusy), lease(spark, str(tmp_path), seconds=2):
+        with pytest.raises(StageBusy), lease(spark, folder, seconds=2):
             pass
-
-
-def test_the_command_line_refreshes_lists_versions_and_rolls_back(spark, config, tmp_path, capsys):
-    refresh = ["refresh", str(tmp_path), "--database", config.database]
-    assert cli.main(refresh) == 1
-    assert json.loads(capsys.readouterr().out)["failed_stage"] == "extract"
-
-    for members in (2, 3):
-        deliver(config, members)
-        assert cli.main(refresh) == 0
-        assert json.loads(capsys.readouterr().out)["rows"]["published"] == members
-
-    table = ["--warehouse", config.target.warehouse, "--database", config.database, "--table", "cohort"]
-    assert cli.main(["rollback", "1", *table]) == cli.main(["versions", *table]) == 0
-    assert capsys.readouterr().out == "1\t2 rows\tcurrent\n2\t3 rows\n"
-
-
-def test_the_command_line_runs_each_stage_on_its_own(spark, config, target, capsys):
-    deliver(config, 12)
-    inputs = [config.locate(file).path for file in (config.results_file, config.degrees_file)]
-    assert cli.main(["extract", *inputs, config.output, "--schema", "user_id bigint"]) == 0
-    assert json.loads(capsys.readouterr().out)["joined_rows"] == 12
-
-    table = ["--warehouse", target.warehouse, "--database", target.database, "--table", "cohort"]
-    assert cli.main(["publish", config.output, *table]) == 0
-    report = json.loads(capsys.readouterr().out)
-    assert (report["row_count"], len(report["sample"])) == (12, 10)
-
-
-def test_the_command_line_lists_and_runs_queries(spark, small_tables, tmp_path, capsys):
-    assert cli.main(["list"]) == 0
-    assert "cohort_attrition" in capsys.readouterr().out
-    output = str(tmp_path / "attrition")
-    assert cli.main(["query", "cohort_attrition", small_tables, "--output", output]) == 0
-    assert spark.read.parquet(output).count() == 5

@@ -5,10 +5,10 @@ from types import SimpleNamespace
 import pytest
 
 from cohortmill.sources import storage, workspace
-from cohortmill.sources.csv import CsvSource, read_csv, write_csv
+from cohortmill.sources.csv import CsvSource, read_back, read_csv, write_csv
 from cohortmill.sources.journal import Journal
 from cohortmill.sources.parquet import write_partitioned
-from tests.building import INF, NAN, Result, results
+from tests.building import INF, NAN, NOON, Result, results
 from tests.comparing import assert_same_rows
 
 
@@ -28,6 +28,11 @@ def test_csv_gives_back_what_was_written(spark, tmp_path, remarks):
     assert_same_rows(read_csv(spark, export), rows, tolerance=0)
 
 
+def test_reading_back_tells_empty_text_from_null_and_keeps_microseconds(spark, tmp_path):
+    rows = [Result(gender=""), Result(gender=None, taken_at=NOON.replace(microsecond=10))]
+    assert_same_rows(read_back(spark, write_csv(results(spark, rows), str(tmp_path / "out"))), rows)
+
+
 def test_csv_files_stay_splittable_without_line_breaks(spark, tmp_path):
     assert "multiLine" not in write_csv(results(spark, [Result()]), str(tmp_path / "out")).options
 
@@ -54,7 +59,8 @@ def test_inference_keeps_times_zoneless_and_the_session_as_it_was(spark, tmp_pat
 def test_a_partitioned_write_replaces_all_or_only_its_own_partitions(spark, tmp_path):
     def write(countries, **options):
         rows = results(spark, [Result(country=country) for country in countries])
-        return write_partitioned(rows, str(tmp_path / "out"), ["country"], **options).select("country")
+        stored = write_partitioned(rows, str(tmp_path / "out"), ["country"], **options)
+        return stored.select("country")
 
     write(["US", "US", "CA"])
     assert_same_rows(write(["US", None], keep_other_partitions=True), [("US",), ("CA",), (None,)])
@@ -65,7 +71,8 @@ def test_a_journal_is_found_again_and_never_overwritten(spark, tmp_path):
     folder = str(tmp_path / "journal")
     assert Journal(spark, folder).last() is None
     for number in range(11):
-        Journal(spark, folder).append({"number": number})
+        Journal(spark, folder, compressed=number % 3 == 1).append({"number": number})
+        assert Journal(spark, folder).last() == {"number": number}
     assert Journal(spark, folder).entries() == [{"number": number} for number in range(11)]
     with pytest.raises(FileExistsError):
         storage.write_json(spark, storage.join(folder, "00000001.json"), {})
@@ -78,6 +85,16 @@ def test_intermediate_tables_lie_in_the_checkpoint_directory(spark):
     assert stored.count() == 3
 
 
+def test_short_lived_scratch_is_removed_and_no_other(spark):
+    lasting = workspace.scratch_folder(spark)
+    with workspace.short_lived_scratch():
+        (passing,) = workspace.materialize(spark.range(1, numPartitions=1)).inputFiles()
+        assert storage.exists(spark, passing)
+    later = workspace.scratch_folder(spark)
+    assert not storage.exists(spark, passing)
+    assert storage.exists(spark, lasting) and storage.exists(spark, later)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cohortmill.operators.bounded import local_table
+from cohortmill.sources import storage, workspace
 from cohortmill.streaming import cohort, intake, queries, runs, sessions, sittings
 from cohortmill.streaming.tables import AppendedTable, KeyedTable
 from tests.building import HEADER, NAN, NOON, SCHEMAS, Change, Result, results, table
@@ -113,8 +114,10 @@ def test_a_late_older_change_undoes_nothing(spark, deliver, deliver_with_a_crash
     def job(stream):
         return cohort.start_corrections(stream, stored, degrees, folder)
 
-    deliver(job, [Change(10, 1, "delete"), Change(11, 2, age=20.0), Change(12, 4)], "battery_changes")
-    deliver_with_a_crash(job, [Change(5, 1), Change(6, 2), Change(13, 4, age=60.0)], "battery_changes")
+    first = [Change(10, 1, "delete"), Change(11, 2, age=20.0), Change(12, 4)]
+    second = [Change(5, 1), Change(6, 2), Change(13, 4, age=60.0)]
+    deliver(job, first, "battery_changes")
+    deliver_with_a_crash(job, second, "battery_changes")
     assert_same_rows(
         cohort.read_corrected_cohort(spark, folder).select("result_id", "age", "change_id"),
         [(3, 45.0, None), (None, 45.0, None), (4, 60.0, 13)],
@@ -160,6 +163,12 @@ def test_a_late_result_joins_two_sessions(spark, deliver, deliver_with_a_crash,
     )
 
 
+def test_a_batch_leaves_no_scratch_tables_behind(spark, deliver, folder):
+    before = storage.list_folder(spark, workspace.shared_root(spark)).keys()
+    deliver(lambda stream: sessions.start_testing_sessions(stream, folder), [Result()])
+    assert storage.list_folder(spark, workspace.shared_root(spark)).keys() == before
+
+
 def test_snapshots_bound_what_readers_open_and_change_no_rows(spark, folder):
     stored = KeyedTable(spark, folder, ["key"], batches_per_snapshot=2)
     expected = {}
