@@ -33,7 +33,7 @@ def _versions(arguments: Namespace) -> None:
     spark, target = session(), table_target(arguments)
     current = catalog.current_version(spark, target)
     for version in catalog.list_versions(spark, target):
-        rows = read_parquet(spark, version.folder(target), version.struct_type).count()
+        rows = version.read(spark, target).count()
         print(f"{version.number}\t{rows} rows" + ("\tcurrent" if version == current else ""))
 
 

@@ -19,16 +19,15 @@ DOCUMENTED_COLUMNS = {
     "grand_index": "double",
 }
 
-SCORE_THRESHOLD = 300
-
 # The main study's criteria. Education codes are not ordinal: 8 and 99 are above 6 as well as 7.
 MAIN_STUDY: Criteria = (
     Equals("gender", "f"),
     Above("age", 30),
     Equals("country", "US"),
     Above("education_level", 6),
-    Above("raw_score", SCORE_THRESHOLD),
+    Above("raw_score", 300),
 )
+SCORE_THRESHOLD = next(above.bound for above in MAIN_STUDY if above.column == "raw_score")
 
 # The export's gender codes and their labels.
 GENDER_LABELS = {"m": "Male", "f": "Female"}

@@ -8,6 +8,7 @@ from cohortmill.functions.numbers import finite
 from cohortmill.operators import distribution
 from cohortmill.operators.columns import recoded
 from cohortmill.operators.joins import join_summaries
+from cohortmill.sources.workspace import materialize
 
 
 def summary_by_degree(cohort: DataFrame) -> DataFrame:
@@ -16,6 +17,8 @@ def summary_by_degree(cohort: DataFrame) -> DataFrame:
     Every statistic skips nulls, NaN and infinities. The median is exact.
     """
     group = ["education_level", "degree_description", "subtest_id"]
+    # The cohort is a small part of the results, so storing it costs less than selecting it twice.
+    cohort = materialize(cohort.select(*group, "user_id", "age", "raw_score", "grand_index"))
     people = cohort.groupBy(*group).agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("user_id").alias("n_participants"),

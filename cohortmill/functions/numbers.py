@@ -42,7 +42,9 @@ def as_number(df: DataFrame, column: str) -> Column:
     types = {field.name.lower(): field.dataType for field in df.schema}
     if isinstance(types.get(column.lower()), NumericType):
         return F.col(column)
-    return F.col(column).cast("string").try_cast("double")
+    # A cast that fails costs an exception, so plain markers are turned away before it.
+    text = F.col(column).cast("string")
+    return F.when(text.rlike("(?i)[0-9]|nan|inf"), text.try_cast("double"))
 
 
 def is_plausible_age(age: Column) -> Column:

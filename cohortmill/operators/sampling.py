@@ -25,14 +25,13 @@ def stratified_sample(df: DataFrame, strata: Sequence[str], size: int, seed: int
         F.lit(0.0),
         lambda time, gone: time + exponential(seed, row, gone) / (copies - gone),
     )
+    counted = df.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
     arrivals = (
-        df.groupBy(*df.columns)
-        .agg(F.count("*").alias("_copies"))
-        .withColumn("_row", F.xxhash64(values))
-        .withColumn("_copy", F.explode(F.sequence(F.lit(0), F.least("_copies", F.lit(size)) - 1)))
+        counted.withColumn("_row", F.xxhash64(values))
+        .withColumn("_copy", F.explode(F.sequence(F.lit(0), F.least(copies, F.lit(size)) - 1)))
         .withColumn("_arrival", arrival)
     )
     drawn = first_n_per_group(arrivals, strata, ["_arrival", "_row"], size, "draw_no")
-    sizes = df.groupBy(*strata).agg(F.count("*").alias("stratum_rows"))
+    sizes = counted.groupBy(*strata).agg(F.sum(copies).alias("stratum_rows"))
     others = df.drop(*strata).columns
     return join_summaries(drawn, sizes, strata).select(*strata, "draw_no", "stratum_rows", *others)

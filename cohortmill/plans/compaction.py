@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortmill.operators.inspection import content_digest
 from cohortmill.plans.publish import ValidationError
-from cohortmill.sources.catalog import TableTarget, read_table, replace_table
+from cohortmill.sources.catalog import TableTarget, read_current, replace_table
 
 log = logging.getLogger(__name__)
 
@@ -41,7 +41,7 @@ def compact_table(
     Without a number of ``files``, adaptive execution sizes them. Readers move to the new version
     only once it has been read back and found to hold the same rows.
     """
-    table = read_table(spark, target)
+    table = read_current(spark, target)
     expected, files_before = content_digest(table), len(table.inputFiles())
 
     def holds_the_same_rows(staged: DataFrame) -> None:
@@ -54,7 +54,7 @@ def compact_table(
     ranged = tagged.repartitionByRange(files, *key) if files else tagged.repartitionByRange(*key)
     replace_table(ranged.drop("_input").sortWithinPartitions(*sort_by), target, holds_the_same_rows)
 
-    files_after = len(read_table(spark, target).inputFiles())
+    files_after = len(read_current(spark, target).inputFiles())
     report = CompactionReport(expected.row_count, files_before, files_after)
     log.info("Compacted %s: %s", target.name, report)
     return report

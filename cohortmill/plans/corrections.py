@@ -17,7 +17,7 @@ from cohortmill.operators.joins import lookup_join
 from cohortmill.operators.ordered import next_value, running_max, running_sum, scan_in_order
 from cohortmill.operators.ranking import last_per_key
 from cohortmill.operators.sizing import SizedTable, store
-from cohortmill.sources.catalog import TableTarget, read_table, replace_table
+from cohortmill.sources.catalog import TableTarget, read_current, replace_table
 from cohortmill.sources.workspace import short_lived_scratch
 from cohortmill.tally import Tally
 
@@ -54,7 +54,7 @@ def merge_corrections(changes: DataFrame, target: TableTarget) -> MergeReport:
     leaves the previous one readable. A deleted result leaves nothing in the table, so a feed
     must go on holding a delete for as long as older changes to that result can still arrive.
     """
-    table = read_table(changes.sparkSession, target)
+    table = read_current(changes.sparkSession, target)
     if "change_id" not in table.columns:
         table = table.withColumn("change_id", F.lit(None).cast("bigint"))
 

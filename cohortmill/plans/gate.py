@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cohortmill.cohorts.definition import MAIN_STUDY, decode, select_cohort
 from cohortmill.operators.filters import Criteria
 from cohortmill.sources import storage
-from cohortmill.sources.catalog import Audit, TableTarget, is_published, read_table, replace_table
+from cohortmill.sources.catalog import Audit, TableTarget, is_published, read_current, replace_table
 from cohortmill.sources.journal import Journal
 from cohortmill.tally import Tally
 
@@ -49,7 +49,7 @@ def size_gate(
 
     def audit(candidate: DataFrame) -> None:
         spark = candidate.sparkSession
-        previous_rows = read_table(spark, target).count() if is_published(spark, target) else 0
+        previous_rows = read_current(spark, target).count() if is_published(spark, target) else 0
         rows, labelled = candidate.agg(F.count("*"), F.count("degree_description")).first()
         decision = GateDecision(
             candidate_rows=rows,

@@ -52,7 +52,7 @@ def purge_withdrawn(withdrawals: DataFrame, tables: Mapping[str, TableTarget]) -
 def _purge_table(target: TableTarget, withdrawn: SizedTable) -> DataFrame:
     """Readers move to a clean version first; the older copies are then rewritten behind them."""
     spark = withdrawn.df.sparkSession
-    table = catalog.read_table(spark, target)
+    table = catalog.read_current(spark, target)
     removed = materialize(_rows_of(table, withdrawn).groupBy("user_id").count())
 
     older_copies = _copies(spark, target)
@@ -62,7 +62,7 @@ def _purge_table(target: TableTarget, withdrawn: SizedTable) -> DataFrame:
 
     for folder, copy in older_copies.items():
         if folder == superseded:
-            write_parquet(catalog.read_table(spark, target), folder)
+            write_parquet(catalog.read_current(spark, target), folder)
         # An abandoned publication is always rewritten: it may hold files that readers skip.
         elif folder not in published or not _rows_of(copy, withdrawn).isEmpty():
             write_parquet(materialize(without_participants(copy, withdrawn)), folder)
@@ -77,7 +77,7 @@ def _purge_table(target: TableTarget, withdrawn: SizedTable) -> DataFrame:
 def _copies(spark: SparkSession, target: TableTarget) -> dict[str, DataFrame]:
     """The rows in each of the table's folders that can name a participant."""
     schemas = {v.folder(target): v.struct_type for v in catalog.list_versions(spark, target)}
-    current = catalog.read_table(spark, target).schema
+    current = catalog.read_current(spark, target).schema
     copies = {
         folder: read_parquet(spark, folder, schemas.get(folder, current))
         for folder in catalog.data_folders(spark, target)

@@ -32,14 +32,17 @@ from cohortmill.sources.parquet import load_table, load_tables, read_parquet, wr
 from cohortmill.sources.workspace import (
     fresh_database,
     fresh_target,
+    materialize,
     output_folder,
     scratch_folder,
     shared_root,
+    short_lived_scratch,
 )
 
 LAST_REFRESH = date(2024, 12, 1)
 
 
+@short_lived_scratch()
 def cohort_etl(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """The extract job: from CSV to a Parquet folder that holds the decoded cohort."""
     output = output_folder(spark, "cohort", output_dir)
@@ -60,6 +63,7 @@ def publish_and_validate(
     return catalog.read_table(spark, target).select(*VALIDATION_COLUMNS)
 
 
+@short_lived_scratch()
 def stage_row_counts(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -170,7 +174,8 @@ def refresh_diff(
     spark: SparkSession, tables_dir: str, last_refresh: date = LAST_REFRESH
 ) -> DataFrame:
     """What a refresh would change in the cohort, through new results and through withdrawals."""
-    cohort = select_cohort(load_table(spark, tables_dir, "battery"))
+    results = load_table(spark, tables_dir, "battery").select(*DOCUMENTED_COLUMNS, "received_at")
+    cohort = materialize(select_cohort(results))
     withdrawn = purge.withdrawn_participants(load_table(spark, tables_dir, "withdrawals"))
     old = cohort.where(F.col("received_at") < moment(last_refresh))
     new = purge.without_participants(cohort.select(*DOCUMENTED_COLUMNS), withdrawn)

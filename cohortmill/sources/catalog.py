@@ -79,6 +79,10 @@ class TableVersion:
         """Where the version's files lie."""
         return storage.join(target.folder, self.data_folder)
 
+    def read(self, spark: SparkSession, target: TableTarget) -> DataFrame:
+        """The version's rows."""
+        return read_parquet(spark, self.folder(target), self.struct_type)
+
 
 def register_view(df: DataFrame, name: str) -> DataFrame:
     """Expose a DataFrame to SQL under a replaceable session name, and return it through SQL."""
@@ -104,6 +108,16 @@ def read_table(spark: SparkSession, target: TableTarget) -> DataFrame:
     return spark.table(target.name)
 
 
+def read_current(spark: SparkSession, target: TableTarget) -> DataFrame:
+    """Read the table's latest state, as a job must that derives the next one from it.
+
+    The name can lag behind the history: after a run was stopped between updating the two, or in a
+    session whose own catalog has not seen what another process published.
+    """
+    version = current_version(spark, target)
+    return version.read(spark, target) if version else spark.table(target.name)
+
+
 def is_published(spark: SparkSession, target: TableTarget) -> bool:
     """Whether there is a table to read under the target's name."""
     return spark.catalog.tableExists(target.name) or current_version(spark, target) is not None
@@ -120,6 +134,7 @@ def replace_table(df: DataFrame, target: TableTarget, *audits: Audit) -> None:
         _replace_through_provider(df, target, *audits)
         return
     spark = df.sparkSession
+    _refuse_managed_table(spark, target)
     data_folder = f"data/{uuid.uuid4().hex}"
     codec = target.properties.get(DATA_CODEC, COMPRESSION)
     staged = write_parquet(df, storage.join(target.folder, data_folder), codec)
@@ -145,8 +160,7 @@ def list_versions(spark: SparkSession, target: TableTarget) -> list[TableVersion
 
 def read_version(spark: SparkSession, target: TableTarget, number: int) -> DataFrame:
     """Read the table as it was published in one version."""
-    version = _find(list_versions(spark, target), number, target)
-    return read_parquet(spark, version.folder(target), version.struct_type)
+    return _find(list_versions(spark, target), number, target).read(spark, target)
 
 
 def roll_back(spark: SparkSession, target: TableTarget, number: int) -> None:
@@ -173,6 +187,13 @@ def _find(versions: list[TableVersion], number: int, target: TableTarget) -> Tab
     raise LookupError(f"{target.name} has no version {number}")
 
 
+def _refuse_managed_table(spark: SparkSession, target: TableTarget) -> None:
+    """Taking over the name of a managed table would make the catalog delete that table's files."""
+    name = target.name
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
+        raise ValueError(f"{name} exists and is no external table; drop it or choose another name")
+
+
 def _make_current(
     spark: SparkSession, target: TableTarget, version: TableVersion, published: int
 ) -> None:

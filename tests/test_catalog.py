@@ -106,6 +106,22 @@ def test_a_catalog_that_forgot_the_table_learns_it_from_storage(spark, target):
     assert_same_rows(catalog.read_table(spark, target), [(0,)])
 
 
+def test_the_current_rows_are_found_although_the_name_lags_behind(spark, target, monkeypatch):
+    catalog.replace_table(spark.range(1), target)
+    monkeypatch.setattr(catalog, "_point_name_at", MagicMock(side_effect=InterruptedError))
+    with pytest.raises(InterruptedError):
+        catalog.replace_table(spark.range(2), target)
+    assert (spark.table(target.name).count(), catalog.read_current(spark, target).count()) == (1, 2)
+
+
+def test_a_managed_table_of_the_same_name_keeps_its_files(spark, target):
+    catalog.ensure_database(spark, target)
+    spark.range(3).write.saveAsTable(target.name)
+    with pytest.raises(ValueError, match="no external table"):
+        catalog.replace_table(participants(spark, 1), target)
+    assert spark.table(target.name).count() == 3
+
+
 def test_a_table_format_is_asked_to_replace_the_table_itself(spark, target, monkeypatch):
     monkeypatch.setattr(catalog, "ensure_database", MagicMock())
     df, writer = MagicMock(), MagicMock()
