@@ -1,11 +1,13 @@
 """Finished sittings grouped into profiles of strengths and weaknesses."""
 
+import math
 from dataclasses import dataclass
 from typing import Self
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cohortmill.functions.logic import sum_of
@@ -19,6 +21,8 @@ CLUSTERS = 4
 # Centres that move by less than this many standard deviations have settled.
 TOLERANCE = 0.01
 MAX_ITERATIONS = 100
+SMALL_CLUSTERS_PER_CLUSTER = 10
+STARTS = 50
 
 
 @dataclass(frozen=True)
@@ -56,15 +60,14 @@ def cluster_profiles(
         model = ProfileModel([], [[]])
         return model.assign(finished), model
 
-    profiles = finished.select(array_to_vector(F.array(*(s.z() for s in scales))).alias("features"))
-    fitted = KMeans(k=clusters, seed=seed, tol=TOLERANCE, maxIter=MAX_ITERATIONS).fit(profiles)
-    seeds = [centre.tolist() for centre in fitted.clusterCenters()]
-    grouped = finished.withColumn("group", _nearest(scales, seeds)["cluster_no"])
+    centres = _starting_centres(finished, scales, clusters, seed)
+    for _ in range(MAX_ITERATIONS):
+        grouped = finished.withColumn("group", _nearest(scales, centres)["cluster_no"])
+        groups = _groups_by_size(grouped, scales, clusters)
+        if all(math.dist(group.centre, centres[group.group]) <= TOLERANCE for group in groups):
+            break
+        centres = [group.centre for group in groups]
 
-    means = grouped.groupBy("group").agg(
-        F.count("*").alias("size"), F.array(*(F.avg(s.z()) for s in scales)).alias("centre")
-    )
-    groups = sorted(collect_bounded(means, clusters, "clusters"), key=lambda g: (-g.size, g.centre))
     own = F.coalesce(
         *(
             F.when(F.col("group") == group.group, _distance(scales, group.centre, cluster_no))
@@ -76,6 +79,47 @@ def cluster_profiles(
     return members.select("sitting_id", "to.cluster_no", "to.sq_distance"), model
 
 
+def _starting_centres(
+    finished: DataFrame, scales: list[Scale], clusters: int, seed: int
+) -> list[list[float]]:
+    """The best of many starts, since a single one often settles in a poor local optimum.
+
+    All sittings are first reduced to a few dozen small clusters, and the starts are tried on those.
+    """
+    profiles = finished.select(array_to_vector(F.array(*(s.z() for s in scales))).alias("features"))
+    small = KMeans(k=clusters * SMALL_CLUSTERS_PER_CLUSTER, seed=seed, maxIter=2).fit(profiles)
+    sizes = np.array(small.summary.clusterSizes)
+    filled = np.flatnonzero(sizes)
+    points, weights = np.array(small.clusterCenters())[filled], sizes[filled]
+    rng = np.random.default_rng(seed)
+    outcomes = (_settle(points, weights, rng.permutation(points)[:clusters]) for _ in range(STARTS))
+    _, centres = min(outcomes)
+    return centres
+
+
+def _settle(
+    points: np.ndarray, weights: np.ndarray, centres: np.ndarray
+) -> tuple[float, list[list[float]]]:
+    """The cost and the centres at which k-means on a few weighted points comes to rest."""
+    for _ in range(MAX_ITERATIONS):
+        squares = ((points[:, None] - centres) ** 2).sum(axis=2)
+        nearest = squares.argmin(axis=1)
+        members = (nearest == np.unique(nearest)[:, None]) * weights
+        moved = members @ points / members.sum(axis=1, keepdims=True)
+        if np.array_equal(moved, centres):
+            break
+        centres = moved
+    return weights @ squares.min(axis=1), centres.tolist()
+
+
+def _groups_by_size(grouped: DataFrame, scales: list[Scale], clusters: int) -> list[Row]:
+    """Each ``group`` with its ``size`` and its members' mean as ``centre``, the largest first."""
+    means = grouped.groupBy("group").agg(
+        F.count("*").alias("size"), F.array(*(F.avg(s.z()) for s in scales)).alias("centre")
+    )
+    return sorted(collect_bounded(means, clusters, "clusters"), key=lambda g: (-g.size, g.centre))
+
+
 def _distance(scales: list[Scale], centre: list[float], cluster_no: int) -> Column:
     squares = sum_of(F.pow(scale.z() - middle, 2) for scale, middle in zip(scales, centre))
     sq_distance = squares.cast("double").alias("sq_distance")

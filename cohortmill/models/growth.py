@@ -8,6 +8,7 @@ toward the population's in proportion to its uncertainty (empirical Bayes).
 """
 
 import logging
+import math
 from dataclasses import dataclass
 from itertools import product
 from statistics import NormalDist
@@ -150,19 +151,34 @@ def _fit_population(participants: DataFrame) -> Population:
     ).first()
     people, freedom, around_lines, between_lines, weight, weight_squared = (t or 0 for t in totals)
 
+    trend_variance = 0.0
     if freedom == 0:
         # With two sittings each, noise cannot be told from trends, and all of it counts as noise.
-        sitting_variance, trend_variance = between_lines / max(people - 1, 1), 0.0
+        sitting_variance = between_lines / max(people - 1, 1)
     else:
         sitting_variance = max(around_lines, 0.0) / freedom
-        excess = between_lines - (people - 1) * sitting_variance
-        effective_weight = weight - weight_squared / weight
-        trend_variance = max(excess, 0.0) / effective_weight if people > 1 else 0.0
+        if people > 1:
+            excess = _expected_excess(between_lines, people - 1, sitting_variance, freedom)
+            trend_variance = excess / (weight - weight_squared / weight)
     from_trends = trend_variance * weight_squared / weight**2 if weight else 0.0
     trend_error = float(np.sqrt(sitting_variance * inverse[0, 0] + from_trends))
     return Population(trend, trend_error, gains, sitting_variance, trend_variance)
 
 
+def _expected_excess(squares: float, terms: int, noise: float, noise_freedom: int) -> float:
+    """How much of a sum of squares is more than noise: the posterior mean under a flat prior.
+
+    The plain difference is often negative by chance. Cutting it off at zero would declare all
+    trends equal for certain, and leave nothing to rank participants by.
+    """
+    excess = squares - terms * noise
+    error = noise * math.sqrt(2 * terms * (1 + terms / noise_freedom))
+    chance_of_positive = math.erfc(-excess / error / math.sqrt(2)) / 2 if error else 0.0
+    if chance_of_positive:
+        excess += error * NormalDist().pdf(excess / error) / chance_of_positive
+    return max(excess, 0.0)
+
+
 def _scatter(a: str, b: str) -> Column:
     return F.col(f"scatter_{min(a, b)}_{max(a, b)}")
 

@@ -4,10 +4,10 @@ A missing answer fails the cohort's criteria, which makes the cohort too small a
 mean. Here the gaps are filled several times and the estimates are pooled (Rubin, 1987).
 
 The model is the joint distribution of the three answers, given subtest and score band, as learned
-from the complete results. A result draws its missing answers from the complete results that agree
-with it in what it did answer. Each imputation first redraws the model's probabilities from their
-Dirichlet posterior, so that the pooled error includes the uncertainty of the model itself. Answers
-are assumed to be missing at random.
+from the complete results. A sitting draws its missing answers from the *pool* of complete results
+that agree with it in what it did answer, and in one of its scores. Each imputation first resamples
+the pools, so that the pooled error includes the uncertainty of the model itself (the approximate
+Bayesian bootstrap of Rubin and Schenker, 1986). Answers are assumed to be missing at random.
 """
 
 import math
@@ -19,13 +19,14 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cohortmill.cohorts.definition import MAIN_STUDY
-from cohortmill.functions.draws import gamma_attempt, uniform
+from cohortmill.functions.draws import uniform
 from cohortmill.functions.logic import all_of
 from cohortmill.functions.numbers import finite
 from cohortmill.operators.bounded import collect_bounded, local_table
 from cohortmill.operators.filters import Criteria, keep_rows
-from cohortmill.operators.joins import lookup_join
-from cohortmill.operators.ordered import group_sum, previous_value, running_sum, scan_in_order
+from cohortmill.operators.joins import lookup_join, summary_join
+from cohortmill.operators.ordered import next_value, running_sum, scan_in_order
+from cohortmill.operators.sizing import store
 from cohortmill.sources.parquet import write_parquet
 from cohortmill.sources.workspace import materialize
 
@@ -35,6 +36,7 @@ AGE_BAND = 10
 SCORE_BAND = 100
 
 _CARRIED = ("result_id", "sitting_id", "user_id", "subtest_id", "raw_score")
+_RESPONDENT = ("sitting", *ANSWERS)
 _POOLED = (
     "estimand string, complete_case double, estimate double, std_error double, ci_low double, "
     "ci_high double, within_variance double, between_variance double, n_imputations int"
@@ -86,7 +88,7 @@ def estimate_cohort(
         for number in range(imputations + 1)
     ]
     pooled = [
-        (estimand, completed[0][estimand][0], *_pool([c[estimand] for c in completed[1:]]))
+        (estimand, completed[0][estimand][0], *_combine([c[estimand] for c in completed[1:]]))
         for estimand in ("cohort_size", "mean_score")
     ]
     return ImputedEstimates(local_table(results.sparkSession, pooled, _POOLED), filled)
@@ -95,40 +97,49 @@ def estimate_cohort(
 def fill_answers(results: DataFrame, imputations: int = IMPUTATIONS, seed: int = 0) -> DataFrame:
     """The incomplete results, once per ``imputation_no``, with their missing answers drawn.
 
-    The donors of a pool are laid out on the interval from 0 to 1 in proportion to their weight.
-    Each result picks a point, the same for a whole sitting, and sorting finds the donor there.
+    The questions are asked once per sitting, so its results are filled alike. The donors of a pool
+    stand in a row, each sitting draws a place in that row, and sorting finds who stands there.
     """
-    numbers = F.explode(F.sequence(F.lit(1), F.lit(imputations)))
-    donors = materialize(_donors(results.where(_is_complete())))
-    draw = ["imputation_no", "pool"]
-
-    key = (seed, *map(F.col, [*draw, "answers"]))
-    weight = F.coalesce(*(gamma_attempt(F.col("n"), *key, i) for i in range(3)), "n")
-    laid_out = scan_in_order(
-        donors.withColumn("imputation_no", numbers).withColumn("weight", weight),
-        draw,
-        ["answers"],
-        end=running_sum(F.col("weight")),
-        total=group_sum(F.col("weight")),
-    ).select(*draw, "answers", ((F.col("end") - F.col("weight")) / F.col("total")).alias("point"))
-
-    person = F.coalesce("sitting_id", F.xxhash64(*results.columns))
-    recipients = (
-        _with_pool(results.where(~_is_complete()), donors)
-        .withColumn("imputation_no", numbers)
-        .withColumn("point", uniform(seed, F.col("imputation_no"), person))
-    )
+    sitting = F.coalesce("sitting_id", F.xxhash64(*results.columns))
+    incomplete = materialize(results.where(~_is_complete()).withColumn("sitting", sitting))
+    donors = store(_donors(results.where(_is_complete())))
+    lined_up = scan_in_order(donors, ["pool"], ["answers"], place=running_sum(F.col("n")))
+    draws = _draw_places(_with_pool(_respondents(incomplete, seed), donors.df), imputations, seed)
+
+    together = draws.unionByName(lined_up.drop("n"), allowMissingColumns=True)
     matched = scan_in_order(
-        recipients.unionByName(laid_out, allowMissingColumns=True).withColumn(
-            "is_recipient", F.col("answers").isNull()
-        ),
-        draw,
-        ["point", "is_recipient", "result_id"],
-        donor=previous_value(F.col("answers")),
+        together.withColumn("is_donor", F.col("answers").isNotNull()),
+        ["pool"],
+        ["place", "is_donor", "imputation_no", *_RESPONDENT],
+        donor=next_value(F.col("answers")),
     )
-    drawn = {name: F.coalesce(name, f"donor.{name}") for name in ANSWERS}
-    filled = matched.where("is_recipient").withColumns(drawn)
-    return filled.select(*results.columns, "imputation_no")
+    drawn = matched.where(~F.col("is_donor")).select(*_RESPONDENT, "imputation_no", "donor")
+    return (
+        summary_join(incomplete, drawn, _RESPONDENT, nulls_match=True)
+        .withColumns({name: F.coalesce(name, f"donor.{name}") for name in ANSWERS})
+        .select(*results.columns, "imputation_no")
+    )
+
+
+def _respondents(incomplete: DataFrame, seed: int) -> DataFrame:
+    """One row per sitting and set of answers, with one of its scores picked at random."""
+    score = F.struct("subtest_id", "raw_score")
+    picked = F.min_by(score, uniform(seed, F.col("sitting"), score)).alias("picked")
+    return incomplete.groupBy(*_RESPONDENT).agg(picked).select(*_RESPONDENT, "picked.*")
+
+
+def _draw_places(respondents: DataFrame, imputations: int, seed: int) -> DataFrame:
+    """The ``place``, from 1, of each respondent's donor in each imputation.
+
+    A respondent picks a slot in the resampled pool. Which donor fills that slot is a function of
+    its number, so the resample itself is never built.
+    """
+    size, number = F.col("pool_size"), F.col("imputation_no")
+    slot = F.floor(size * uniform(seed, number, F.col("sitting")))
+    place = F.ceil(size * uniform(seed, number, F.col("pool"), slot))
+    numbers = F.explode(F.sequence(F.lit(1), F.lit(imputations)))
+    repeated = respondents.withColumn("imputation_no", numbers)
+    return repeated.select(*_RESPONDENT, number, "pool", place.alias("place"))
 
 
 def _is_complete() -> Column:
@@ -139,8 +150,8 @@ def _score_band() -> Column:
     return F.floor(finite(F.col("raw_score")) / SCORE_BAND)
 
 
-def _pool_name(answers: tuple[str, ...], with_score: bool) -> Column:
-    """What the members of a pool agree in, as text. A null is left out, as if it were not asked."""
+def _pool_id(answers: tuple[str, ...], with_score: bool) -> Column:
+    """A hash of what a pool's members agree in. A null is left out, as if it were not asked."""
     classes = {
         "age": F.ceil(finite(F.col("age")) / AGE_BAND),
         "gender": F.col("gender"),
@@ -149,13 +160,14 @@ def _pool_name(answers: tuple[str, ...], with_score: bool) -> Column:
     parts = [classes[name].alias(name) for name in answers]
     if with_score:
         parts += [F.col("subtest_id"), _score_band().alias("band")]
-    return F.to_json(F.struct(*parts), {"ignoreNullFields": "true"}) if parts else F.lit("{}")
+    text = F.to_json(F.struct(*parts), {"ignoreNullFields": "true"}) if parts else F.lit("{}")
+    return F.xxhash64(text)
 
 
 def _donors(complete: DataFrame) -> DataFrame:
     """How often each set of answers occurs in every pool that an incomplete result can ask for."""
     given = [subset for size in range(len(ANSWERS)) for subset in combinations(ANSWERS, size)]
-    pools = [_pool_name(answers, with_score) for answers in given for with_score in (True, False)]
+    pools = [_pool_id(answers, with_score) for answers in given for with_score in (True, False)]
     band_start = (_score_band() * float(SCORE_BAND)).alias("raw_score")
     return (
         complete.groupBy(*ANSWERS, "subtest_id", band_start)
@@ -166,18 +178,18 @@ def _donors(complete: DataFrame) -> DataFrame:
     )
 
 
-def _with_pool(incomplete: DataFrame, donors: DataFrame) -> DataFrame:
-    """Give each result the narrowest pool with donors: the score goes first, then the answers."""
-    stocked = materialize(donors.select(F.col("pool").alias("wanted"), "pool").distinct())
-    chosen = incomplete.withColumn("fallback", _pool_name((), with_score=False))
-    for with_score in (False, True):
-        asking = chosen.withColumn("wanted", _pool_name(ANSWERS, with_score))
-        chosen = (
-            lookup_join(asking, stocked, ["wanted"], "left")
-            .withColumn("fallback", F.coalesce("pool", "fallback"))
-            .drop("wanted", "pool")
-        )
-    return chosen.withColumnRenamed("fallback", "pool")
+def _with_pool(respondents: DataFrame, donors: DataFrame) -> DataFrame:
+    """Add the narrowest ``pool`` with donors, and its size. The score is given up first."""
+    sizes = store(donors.groupBy("pool").agg(F.sum("n").alias("pool_size")))
+    narrowest_first = [_pool_id(ANSWERS, True), _pool_id(ANSWERS, False), _pool_id((), False)]
+    stocked = []
+    for i, pool_id in enumerate(narrowest_first):
+        pool, size = f"pool_{i}", f"size_{i}"
+        lookup = sizes.rename({"pool": pool, "pool_size": size})
+        respondents = lookup_join(respondents.withColumn(pool, pool_id), lookup, [pool], "left")
+        option = F.struct(F.col(pool).alias("pool"), F.col(size).alias("pool_size"))
+        stocked.append(F.when(F.col(size).isNotNull(), option))
+    return respondents.withColumn("chosen", F.coalesce(*stocked)).select(*_RESPONDENT, "chosen.*")
 
 
 def _describe(parts: list[Row]) -> dict[str, tuple[float | None, float]]:
@@ -192,7 +204,7 @@ def _describe(parts: list[Row]) -> dict[str, tuple[float | None, float]]:
     return {"cohort_size": size, "mean_score": (mean, squares / max(n - 1, 1) / n)}
 
 
-def _pool(estimates: list[tuple[float | None, float]]) -> tuple:
+def _combine(estimates: list[tuple[float | None, float]]) -> tuple:
     """Rubin's rules, over the imputations in which the estimand exists."""
     defined = [(value, variance) for value, variance in estimates if value is not None]
     m = len(defined)

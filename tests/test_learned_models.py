@@ -15,7 +15,7 @@ from cohortmill.models.dropout import (
     sitting_openings,
 )
 from cohortmill.models.growth import growth_curves
-from cohortmill.models.imputation import estimate_cohort
+from cohortmill.models.imputation import estimate_cohort, fill_answers
 from cohortmill.models.index_model import IndexModel, impute_index
 from cohortmill.scores.catalogue import load_results_and_catalogue, sitting_scores
 from tests.building import Result, results
@@ -127,6 +127,13 @@ def test_profiles_are_compact_and_numbered_by_size(spark, request, tables, tmp_p
     assert_same_rows(nearest, expected)
 
 
+def test_profiles_hardly_depend_on_the_seed(spark, medium_tables):
+    export, catalogue = load_results_and_catalogue(spark, medium_tables)
+    fits = [cluster_profiles(export, catalogue, seed=seed) for seed in range(3)]
+    costs = [members.agg(F.sum("sq_distance")).first()[0] for members, _ in fits]
+    assert max(costs) < 1.01 * min(costs)
+
+
 def test_two_kinds_of_sitting_fill_two_profiles(spark, catalogue):
     rows = [
         Result(sitting_id=sitting, subtest_id=subtest, raw_score=400.0 if sitting else 300.0)
@@ -171,6 +178,30 @@ def test_imputation_recovers_a_cohort_whose_answers_were_hidden(spark, tmp_path,
             assert getattr(hidden[row.result_id], answer) in (None, row[answer])
 
 
+def test_a_sitting_is_filled_alike_from_the_narrowest_pool_that_has_donors(spark):
+    donors = [Result(age=float(age)) for age in range(20, 60)] + [Result(age=90.0, gender="m")]
+    woman = [Result(age=None, sitting_id=2, subtest_id=subtest) for subtest in (1, 2, 3)]
+    man_with_a_rare_score = Result(age=None, gender="m", sitting_id=3, raw_score=5.0)
+    unlike_any_donor = Result(age=None, gender="x", sitting_id=4)
+    export = results(spark, [*donors, *woman, man_with_a_rare_score, unlike_any_donor])
+    ages = fill_answers(export).toPandas().groupby(["sitting_id", "imputation_no"]).age
+
+    assert ages.nunique().tolist() == [1] * 30
+    assert ages.first()[2].nunique() > 1 and ages.first()[2].max() < 60
+    assert set(ages.first()[3]) == {90.0}
+
+
+def test_trends_stay_ranked_where_noise_could_explain_their_spread(spark):
+    rows = [
+        Result(user_id, grand_index=index, sitting_id=day, taken_at=NOVEMBER + timedelta(days=day))
+        for user_id in range(20)
+        for day, index in enumerate([100.0, 100.0 + 9 * (-1) ** user_id, 100.0 + user_id / 10])
+    ]
+    curves = growth_curves(results(spark, rows))[0].orderBy("trend").collect()
+    assert [row.user_id for row in curves] == list(range(20))
+    assert all(0 < row.reliability < 0.2 and not row.declining for row in curves)
+
+
 def test_growth_curves_separate_practice_from_trend_and_shrink_noise(spark):
     rng = np.random.default_rng(0)
     trends, rows = rng.normal(-1, 6, 1500), []
