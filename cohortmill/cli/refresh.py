@@ -40,6 +40,14 @@ def register(commands: Commands) -> None:
         extract.add_argument(name)
     for reader in (refresh, extract):
         reader.add_argument("--schema", help="the results' types as DDL; saves inferring them")
+        reader.add_argument(
+            "--csv-option",
+            action="append",
+            nargs=2,
+            default=[],
+            metavar=("NAME", "VALUE"),
+            help="an option of Spark's CSV reader for the results, such as: nanValue nan",
+        )
 
     commands.add_on_table("publish", _publish).add_argument("folder")
 
@@ -47,7 +55,7 @@ def register(commands: Commands) -> None:
 def _refresh(arguments: Namespace) -> None:
     """Extract the cohort and publish it."""
     config = _config(arguments)
-    results = CsvSource(config.results_file, arguments.schema)
+    results = _results(config.results_file, arguments)
     config = replace(config, results_file=results, min_percent=arguments.min_percent)
     print_json(run_refresh(session(), config).summary())
 
@@ -59,7 +67,7 @@ def _runs(arguments: Namespace) -> None:
 
 def _extract(arguments: Namespace) -> None:
     """Write the decoded cohort of a CSV export to a Parquet folder."""
-    spark, results = session(), CsvSource(arguments.results_file, arguments.schema)
+    spark, results = session(), _results(arguments.results_file, arguments)
     with sole_access(spark, arguments.output):
         print_json(asdict(run_extract(spark, results, arguments.degrees_file, arguments.output)))
 
@@ -72,6 +80,10 @@ def _publish(arguments: Namespace) -> None:
     print_json({**vars(report), "sample": [row.asDict() for row in report.sample]})
 
 
+def _results(path: str, arguments: Namespace) -> CsvSource:
+    return CsvSource(path, arguments.schema, dict(arguments.csv_option))
+
+
 def _config(arguments: Namespace) -> RefreshConfig:
     given = {name: value for name in _LOCATIONS if (value := getattr(arguments, name))}
     return RefreshConfig.for_environment(arguments.environment, arguments.base, **given)

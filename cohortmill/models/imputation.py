@@ -181,15 +181,20 @@ def _donors(complete: DataFrame) -> DataFrame:
 def _with_pool(respondents: DataFrame, donors: DataFrame) -> DataFrame:
     """Add the narrowest ``pool`` with donors, and its size. The score is given up first."""
     sizes = store(donors.groupBy("pool").agg(F.sum("n").alias("pool_size")))
-    narrowest_first = [_pool_id(ANSWERS, True), _pool_id(ANSWERS, False), _pool_id((), False)]
+    narrowest_first = {
+        "alike_in_score": _pool_id(ANSWERS, with_score=True),
+        "alike": _pool_id(ANSWERS, with_score=False),
+        "anybody": _pool_id((), with_score=False),
+    }
+    joined = asking = respondents.withColumns(narrowest_first)
     stocked = []
-    for i, pool_id in enumerate(narrowest_first):
-        pool, size = f"pool_{i}", f"size_{i}"
+    for pool in narrowest_first:
+        size = f"{pool}_size"
         lookup = sizes.rename({"pool": pool, "pool_size": size})
-        respondents = lookup_join(respondents.withColumn(pool, pool_id), lookup, [pool], "left")
+        joined = lookup_join(joined, lookup, [pool], "left", keys_from=asking)
         option = F.struct(F.col(pool).alias("pool"), F.col(size).alias("pool_size"))
         stocked.append(F.when(F.col(size).isNotNull(), option))
-    return respondents.withColumn("chosen", F.coalesce(*stocked)).select(*_RESPONDENT, "chosen.*")
+    return joined.withColumn("chosen", F.coalesce(*stocked)).select(*_RESPONDENT, "chosen.*")
 
 
 def _describe(parts: list[Row]) -> dict[str, tuple[float | None, float]]:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortmill.functions.logic import all_of
@@ -10,7 +10,7 @@ from cohortmill.functions.names import quoted
 from cohortmill.operators.sizing import SizedTable, measure, store
 from cohortmill.session import broadcast_bytes, parallelism
 
-MAX_SALTS = 256
+# Keys rarer than one in this many are left to the skew handling of adaptive execution.
 MAX_HOT_KEYS = 2_000
 
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
@@ -24,13 +24,16 @@ def lookup_join(
     how: str = "inner",
     *,
     nulls_match: bool = False,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Equi-join ``rows`` with a stored ``lookup`` that has few rows per key.
 
     The lookup is measured unless its size is known. If it is small it is broadcast and ``rows`` is
     not shuffled at all. Otherwise both sides are shuffled, and the keys that hold a large share of
-    ``rows`` are salted over many tasks. The keys come first in the result, then the other columns
-    of ``rows``, then those of ``lookup``.
+    ``rows`` are salted over many tasks. Finding them takes a pass over ``rows``, or over
+    ``keys_from`` if a cheaper table has the same keys.
+
+    The keys come first in the result, then the other columns of ``rows``, then those of ``lookup``.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"how must be one of {_JOIN_TYPES}, not {how!r}")
@@ -40,8 +43,10 @@ def lookup_join(
         return _equi_join(rows, F.broadcast(lookup.df), on, how, nulls_match)
     if rows.isStreaming:
         return _equi_join(rows, lookup.df.hint("merge"), on, how, nulls_match)
-    rows, copies = _salt_hot_keys(rows, lookup.df, on)
-    return _equi_join(rows, copies.hint("merge"), [*on, _SALT], how, nulls_match).drop(_SALT)
+    own_salt, every_salt = _salts((rows if keys_from is None else keys_from).select(*on))
+    salted = rows.withColumn(_SALT, own_salt)
+    copies = lookup.df.withColumn(_SALT, F.explode(every_salt))
+    return _equi_join(salted, copies.hint("merge"), [*on, _SALT], how, nulls_match).drop(_SALT)
 
 
 def summary_join(
@@ -67,24 +72,18 @@ def join_summaries(left: DataFrame, right: DataFrame, group: Sequence[str]) -> D
     return _equi_join(left, right, group, "inner", nulls_match=True)
 
 
-def _salt_hot_keys(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """Spread the rows of frequent keys over salts, and copy their lookup rows to every salt.
+def _salts(keys: DataFrame) -> tuple[Column, Column]:
+    """The salt of a row, and all salts of a lookup row. Only frequent keys get more than one.
 
-    The salt is the input partition's number: it separates even identical rows, and a task that
-    is run again after a failure gives its rows the same salt.
+    A row's salt is its input partition's number: that separates even identical rows, and a task
+    that is run again after a failure gives its rows the same salt.
     """
-    tasks = parallelism(rows.sparkSession)
-    salts = min(tasks, MAX_SALTS)
-    keys = rows.select(*on).schema
-    key_hash = F.xxhash64(*(F.col(key.name).try_cast(key.dataType) for key in keys))
+    tasks = parallelism(keys.sparkSession)
+    key_hash = F.xxhash64(*(F.col(key.name).try_cast(key.dataType) for key in keys.schema))
     share = 1 / min(2 * tasks, MAX_HOT_KEYS)
-    frequent = rows.select(key_hash.alias("key")).freqItems(["key"], share).first()[0]
-    is_hot = key_hash.isin(frequent)
-    own_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    return rows.withColumn(_SALT, own_salt), lookup.withColumn(_SALT, F.explode(every_salt))
+    frequent = keys.select(key_hash.alias("key")).freqItems(["key"], share).first()[0]
+    salts = F.when(key_hash.isin(frequent), tasks).otherwise(1)
+    return F.spark_partition_id() % salts, F.sequence(F.lit(0), salts - 1)
 
 
 def _equi_join(

@@ -115,10 +115,11 @@ def _centred_scores(sittings: DataFrame, subtests: Sequence[Subtest]) -> DataFra
 def _sums_of_products(
     sittings: DataFrame, centred: SizedTable, subtests: Sequence[Subtest]
 ) -> DataFrame:
+    joined = sittings
     for subtest in subtests:
         own = centred.where(F.col("subtest_id") == subtest.subtest_id).select("value", "among")
         own = own.rename({"value": subtest.column, "among": f"{subtest.column}_among"})
-        sittings = lookup_join(sittings, own, [subtest.column], "left")
+        joined = lookup_join(joined, own, [subtest.column], "left", keys_from=sittings)
 
     def cell(a: Subtest, b: Subtest) -> Column:
         id_a, id_b = (F.lit(subtest.subtest_id).cast("long") for subtest in (a, b))
@@ -127,7 +128,7 @@ def _sums_of_products(
         return F.struct(id_a.alias("subtest_a"), id_b.alias("subtest_b"), *products)
 
     cells = F.array(*(cell(a, b) for a, b in combinations(subtests, 2)))
-    return sittings.agg(cells.alias("cells")).select(F.inline("cells"))
+    return joined.agg(cells.alias("cells")).select(F.inline("cells"))
 
 
 def _sums_of_squares(centred: DataFrame) -> DataFrame:

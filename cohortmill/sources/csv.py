@@ -42,8 +42,9 @@ def read_csv(spark: SparkSession, source: CsvSource | str) -> DataFrame:
     columns it does not list are carried as text. A declared column that the header lacks, or a
     file whose header differs from the others', is an error.
 
-    Empty fields are null, short lines are padded with nulls and surplus fields are dropped. ``NA``
-    is text, since it is a country code. Timestamps without a zone stay without one.
+    Empty fields are null, and so are values that do not fit their declared type. Short lines are
+    padded with nulls and surplus fields are dropped. ``NA`` is text, since it is a country code.
+    Timestamps without a zone stay without one.
     """
     if isinstance(source, str):
         source = CsvSource(source)

@@ -68,6 +68,14 @@ def test_each_stage_runs_on_its_own(run, config, target):
     assert (report["row_count"], len(report["sample"])) == (12, 10)
 
 
+def test_reader_options_reach_the_results(run, tables):
+    (tables / "results.csv").write_text(f"{HEADER}\n1,nan,f,7,US,350,100\n")
+    extract = ["extract", tables / "results.csv", tables / "degrees.csv", tables / "out"]
+    extract += ["--schema", "age double"]
+    assert run(*extract)["joined_rows"] == 0
+    assert run(*extract, "--csv-option", "nanValue", "nan")["joined_rows"] == 1
+
+
 def test_merging_compacting_and_purging(run, spark, tables, target):
     other = replace(target, table="other")
     catalog.replace_table(spark.read.parquet(str(tables / "battery.parquet")), target)
