@@ -6,10 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortmill.cohorts.definition import DOCUMENTED_COLUMNS
+from cohortmill.cohorts.definition import DOCUMENTED_COLUMNS, MAIN_STUDY, select_cohort
 from cohortmill.functions.csv_fields import has_bad_quotes, parse_field, split_fields
-from cohortmill.functions.logic import any_of
+from cohortmill.functions.logic import all_of, any_of
 from cohortmill.landing.headers import file_headers, header_names
+from cohortmill.operators.filters import Criteria, Equals
 from cohortmill.operators.joins import lookup_join
 from cohortmill.sources import storage
 from cohortmill.sources.parquet import write_parquet, write_partitioned
@@ -44,8 +45,24 @@ def load_leniently(lines: DataFrame) -> DataFrame:
     Nothing that a header names is lost. The commonest undocumented names become text columns, and
     the fields under any other name, repeated or odd ones included, are kept in ``other_fields``.
     """
-    bound, typed_columns = _bind_to_headers(lines)
-    return bound.where(F.col("line_text") != "").select(*typed_columns)
+    bound, typed_columns = _bind_to_headers(lines, F.col("line_text") != "")
+    return bound.select(*typed_columns)
+
+
+def load_cohort(lines: DataFrame, criteria: Criteria = MAIN_STUDY) -> DataFrame:
+    """The rows of :func:`load_leniently` that meet the criteria.
+
+    A line in which a required text occurs nowhere is dropped before it is split or shuffled.
+    """
+    line = F.col("line_text")
+    mentions = [
+        line.contains(piece)
+        for criterion in criteria
+        if isinstance(criterion, Equals) and DOCUMENTED_COLUMNS.get(criterion.column) == "string"
+        for piece in criterion.value.split('"')
+    ]
+    bound, typed_columns = _bind_to_headers(lines, line != "", *mentions)
+    return select_cohort(bound.select(*typed_columns), criteria)
 
 
 def load_strictly(lines: DataFrame, output: str) -> StrictLoad:
@@ -81,8 +98,8 @@ def _count_by_file(lines: DataFrame, quarantined: DataFrame) -> DataFrame:
     return both.select("file_path", accepted, "rejected")
 
 
-def _bind_to_headers(lines: DataFrame) -> tuple[DataFrame, list[Column]]:
-    """The lines after a header, split and beside their file's layout; and their typed columns."""
+def _bind_to_headers(lines: DataFrame, *wanted: Column) -> tuple[DataFrame, list[Column]]:
+    """The wanted data lines, split and beside their file's layout; and their typed columns."""
     headers = materialize(file_headers(lines).withColumn("names", header_names()))
     types = {**DOCUMENTED_COLUMNS, **dict.fromkeys(_commonest_extra_names(headers), "string")}
     positions = [(F.array_position("names", name) - 1).cast("int") for name in types]
@@ -90,7 +107,7 @@ def _bind_to_headers(lines: DataFrame) -> tuple[DataFrame, list[Column]]:
         "unbound", F.array_except(F.sequence(F.lit(0), F.size("names") - 1), "positions")
     )
     # Splitting before the join keeps a later filter from splitting each line once per condition.
-    split = lines.withColumn("fields", split_fields(F.col("line_text")))
+    split = lines.where(all_of(wanted)).withColumn("fields", split_fields(F.col("line_text")))
     bound = lookup_join(split, layouts, ["file_path"]).where(F.col("line_no") > F.col("header_no"))
 
     def other_field(position: Column) -> Column:

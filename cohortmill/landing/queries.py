@@ -6,7 +6,7 @@ goes to ``output_dir``, or to a new folder in the shared workspace.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortmill.cohorts.definition import DOCUMENTED_COLUMNS, decoded_cohort
+from cohortmill.cohorts.definition import DOCUMENTED_COLUMNS, decode
 from cohortmill.landing import deliveries, headers, loading
 from cohortmill.sources.parquet import load_table, load_tables, write_parquet
 from cohortmill.sources.workspace import output_folder
@@ -26,7 +26,7 @@ def raw_files_cohort_etl(
 ) -> DataFrame:
     """The decoded cohort from the landed files, each row with the file and line it came from."""
     lines, degrees = load_tables(spark, tables_dir, "battery_lines", "degrees")
-    cohort = decoded_cohort(loading.load_leniently(lines), degrees)
+    cohort = decode(loading.load_cohort(lines), degrees)
     stored = write_parquet(cohort, output_folder(spark, "landed-cohort", output_dir))
     documented = [name for name in stored.columns if name in DOCUMENTED_COLUMNS]
     return stored.select(*documented, "degree_description", "file_path", "line_no")

@@ -10,8 +10,6 @@ the pools, so that the pooled error includes the uncertainty of the model itself
 Bayesian bootstrap of Rubin and Schenker, 1986). Answers are assumed to be missing at random.
 """
 
-import math
-import statistics
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -22,6 +20,7 @@ from cohortmill.cohorts.definition import MAIN_STUDY
 from cohortmill.functions.draws import uniform
 from cohortmill.functions.logic import all_of
 from cohortmill.functions.numbers import finite
+from cohortmill.models.pooling import Estimate, combine
 from cohortmill.operators.bounded import collect_bounded, local_table
 from cohortmill.operators.filters import Criteria, keep_rows
 from cohortmill.operators.joins import lookup_join, summary_join
@@ -83,13 +82,13 @@ def estimate_cohort(
         )
     )
     parts = collect_bounded(moments, imputations + 1, "imputations")
-    completed = [
-        _describe([part for part in parts if part.imputation_no in (0, number)])
+    unfilled, *completed = (
+        [part for part in parts if part.imputation_no in (0, number)]
         for number in range(imputations + 1)
-    ]
+    )
     pooled = [
-        (estimand, completed[0][estimand][0], *_combine([c[estimand] for c in completed[1:]]))
-        for estimand in ("cohort_size", "mean_score")
+        (name, estimate(unfilled).value, *combine([estimate(cohort) for cohort in completed]))
+        for name, estimate in {"cohort_size": _cohort_size, "mean_score": _mean_score}.items()
     ]
     return ImputedEstimates(local_table(results.sparkSession, pooled, _POOLED), filled)
 
@@ -197,40 +196,15 @@ def _with_pool(respondents: DataFrame, donors: DataFrame) -> DataFrame:
     return joined.withColumn("chosen", F.coalesce(*stocked)).select(*_RESPONDENT, "chosen.*")
 
 
-def _describe(parts: list[Row]) -> dict[str, tuple[float | None, float]]:
-    """Each estimand of one completed cohort, with its sampling variance."""
-    size = (float(sum(part.rows for part in parts)), 0.0)
+def _cohort_size(parts: list[Row]) -> Estimate:
+    return Estimate(float(sum(part.rows for part in parts)))
+
+
+def _mean_score(parts: list[Row]) -> Estimate:
     scored = [part for part in parts if part.n]
     n = sum(part.n for part in scored)
     if n == 0:
-        return {"cohort_size": size, "mean_score": (None, 0.0)}
+        return Estimate(None)
     mean = sum(part.n * part.mean for part in scored) / n
     squares = sum(part.n * (part.variance + (part.mean - mean) ** 2) for part in scored)
-    return {"cohort_size": size, "mean_score": (mean, squares / max(n - 1, 1) / n)}
-
-
-def _combine(estimates: list[tuple[float | None, float]]) -> tuple:
-    """Rubin's rules, over the imputations in which the estimand exists."""
-    defined = [(value, variance) for value, variance in estimates if value is not None]
-    m = len(defined)
-    if m < 2:
-        return (None,) * 6 + (m,)
-    values, variances = zip(*defined)
-    estimate, within = statistics.fmean(values), statistics.fmean(variances)
-    between = statistics.variance(values)
-    from_gaps = (1 + 1 / m) * between
-    error = math.sqrt(within + from_gaps)
-    freedom = (m - 1) * (1 + within / from_gaps) ** 2 if from_gaps else math.inf
-    margin = _t_quantile(0.975, freedom) * error
-    return estimate, error, estimate - margin, estimate + margin, within, between, m
-
-
-def _t_quantile(share: float, freedom: float) -> float:
-    """A quantile of Student's t, by the series in Abramowitz and Stegun, 26.7.5."""
-    z = statistics.NormalDist().inv_cdf(share)
-    corrections = [
-        (z**3 + z) / 4,
-        (5 * z**5 + 16 * z**3 + 3 * z) / 96,
-        (3 * z**7 + 19 * z**5 + 17 * z**3 - 15 * z) / 384,
-    ]
-    return z + sum(term / freedom**power for power, term in enumerate(corrections, 1))
+    return Estimate(mean, squares / max(n - 1, 1) / n)

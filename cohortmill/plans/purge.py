@@ -39,8 +39,8 @@ def purge_withdrawn(withdrawals: DataFrame, tables: Mapping[str, TableTarget]) -
     back still finds one of their rows.
     """
     for target in tables.values():
-        if target.provider != "parquet":
-            raise ValueError(f"the history of {target.name} must be erased in {target.provider}")
+        if catalog.current_version(withdrawals.sparkSession, target) is None:
+            raise LookupError(f"{target.folder} has no history by which to find all its copies")
     withdrawn = withdrawn_participants(withdrawals)
     receipts = withdrawn.df
     for label, target in tables.items():

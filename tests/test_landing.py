@@ -10,6 +10,7 @@ from cohortmill.functions.csv_fields import has_bad_quotes, parse_field, split_f
 from cohortmill.landing import deliveries, loading, queries
 from cohortmill.landing.lines import read_lines
 from cohortmill.operators.bounded import local_table
+from cohortmill.operators.filters import Equals
 from cohortmill.session import temporary_settings
 from tests.building import DEGREES, HEADER, INF, NAN, lines, table, write_tables
 from tests.comparing import assert_same_rows
@@ -83,6 +84,13 @@ def test_the_cohort_folder_keeps_a_column_named_description(spark, tmp_path):
     assert_same_rows(stored.select("description", "degree_description"), [("own text", "Doctor")])
 
 
+def test_skipping_lines_early_loses_no_value_that_is_written_differently(spark):
+    files = {"a": ["country,age", '"U""S",4.5e1', 'U"S,45', "US,45", '"U""S",46']}
+    criteria = [Equals("country", 'U"S'), Equals("age", "45.0")]
+    cohort = loading.load_cohort(landed(spark, files), criteria)
+    assert_same_rows(cohort.select("line_no"), [(1,), (2,)])
+
+
 def test_each_line_is_either_loaded_or_quarantined(spark, tmp_path):
     body = ["1, 45 ", ",", "", "user_id,age", '1,"45', "1", "1.0,45", "1, "]
     files = {"a": ["user_id,age", *body], "bare": ["user_id"]}

@@ -17,6 +17,7 @@ from cohortmill.models.dropout import (
 from cohortmill.models.growth import growth_curves
 from cohortmill.models.imputation import estimate_cohort, fill_answers
 from cohortmill.models.index_model import IndexModel, impute_index
+from cohortmill.models.pooling import Estimate, Pooled, combine
 from cohortmill.scores.catalogue import load_results_and_catalogue, sitting_scores
 from tests.building import Result, results
 from tests.comparing import assert_same_rows
@@ -178,6 +179,14 @@ def test_imputation_recovers_a_cohort_whose_answers_were_hidden(spark, tmp_path,
             assert getattr(hidden[row.result_id], answer) in (None, row[answer])
 
 
+def test_pooling_widens_the_interval_by_students_t():
+    pooled = combine([Estimate(float(value)) for value in range(10)] + [Estimate(None)])
+    assert (pooled.estimate, pooled.n_imputations) == (4.5, 10)
+    assert pooled.std_error**2 == pytest.approx(1.1 * np.var(range(10), ddof=1))
+    assert (pooled.ci_high - 4.5) / pooled.std_error == pytest.approx(2.262, abs=0.001)
+    assert combine([Estimate(1.0), Estimate(None)]) == Pooled(n_imputations=1)
+
+
 def test_a_sitting_is_filled_alike_from_the_narrowest_pool_that_has_donors(spark):
     donors = [Result(age=float(age)) for age in range(20, 60)] + [Result(age=90.0, gender="m")]
     woman = [Result(age=None, sitting_id=2, subtest_id=subtest) for subtest in (1, 2, 3)]

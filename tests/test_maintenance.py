@@ -1,6 +1,6 @@
 """Keeping stored tables current: the gate, incremental loads, rebuilds, corrections and erasure."""
 
-from dataclasses import astuple
+from dataclasses import astuple, replace
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -184,3 +184,11 @@ def test_a_purge_leaves_no_trace_in_any_file_and_keeps_everybody_else(spark, tar
     assert_same_rows(catalog.read_version(spark, target, 1), export(2).drop("remark"))
     for file in files_below(target.warehouse):
         assert 1 not in pq.read_table(file)["user_id"].to_pylist()
+
+
+def test_a_purge_changes_nothing_if_one_of_its_tables_is_unknown(spark, target):
+    catalog.replace_table(results(spark, [Result()]), target)
+    tables = {"results": target, "other": replace(target, table="misspelled")}
+    with pytest.raises(LookupError, match="misspelled"):
+        purge_withdrawn(table(spark, "withdrawals", [(1, NOON)]), tables)
+    assert spark.table(target.name).count() == 1
