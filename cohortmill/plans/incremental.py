@@ -34,6 +34,9 @@ class IncrementalTable:
 
     A load exists for readers only once it is recorded. One that stopped before that is simply run
     again: it gets the same number and replaces its own unrecorded files, so nothing is doubled.
+
+    Progress is a time, so results must reach the export in order of ``received_at``. Where they
+    may not quite, give each load a ``received_before`` that lies safely in the past.
     """
 
     spark: SparkSession
