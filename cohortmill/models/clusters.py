@@ -10,7 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from cohortmill.functions.logic import sum_of
+from cohortmill.functions.names import quoted
 from cohortmill.models.store import load_fields
 from cohortmill.operators.bounded import collect_bounded
 from cohortmill.operators.scaling import Scale, fit_scales
@@ -121,8 +121,12 @@ def _groups_by_size(grouped: DataFrame, scales: list[Scale], clusters: int) -> l
 
 
 def _distance(scales: list[Scale], centre: list[float], cluster_no: int) -> Column:
-    squares = sum_of(F.pow(scale.z() - middle, 2) for scale, middle in zip(scales, centre))
-    sq_distance = squares.cast("double").alias("sq_distance")
+    # As SQL text the sum reaches the JVM in one call; it is built anew in every iteration.
+    squares = [
+        f"pow(({quoted(scale.column)} - {scale.mean}D) / {scale.deviation}D - {middle}D, 2)"
+        for scale, middle in zip(scales, centre)
+    ]
+    sq_distance = F.expr(" + ".join(["0D", *squares])).alias("sq_distance")
     return F.struct(sq_distance, F.lit(cluster_no).alias("cluster_no"))
 
 
