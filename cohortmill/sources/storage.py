@@ -55,6 +55,11 @@ def write_json(spark: SparkSession, path: str, content: Any) -> None:
     A name that ends in ``.gz`` makes it a gzip file.
     """
     text = json.dumps(content, indent=1).encode()
+    write_bytes(spark, path, gzip.compress(text) if path.endswith(GZIP_SUFFIX) else text)
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that readers see whole or not at all. Never replaces a file."""
     file_system, location = _resolve(spark, path)
     if file_system.exists(location):
         raise FileExistsError(path)
@@ -62,7 +67,7 @@ def write_json(spark: SparkSession, path: str, content: Any) -> None:
     _, draft = _resolve(spark, join(folder, f".draft-{uuid.uuid4().hex}"))
     stream = file_system.create(draft, False)
     try:
-        stream.write(gzip.compress(text) if path.endswith(GZIP_SUFFIX) else text)
+        stream.write(content)
     finally:
         stream.close()
     if not file_system.rename(draft, location):
