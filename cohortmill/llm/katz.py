@@ -64,6 +64,8 @@ class KatzModel:
     @property
     def unknown_words(self) -> int:
         """How many unknown words share the mass that the known ones leave."""
+        if not self.n_tokens:
+            return 1
         return math.ceil(2 * (self.freed_from_words or 1) / (1 - self.discounts[0][1]))
 
 
