@@ -203,9 +203,9 @@ def _target(url: str | None) -> str:
 def _stored_records(batches: Batches) -> Iterator[Record]:
     """Each record as it lies in this task's files."""
     for name, raw in files.open_files(batches):
-        stream = gzip.GzipFile(fileobj=raw) if name.endswith(".gz") else raw
+        stream = gzip.GzipFile(fileobj=raw) if name.endswith(".gz") else io.BufferedReader(raw)
         try:
-            for fields, block in warc_format.parse_records(io.BufferedReader(stream, 2**16)):
+            for fields, block in warc_format.parse_records(stream):
                 number = whole_number(fields.get("warc-segment-number"))
                 own_id = fields.get("warc-record-id")
                 yield {
