@@ -3,7 +3,7 @@
 import logging
 from dataclasses import dataclass, field
 
-from pyspark.sql import Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from cohortmill.cohorts.definition import VALIDATION_COLUMNS
 from cohortmill.operators.inspection import preview, row_count
@@ -39,11 +39,18 @@ def run_publish(
     """Create or replace a table with the rows and schema of a Parquet folder, then validate it.
 
     The folder stays available to SQL as the view ``<table>_processed``. The table gets its own
-    copy of the rows, so it remains readable while the next extract overwrites the folder.
+    copy of the rows, so it remains readable while the next extract overwrites the folder. That
+    copy is counted before any reader sees it, and once more by the table's name.
     """
     processed = register_view(read_parquet(spark, folder), f"{target.table}_processed")
     read = Tally()
-    replace_table(read.watch(processed), target, *audits)
+
+    def holds_every_row(staged: DataFrame) -> None:
+        if (stored := staged.count()) != read.rows:
+            raise ValidationError(f"{target.name} would have {stored} rows, {folder} {read.rows}")
+
+    own_audits = [holds_every_row] if target.provider == "parquet" else []
+    replace_table(read.watch(processed), target, *own_audits, *audits)
 
     table = read_table(spark, target)
     shown = [name for name in VALIDATION_COLUMNS if name in table.columns] or table.columns

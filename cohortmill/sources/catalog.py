@@ -6,12 +6,15 @@ is pointed at that folder only once it is complete. Earlier folders stay as read
 
     <warehouse>/<database>/<table>/data/<id>/    the Parquet files of one publication
     <warehouse>/<database>/<table>/history/      one record per publication or rollback
+
+The history record is written last and alone decides whether a publication happened. The name
+follows the history: at once after an error, and at the next read after a process was killed.
 """
 
 import re
-import uuid
-from collections.abc import Callable, Mapping
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -97,30 +100,21 @@ def ensure_database(spark: SparkSession, target: TableTarget) -> None:
 
 
 def read_table(spark: SparkSession, target: TableTarget) -> DataFrame:
-    """Read the table by its qualified name.
-
-    A catalog that does not outlive its session learns the name again from the table's history.
-    """
-    if not spark.catalog.tableExists(target.name):
-        version = current_version(spark, target)
-        if version is not None:
-            _point_name_at(spark, target, version)
+    """Read the last complete publication by the table's qualified name, whoever made it."""
+    _follow_history(spark, target)
     return spark.table(target.name)
 
 
 def read_current(spark: SparkSession, target: TableTarget) -> DataFrame:
-    """Read the table's latest state, as a job must that derives the next one from it.
-
-    The name can lag behind the history: after a run was stopped between updating the two, or in a
-    session whose own catalog has not seen what another process published.
-    """
+    """Read the table's latest state from its own folder, leaving the catalog as it is."""
     version = current_version(spark, target)
     return version.read(spark, target) if version else spark.table(target.name)
 
 
 def is_published(spark: SparkSession, target: TableTarget) -> bool:
     """Whether there is a table to read under the target's name."""
-    return spark.catalog.tableExists(target.name) or current_version(spark, target) is not None
+    _follow_history(spark, target)
+    return spark.catalog.tableExists(target.name)
 
 
 def replace_table(df: DataFrame, target: TableTarget, *audits: Audit) -> None:
@@ -135,15 +129,13 @@ def replace_table(df: DataFrame, target: TableTarget, *audits: Audit) -> None:
         return
     spark = df.sparkSession
     _refuse_managed_table(spark, target)
-    data_folder = f"data/{uuid.uuid4().hex}"
-    codec = target.properties.get(DATA_CODEC, COMPRESSION)
-    staged = write_parquet(df, storage.join(target.folder, data_folder), codec)
-    for audit in audits:
-        audit(staged)
-    latest = _history(spark, target).last()
-    number = latest["published"] + 1 if latest else 1
-    version = TableVersion(number, data_folder, staged.schema.jsonValue())
-    _make_current(spark, target, version, published=number)
+    with _staged(df, target) as (data_folder, staged):
+        for audit in audits:
+            audit(staged)
+        latest = _history(spark, target).last()
+        number = latest["published"] + 1 if latest else 1
+        version = TableVersion(number, data_folder, staged.schema.jsonValue())
+        _make_current(spark, target, version, published=number)
 
 
 def current_version(spark: SparkSession, target: TableTarget) -> TableVersion | None:
@@ -154,7 +146,8 @@ def current_version(spark: SparkSession, target: TableTarget) -> TableVersion |
 
 def list_versions(spark: SparkSession, target: TableTarget) -> list[TableVersion]:
     """Every published version, oldest first, whichever process published it."""
-    versions = [TableVersion(**entry["version"]) for entry in _history(spark, target).entries()]
+    entries = _history(spark, target).entries()
+    versions = [TableVersion(**entry.get("moved", entry["version"])) for entry in entries]
     return list({version.number: version for version in versions}.values())
 
 
@@ -166,11 +159,24 @@ def read_version(spark: SparkSession, target: TableTarget, number: int) -> DataF
 def roll_back(spark: SparkSession, target: TableTarget, number: int) -> None:
     """Point the table's name at an earlier version. No data is read, written or lost."""
     versions = list_versions(spark, target)
-    _make_current(spark, target, _find(versions, number, target), len(versions))
+    _make_current(spark, target, _find(versions, number, target), published=len(versions))
+
+
+def rewrite_version(df: DataFrame, target: TableTarget, version: TableVersion) -> None:
+    """Give a version other rows of the same schema, so that none of its old ones remain.
+
+    The rows go to a stand-in first, which serves as the version while its own folder is
+    overwritten. Wherever this is stopped, the version has either all old rows or all new ones.
+    """
+    spark = df.sparkSession
+    with _staged(df, target) as (stand_in, rows):
+        _record_move(spark, target, replace(version, data_folder=stand_in))
+        write_parquet(rows, version.folder(target), _codec(target))
+        _record_move(spark, target, version)
 
 
 def data_folders(spark: SparkSession, target: TableTarget) -> list[str]:
-    """Every folder that holds rows of the table, refused and abandoned publications included."""
+    """Every folder that holds rows of the table, those of killed publications included."""
     root = storage.join(target.folder, "data")
     return [storage.join(root, name) for name in sorted(storage.list_folder(spark, root))]
 
@@ -194,16 +200,72 @@ def _refuse_managed_table(spark: SparkSession, target: TableTarget) -> None:
         raise ValueError(f"{name} exists and is no external table; drop it or choose another name")
 
 
+def _codec(target: TableTarget) -> str:
+    return target.properties.get(DATA_CODEC, COMPRESSION)
+
+
+@contextmanager
+def _staged(df: DataFrame, target: TableTarget) -> Iterator[tuple[str, DataFrame]]:
+    """Write rows to a new folder of the table, which is removed unless the block records it."""
+    spark = df.sparkSession
+    name, remove = storage.make_unique_folder(spark, storage.join(target.folder, "data"))
+    data_folder = f"data/{name}"
+    try:
+        rows = write_parquet(df, storage.join(target.folder, data_folder), _codec(target))
+        yield data_folder, rows
+    finally:
+        latest = _history(spark, target).last()
+        if not latest or latest.get("moved", latest["version"])["data_folder"] != data_folder:
+            remove()
+
+
+def _record_move(spark: SparkSession, target: TableTarget, moved: TableVersion) -> None:
+    """Note that a version now lies in another folder. Which version is current does not change."""
+    latest = _history(spark, target).last()
+    current = TableVersion(**latest["version"])
+    current = moved if moved.number == current.number else current
+    _make_current(spark, target, current, published=latest["published"], moved=asdict(moved))
+
+
 def _make_current(
-    spark: SparkSession, target: TableTarget, version: TableVersion, published: int
+    spark: SparkSession, target: TableTarget, version: TableVersion, **details: Any
 ) -> None:
-    """Record first and rename second, so that a stop between the two loses nothing."""
-    _history(spark, target).append({"version": asdict(version), "published": published})
-    _point_name_at(spark, target, version)
+    """Move the name and then record it. Either way the name ends where the history says."""
+    try:
+        if _named_folder(spark, target) != version.data_folder:
+            _point_name_at(spark, target, version)
+        _history(spark, target).append({"version": asdict(version), **details})
+    finally:
+        _follow_history(spark, target)
+
+
+def _follow_history(spark: SparkSession, target: TableTarget) -> None:
+    """Make the name stand for the current version, or for nothing if none was ever completed."""
+    if target.provider != "parquet":
+        return
+    version, named = current_version(spark, target), _named_folder(spark, target)
+    if version is None:
+        if named and storage.exists(spark, storage.join(target.folder, "data")):
+            spark.sql(f"DROP TABLE {target.name}")
+    elif named == version.data_folder:
+        spark.catalog.refreshTable(target.name)
+    else:
+        _point_name_at(spark, target, version)
+
+
+def _named_folder(spark: SparkSession, target: TableTarget) -> str | None:
+    """The data folder that the catalog has for the table's name, if it has one."""
+    if not spark.catalog.tableExists(target.name):
+        return None
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {target.name}").collect()
+    location = {row.col_name: row.data_type for row in described}.get("Location", "")
+    found = re.search(r"data/[0-9a-f]{32}$", location)
+    return found[0] if found else None
 
 
 def _point_name_at(spark: SparkSession, target: TableTarget, version: TableVersion) -> None:
     """Move the catalog entry to the version's folder: in one step unless the schema changes."""
+    _refuse_managed_table(spark, target)
     location = _literal(storage.absolute(spark, version.folder(target)))
     schema = version.struct_type
     properties = {**target.properties, "cohortmill.version": str(version.number)}

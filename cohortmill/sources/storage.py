@@ -74,6 +74,14 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         raise FileExistsError(path)
 
 
+def make_unique_folder(spark: SparkSession, parent: str) -> tuple[str, Callable[[], None]]:
+    """Create a folder that nobody else uses. Returns its name, and a function that removes it."""
+    name = uuid.uuid4().hex
+    file_system, location = _resolve(spark, join(parent, name))
+    file_system.mkdirs(location)
+    return name, lambda: file_system.delete(location, True)
+
+
 def make_temporary_folder(spark: SparkSession, parent: str) -> tuple[str, Callable[[], None]]:
     """Create a uniquely named folder that is removed when the Spark application ends.
 

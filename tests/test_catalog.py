@@ -1,5 +1,7 @@
 """Publishing tables: replacement, properties, versions and failures."""
 
+import itertools
+from contextlib import suppress
 from dataclasses import replace
 from unittest.mock import MagicMock, call
 
@@ -9,9 +11,10 @@ from pyspark.sql import functions as F
 
 from cohortmill.cohorts.definition import VALIDATION_COLUMNS, decoded_cohort
 from cohortmill.plans import queries
-from cohortmill.plans.publish import run_publish
+from cohortmill.plans.publish import ValidationError, run_publish
 from cohortmill.plans.versions import describe_versions
 from cohortmill.sources import catalog
+from cohortmill.sources.journal import Journal
 from cohortmill.sources.parquet import write_parquet
 from tests.building import NOON, Result, results
 from tests.comparing import assert_same_rows
@@ -106,12 +109,68 @@ def test_a_catalog_that_forgot_the_table_learns_it_from_storage(spark, target):
     assert_same_rows(catalog.read_table(spark, target), [(0,)])
 
 
-def test_the_current_rows_are_found_although_the_name_lags_behind(spark, target, monkeypatch):
-    catalog.replace_table(spark.range(1), target)
-    monkeypatch.setattr(catalog, "_point_name_at", MagicMock(side_effect=InterruptedError))
-    with pytest.raises(InterruptedError):
-        catalog.replace_table(spark.range(2), target)
-    assert (spark.table(target.name).count(), catalog.read_current(spark, target).count()) == (1, 2)
+def replace_until_stopped(df, target, monkeypatch, stop_at, is_killed):
+    """Fail the so-manieth change to catalog or history; a killed process makes no later one."""
+    steps, sql = itertools.count(), df.sparkSession.sql
+
+    def stoppable(action):
+        def act(*arguments):
+            step = next(steps)
+            if step == stop_at or (is_killed and step > stop_at):
+                raise InterruptedError
+            return action(*arguments)
+
+        return act
+
+    def run(statement):
+        return (sql if statement.startswith("DESCRIBE") else stoppable(sql))(statement)
+
+    with monkeypatch.context() as patch, suppress(InterruptedError):
+        patch.setattr(df.sparkSession, "sql", run)
+        patch.setattr(Journal, "append", stoppable(Journal.append))
+        catalog.replace_table(df, target)
+        return False
+    return True
+
+
+@pytest.mark.parametrize("is_killed", [False, True], ids=["error", "killed"])
+@pytest.mark.parametrize("column", ["id", "renamed"])
+def test_a_stop_at_any_step_leaves_the_previous_rows(spark, target, monkeypatch, column, is_killed):
+    catalog.replace_table(spark.range(2), target)
+    new, stop_at = spark.range(3).toDF(column), 0
+    while replace_until_stopped(new, target, monkeypatch, stop_at, is_killed):
+        found = catalog.read_table(spark, target) if is_killed else spark.table(target.name)
+        assert (found.columns, found.count()) == (["id"], 2)
+        stop_at += 1
+    assert stop_at >= 3 and spark.table(target.name).count() == 3
+    assert len(catalog.data_folders(spark, target)) == 2
+
+
+def test_a_first_publication_that_is_killed_leaves_no_table(spark, target, monkeypatch):
+    assert replace_until_stopped(spark.range(3), target, monkeypatch, 3, is_killed=True)
+    assert not catalog.is_published(spark, target)
+
+
+@pytest.mark.parametrize("column", ["id", "renamed"])
+def test_a_reader_follows_a_publication_made_elsewhere(spark, target, monkeypatch, column):
+    reader = spark.newSession()
+    for count in (1, 2):
+        catalog.replace_table(spark.range(count), target)
+        assert catalog.read_table(reader, target).count() == count
+    with monkeypatch.context() as with_a_catalog_of_its_own:
+        with_a_catalog_of_its_own.setattr(catalog, "_point_name_at", MagicMock())
+        catalog.replace_table(spark.range(3).toDF(column), target)
+    found = catalog.read_table(reader, target)
+    assert (found.columns, found.count()) == ([column], 3)
+
+
+def test_a_copy_that_lost_rows_is_never_published(spark, tmp_path, target, monkeypatch):
+    catalog.replace_table(spark.range(2), target)
+    write_parquet(spark.range(5), str(tmp_path / "processed"))
+    monkeypatch.setattr(catalog, "write_parquet", lambda *given: write_parquet(*given).limit(4))
+    with pytest.raises(ValidationError):
+        run_publish(spark, str(tmp_path / "processed"), target)
+    assert spark.table(target.name).count() == 2
 
 
 def test_a_managed_table_of_the_same_name_keeps_its_files(spark, target):
