@@ -1,13 +1,14 @@
 """Append only what has newly arrived, instead of extracting the whole history every day."""
 
 import logging
-from dataclasses import asdict, dataclass, replace
-from datetime import datetime, timedelta
+from dataclasses import asdict, dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortmill.functions.times import moment
+from cohortmill.operators.columns import select_columns
 from cohortmill.sources import storage
 from cohortmill.sources.journal import Journal
 from cohortmill.sources.parquet import write_parquet
@@ -17,7 +18,10 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Load:
-    """One appended batch. Everything received before ``loaded_until`` is in the table after it."""
+    """One appended batch. Everything received before ``loaded_until`` is in the table after it.
+
+    ``took_undated`` says that some load so far had no bound, and took undated and later rows too.
+    """
 
     load_no: int
     rows: int
@@ -35,8 +39,9 @@ class IncrementalTable:
     A load exists for readers only once it is recorded. One that stopped before that is simply run
     again: it gets the same number and replaces its own unrecorded files, so nothing is doubled.
 
-    Progress is a time, so results must reach the export in order of ``received_at``. Where they
-    may not quite, give each load a ``received_before`` that lies safely in the past.
+    Progress moves only to a ``received_before`` that a caller gave, who thereby vouches that the
+    export is complete up to it. Beyond that time rows are compared with the loaded ones, so neither
+    ties nor wrong clocks lose any. A bound now and then keeps that comparison small.
     """
 
     spark: SparkSession
@@ -57,14 +62,22 @@ class IncrementalTable:
     def write_load(self, rows: DataFrame, received_before: datetime | None = None) -> Load | None:
         """The first half of :meth:`append`: write the next load's files without recording it."""
         last = self._last_load()
-        if received_before is None:
-            return self._write_rest(rows, last)
-        if last.loaded_until and received_before <= datetime.fromisoformat(last.loaded_until):
+        until, is_due = last.loaded_until, F.lit(True)
+        if until:
+            if received_before and received_before <= datetime.fromisoformat(until):
+                return None
+            is_due = F.col("received_at").isNull() | (F.col("received_at") >= moment(until))
+        if received_before:
+            until = received_before.isoformat()
+            is_due &= F.col("received_at") < moment(received_before)
+
+        due = rows.where(is_due)
+        if last.took_undated:
+            due = due.exceptAll(select_columns(self.read().where(is_due), due.columns))
+        count = write_parquet(due, self._load_folder(last.load_no + 1)).count()
+        if count == 0 and last.took_undated and not received_before:
             return None
-        due = self._received_since(rows, last).where(F.col("received_at") < moment(received_before))
-        written = write_parquet(due, self._load_folder(last.load_no + 1))
-        until = received_before.isoformat()
-        return replace(last, load_no=last.load_no + 1, rows=written.count(), loaded_until=until)
+        return Load(last.load_no + 1, count, until, last.took_undated or not received_before)
 
     def loads(self) -> list[Load]:
         """The recorded loads, oldest first."""
@@ -75,30 +88,6 @@ class IncrementalTable:
         stored = self.spark.read.parquet(storage.join(self.folder, "rows"))
         return stored.where(F.col("load_no") <= self._last_load().load_no)
 
-    def _write_rest(self, rows: DataFrame, last: Load) -> Load | None:
-        is_undated = F.col("received_at").isNull()
-        if last.took_undated:
-            # No time tells which undated rows are new, so they are compared with the loaded ones.
-            loaded = self.read().where(is_undated).drop("load_no")
-            undated = rows.where(is_undated).exceptAll(loaded)
-            due = self._received_since(rows, last).unionByName(undated)
-        elif last.loaded_until:
-            due = rows.where(is_undated | (F.col("received_at") >= moment(last.loaded_until)))
-        else:
-            due = rows
-        written = write_parquet(due, self._load_folder(last.load_no + 1))
-        count, newest = written.agg(F.count("*"), F.max("received_at")).first()
-        if count == 0 and last.took_undated:
-            return None
-        until = (newest + timedelta(microseconds=1)).isoformat() if newest else last.loaded_until
-        return Load(last.load_no + 1, count, until, took_undated=True)
-
-    @staticmethod
-    def _received_since(rows: DataFrame, last: Load) -> DataFrame:
-        if last.loaded_until is None:
-            return rows.where(F.col("received_at").isNotNull())
-        return rows.where(F.col("received_at") >= moment(last.loaded_until))
-
     @property
     def _progress(self) -> Journal:
         return Journal(self.spark, storage.join(self.folder, "progress"))
