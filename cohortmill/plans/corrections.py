@@ -12,17 +12,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortmill.cohorts.definition import DOCUMENTED_COLUMNS
+from cohortmill.functions.logic import is_true
 from cohortmill.functions.times import moment
 from cohortmill.operators.joins import lookup_join
 from cohortmill.operators.ordered import next_value, running_max, running_sum, scan_in_order
 from cohortmill.operators.ranking import last_per_key
 from cohortmill.operators.sizing import SizedTable, store
+from cohortmill.sources import storage
 from cohortmill.sources.catalog import TableTarget, read_current, replace_table
 from cohortmill.sources.workspace import short_lived_scratch
 from cohortmill.tally import Tally
 
 log = logging.getLogger(__name__)
 
+_DELETES = "result_id bigint, change_id bigint"
+
 
 @dataclass(frozen=True)
 class MergeReport:
@@ -50,29 +54,48 @@ def merge_corrections(changes: DataFrame, target: TableTarget) -> MergeReport:
 
     All stored rows of a corrected result give way to one row with the deciding change's values and
     ``change_id``, or to none for a delete. A change that the table already reflects is skipped, so
-    merging a feed again changes nothing. The merged table is a new version: a merge that fails
-    leaves the previous one readable. A deleted result leaves nothing in the table, so a feed
-    must go on holding a delete for as long as older changes to that result can still arrive.
+    merging a feed again changes nothing. Deletes are remembered beside the table, so an older
+    change that comes later does not bring a result back.
+
+    The merged table is a new version, and a merge that fails leaves the previous one readable. A
+    merge that affects no row writes none, unless it is the first and has to add ``change_id``.
     """
-    table = read_current(changes.sparkSession, target)
-    if "change_id" not in table.columns:
+    spark = changes.sparkSession
+    table = read_current(spark, target)
+    is_first_merge = "change_id" not in table.columns
+    if is_first_merge:
         table = table.withColumn("change_id", F.lit(None).cast("bigint"))
 
     deciding = store(deciding_changes(changes))
-    stored = (
-        lookup_join(table, deciding.select("result_id"), ["result_id"], "left_semi")
+    known = table.select("result_id", "change_id", F.lit(True).alias("is_stored"))
+    deletes = storage.join(target.folder, "deletes")
+    if storage.exists(spark, deletes):
+        remembered = spark.read.schema(_DELETES).parquet(deletes)
+        known = known.unionByName(remembered.withColumn("is_stored", F.lit(False)))
+    applied = (
+        lookup_join(known, deciding.select("result_id"), ["result_id"], "left_semi")
         .groupBy("result_id")
-        .agg(F.max("change_id").alias("applied"), F.count("*").alias("stored_rows"))
+        .agg(
+            F.bool_or("is_stored").alias("is_stored"),
+            F.max(F.when(F.col("is_stored"), F.col("change_id"))).alias("last_stored"),
+            F.max("change_id").alias("last_known"),
+        )
     )
-    is_news = F.col("applied").isNull() | (F.col("applied") < F.col("change_id"))
-    is_stored = F.col("stored_rows").isNotNull()
+    is_stored = is_true(F.col("is_stored"))
+    last_applied = F.when(is_stored, F.col("last_stored")).otherwise(F.col("last_known"))
+    is_news = last_applied.isNull() | (last_applied < F.col("change_id"))
     tally = Tally(
         inserted=~is_delete() & ~is_stored,
         updated=~is_delete() & is_stored,
         deleted=is_delete() & is_stored,
+        to_remember=is_delete(),
     )
-    pending = store(tally.watch(deciding.df.join(stored, "result_id", "left").where(is_news)))
-    replace_table(_with_changes(table, pending).to(table.schema), target)
+    pending = store(tally.watch(deciding.df.join(applied, "result_id", "left").where(is_news)))
+    if tally["to_remember"]:
+        ids = (F.col(name).cast("bigint") for name in ("result_id", "change_id"))
+        pending.df.where(is_delete()).select(*ids).write.parquet(deletes, mode="append")
+    if is_first_merge or tally["inserted"] or tally["updated"] or tally["deleted"]:
+        replace_table(_with_changes(table, pending).to(table.schema), target)
 
     report = MergeReport(tally["inserted"], tally["updated"], tally["deleted"])
     log.info("Merged corrections into %s: %s", target.name, report)
@@ -107,12 +130,13 @@ def results_as_of(results: DataFrame, changes: DataFrame, time: date) -> DataFra
     """The results as they were known at a past time, in the documented columns.
 
     These are the uncorrected ``results`` received by then, with the changes that had taken effect
-    by then merged in. ``change_id`` is null on rows that were still untouched.
+    by then merged in. A result without a time of arrival counts as known from the start.
+    ``change_id`` is null on rows that were still untouched.
     """
     shown = ["result_id", *DOCUMENTED_COLUMNS]
     in_effect = store(history_as_of(_periods(changes), time).select(*shown, "change_id", "op"))
-    received = results.where(F.col("received_at") <= moment(time)).select(*shown)
-    return _with_changes(received, in_effect)
+    is_known = F.col("received_at").isNull() | (F.col("received_at") <= moment(time))
+    return _with_changes(results.where(is_known).select(*shown), in_effect)
 
 
 def _with_changes(results: DataFrame, deciding: SizedTable) -> DataFrame:

@@ -8,7 +8,7 @@ WITH in_effect AS (
 ),
 known AS (
     SELECT * FROM battery ANTI JOIN in_effect USING (result_id)
-    WHERE received_at <= TIMESTAMP '2024-12-01'
+    WHERE received_at IS NULL OR received_at <= TIMESTAMP '2024-12-01'
     UNION ALL BY NAME
     SELECT * FROM in_effect WHERE op <> 'delete'
 )
