@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortmill.cohorts.definition import SCORE_THRESHOLD, education_code
+from cohortmill.functions.logic import is_true
 from cohortmill.functions.times import day_of, hours, month_of, seconds_between
 from cohortmill.operators import distribution
 from cohortmill.operators.joins import summary_join
@@ -46,34 +47,36 @@ def arrival_lateness(results: DataFrame, refresh_hour: int = REFRESH_HOUR) -> Da
 
 
 def size_timeline(
-    cohort: DataFrame, withdrawals: DataFrame, refresh_hour: int = REFRESH_HOUR
+    cohort: DataFrame, degrees: DataFrame, withdrawals: DataFrame, refresh_hour: int = REFRESH_HOUR
 ) -> DataFrame:
     """The size, per education code, that each daily refresh would have given the cohort.
 
     A result counts from the first refresh after it arrived until the first after its participant
-    withdrew; one without a time of arrival never does. Only refreshes that change something have
-    a row. The sizes are running sums of these changes, so no refresh has to be repeated.
+    withdrew. Those without a time of arrival count from the start, in a first row whose
+    ``refresh_on`` is null. Only refreshes that change something have a row. The sizes are running
+    sums of these changes, so no refresh has to be repeated. ``n_decoded_rows`` is what would be
+    published, and what the size gate compares: a code that the lookup repeats multiplies its rows.
     """
     arrival = _next_refresh_day(F.col("received_at"), refresh_hour).alias("joins_on")
     request = _next_refresh_day(F.min("requested_at"), refresh_hour).alias("leaves_on")
     rows = materialize(
-        cohort.where(F.col("received_at").isNotNull())
-        .groupBy(education_code(), "user_id", arrival)
+        cohort.groupBy(education_code(), "user_id", arrival)
         .agg(F.count("*").alias("rows"))
         .join(withdrawals.groupBy("user_id").agg(request), "user_id", "left")
-        .where(F.col("leaves_on").isNull() | (F.col("joins_on") < F.col("leaves_on")))
+        .where(~is_true(F.col("leaves_on") <= F.col("joins_on")))
     )
+    first_day = F.when(F.count("joins_on") == F.count("*"), F.min("joins_on"))
     people = (
         rows.where(F.col("user_id").isNotNull())
         .groupBy("education_level", "user_id", "leaves_on")
-        .agg(F.min("joins_on").alias("joins_on"), F.lit(1).alias("people"))
+        .agg(first_day.alias("joins_on"), F.lit(1).alias("people"))
     )
     sign, both_ends = F.col("sign"), F.create_map(F.lit(1), "joins_on", F.lit(-1), "leaves_on")
     changes = (
         rows.unionByName(people, allowMissingColumns=True)
         .fillna(0, ["rows", "people"])
         .select("*", F.explode(both_ends).alias("sign", "refresh_on"))
-        .where(F.col("refresh_on").isNotNull())
+        .where((sign > 0) | F.col("refresh_on").isNotNull())
         .groupBy("education_level", "refresh_on")
         .agg(
             F.sum(F.when(sign > 0, F.col("rows")).otherwise(0)).alias("rows_added"),
@@ -81,13 +84,19 @@ def size_timeline(
             F.sum(sign * F.col("people")).alias("people"),
         )
     )
-    return scan_in_order(
+    sizes = scan_in_order(
         changes,
         ["education_level"],
         ["refresh_on"],
         n_rows=running_sum(F.col("rows_added") - F.col("rows_withdrawn")),
         n_participants=running_sum(F.col("people")),
-    ).drop("people")
+    )
+    labels = degrees.groupBy(education_code()).agg(F.count("*").alias("labels"))
+    return (
+        summary_join(sizes, labels, ["education_level"], "left")
+        .withColumn("n_decoded_rows", F.col("n_rows") * F.coalesce("labels", F.lit(1)))
+        .drop("people", "labels")
+    )
 
 
 def score_drift(results: DataFrame, catalogue: Catalogue) -> DataFrame:

@@ -52,8 +52,8 @@ def arrival_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cohort_size_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How arrivals and withdrawals change the cohort's size from one daily refresh to the next."""
-    results, withdrawals = load_tables(spark, tables_dir, "battery", "withdrawals")
-    return monitoring.size_timeline(select_cohort(results), withdrawals)
+    results, *others = load_tables(spark, tables_dir, "battery", "degrees", "withdrawals")
+    return monitoring.size_timeline(select_cohort(results), *others)
 
 
 def score_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
