@@ -1,6 +1,7 @@
 """Erasure of the participants who withdrew consent, from tables and from their older versions."""
 
 import logging
+import uuid
 from collections.abc import Mapping
 from functools import reduce
 
@@ -10,10 +11,11 @@ from pyspark.sql import functions as F
 from cohortmill.operators.joins import lookup_join
 from cohortmill.operators.sizing import SizedTable, store
 from cohortmill.plans.publish import ValidationError
-from cohortmill.sources import catalog
+from cohortmill.sources import catalog, storage
 from cohortmill.sources.catalog import TableTarget
+from cohortmill.sources.journal import Journal
 from cohortmill.sources.parquet import read_parquet, write_parquet
-from cohortmill.sources.workspace import materialize
+from cohortmill.sources.workspace import materialize, shared_root, short_lived_scratch
 
 log = logging.getLogger(__name__)
 
@@ -37,6 +39,8 @@ def purge_withdrawn(withdrawals: DataFrame, tables: Mapping[str, TableTarget]) -
     reproduced as far as consent allows. Returns a receipt per participant, with a column
     ``<label>_removed`` for each label in ``tables``. Raises :class:`ValidationError` if reading
     back still finds one of their rows.
+
+    A purge that failed or was stopped is simply run again, and then gives the same receipts.
     """
     for target in tables.values():
         if catalog.current_version(withdrawals.sparkSession, target) is None:
@@ -44,34 +48,49 @@ def purge_withdrawn(withdrawals: DataFrame, tables: Mapping[str, TableTarget]) -
     withdrawn = withdrawn_participants(withdrawals)
     receipts = withdrawn.df
     for label, target in tables.items():
-        removed = _purge_table(target, withdrawn).withColumnRenamed("count", f"{label}_removed")
+        removed = _removed_counts(target, withdrawn).withColumnRenamed("count", f"{label}_removed")
+        _purge_table(target, withdrawn)
         receipts = receipts.join(removed, "user_id", "left")
     return receipts.fillna(0, [f"{label}_removed" for label in tables])
 
 
-def _purge_table(target: TableTarget, withdrawn: SizedTable) -> DataFrame:
-    """Readers move to a clean version first; the older copies are then rewritten behind them."""
-    spark = withdrawn.df.sparkSession
-    table = catalog.read_current(spark, target)
-    removed = materialize(_rows_of(table, withdrawn).groupBy("user_id").count())
-
-    older_copies = _copies(spark, target)
-    published = {version.folder(target) for version in catalog.list_versions(spark, target)}
-    superseded = catalog.current_version(spark, target).folder(target)
-    catalog.replace_table(without_participants(table, withdrawn), target)
+def _removed_counts(target: TableTarget, withdrawn: SizedTable) -> DataFrame:
+    """Each participant's rows in the table, or what an earlier purge found if none are left.
 
-    for folder, copy in older_copies.items():
-        if folder == superseded:
-            write_parquet(catalog.read_current(spark, target), folder)
-        # An abandoned publication is always rewritten: it may hold files that readers skip.
-        elif folder not in published or not _rows_of(copy, withdrawn).isEmpty():
-            write_parquet(materialize(without_participants(copy, withdrawn)), folder)
+    The counts are kept in the shared workspace, where a rerun finds them after the rows are gone.
+    """
+    spark = withdrawn.df.sparkSession
+    table_id = uuid.uuid5(uuid.NAMESPACE_URL, storage.absolute(spark, target.folder)).hex
+    ledger = Journal(spark, storage.join(shared_root(spark), "purge-counts", table_id))
+    counts = _rows_of(catalog.read_current(spark, target), withdrawn).groupBy("user_id").count()
+    if last := ledger.last():
+        earlier = read_parquet(spark, storage.join(ledger.folder, last["counts"]))
+        counts = counts.join(earlier.toDF("user_id", "earlier"), "user_id", "full").select(
+            "user_id", F.coalesce("count", "earlier").alias("count")
+        )
+    name = uuid.uuid4().hex
+    stored = write_parquet(counts, storage.join(ledger.folder, name))
+    ledger.append({"counts": name})
+    return stored
+
+
+def _purge_table(target: TableTarget, withdrawn: SizedTable) -> None:
+    """Rewrite the versions that hold such rows, newest first, and what killed runs left behind."""
+    spark = withdrawn.df.sparkSession
+    copies = _copies(spark, target)
+    for version in reversed(catalog.list_versions(spark, target)):
+        rows = copies.pop(version.folder(target), None)
+        if rows is not None and not _rows_of(rows, withdrawn).isEmpty():
+            catalog.rewrite_version(without_participants(rows, withdrawn), target, version)
+    # These are always rewritten, because they may hold files that readers skip.
+    for folder, rows in copies.items():
+        with short_lived_scratch():
+            write_parquet(materialize(without_participants(rows, withdrawn)), folder)
 
     remains = [_rows_of(copy, withdrawn) for copy in _copies(spark, target).values()]
     if not reduce(DataFrame.union, remains).isEmpty():
         raise ValidationError(f"{target.folder} still holds rows of withdrawn participants")
-    log.info("Purged %s and %d older copies of it", target.name, len(older_copies))
-    return removed
+    log.info("Purged all %d copies of %s", len(remains), target.name)
 
 
 def _copies(spark: SparkSession, target: TableTarget) -> dict[str, DataFrame]:

@@ -1,5 +1,6 @@
 """Keeping stored tables current: the gate, incremental loads, rebuilds, corrections and erasure."""
 
+import itertools
 from dataclasses import astuple, replace
 from datetime import date, datetime, timedelta
 from pathlib import Path
@@ -7,14 +8,17 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from cohortmill.plans import compaction, corrections
+from cohortmill.cohorts.definition import select_cohort
+from cohortmill.plans import compaction, corrections, purge, queries
 from cohortmill.plans.corrections import MergeReport, merge_corrections
 from cohortmill.plans.gate import past_decisions, publish_if_sound
 from cohortmill.plans.incremental import IncrementalTable
 from cohortmill.plans.partitions import rebuild_touched_dates, write_by_date
 from cohortmill.plans.publish import ValidationError
 from cohortmill.plans.purge import purge_withdrawn
+from cohortmill.quality.monitoring import size_timeline
 from cohortmill.sources import catalog
+from cohortmill.sources.parquet import load_tables, write_parquet
 from tests.building import DEGREES, NOON, Change, Result, results, table
 from tests.comparing import assert_same_rows
 
@@ -70,6 +74,21 @@ def test_loads_go_on_after_one_that_took_everything(spark, tmp_path):
     assert_same_rows(stored.read().drop("load_no"), rows)
 
 
+def test_ties_and_wrong_clocks_lose_no_rows(spark, tmp_path):
+    stored, rows = IncrementalTable(spark, str(tmp_path)), []
+    deliveries = [
+        ([NOON], None),
+        ([NOON, datetime(2099, 1, 1)], None),
+        ([first_of(6), first_of(8), None], first_of(7)),
+        ([first_of(7), first_of(8)], None),
+    ]
+    for arrivals, received_before in deliveries:
+        rows += [Result(received_at=time) for time in arrivals]
+        stored.append(results(spark, rows), received_before)
+    assert [load.rows for load in stored.loads()] == [1, 2, 1, 4]
+    assert_same_rows(stored.read().drop("load_no"), rows)
+
+
 def test_late_results_rebuild_only_their_own_dates(spark, tmp_path):
     early = [Result(taken_at=first_of(month)) for month in (1, 2)]
     late = [Result(taken_at=time) for time in (first_of(2), first_of(3), None)]
@@ -107,7 +126,19 @@ def test_a_merge_counts_results_and_skips_what_it_has_applied(spark, target):
         return report
 
     assert merge(feed) == MergeReport(inserted=1, updated=1, deleted=1)
-    assert merge(feed) == merge([Change(4, 1)]) == MergeReport(0, 0, 0)
+    older = [Change(4, 1), Change(3, 2), Change(2, 9)]
+    assert merge(feed) == merge(older) == merge([Change(9, 7, "delete")]) == MergeReport(0, 0, 0)
+    assert len(catalog.data_folders(spark, target)) == 2
+
+
+@pytest.mark.parametrize("order", [1, -1])
+def test_a_feed_split_in_two_gives_the_same_table_in_either_order(spark, target, order):
+    catalog.replace_table(results(spark, [Result(result_id=1), Result(result_id=2)]), target)
+    earlier = [Change(1, 1), Change(2, 2, "delete"), Change(3, 3)]
+    later = [Change(4, 1, "delete"), Change(5, 2), Change(6, 3, "delete")]
+    for half in [earlier, later][::order]:
+        merge_corrections(table(spark, "battery_changes", half), target)
+    assert_same_rows(spark.table(target.name).select("result_id", "change_id"), [(2, 5)])
 
 
 def test_a_failed_merge_leaves_the_previous_table(spark, target, monkeypatch):
@@ -144,6 +175,19 @@ def test_past_results_leave_out_later_arrivals_and_later_changes(spark):
         assert_same_rows(past.select("result_id", "age", "change_id"), expected)
 
 
+def test_the_cohort_as_of_a_late_time_is_that_of_the_merged_table(spark, awkward_tables):
+    merged = select_cohort(queries.corrections_merge(spark, awkward_tables))
+    assert_same_rows(queries.cohort_as_of(spark, awkward_tables, date(2100, 1, 1)), merged)
+
+
+def test_without_withdrawals_the_timeline_ends_at_the_published_size(spark, awkward_tables):
+    export, degrees = load_tables(spark, awkward_tables, "battery", "degrees")
+    timeline = size_timeline(select_cohort(export), degrees, table(spark, "withdrawals", []))
+    in_order = timeline.orderBy("refresh_on").collect()
+    last = {row.education_level: row.n_decoded_rows for row in in_order}
+    assert sum(last.values()) == queries.table_row_count(spark, awkward_tables).first().row_count
+
+
 def test_compaction_sorts_across_files_and_cuts_a_flood_of_equal_rows(spark, target):
     rows = spark.range(4000, numPartitions=20).selectExpr("if(id % 4 = 0, id % 997, 0) AS user_id")
     catalog.replace_table(rows, target)
@@ -182,10 +226,35 @@ def test_a_purge_leaves_no_trace_in_any_file_and_keeps_everybody_else(spark, tar
     assert_same_rows(receipts, [(1, first_of(2), 2), (9, NOON, 0)])
     assert_same_rows(spark.table(target.name), export(2, 3, None))
     assert_same_rows(catalog.read_version(spark, target, 1), export(2).drop("remark"))
+    assert len(catalog.data_folders(spark, target)) == 3
     for file in files_below(target.warehouse):
         assert 1 not in pq.read_table(file)["user_id"].to_pylist()
 
 
+@pytest.mark.parametrize("failing_write", range(5))
+def test_a_purge_that_fails_in_any_write_is_simply_run_again(
+    spark, target, monkeypatch, failing_write
+):
+    versions = [[1, 2, 3], [1, 1, 4]]
+    for user_ids in versions:
+        catalog.replace_table(results(spark, [Result(user_id) for user_id in user_ids]), target)
+    requests, writes = table(spark, "withdrawals", [(1, NOON)]), itertools.count()
+
+    def write_or_fail_midway(df, *where):
+        if next(writes) == failing_write:
+            write_parquet(df.limit(0), *where)
+            raise OSError("disk full")
+        return write_parquet(df, *where)
+
+    for module in (catalog, purge):
+        monkeypatch.setattr(module, "write_parquet", write_or_fail_midway)
+    with pytest.raises(OSError, match="disk full"):
+        purge_withdrawn(requests, {"results": target})
+    assert_same_rows(purge_withdrawn(requests, {"results": target}), [(1, NOON, 2)])
+    assert_same_rows(catalog.read_version(spark, target, 1), [Result(2), Result(3)])
+    assert_same_rows(spark.table(target.name), [Result(4)])
+
+
 def test_a_purge_changes_nothing_if_one_of_its_tables_is_unknown(spark, target):
     catalog.replace_table(results(spark, [Result()]), target)
     tables = {"results": target, "other": replace(target, table="misspelled")}
