@@ -3,7 +3,7 @@ import uuid
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from cohortmill.plans.refresh import RefreshConfig
 from cohortmill.scores.catalogue import Catalogue
@@ -27,12 +27,19 @@ QUICK_SESSION = {
 }
 
 
+def sample_tables(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config(map=QUICK_SESSION)
         .getOrCreate()
     )
@@ -42,12 +49,12 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def small_tables():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_tables():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -91,6 +98,19 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def written_plans(plan_of, monkeypatch):
+    """The plan of every DataFrame that is written to Parquet during a test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return plans
+
+
 @pytest.fixture
 def config(tmp_path):
     config = RefreshConfig.for_environment("dev", str(tmp_path), database=f"db_{uuid.uuid4().hex}")
