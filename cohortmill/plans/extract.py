@@ -9,6 +9,7 @@ from cohortmill.cohorts.definition import MAIN_STUDY, decode, select_cohort
 from cohortmill.operators.filters import Criteria
 from cohortmill.sources.csv import CsvSource, read_csv
 from cohortmill.sources.parquet import write_parquet
+from cohortmill.sources.workspace import materialize, short_lived_scratch
 from cohortmill.tally import Tally
 
 log = logging.getLogger(__name__)
@@ -25,6 +26,7 @@ class ExtractReport:
     schema: str
 
 
+@short_lived_scratch()
 def run_extract(
     spark: SparkSession,
     results_csv: CsvSource | str,
@@ -34,16 +36,17 @@ def run_extract(
 ) -> ExtractReport:
     """Keep the cohort, decode it and replace the content of ``output`` with Snappy Parquet.
 
-    Both inputs are opened before the folder is touched, so a missing one leaves it as it was. The
-    counts are taken during the write: the results are read once if they come with a schema and
-    twice if it has to be inferred, and are never shuffled.
+    The cohort is completed in the shared workspace before the folder is touched, so an input that
+    is missing or fails midway leaves the folder as it was. The counts are taken on the way: the
+    results are read once if they come with a schema and twice if it has to be inferred, and are
+    never shuffled.
     """
     results = read_csv(spark, results_csv)
     degrees = read_csv(spark, degrees_csv)
 
     raw, filtered, joined = Tally(), Tally(), Tally()
     cohort = filtered.watch(select_cohort(raw.watch(results), criteria))
-    written = write_parquet(joined.watch(decode(cohort, degrees)), output)
+    written = write_parquet(materialize(joined.watch(decode(cohort, degrees))), output)
 
     report = ExtractReport(
         raw_rows=raw.rows,

@@ -7,9 +7,11 @@ from pyspark.errors import AnalysisException
 from cohortmill.operators.filters import Above, Equals
 from cohortmill.plans.extract import run_extract
 from cohortmill.session import temporary_settings
-from cohortmill.sources.csv import CsvSource
+from cohortmill.sources.csv import CsvSource, write_csv
+from cohortmill.sources.parquet import load_table
+from cohortmill.sql_definitions import sql_definition
 from tests.building import HEADER, NAN
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows, open_tables
 
 LOOKUP = "education_level,description\n6,Master's degree\n7,Ph.D.\n8,Associate's degree\n99,Other\n"
 
@@ -148,3 +150,24 @@ def test_a_missing_column_leaves_the_folder_as_it_was(spark, extract, tmp_path):
     with pytest.raises(AnalysisException, match="gender"):
         extract(BOUNDARY_CASES.replace("gender", "sex"))
     assert spark.read.parquet(str(tmp_path / "out")).count() == 10
+
+
+def test_an_input_that_fails_midway_leaves_the_folder_as_it_was(spark, extract, tmp_path):
+    extract(BOUNDARY_CASES)
+    (tmp_path / "results-2.csv").write_text(BOUNDARY_CASES.replace("user_id,age", "age,user_id"))
+    both = CsvSource(str(tmp_path / "results*.csv"), "age double")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        run_extract(spark, both, str(tmp_path / "degrees.csv"), str(tmp_path / "out"))
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 10
+
+
+def test_the_whole_export_with_inferred_types(spark, small_tables, tmp_path):
+    inputs = [
+        write_csv(load_table(spark, small_tables, name), str(tmp_path / name)).path
+        for name in ("battery", "degrees")
+    ]
+    run_extract(spark, *inputs, str(tmp_path / "out"))
+    cohort = spark.read.parquet(str(tmp_path / "out"))
+    assert dict(cohort.dtypes)["taken_at"] == "timestamp_ntz"
+    definition = sql_definition("extracted_cohort")
+    assert_matches_sql(cohort, open_tables(small_tables), definition, same_types=False)
