@@ -3,39 +3,50 @@
 Spark's ``session_window`` sends all rows of a login to one task, and on a stream it must either
 drop late rows or emit every session in every batch. Here rows are first reduced to *stretches*: the
 activity of one sitting within one time slot as long as the gap. Rows of one slot always share a
-session, so only slots have to be put in order, and the calendar bounds their number per login.
+session, so only slots have to be put in order.
+
+Sessions are stored per login and *day* of 48 slots, and a batch redoes only the days that it
+touches. Its cost therefore does not depend on the stream's age, even for a shared login that never
+pauses. The few sessions that reach the edge of their day are joined across it when they are read.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortmill.functions.times import epoch_seconds, seconds_between
-from cohortmill.operators.joins import summary_join
+from cohortmill.operators.joins import lookup_join, summary_join
+from cohortmill.operators.sizing import store
 from cohortmill.sources import storage
+from cohortmill.sources.workspace import materialize
 from cohortmill.streaming import runs
 from cohortmill.streaming.tables import AppendedTable, KeyedTable
 
 GAP_SECONDS = 30 * 60
 INPUT_COLUMNS = ("user_id", "sitting_id", "taken_at")
 
+_SLOTS_PER_DAY = 48
+_LOGIN_DAY = ("user_id", "day")
+_SESSION = ("user_id", "started_at", "ended_at", "n_rows", "n_sittings")
+
 
 def start_testing_sessions(
     results: DataFrame, folder: str, gap_seconds: int = GAP_SECONDS, interval: str | None = None
 ) -> StreamingQuery:
     """Keep a table of sessions; a pause of more than ``gap_seconds`` starts a new one.
 
-    Each batch appends its stretches and joins up anew those of the logins that it touches, so a
-    late result extends its session or merges two. The gap must not change between restarts.
+    A late result extends its session or merges two. The gap must not change between restarts.
     """
     spark = results.sparkSession
-    activity = AppendedTable(spark, storage.join(folder, "activity"))
+    activity = AppendedTable(spark, storage.join(folder, "activity"), partition_by="week")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        activity.write_batch(_stretches(batch, gap_seconds), batch_id)
-        logins = batch.select("user_id").distinct()
-        touched = summary_join(activity.read(), logins, ["user_id"], "left_semi")
-        _sessions_table(spark, folder).write_batch(_join_up(touched, gap_seconds), batch_id)
+        arrived = materialize(_stretches(batch, gap_seconds))
+        activity.write_batch(arrived, batch_id)
+        touched = materialize(_of_same_days(activity.read(), arrived))
+        _sessions_table(spark, folder).write_batch(_by_day(touched, gap_seconds), batch_id)
 
     timed = results.where(F.col("user_id").isNotNull() & F.col("taken_at").isNotNull())
     return runs.start_updating(timed.select(*INPUT_COLUMNS), update, folder, interval)
@@ -43,37 +54,74 @@ def start_testing_sessions(
 
 def read_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """All sessions so far, those still open included."""
-    return _sessions_table(spark, folder).read()
+    stored = _sessions_table(spark, folder).read()
+    pieces = stored.where("at_edge").withColumnRenamed("started_at", "first_at")
+    pieces = _with_session_start(pieces.withColumn("slot", _slot("first_at")), ["user_id"])
+    joined = pieces.groupBy("user_id", "started_at").agg(*_session_totals())
+    return stored.where("NOT at_edge").select(*_SESSION).unionByName(joined)
 
 
 def _stretches(results: DataFrame, gap_seconds: int) -> DataFrame:
-    slot = F.floor(epoch_seconds(F.col("taken_at")) / gap_seconds).alias("slot")
-    return results.groupBy("user_id", slot, "sitting_id").agg(
-        F.min("taken_at").alias("first_at"),
-        F.max("taken_at").alias("last_at"),
-        F.count("*").alias("n_rows"),
-    )
-
-
-def _join_up(stretches: DataFrame, gap_seconds: int) -> DataFrame:
-    in_order = Window.partitionBy("user_id").orderBy("slot")
-    pause = seconds_between(F.lag("last_at").over(in_order), F.col("first_at"))
-    session_of_slot = (
-        stretches.groupBy("user_id", "slot")
-        .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
-        .withColumn("opening", F.when(pause.isNull() | (pause > gap_seconds), F.col("first_at")))
-        .select("user_id", "slot", F.max("opening").over(in_order).alias("started_at"))
-    )
     return (
-        summary_join(stretches, session_of_slot, ["user_id", "slot"])
-        .groupBy("user_id", "started_at")
+        results.withColumn("gap", F.lit(gap_seconds))
+        .groupBy("user_id", _slot("taken_at").alias("slot"), "sitting_id")
         .agg(
-            F.max("last_at").alias("ended_at"),
-            F.sum("n_rows").alias("n_rows"),
-            F.count_distinct("sitting_id").alias("n_sittings"),
+            F.min("taken_at").alias("first_at"),
+            F.max("taken_at").alias("ended_at"),
+            F.count("*").alias("n_rows"),
         )
+        .withColumn("day", F.floor(F.col("slot") / _SLOTS_PER_DAY))
+        .withColumn("week", F.floor(F.col("day") / 7))
+    )
+
+
+def _of_same_days(activity: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The stored stretches of the logins and days that have new ones. Other weeks are not read."""
+    days = store(arrived.select(*_LOGIN_DAY, "week").distinct())
+    weeks = days.df.agg(F.collect_set("week")).first()[0]
+    recent = activity.where(F.col("week").isin(weeks))
+    return lookup_join(recent, days.select(*_LOGIN_DAY), _LOGIN_DAY, "left_semi")
+
+
+def _by_day(stretches: DataFrame, gap_seconds: int) -> DataFrame:
+    """The sessions within each day.
+
+    One that lies ``at_edge`` keeps a row per sitting, so that a sitting that goes on into the next
+    day can still be counted once.
+    """
+    placed = _with_session_start(stretches.withColumn("gap", F.lit(gap_seconds)), _LOGIN_DAY)
+    kept_apart = F.when(F.col("at_edge"), F.col("sitting_id")).alias("sitting_id")
+    sessions = placed.groupBy(*_LOGIN_DAY, "gap", "started_at", "at_edge", kept_apart)
+    return sessions.agg(*_session_totals())
+
+
+def _with_session_start(stretches: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Add when each stretch's session ``started_at``, and whether it lies ``at_edge`` of a day."""
+    in_order = Window.partitionBy(*within).orderBy("slot")
+    pause = seconds_between(F.lag("ended_at").over(in_order), F.col("first_at"))
+    is_outer_slot = F.pmod("slot", F.lit(_SLOTS_PER_DAY)).isin(0, _SLOTS_PER_DAY - 1)
+    slots = (
+        stretches.groupBy(*within, "slot", "gap")
+        .agg(F.min("first_at").alias("first_at"), F.max("ended_at").alias("ended_at"))
+        .withColumn("opening", F.when(pause.isNull() | (pause > F.col("gap")), F.col("first_at")))
+        .withColumn("started_at", F.max("opening").over(in_order))
+        .withColumn("at_edge", F.max(is_outer_slot).over(Window.partitionBy(*within, "started_at")))
+        .select("user_id", "slot", "started_at", "at_edge")
     )
+    return summary_join(stretches.drop("at_edge"), slots, ["user_id", "slot"])
+
+
+def _slot(time: str) -> Column:
+    return F.floor(epoch_seconds(F.col(time)) / F.col("gap"))
+
+
+def _session_totals() -> list[Column]:
+    return [
+        F.max("ended_at").alias("ended_at"),
+        F.sum("n_rows").alias("n_rows"),
+        F.count_distinct("sitting_id").alias("n_sittings"),
+    ]
 
 
 def _sessions_table(spark: SparkSession, folder: str) -> KeyedTable:
-    return KeyedTable(spark, storage.join(folder, "sessions"), ["user_id"])
+    return KeyedTable(spark, storage.join(folder, "sessions"), _LOGIN_DAY)

@@ -1,7 +1,7 @@
 """Parquet tables that a stream writes exactly once, at a cost in proportion to each batch."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import KW_ONLY, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +11,9 @@ from cohortmill.operators.columns import select_columns
 from cohortmill.operators.joins import summary_join
 from cohortmill.sources import storage
 from cohortmill.sources.journal import Journal
-from cohortmill.sources.parquet import write_parquet
+from cohortmill.sources.parquet import write_parquet, write_partitioned
 
-BATCHES_PER_SNAPSHOT = 50
+PARTS_PER_MERGE = 8
 
 _PART = "part"
 
@@ -23,20 +23,34 @@ class AppendedTable:
     """A table to which each batch adds rows, as one more numbered part.
 
     A part exists for readers only once it is recorded, and a batch that is replayed after it was
-    recorded is not written again.
+    recorded is not written again. Whenever ``parts_per_merge`` parts hold equally many batches,
+    they become one. The parts that a reader opens, and the times that a row is rewritten, thus
+    grow only with the logarithm of the stream's age. With ``partition_by``, each part has a folder
+    per value of that column, which readers can skip.
     """
 
     spark: SparkSession
     folder: str
+    _: KW_ONLY
+    partition_by: str | None = None
+    parts_per_merge: int = PARTS_PER_MERGE
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of a batch. Fits ``foreachBatch``."""
-        last = self._commits.last()
-        if last and batch_id <= last["batch_id"]:
+        commit = self._commits.last()
+        if commit and batch_id <= commit["batch_id"]:
             # A stateful query commits its state only as its rows are consumed.
             rows.write.save(format="noop", mode="append")
         else:
-            self._add_part(rows, batch_id, is_snapshot=last is None)
+            commit = self._add_part(rows, batch_id, commit["parts"] if commit else [], batches=1)
+        while len(commit["parts"]) >= self.parts_per_merge:
+            cut = len(commit["parts"]) - self.parts_per_merge
+            kept, youngest = commit["parts"][:cut], commit["parts"][cut:]
+            sizes = [part["batches"] for part in youngest]
+            if min(sizes) < max(sizes):
+                break
+            merged = self._rows({**commit, "parts": youngest})
+            commit = self._add_part(merged, commit["batch_id"], kept, sum(sizes))
 
     def exists(self) -> bool:
         """Whether anything, even an empty batch, has been stored."""
@@ -44,37 +58,37 @@ class AppendedTable:
 
     def read(self) -> DataFrame:
         """The table as of its last recorded batch."""
-        return self._parts(self._last_commit()).drop(_PART)
+        commit = self._commits.last()
+        if commit is None:
+            raise LookupError(f"no batch has been stored in {self.folder} yet")
+        return self._rows(commit)
 
     @property
     def _commits(self) -> Journal:
         return Journal(self.spark, storage.join(self.folder, "commits"))
 
-    def _last_commit(self) -> dict:
-        last = self._commits.last()
-        if last is None:
-            raise LookupError(f"no batch has been stored in {self.folder} yet")
-        return last
+    def _rows(self, commit: dict) -> DataFrame:
+        return self._parts(commit).drop(_PART)
 
     def _parts(self, commit: dict) -> DataFrame:
         schema = StructType.fromJson(commit["schema"]).add(_PART, LongType())
         rows = storage.join(self.folder, "rows")
-        live = map(self._part_folder, range(commit["first_part"], commit["last_part"] + 1))
+        live = [self._part_folder(part["number"]) for part in commit["parts"]]
         return self.spark.read.schema(schema).option("basePath", rows).parquet(*live)
 
-    def _part_folder(self, part: int) -> str:
-        return storage.join(self.folder, "rows", f"{_PART}={part}")
+    def _part_folder(self, number: int) -> str:
+        return storage.join(self.folder, "rows", f"{_PART}={number}")
 
-    def _add_part(self, rows: DataFrame, batch_id: int, is_snapshot: bool) -> dict:
+    def _add_part(self, rows: DataFrame, batch_id: int, kept: list[dict], batches: int) -> dict:
         last = self._commits.last()
-        part = last["last_part"] + 1 if last else 0
-        written = write_parquet(rows, self._part_folder(part))
-        commit = {
-            "batch_id": batch_id,
-            "first_part": part if is_snapshot else last["first_part"],
-            "last_part": part,
-            "schema": written.schema.jsonValue(),
-        }
+        number = last["parts"][-1]["number"] + 1 if last else 0
+        if self.partition_by:
+            spread = rows.repartitionByRange(self.partition_by, F.xxhash64(*rows.columns))
+            written = write_partitioned(spread, self._part_folder(number), [self.partition_by])
+        else:
+            written = write_parquet(rows, self._part_folder(number))
+        parts = [*kept, {"number": number, "batches": batches}]
+        commit = {"batch_id": batch_id, "parts": parts, "schema": written.schema.jsonValue()}
         self._commits.append(commit)
         return commit
 
@@ -83,31 +97,20 @@ class AppendedTable:
 class KeyedTable(AppendedTable):
     """A table in which a batch's rows replace all earlier rows with the same ``key``.
 
-    A batch stores only the keys that it changed, and readers lay those over the last snapshot.
-    Every ``batches_per_snapshot`` batches the two are merged, which bounds the readers' work.
+    A batch stores only the keys that it changed, and readers lay younger parts over older ones.
     """
 
     key: Sequence[str]
-    batches_per_snapshot: int = BATCHES_PER_SNAPSHOT
 
     def start_from(self, rows: DataFrame) -> None:
         """Give a table that does not exist yet its content from before the first batch."""
         if not self.exists():
-            self._add_part(rows, batch_id=-1, is_snapshot=True)
-
-    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Replace the rows of the batch's keys. Fits ``foreachBatch``."""
-        super().write_batch(rows, batch_id)
-        commit = self._last_commit()
-        if commit["last_part"] - commit["first_part"] >= self.batches_per_snapshot:
-            self._add_part(self.read(), commit["batch_id"], is_snapshot=True)
+            self._add_part(rows, batch_id=-1, kept=[], batches=1)
 
-    def read(self) -> DataFrame:
-        """The current rows of every key."""
-        commit = self._last_commit()
+    def _rows(self, commit: dict) -> DataFrame:
         parts = self._parts(commit)
         newest = (
-            parts.where(F.col(_PART) > commit["first_part"])
+            parts.where(F.col(_PART) > commit["parts"][0]["number"])
             .groupBy(*self.key)
             .agg(F.max(_PART).alias("_newest"))
         )

@@ -163,14 +163,54 @@ def test_a_late_result_joins_two_sessions(spark, deliver, deliver_with_a_crash,
     )
 
 
+def test_a_late_result_joins_two_sessions_across_midnight(spark, deliver, folder):
+    def job(stream):
+        return sessions.start_testing_sessions(stream, folder)
+
+    evening, late, morning = (minutes_past_noon(minutes) for minutes in (685, 712, 740))
+    deliver(job, [Result(taken_at=evening), Result(taken_at=morning)])
+    deliver(job, [Result(taken_at=late, sitting_id=None)])
+    assert_same_rows(sessions.read_sessions(spark, folder), [(1, evening, morning, 3, 1)])
+
+
+def test_the_work_per_batch_does_not_grow_with_a_busy_logins_history(
+    spark, deliver, folder, monkeypatch
+):
+    scanned, join = [], sessions.lookup_join
+
+    def count_and_join(stored, *others):
+        scanned.append(stored.count())
+        return join(stored, *others)
+
+    monkeypatch.setattr(sessions, "lookup_join", count_and_join)
+    week = 7 * 48
+    times = [minutes_past_noon(720 + 30 * slot) for slot in range(10 * week)]
+    for start in range(0, len(times), week):
+        rows = [Result(taken_at=time) for time in times[start : start + week]]
+        deliver(lambda stream: sessions.start_testing_sessions(stream, folder), rows)
+
+    written = spark.read.parquet(f"{folder}/sessions/rows").groupBy("part").count().collect()
+    assert scanned == [week] * 10
+    assert sorted(rows for _, rows in written) == [7] * 10 + [8 * 7]
+    assert_same_rows(sessions.read_sessions(spark, folder), [(1, times[0], times[-1], 3360, 1)])
+
+
+def test_appended_parts_are_merged_without_loss_or_doubling(spark, folder):
+    stored = AppendedTable(spark, folder, parts_per_merge=2)
+    for batch_id in (0, 1, 1, 2, 3, 3, 4):
+        stored.write_batch(spark.range(batch_id, batch_id + 1), batch_id)
+    assert_same_rows(stored.read(), spark.range(5))
+    assert len({file.rpartition("/")[0] for file in stored.read().inputFiles()}) == 2
+
+
 def test_a_batch_leaves_no_scratch_tables_behind(spark, deliver, folder):
     before = storage.list_folder(spark, workspace.shared_root(spark)).keys()
     deliver(lambda stream: sessions.start_testing_sessions(stream, folder), [Result()])
     assert storage.list_folder(spark, workspace.shared_root(spark)).keys() == before
 
 
-def test_snapshots_bound_what_readers_open_and_change_no_rows(spark, folder):
-    stored = KeyedTable(spark, folder, ["key"], batches_per_snapshot=2)
+def test_merges_bound_what_readers_open_and_change_no_rows(spark, folder):
+    stored = KeyedTable(spark, folder, ["key"], parts_per_merge=2)
     expected = {}
     for batch_id, key in enumerate([1, None, 1, 2, None, 3]):
         expected[key] = [(key, batch_id), (key, batch_id)]
