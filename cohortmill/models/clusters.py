@@ -1,5 +1,6 @@
 """Finished sittings grouped into profiles of strengths and weaknesses."""
 
+import logging
 import math
 from dataclasses import dataclass
 from typing import Self
@@ -17,6 +18,8 @@ from cohortmill.operators.scaling import Scale, fit_scales
 from cohortmill.scores.catalogue import Catalogue, sitting_scores
 from cohortmill.sources.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 CLUSTERS = 4
 # Centres that move by less than this many standard deviations have settled.
 TOLERANCE = 0.01
@@ -67,6 +70,8 @@ def cluster_profiles(
         if all(math.dist(group.centre, centres[group.group]) <= TOLERANCE for group in groups):
             break
         centres = [group.centre for group in groups]
+    else:
+        log.warning("The profiles had not settled after %d iterations", MAX_ITERATIONS)
 
     own = F.coalesce(
         *(

@@ -10,35 +10,36 @@ from datetime import date
 from typing import Self
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortmill.cohorts.definition import education_code
+from cohortmill.functions.constants import constant_array
 from cohortmill.functions.logic import any_of, is_true, sum_of
 from cohortmill.functions.numbers import is_plausible_age
 from cohortmill.functions.times import moment
 from cohortmill.models.store import load_fields
+from cohortmill.operators import distribution
 from cohortmill.operators.bounded import collect_bounded
 from cohortmill.scores.catalogue import Catalogue, sitting_scores
 from cohortmill.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-RIDGE = 0.001
-# Rarer categories get no weight of their own and are covered by the intercept.
-MAX_CATEGORIES = 40
-MIN_SITTINGS_PER_CATEGORY = 100
-ROC_STEPS = 1_000
+# The precision of a normal prior on each weight. It shrinks those of rare categories the most.
+RIDGE = 2.0
+# A model is held in memory, so more categories than this are an error.
+MAX_CATEGORIES = 100_000
 
 _OPENING_COLUMNS = ("subtest_id", "raw_score", "age", "gender", "education_level", "country")
 _NUMERIC = ("is_invalid", "score", "score_squared", "decades_past_fifty")
-_CATEGORICAL = ("subtest_id", "gender", "education_level", "country")
+_CATEGORICAL = ("country", "education_level", "gender", "subtest_id")
 
 
 @dataclass(frozen=True)
 class DropoutModel:
-    """A logistic regression on the numeric features and one indicator per common category."""
+    """A logistic regression on the numeric features and one indicator per category."""
 
     categories: list[tuple[str, str]]
     weights: list[float]
@@ -46,7 +47,11 @@ class DropoutModel:
 
     def predict(self, openings: DataFrame) -> DataFrame:
         """The ``dropout_probability`` of each row of :func:`sitting_openings`."""
-        terms = (weight * x for weight, x in zip(self.weights, _features(self.categories)))
+        terms = [weight * F.col(name) for weight, name in zip(self.weights, _NUMERIC)]
+        by_category = list(zip(self.categories, self.weights[len(_NUMERIC) :]))
+        for name in _CATEGORICAL:
+            own = constant_array((w for (column, _), w in by_category if column == name), "double")
+            terms.append(F.coalesce(F.get(own, _category_no(self.categories, name)), F.lit(0.0)))
         probability = 1 / (1 + F.exp(-(self.intercept + sum_of(terms))))
         return openings.select("sitting_id", "unfinished", probability.alias("dropout_probability"))
 
@@ -125,45 +130,50 @@ def forecast_dropout(
 
 
 def held_out_quality(scored: DataFrame) -> HeldOutQuality | None:
-    """Judge predictions in one pass, from a histogram of them; None if there are none."""
-    histogram = scored.groupBy(F.floor(F.col("dropout_probability") * ROC_STEPS)).agg(
-        F.count_if("unfinished").alias("unfinished"),
-        F.count_if(~F.col("unfinished")).alias("finished"),
-        F.sum("dropout_probability").alias("expected"),
+    """Judge predictions exactly, by the ranks of unfinished sittings; None if there are none."""
+    left = F.count_if("unfinished").alias("left")
+    counts = distribution.histogram(
+        scored.withColumn("model", F.lit(0)), ["model"], F.col("dropout_probability"), left
     )
-    unfinished = finished = expected = ranked_right = 0
-    for step in sorted(collect_bounded(histogram, ROC_STEPS + 1, "steps of probability")):
-        ranked_right += step.unfinished * (finished + step.finished / 2)
-        unfinished += step.unfinished
-        finished += step.finished
-        expected += step.expected
-    total = unfinished + finished
-    if total == 0:
+    mid_rank = F.col("below") + (F.col("n") + 1) / 2
+    total, mean, unfinished, rank_sum = (
+        distribution.accumulate(counts, ["model"])
+        .agg(F.sum("n"), distribution.group_mean(), F.sum("left"), F.sum(F.col("left") * mid_rank))
+        .first()
+    )
+    if not total:
         return None
-    area = ranked_right / (unfinished * finished) if unfinished and finished else None
-    return HeldOutQuality(area, expected / total, unfinished / total)
+    pairs = unfinished * (total - unfinished)
+    area = (rank_sum - unfinished * (unfinished + 1) / 2) / pairs if pairs else None
+    return HeldOutQuality(area, mean, unfinished / total)
 
 
 def _fit(training: DataFrame) -> DropoutModel:
-    commonest = (
-        training.select(*(F.col(name).cast("string") for name in _CATEGORICAL))
+    occurring = (
+        training.select(*map(_category, _CATEGORICAL))
         .unpivot([], list(_CATEGORICAL), "column", "value")
-        .dropna()
-        .groupBy("column", "value")
-        .count()
-        .where(F.col("count") >= MIN_SITTINGS_PER_CATEGORY)
-        .orderBy(F.desc("count"), "column", "value")
-        .take(MAX_CATEGORIES)
+        .distinct()
     )
-    categories = [(row.column, row.value) for row in commonest]
-    examples = training.select(
-        array_to_vector(F.array(*_features(categories))).alias("features"),
-        F.col("unfinished").cast("double").alias("label"),
+    categories = sorted(map(tuple, collect_bounded(occurring, MAX_CATEGORIES, "categories")))
+    numbered = training.withColumns({name: _category_no(categories, name) for name in _CATEGORICAL})
+    indicators = [f"{name}_indicators" for name in _CATEGORICAL]
+    encoder = OneHotEncoder(inputCols=_CATEGORICAL, outputCols=indicators, handleInvalid="keep")
+    encoder = encoder.fit(numbered)
+    examples = VectorAssembler(inputCols=[*_NUMERIC, *indicators], outputCol="features").transform(
+        encoder.transform(numbered).withColumn("label", F.col("unfinished").cast("double"))
     )
-    fitted = LogisticRegression(family="binomial", regParam=RIDGE, tol=1e-4).fit(examples)
+    ridge = RIDGE / training.count()
+    learner = LogisticRegression(family="binomial", regParam=ridge, standardization=False, tol=1e-5)
+    fitted = learner.fit(examples.select("features", "label"))
     return DropoutModel(categories, fitted.coefficients.toArray().tolist(), fitted.intercept)
 
 
-def _features(categories: list[tuple[str, str]]) -> list[Column]:
-    indicators = (F.col(name).cast("string").eqNullSafe(value) for name, value in categories)
-    return [*map(F.col, _NUMERIC), *(indicator.cast("double") for indicator in indicators)]
+def _category(name: str) -> Column:
+    """A column's value as text. No answer is a category too."""
+    return F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name)
+
+
+def _category_no(categories: list[tuple[str, str]], name: str) -> Column:
+    """The place of a row's value among its column's categories, or -1 for a new one."""
+    values = constant_array((value for column, value in categories if column == name), "string")
+    return F.array_position(values, _category(name)).cast("int") - 1

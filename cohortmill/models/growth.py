@@ -26,16 +26,21 @@ from cohortmill.sources.workspace import materialize
 log = logging.getLogger(__name__)
 
 DAYS_PER_YEAR = 365.25
-# The second to fifth sitting each add a practice gain of their own; later ones add none.
-PRACTICE_STEPS = 4
-# A login with this many sittings whose stated ages spread by this many years is not one person.
-SHARED_MIN_SITTINGS = 10
-SHARED_AGE_SPREAD = 8.0
 DECLINE_CONFIDENCE = 0.95
 
-_PRACTICE = [f"practice_{step}" for step in range(1, PRACTICE_STEPS + 1)]
-_PREDICTORS = ["years", *_PRACTICE]
-_VARIABLES = [*_PREDICTORS, "index"]
+
+@dataclass(frozen=True)
+class Assumptions:
+    """What the model takes for granted.
+
+    After the first sitting, ``practice_steps`` further ones each add a gain of their own. A login
+    with ``shared_min_sittings`` whose stated ages spread by ``shared_age_spread`` years is taken
+    not to be one person.
+    """
+
+    practice_steps: int = 4
+    shared_min_sittings: int = 10
+    shared_age_spread: float = 8.0
 
 
 @dataclass(frozen=True)
@@ -49,15 +54,18 @@ class Population:
     trend_variance: float
 
 
-def growth_curves(results: DataFrame) -> tuple[DataFrame, Population]:
+def growth_curves(
+    results: DataFrame, assumed: Assumptions = Assumptions()
+) -> tuple[DataFrame, Population]:
     """One row per participant with an index at two different times, and the population's fit.
 
     ``baseline_index`` is the level at the first sitting. ``raw_trend`` is the participant's own
     slope net of practice, and ``trend`` the shrunken one. Logins that are ``likely_shared`` are
     listed, but have no say in the population's fit and are never flagged as ``declining``.
     """
-    participants = materialize(_participant_moments(results))
-    population = _fit_population(participants.where(~F.col("likely_shared")))
+    participants = materialize(_participant_moments(results, assumed))
+    individuals = participants.where(~F.col("likely_shared"))
+    population = _fit_population(individuals, assumed.practice_steps)
     log.info("Growth curves: %s", population)
 
     information = _scatter("years", "years") * population.trend_variance
@@ -88,7 +96,7 @@ def growth_curves(results: DataFrame) -> tuple[DataFrame, Population]:
     return curves, population
 
 
-def _participant_moments(results: DataFrame) -> DataFrame:
+def _participant_moments(results: DataFrame, assumed: Assumptions) -> DataFrame:
     """Means and centred cross-products per participant, which is all that the model needs."""
     sittings = (
         results.dropna(subset=["user_id", "sitting_id", "taken_at"])
@@ -107,12 +115,15 @@ def _participant_moments(results: DataFrame) -> DataFrame:
         sitting_no=running_sum(F.lit(1)),
         first_at=first_value(F.col("taken_at")),
     ).where(F.col("index").isNotNull())
+    practice = _practice(assumed.practice_steps)
+    variables = ["years", *practice, "index"]
     predictors = {
         "years": days_between(F.col("first_at"), F.col("taken_at")) / DAYS_PER_YEAR,
-        **{name: (F.col("sitting_no") > i).cast("double") for i, name in enumerate(_PRACTICE, 1)},
+        **{name: (F.col("sitting_no") > i).cast("double") for i, name in enumerate(practice, 1)},
     }
     n = F.count("*")
-    is_crowd = (n >= SHARED_MIN_SITTINGS) & (F.stddev_pop("age") > SHARED_AGE_SPREAD)
+    has_many_ages = F.stddev_pop("age") > assumed.shared_age_spread
+    is_crowd = (n >= assumed.shared_min_sittings) & has_many_ages
     return (
         numbered.withColumns(predictors)
         .groupBy("user_id")
@@ -120,10 +131,10 @@ def _participant_moments(results: DataFrame) -> DataFrame:
             n.alias("n_sittings"),
             days_between(F.min("taken_at"), F.max("taken_at")).alias("span_days"),
             is_true(is_crowd).alias("likely_shared"),
-            *(F.avg(name).alias(f"mean_{name}") for name in _VARIABLES),
+            *(F.avg(name).alias(f"mean_{name}") for name in variables),
             *(
                 (n * F.covar_pop(a, b)).alias(f"scatter_{a}_{b}")
-                for a, b in product(_VARIABLES, _VARIABLES)
+                for a, b in product(variables, variables)
                 if a <= b
             ),
         )
@@ -131,10 +142,12 @@ def _participant_moments(results: DataFrame) -> DataFrame:
     )
 
 
-def _fit_population(participants: DataFrame) -> Population:
+def _fit_population(participants: DataFrame, practice_steps: int) -> Population:
     """Least squares within participants, then the trends' variance (DerSimonian, Laird, 1986)."""
-    sums = participants.agg(*(F.sum(_scatter(a, b)) for a, b in product(_PREDICTORS, _VARIABLES)))
-    equations = np.reshape([value or 0.0 for value in sums.first()], (len(_PREDICTORS), -1))
+    predictors = ["years", *_practice(practice_steps)]
+    pairs = product(predictors, [*predictors, "index"])
+    sums = participants.agg(*(F.sum(_scatter(a, b)) for a, b in pairs))
+    equations = np.reshape([value or 0.0 for value in sums.first()], (len(predictors), -1))
     inverse = np.linalg.pinv(equations[:, :-1], hermitian=True)
     trend, *gains = (inverse @ equations[:, -1]).tolist()
 
@@ -179,13 +192,17 @@ def _expected_excess(squares: float, terms: int, noise: float, noise_freedom: in
     return max(excess, 0.0)
 
 
+def _practice(steps: int) -> list[str]:
+    return [f"practice_{step}" for step in range(1, steps + 1)]
+
+
 def _scatter(a: str, b: str) -> Column:
     return F.col(f"scatter_{min(a, b)}_{max(a, b)}")
 
 
 def _net_index(gains: list[float]) -> dict[str, float]:
     """The index less the practice gains, as a weight for each variable."""
-    return {"index": 1.0, **{name: -gain for name, gain in zip(_PRACTICE, gains)}}
+    return {"index": 1.0, **{name: -gain for name, gain in zip(_practice(len(gains)), gains)}}
 
 
 def _raw_trend(gains: list[float]) -> Column:

@@ -3,11 +3,14 @@
 A missing answer fails the cohort's criteria, which makes the cohort too small and may bias its
 mean. Here the gaps are filled several times and the estimates are pooled (Rubin, 1987).
 
-The model is the joint distribution of the three answers, given subtest and score band, as learned
-from the complete results. A sitting draws its missing answers from the *pool* of complete results
-that agree with it in what it did answer, and in one of its scores. Each imputation first resamples
-the pools, so that the pooled error includes the uncertainty of the model itself (the approximate
-Bayesian bootstrap of Rubin and Schenker, 1986). Answers are assumed to be missing at random.
+An answer that the participant, or else the sitting, gives consistently elsewhere is simply taken.
+For the rest, the model is the joint distribution of the three answers, given subtest and score
+band, as learned from the complete results.
+
+A sitting draws its missing answers from the *pool* of complete results that agree with it in what
+it did answer, and in one of its scores. Each imputation first resamples the pools, so that the
+pooled error includes the uncertainty of the model itself (the approximate Bayesian bootstrap of
+Rubin and Schenker, 1986). Answers are assumed to be missing at random.
 """
 
 from dataclasses import dataclass
@@ -20,6 +23,7 @@ from cohortmill.cohorts.definition import MAIN_STUDY
 from cohortmill.functions.draws import uniform
 from cohortmill.functions.logic import all_of
 from cohortmill.functions.numbers import finite
+from cohortmill.functions.ratios import ratio, ratio_error
 from cohortmill.models.pooling import Estimate, combine
 from cohortmill.operators.bounded import collect_bounded, local_table
 from cohortmill.operators.filters import Criteria, keep_rows
@@ -60,32 +64,19 @@ def estimate_cohort(
     """Pool ``cohort_size`` and ``mean_score`` over the imputations, and store the filled rows.
 
     The size is that of this export's cohort, so all its uncertainty lies between imputations. The
-    mean also has the sampling variance of independent results. Complete results are never copied.
+    mean also has a sampling variance, for which participants and not results are independent.
+    Complete results are never copied.
     """
     if imputations < 2:
         raise ValueError("pooling takes at least two imputations")
     on_answers = [criterion for criterion in criteria if criterion.column in ANSWERS]
     eligible = keep_rows(results, [c for c in criteria if c not in on_answers])
     eligible = eligible.select(*_CARRIED, *ANSWERS)
-    filled = write_parquet(fill_answers(eligible, imputations, seed), output)
+    filled = write_parquet(fill_answers(eligible, imputations, seed, results), output)
 
-    complete = eligible.where(_is_complete()).withColumn("imputation_no", F.lit(0))
-    score = finite(F.col("raw_score"))
-    moments = (
-        keep_rows(complete.unionByName(filled), on_answers)
-        .groupBy("imputation_no")
-        .agg(
-            F.count("*").alias("rows"),
-            F.count(score).alias("n"),
-            F.avg(score).alias("mean"),
-            F.var_pop(score).alias("variance"),
-        )
-    )
-    parts = collect_bounded(moments, imputations + 1, "imputations")
-    unfilled, *completed = (
-        [part for part in parts if part.imputation_no in (0, number)]
-        for number in range(imputations + 1)
-    )
+    totals = _cohort_totals(eligible.where(_is_complete()), filled, on_answers, imputations)
+    found = {row.imputation_no: row for row in collect_bounded(totals, imputations + 1, "totals")}
+    unfilled, *completed = map(found.get, range(imputations + 1))
     pooled = [
         (name, estimate(unfilled).value, *combine([estimate(cohort) for cohort in completed]))
         for name, estimate in {"cohort_size": _cohort_size, "mean_score": _mean_score}.items()
@@ -93,14 +84,22 @@ def estimate_cohort(
     return ImputedEstimates(local_table(results.sparkSession, pooled, _POOLED), filled)
 
 
-def fill_answers(results: DataFrame, imputations: int = IMPUTATIONS, seed: int = 0) -> DataFrame:
-    """The incomplete results, once per ``imputation_no``, with their missing answers drawn.
+def fill_answers(
+    results: DataFrame,
+    imputations: int = IMPUTATIONS,
+    seed: int = 0,
+    all_results: DataFrame | None = None,
+) -> DataFrame:
+    """The incomplete results, once per ``imputation_no``, with their missing answers filled.
 
-    The questions are asked once per sitting, so its results are filled alike. The donors of a pool
+    Own answers are looked for in ``all_results`` if ``results`` is only a part of them. The
+    questions are asked once per sitting, so its results are filled alike. The donors of a pool
     stand in a row, each sitting draws a place in that row, and sorting finds who stands there.
     """
     sitting = F.coalesce("sitting_id", F.xxhash64(*results.columns))
     incomplete = materialize(results.where(~_is_complete()).withColumn("sitting", sitting))
+    for owner in ("user_id", "sitting_id"):
+        incomplete = _with_own_answers(incomplete, all_results or results, owner)
     donors = store(_donors(results.where(_is_complete())))
     lined_up = scan_in_order(donors, ["pool"], ["answers"], place=running_sum(F.col("n")))
     draws = _draw_places(_with_pool(_respondents(incomplete, seed), donors.df), imputations, seed)
@@ -120,6 +119,52 @@ def fill_answers(results: DataFrame, imputations: int = IMPUTATIONS, seed: int =
     )
 
 
+def _with_own_answers(incomplete: DataFrame, results: DataFrame, owner: str) -> DataFrame:
+    """Fill the gaps on which all of an owner's results agree. Ages may differ by a birthday."""
+
+    def agreed(name: str) -> Column:
+        lowest, highest = F.min(name), F.max(name)
+        agree = highest <= lowest + 1 if name == "age" else highest == lowest
+        return F.when(agree, lowest).alias(name)
+
+    asking = incomplete.select(owner).distinct()
+    stated = summary_join(results.select(owner, *ANSWERS), asking, [owner], "left_semi")
+    own = stated.groupBy(owner).agg(F.struct(*map(agreed, ANSWERS)).alias("own"))
+    return materialize(
+        summary_join(incomplete, own, [owner], "left")
+        .withColumns({name: F.coalesce(name, f"own.{name}") for name in ANSWERS})
+        .drop("own")
+    )
+
+
+def _cohort_totals(
+    complete: DataFrame, filled: DataFrame, criteria: Criteria, imputations: int
+) -> DataFrame:
+    """The cohort's ``rows``, ``mean`` and its ``error`` in each imputation; 0 fills nothing."""
+    score, parts = finite(F.col("raw_score")), ("rows", "n", "total")
+    sums = [F.count("*"), F.count(score), F.coalesce(F.sum(score), F.lit(0.0))]
+    sums = [value.alias(name) for value, name in zip(sums, parts)]
+    stranger = F.when(F.isnull("user_id"), F.coalesce("sitting_id", "result_id")).alias("stranger")
+    always = (
+        keep_rows(complete, criteria)
+        .groupBy("user_id", stranger)
+        .agg(*sums)
+        .withColumn("imputation_no", F.explode(F.sequence(F.lit(0), F.lit(imputations))))
+    )
+    added = keep_rows(filled, criteria).groupBy("user_id", stranger, "imputation_no").agg(*sums)
+    return (
+        always.unionByName(added)
+        .groupBy("imputation_no", "user_id", "stranger")
+        .agg(*(F.sum(name).alias(name) for name in parts))
+        .groupBy("imputation_no")
+        .agg(
+            F.sum("rows").alias("rows"),
+            ratio(F.col("total"), F.col("n")).alias("mean"),
+            ratio_error(F.col("total"), F.col("n")).alias("error"),
+        )
+    )
+
+
 def _respondents(incomplete: DataFrame, seed: int) -> DataFrame:
     """One row per sitting and set of answers, with one of its scores picked at random."""
     score = F.struct("subtest_id", "raw_score")
@@ -196,15 +241,9 @@ def _with_pool(respondents: DataFrame, donors: DataFrame) -> DataFrame:
     return joined.withColumn("chosen", F.coalesce(*stocked)).select(*_RESPONDENT, "chosen.*")
 
 
-def _cohort_size(parts: list[Row]) -> Estimate:
-    return Estimate(float(sum(part.rows for part in parts)))
+def _cohort_size(totals: Row | None) -> Estimate:
+    return Estimate(float(totals.rows) if totals else 0.0)
 
 
-def _mean_score(parts: list[Row]) -> Estimate:
-    scored = [part for part in parts if part.n]
-    n = sum(part.n for part in scored)
-    if n == 0:
-        return Estimate(None)
-    mean = sum(part.n * part.mean for part in scored) / n
-    squares = sum(part.n * (part.variance + (part.mean - mean) ** 2) for part in scored)
-    return Estimate(mean, squares / max(n - 1, 1) / n)
+def _mean_score(totals: Row | None) -> Estimate:
+    return Estimate(totals.mean, (totals.error or 0.0) ** 2) if totals else Estimate(None)

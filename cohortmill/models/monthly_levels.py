@@ -154,4 +154,6 @@ def _conjugate_gradients(
         solution, residual = solution + step * direction, residual - step * image
         scaled = residual / diagonal
         direction = scaled + ratio(dot(residual, scaled), size) * direction
+    else:
+        log.warning("The monthly levels had not converged after %d steps", MAX_STEPS)
     return solution, residual

@@ -91,13 +91,27 @@ def test_dropout_is_ranked_and_calibrated_on_held_out_sittings(spark, medium_tab
     area = (left[:, None] > stayed).mean() + (left[:, None] == stayed).mean() / 2
     assert area > 0.65
     assert rows.dropout_probability.mean() == pytest.approx(rows.unfinished.mean(), abs=0.04)
-    assert held_out_quality(scored).area_under_roc == pytest.approx(area, abs=0.002)
+    assert held_out_quality(scored).area_under_roc == pytest.approx(area)
 
     openings = sitting_openings(*load_results_and_catalogue(spark, medium_tables))
     again = DropoutModel.load(spark, str(tmp_path)).predict(openings)
     assert_same_rows(again.join(scored, "sitting_id", "semi"), scored)
 
 
+def test_a_signal_in_the_rarest_of_many_countries_is_learned(spark, catalogue):
+    countries = [f"c{number}" for number in range(59)] * 30 + ["rare"] * 20
+    rows = [
+        Result(country=country, sitting_id=sitting, subtest_id=subtest)
+        for sitting, country in enumerate(countries)
+        for subtest in ((1,) if country == "rare" or sitting % 7 == 0 else (1, 2, 3))
+    ]
+    later = ["rare", "c0", "new"]
+    rows += [Result(country=c, sitting_id=-i, taken_at=NOVEMBER) for i, c in enumerate(later, 1)]
+    scored = forecast_dropout(results(spark, rows), catalogue, CUT_OFF).sittings
+    new, common, rare = (row.dropout_probability for row in scored.orderBy("sitting_id").collect())
+    assert rare > 0.6 and max(common, new) < 0.2
+
+
 def test_only_the_opening_result_makes_the_features(spark, catalogue):
     later = [Result(subtest_id=2, age=80.0, taken_at=NOVEMBER), Result(subtest_id=3, taken_at=None)]
     openings = sitting_openings(results(spark, [Result(), *later, Result(sitting_id=2)]), catalogue)
@@ -155,6 +169,7 @@ def test_imputation_recovers_a_cohort_whose_answers_were_hidden(spark, tmp_path,
             gender=str(rng.choice(["f", "m"])),
             education_level=7.0 if rng.random() < (0.8 if is_strong else 0.2) else 4.0,
             raw_score=float(rng.integers(10, 90) + (500 if is_strong else 300)),
+            user_id=i,
             result_id=i,
             sitting_id=i,
         )
@@ -179,6 +194,22 @@ def test_imputation_recovers_a_cohort_whose_answers_were_hidden(spark, tmp_path,
             assert getattr(hidden[row.result_id], answer) in (None, row[answer])
 
 
+def test_no_fill_contradicts_what_the_participant_or_the_sitting_says(spark, tmp_path):
+    rows = [Result(user_id, sitting_id=user_id) for user_id in range(10, 40)]
+    rows += [Result(1, gender="m", country="CA"), Result(1, gender=None, sitting_id=2)]
+    rows += [Result(2, gender=gender, sitting_id=3) for gender in ("x", None)]
+    rows += [Result(2, sitting_id=4)]
+    filled = estimate_cohort(results(spark, rows), str(tmp_path)).filled
+    assert_same_rows(filled.select("user_id", "gender").distinct(), [(1, "m"), (2, "x")])
+
+
+def test_repeating_the_participants_rows_does_not_shrink_the_error(spark, tmp_path):
+    rows = [Result(user_id, raw_score=310.0 + user_id) for user_id in range(30)]
+    estimates = estimate_cohort(results(spark, rows * 9), str(tmp_path)).estimates
+    error = estimates.where("estimand = 'mean_score'").first().std_error
+    assert error == pytest.approx(np.std(range(30), ddof=1) / 30**0.5)
+
+
 def test_pooling_widens_the_interval_by_students_t():
     pooled = combine([Estimate(float(value)) for value in range(10)] + [Estimate(None)])
     assert (pooled.estimate, pooled.n_imputations) == (4.5, 10)
