@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,17 +21,16 @@ _scratch_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", defau
 def shared_root(spark: SparkSession) -> str:
     """The session's checkpoint directory.
 
-    A local session without one is given a temporary folder. On a cluster that would be a
-    different folder on every machine, so there the setting is required.
+    A session in a single process may do without, and then works in a temporary folder. On a
+    cluster that would be a different folder on every machine, so there the setting is required.
     """
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise ValueError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="cohortmill-"))
-    return context.getCheckpointDir()
+    return _local_root()
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -75,3 +75,8 @@ def materialize(df: DataFrame) -> DataFrame:
     The table outlives any executor, cuts the lineage, and lets each reader prune its columns.
     """
     return write_parquet(df, storage.join(scratch_folder(df.sparkSession), "rows"))
+
+
+@cache
+def _local_root() -> str:
+    return tempfile.mkdtemp(prefix="cohortmill-")
