@@ -76,11 +76,9 @@ def fit_tagger(documents: DataFrame, labels: DataFrame, training: Training = Tra
     blocks = in_blocks(sample.to_batches(), "text", _BLOCK_BYTES)
     words = Words.joined([Words.of(block["text"].to_pylist()) for block in blocks])
     if "spans" in sample.column_names:
-        tags = _tags_from_spans(words, sample["spans"].to_pylist())
-        return _fit(words, tags, np.isin(words.kind, words.kind[tags]), training)
+        return _fit(words, _tags_from_spans(words, sample["spans"].to_pylist()), training)
     in_toxic = sample["toxic"].to_numpy()[words.text_no] == 1
-    suspect = _has_cue(words, in_toxic, training)
-    return _fit(words, suspect & in_toxic, suspect, training)
+    return _fit(words, in_toxic & _has_cue(words, in_toxic, training), training)
 
 
 def tag_toxicity(documents: DataFrame, tagger: Tagger) -> DataFrame:
@@ -180,11 +178,11 @@ def _independent_words(words: Words) -> np.ndarray:
     return is_new & (lead[words.text_no] > 0)
 
 
-def _fit(words: Words, tags: np.ndarray, suspect: np.ndarray, training: Training) -> Tagger:
+def _fit(words: Words, tags: np.ndarray, training: Training) -> Tagger:
     """Maximise the penalised likelihood of the tags."""
     if not tags.any():
         return Tagger(np.zeros(0, np.uint64), np.zeros(0), -np.inf, 0.0)
-    chosen, is_first, importance = _training_windows(words, suspect, training.max_words)
+    chosen, is_first, importance = _training_windows(words, tags, training.max_words)
     tags = tags[chosen]
     pairs = tags & np.roll(tags, 1) & ~is_first
     kinds, kind = np.unique(words.kind[chosen], return_inverse=True)
@@ -210,16 +208,22 @@ def _fit(words: Words, tags: np.ndarray, suspect: np.ndarray, training: Training
 
 
 def _training_windows(
-    words: Words, suspect: np.ndarray, max_words: int
+    words: Words, tags: np.ndarray, max_words: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Short runs of words, half of them around suspect ones, weighted to stand for all the rest."""
+    """Short runs of words, weighted to stand for all of them.
+
+    Equally many are drawn with a toxic word, with a harmless one that shares a feature with some
+    toxic word, and with neither.
+    """
     place = np.arange(len(words.kind)) - np.searchsorted(words.text_no, words.text_no)
     opens = place % _WINDOW_WORDS == 0
     window = np.cumsum(opens) - 1
-    has_suspect = np.bincount(window, suspect) > 0
-    importance = np.zeros(len(has_suspect))
-    for stratum in (np.flatnonzero(has_suspect), np.flatnonzero(~has_suspect)):
-        drawn = stratum[np.argsort(scrambled(stratum))[: max_words // (2 * _WINDOW_WORDS)]]
+    of_toxic = np.setdiff1d(words.features[:, words.kind[tags]], np.uint64(NO_FEATURE))
+    looks_toxic = (find_sorted(of_toxic, words.features) < len(of_toxic)).any(axis=0)
+    strata = sum(np.bincount(window, flags) > 0 for flags in (tags, looks_toxic[words.kind]))
+    importance = np.zeros(len(strata))
+    for stratum in (np.flatnonzero(strata == number) for number in range(3)):
+        drawn = stratum[np.argsort(scrambled(stratum))[: max_words // (3 * _WINDOW_WORDS)]]
         importance[drawn] = len(stratum) / max(len(drawn), 1)
     chosen = np.flatnonzero(importance[window] > 0)
     return chosen, opens[chosen], importance[window[chosen]]
