@@ -37,20 +37,22 @@ def near_duplicate_texts(
     classes = materialize(
         prints.where(F.col("doc_id").isNotNull())
         .groupBy("fingerprint")
-        .agg(F.min("doc_id").alias("node"))
+        .agg(F.min("doc_id").alias("node"), F.max("doc_id").alias("last_id"))
     )
     shared_ids = prints.groupBy("doc_id").count().where("count > 1").select("doc_id")
     same_id = summary_join(prints, shared_ids, ["doc_id"], "left_semi").distinct()
     links = close_fingerprints(classes, max_distance).union(
         same_id.join(classes, "fingerprint").select("doc_id", "node")
     )
-    named = lookup_join(classes, connected_components(links), ["node"], "left").select(
-        "fingerprint", F.coalesce("component_id", "node").alias("component_id")
+    shared = (
+        lookup_join(classes, connected_components(links), ["node"], "left")
+        .withColumn("component_id", F.coalesce("component_id", "node"))
+        .where(F.col("component_id") < F.col("last_id"))
+        .select("fingerprint", "component_id")
     )
-    return summary_join(prints, named, ["fingerprint"], "left").select(
-        "doc_id",
-        "fingerprint",
-        F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id"),
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
+    return summary_join(prints, shared, ["fingerprint"], "left").select(
+        "doc_id", "fingerprint", component.alias("component_id")
     )
 
 
