@@ -5,13 +5,16 @@ from pyspark.sql import functions as F
 
 from cohortmill.landing.headers import file_headers
 from cohortmill.operators.joins import lookup_join, summary_join
-from cohortmill.operators.ordered import running_sum, scan_in_order
-from cohortmill.operators.sizing import store
+from cohortmill.operators.ordered import group_sum, running_sum, scan_in_order
+from cohortmill.operators.sizing import SizedTable, store
 from cohortmill.sources.workspace import materialize
 
 # Wide enough for a 64-bit hash, so that sums of hashes cannot overflow.
 _SUMMABLE = "decimal(20,0)"
 
+# How often broken-off uploads are searched for with new hashes while some match proves false.
+_SEEDS = 3
+
 
 def repeated_deliveries(lines: DataFrame) -> DataFrame:
     """Each file with the first, by path, that has its header and the same lines in any order.
@@ -28,51 +31,75 @@ def repeated_deliveries(lines: DataFrame) -> DataFrame:
 def truncated_deliveries(lines: DataFrame) -> DataFrame:
     """Each file that is only the beginning of another, as a broken-off upload leaves it.
 
-    ``full_path`` is the longest such other file, and of those the first by path. A file that is
-    just a header does not count. Files are never compared in pairs: a running sum of 64-bit line
-    hashes names every beginning, and each file looks up its own total among them. Only files that
-    open like one of another length get that far.
+    The break may fall inside the last line. ``full_path`` is the other file with the most lines,
+    and of those the first by path. A file that is just a header does not count.
+
+    Files are not compared in all pairs: a running sum of line hashes names every beginning, and
+    each file looks up its own among them. Every match is then proven on the text.
     """
-    line_hash = F.xxhash64("line_no", "line_text").cast(_SUMMABLE).alias("hash")
-    hashed = lines.select("file_path", "line_no", line_hash)
-    n_lines = F.col("n_lines")
-    files = materialize(
-        hashed.groupBy("file_path").agg(
-            F.count("*").alias("n_lines"),
-            F.min_by("hash", F.nullif("line_no", F.lit(0))).alias("opening"),
-            F.sum("hash").alias("digest"),
+    numbered = store(
+        scan_in_order(
+            lines.select("file_path", "line_no", "line_text"),
+            ["file_path"],
+            ["line_no"],
+            place=running_sum(F.lit(1)),
+            n_lines=group_sum(F.lit(1)),
         )
-    ).where(n_lines > 1)
-    uneven = files.groupBy("opening").agg((F.min(n_lines) < F.max(n_lines)).alias("is_uneven"))
-    suspects = store(summary_join(files, uneven.where("is_uneven"), ["opening"], "left_semi"))
-
-    lengths = suspects.select("file_path", "opening", "n_lines").rename({"n_lines": "full_lines"})
-    beginnings = scan_in_order(
-        lookup_join(hashed, lengths, ["file_path"]),
-        ["file_path"],
-        ["line_no"],
-        n_lines=running_sum(F.lit(1)),
-        digest=running_sum(F.col("hash")),
     )
-    content = ["opening", "n_lines", "digest"]
-    longest_first = F.struct(-F.col("full_lines"), "file_path")
+    for seed in range(_SEEDS):
+        matches = store(_matching_beginnings(numbered, seed))
+        refuted = store(_refuted_matches(numbered.df, matches))
+        if not refuted.rows:
+            break
+    proven = lookup_join(matches.df, refuted, ["file_path"], "left_anti")
+    return proven.select("file_path", "n_lines", "full_path", "full_lines")
+
+
+def without_repeated_files(lines: DataFrame) -> DataFrame:
+    """The lines of those files that are neither a repeat nor just the beginning of another."""
+    repeats = repeated_deliveries(lines).where("is_repeat").select("file_path")
+    surplus = repeats.union(truncated_deliveries(lines).select("file_path"))
+    return summary_join(lines, surplus, ["file_path"], "left_anti")
+
+
+def _matching_beginnings(numbered: SizedTable, seed: int) -> DataFrame:
+    """Each file whose last line begins a line of another, after lines with the same hash."""
+    line_hash = F.xxhash64("place", _line_hash(seed)).cast(_SUMMABLE).alias("hash")
+    hashed = numbered.df.select("file_path", "place", "n_lines", line_hash)
+    summed = scan_in_order(hashed, ["file_path"], ["place"], total=running_sum(F.col("hash")))
+    before = (F.col("total") - F.col("hash")).alias("before")
+    beginnings = materialize(summed.select("file_path", "place", "n_lines", before))
+
+    spot, is_last = ["place", "before"], F.col("place") == F.col("n_lines")
+    last_spots = beginnings.where(is_last & (F.col("place") > 1)).select(*spot).distinct()
+    at_spots = summary_join(beginnings, last_spots, spot, "left_semi").drop("n_lines")
+    texts = materialize(summary_join(numbered.df, at_spots, ["file_path", "place"]))
+
+    # A line offers its beginnings only in those lengths that a last line has at the same spot.
+    length, cut = F.length("line_text"), F.col("cut")
+    cuts = texts.where(is_last).select(*spot, length.alias("cut")).distinct()
+    longest_first = F.struct(-F.col("n_lines"), "file_path")
     completions = (
-        beginnings.where(n_lines < F.col("full_lines"))
-        .groupBy(*content)
+        summary_join(texts, cuts, spot)
+        .where(((cut == length) & ~is_last) | cut.between(1, length - 1))
+        .groupBy(*spot, F.left("line_text", cut).alias("line_text"))
         .agg(
             F.min_by("file_path", longest_first).alias("full_path"),
-            F.max("full_lines").alias("full_lines"),
+            F.max("n_lines").alias("full_lines"),
         )
     )
-    found = summary_join(suspects.df, completions, content)
+    found = summary_join(texts.where(is_last), completions, [*spot, "line_text"])
     return found.select("file_path", "n_lines", "full_path", "full_lines")
 
 
-def without_repeated_files(lines: DataFrame) -> DataFrame:
-    """The lines of those files that are neither a repeat nor just the beginning of another."""
-    repeats = repeated_deliveries(lines).where("is_repeat").select("file_path")
-    surplus = repeats.union(truncated_deliveries(lines).select("file_path"))
-    return summary_join(lines, surplus, ["file_path"], "left_anti")
+def _refuted_matches(numbered: DataFrame, matches: SizedTable) -> DataFrame:
+    """The matched files with a line before their last that the full file does not have there."""
+    line = ["full_path", "place", "line_text"]
+    whole_lines = numbered.where(F.col("place") < F.col("n_lines"))
+    claimed = lookup_join(whole_lines, matches.select("file_path", "full_path"), ["file_path"])
+    offered = numbered.withColumnRenamed("file_path", "full_path").select(*line)
+    offered = lookup_join(offered, matches.select("full_path"), ["full_path"], "left_semi")
+    return summary_join(claimed, offered, line, "left_anti").select("file_path").distinct()
 
 
 def _proven_groups(lines: DataFrame, seed: int) -> DataFrame:

@@ -7,9 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortmill.cohorts.definition import DOCUMENTED_COLUMNS, MAIN_STUDY, select_cohort
+from cohortmill.functions.constants import constant_array
 from cohortmill.functions.csv_fields import has_bad_quotes, parse_field, split_fields
 from cohortmill.functions.logic import all_of, any_of
 from cohortmill.landing.headers import file_headers, header_names
+from cohortmill.operators.bounded import collect_bounded
 from cohortmill.operators.filters import Criteria, Equals
 from cohortmill.operators.joins import lookup_join
 from cohortmill.sources import storage
@@ -18,13 +20,14 @@ from cohortmill.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-MAX_EXTRA_COLUMNS = 100
+# More different names than a table can have columns are an error.
+MAX_COLUMNS = 20_000
 
 _NUMERIC_COLUMNS = {name: kind for name, kind in DOCUMENTED_COLUMNS.items() if kind != "string"}
 _ORIGIN = ("file_path", "line_no")
 _VERDICT = ("reason", "line_text", "outcome")
-_RESERVED_NAMES = (*DOCUMENTED_COLUMNS, *_ORIGIN, *_VERDICT, "other_fields", "degree_description")
-_PLAIN_NAME = r"\A[a-z][a-z0-9_]{0,127}\z"
+_ADDED = (*_ORIGIN, *_VERDICT, "other_fields", "degree_description", "_salt")
+_RESERVED_NAMES = ("", *DOCUMENTED_COLUMNS, *_ADDED)
 
 
 @dataclass(frozen=True)
@@ -42,8 +45,9 @@ def load_leniently(lines: DataFrame) -> DataFrame:
     Columns are bound by each file's own header, case ignored. Absent columns, missing or empty
     fields and malformed numbers are null; fields beyond the header are dropped.
 
-    Nothing that a header names is lost. The commonest undocumented names become text columns, and
-    the fields under any other name, repeated or odd ones included, are kept in ``other_fields``.
+    Nothing that a header names is lost. Every undocumented name becomes a text column; one that
+    the loads use themselves gets a number, as in ``reason_2``. Where a header repeats a name, the
+    fields under its later occurrences are kept in ``other_fields``.
     """
     bound, typed_columns = _bind_to_headers(lines, F.col("line_text") != "")
     return bound.select(*typed_columns)
@@ -101,9 +105,13 @@ def _count_by_file(lines: DataFrame, quarantined: DataFrame) -> DataFrame:
 def _bind_to_headers(lines: DataFrame, *wanted: Column) -> tuple[DataFrame, list[Column]]:
     """The wanted data lines, split and beside their file's layout; and their typed columns."""
     headers = materialize(file_headers(lines).withColumn("names", header_names()))
-    types = {**DOCUMENTED_COLUMNS, **dict.fromkeys(_commonest_extra_names(headers), "string")}
-    positions = [(F.array_position("names", name) - 1).cast("int") for name in types]
-    layouts = headers.withColumn("positions", F.array(*positions)).withColumn(
+    columns = {name: name for name in DOCUMENTED_COLUMNS} | _extra_columns(headers)
+    types = {column: DOCUMENTED_COLUMNS.get(name, "string") for name, column in columns.items()}
+    positions = F.transform(
+        constant_array(columns, "string"),
+        lambda name: (F.array_position("names", name) - 1).cast("int"),
+    )
+    layouts = headers.withColumn("positions", positions).withColumn(
         "unbound", F.array_except(F.sequence(F.lit(0), F.size("names") - 1), "positions")
     )
     # Splitting before the join keeps a later filter from splitting each line once per condition.
@@ -121,17 +129,21 @@ def _bind_to_headers(lines: DataFrame, *wanted: Column) -> tuple[DataFrame, list
     ]
 
 
-def _commonest_extra_names(headers: DataFrame) -> list[str]:
-    name = F.col("name")
-    commonest = (
-        headers.select(F.explode(F.array_distinct("names")).alias("name"))
-        .where(name.rlike(_PLAIN_NAME) & ~name.isin(*_RESERVED_NAMES))
-        .groupBy("name")
-        .count()
-        .orderBy(F.desc("count"), "name")
-        .take(MAX_EXTRA_COLUMNS)
-    )
-    return sorted(row.name for row in commonest)
+def _extra_columns(headers: DataFrame) -> dict[str, str]:
+    """The column for each undocumented name: the name itself, with a number where that is taken."""
+    names = headers.select(F.explode("names").alias("name")).distinct()
+    found = {row.name for row in collect_bounded(names, MAX_COLUMNS, "different header names")}
+    extra = sorted(found - DOCUMENTED_COLUMNS.keys())
+    columns, taken = {}, {name.upper() for name in _RESERVED_NAMES}
+    wanted = {name.upper() for name in extra}
+    for name in extra:
+        column, number = name, 1
+        while column.upper() in taken or (number > 1 and column.upper() in wanted):
+            number += 1
+            column = f"{name}_{number}"
+        columns[name] = column
+        taken.add(column.upper())
+    return columns
 
 
 def _field(column_index: int) -> Column:

@@ -68,12 +68,15 @@ def test_only_plain_notations_are_numbers(spark):
         assert_same_rows(zip(cases, parsed), cases.items())
 
 
-def test_nothing_that_a_header_names_is_lost(spark, monkeypatch):
-    monkeypatch.setattr(loading, "MAX_EXTRA_COLUMNS", 1)
-    files = {"a": ["Site,age,AGE,odd name,rare", "x,1,2,y,z,surplus"], "b": ["site", "w"]}
-    row = loading.load_leniently(landed(spark, files)).where("file_path = 'a'").first()
-    assert (row.site, row.age, row.user_id) == ("x", 1.0, None)
-    assert row.other_fields == [("age", "2"), ("odd name", "y"), ("rare", "z")]
+def test_every_name_in_a_header_becomes_a_stored_column(spark, tmp_path):
+    names = ["description", "device os", "a.b`c", "reason_2", *(f"extra{i}" for i in range(150))]
+    header = ",".join(names)
+    files = {"a": ["Site,age,AGE,reason,", "x,1,2,y,z"], "b": [header, header.upper()]}
+    stored = loading.load_strictly(landed(spark, files), str(tmp_path)).accepted
+    a, b = stored.orderBy("file_path").collect()
+    assert (a.site, a.age, a.user_id, a.reason_3, a["_2"]) == ("x", 1.0, None, "y", "z")
+    assert a.other_fields == [("age", "2")]
+    assert [b[name] for name in names] == [name.upper() for name in names]
 
 
 def test_the_cohort_folder_keeps_a_column_named_description(spark, tmp_path):
@@ -121,6 +124,22 @@ def test_a_broken_off_upload_points_to_the_longest_file_that_continues_it(spark,
     assert_same_rows(found, [("a", 2, "c", 4), ("b", 3, "c", 4)])
 
 
+def test_a_break_inside_a_line_is_found_however_the_lines_are_numbered(spark):
+    rows = lines({"full": ["h", "1,45", "2,50"], "other": ["h", "1,45", "3"]})
+    rows += lines({"in last": ["h", "1,45", "2,"], "in first": ["h", "1"]}, first_line_no=1)
+    rows += [("gaps", 10, "h"), ("gaps", 20, "1,45")]
+    found = deliveries.truncated_deliveries(table(spark, "battery_lines", rows))
+    cut = {"in last": 3, "in first": 2, "gaps": 2}
+    assert_same_rows(found, [(path, n_lines, "full", 3) for path, n_lines in cut.items()])
+
+
+def test_colliding_hashes_make_no_file_a_broken_off_upload(spark, monkeypatch):
+    real_hash = deliveries._line_hash
+    monkeypatch.setattr(deliveries, "_line_hash", lambda seed: real_hash(seed) * F.lit(seed))
+    files = {"a": list("hxz"), "b": list("hyzzz"), "c": list("hxzz"), "d": list("hwz")}
+    assert_same_rows(deliveries.truncated_deliveries(landed(spark, files)), [("a", 3, "c", 4)])
+
+
 def test_repeated_and_broken_off_files_can_be_left_out_of_a_load(spark):
     kept = {"a": ["h", "x", "y"], "c": ["x", "h", "y"]}
     all_lines = landed(spark, {**kept, "b": ["h", "y", "x"], "d": ["h", "y"]})
