@@ -23,6 +23,8 @@ SEPARATORS = r"[^\p{L}\p{M}\p{N}]+"
 # The filter of benchmark hashes has at most this many rows of 64 bits, whatever the benchmark.
 FILTER_ROWS = 2**21
 
+_PIECE_WORDS = 256
+
 
 @dataclass(frozen=True)
 class SpacedSeeds:
@@ -100,13 +102,13 @@ def benchmark_overlaps(
     The documents are read once and never shuffled. Only places that pass a bit filter of the
     benchmark's hashes go on, each with the few words around it that verification needs.
     """
-    items = _seeded(benchmark, "item_id", seeds).where(F.size("words") >= seeds.min_item_words)
+    items = _seeded(benchmark, "item_id", seeds).where(F.col("n_words") >= seeds.min_item_words)
     passages = materialize(
         items.select(
             "item_id",
             "seed",
             _surroundings(seeds).alias("item_words"),
-            F.least(F.size("words"), F.lit(seeds.window)).alias("comparable"),
+            F.least("n_words", F.lit(seeds.window)).alias("comparable"),
         ).withColumn("passage", F.xxhash64("seed", "item_words", "comparable"))
     )
     places = _passing_filter(_seeded(documents, "doc_id", seeds), passages)
@@ -120,23 +122,35 @@ def benchmark_overlaps(
 
 
 def _seeded(texts: DataFrame, key: str, seeds: SpacedSeeds) -> DataFrame:
-    """One row per text, ``place`` and mask, with its ``seed`` hash and the text's ``words``."""
+    """One row per text, ``place`` and mask, with its ``seed`` hash and the ``words`` near it.
+
+    Texts are first cut into overlapping pieces, so that no row has to carry a long text whole.
+    """
+
+    def piece(start: Column) -> Column:
+        skipped = F.greatest(start - seeds.reach, F.lit(0))
+        near = F.slice("words", skipped + 1, seeds.reach + _PIECE_WORDS + seeds.window)
+        return F.struct(start.alias("start"), skipped.alias("skipped"), near.alias("words"))
+
     words = F.array_remove(F.split(F.lower("text"), SEPARATORS), "")
+    last_place = F.col("n_words") - seeds.shortest
+    starts = F.when(last_place >= 0, F.sequence(F.lit(0), last_place, F.lit(_PIECE_WORDS)))
+    places = F.sequence("start", F.least(F.col("start") + _PIECE_WORDS - 1, last_place))
     hashes = [
         F.xxhash64(F.lit(number), *(_word_at(place) for place in _hashed_places(mask)))
         for number, mask in enumerate(seeds.masks)
     ]
-    last_place = F.size("words") - seeds.shortest
-    places = F.when(last_place >= 0, F.sequence(F.lit(0), last_place))
     return (
         texts.select(key, F.transform(words, lambda word: F.xxhash64(word)).alias("words"))
+        .withColumn("n_words", F.size("words"))
+        .select(key, "n_words", F.inline(F.transform(starts, piece)))
         .withColumn("place", F.explode(places))
         .withColumn("seed", F.explode(F.array(*hashes)))
     )
 
 
 def _word_at(shift: int) -> Column:
-    return F.get("words", F.col("place") + shift)
+    return F.get("words", F.col("place") - F.col("skipped") + shift)
 
 
 def _surroundings(seeds: SpacedSeeds) -> Column:

@@ -50,7 +50,8 @@ def near_duplicate_vectors(
     Vectors of the same ``label`` and length are linked if their cosine, in double precision, is at
     least ``min_cosine``. A component is named after its smallest id, which is kept. A null label
     links nothing, and neither does an ``embedding`` that is null, zero, or has a null or non-finite
-    component. Repeated rows are one vector, and a row without an id has no component.
+    component. Repeated rows are one vector, different vectors under one id share their links, and
+    a row without an id has no component.
 
     Equal vectors are searched once. Pairs never leave their task, which reports only how many links
     each vector has and enough of them to connect the same vectors.

@@ -54,6 +54,13 @@ def test_any_two_substitutions_are_tolerated_and_no_three(spark):
     assert_same_rows(found, [(i, 7, min(at), max(at), 13 - len(at)) for i, at in enumerate(kept)])
 
 
+def test_a_passage_is_found_wherever_it_begins(spark):
+    rows = [(start, "filler " * start + substituted([2, 9])) for start in range(600)]
+    item = table(spark, "benchmark", [(7, substituted([]))])
+    found = benchmark_overlaps(table(spark, "documents", rows), item)
+    assert_same_rows(found, [(start, 7, start, start + 12, 2) for start, _ in rows])
+
+
 def test_texts_of_few_different_words_equal_brute_force(spark, as_if_large):
     rng = random.Random(0)
     documents, items = (
