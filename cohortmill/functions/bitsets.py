@@ -7,13 +7,15 @@ combines on the map side, however many rows the group has.
 import math
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortmill.functions.constants import constant_array
 from cohortmill.functions.logic import sum_of
 
 # The sign bit stays unused, so that adding up bits cannot overflow.
 _WORD_BITS = 63
+_GROUP_BITS = 9
 
 
 def from_flags(flags: Sequence[Column]) -> Column:
@@ -46,5 +48,24 @@ def contains(bitset: Column, position: Column | int) -> Column:
     return F.getbit(word, position % _WORD_BITS) == 1
 
 
+def explode_members(df: DataFrame, bitset: str, size: int, position: str) -> DataFrame:
+    """Each row once for every ``position`` below ``size`` that its set holds.
+
+    The set is taken a few bits at a time, and a constant table lists the members of each pattern.
+    """
+    patterns = range(2**_GROUP_BITS)
+    members = [[bit for bit in range(_GROUP_BITS) if pattern >> bit & 1] for pattern in patterns]
+    groups = (
+        F.shiftright(F.get(bitset, start // _WORD_BITS), start % _WORD_BITS) % len(patterns)
+        for start in range(0, size, _GROUP_BITS)
+    )
+    return (
+        df.select("*", F.posexplode(F.array(*groups).cast("array<int>")).alias("_group", "_bits"))
+        .withColumn(position, F.explode(F.get(constant_array(members, "array<int>"), "_bits")))
+        .withColumn(position, F.col("_group") * _GROUP_BITS + F.col(position))
+        .drop("_group", "_bits")
+    )
+
+
 def _by_word(flags: Sequence) -> list[Sequence]:
     return [flags[start : start + _WORD_BITS] for start in range(0, len(flags), _WORD_BITS)]

@@ -7,6 +7,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def constant_array(values: Iterable[float | str], element_type: str) -> Column:
+def constant_array(values: Iterable[float | str | list], element_type: str) -> Column:
     """An array literal. ``lit`` would cross to the JVM once per element, and this does so once."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

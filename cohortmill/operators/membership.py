@@ -49,8 +49,7 @@ def tally_units(marked: DataFrame, unit: str, n_rules: int) -> DataFrame:
 
 def explode_rules(marked: DataFrame, n_rules: int) -> DataFrame:
     """Each row once per rule that it meets, with the rule's position as ``rule_no``."""
-    numbered = marked.withColumn(RULE_NO, F.explode(constant_array(range(n_rules), "int")))
-    return numbered.where(bitsets.contains(F.col(RULES_MET), F.col(RULE_NO)))
+    return bitsets.explode_members(marked, RULES_MET, n_rules, RULE_NO)
 
 
 def _ladders(rules: Sequence[Criteria]) -> list[list[Criterion]]:

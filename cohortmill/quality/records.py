@@ -39,18 +39,18 @@ def participant_profiles(results: DataFrame) -> DataFrame:
         "country": F.col("country"),
     }
     conflict = any_of(F.min(a) != F.max(a) for name, a in answers.items() if name != "age")
-    return (
-        results.where(F.col("user_id").isNotNull())
-        .groupBy("user_id")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count_distinct("sitting_id").alias("n_sittings"),
-            F.min("taken_at").alias("first_taken_at"),
-            F.max("taken_at").alias("last_taken_at"),
-            *(_latest(answer).alias(name) for name, answer in answers.items()),
-            is_true(conflict).alias("has_conflict"),
-        )
+    participants = results.where(F.col("user_id").isNotNull()).groupBy("user_id")
+    # A distinct count beside the answers would make Spark sort the results three times.
+    counts = participants.agg(
+        F.count("*").alias("n_rows"), F.count_distinct("sitting_id").alias("n_sittings")
+    )
+    latest = participants.agg(
+        F.min("taken_at").alias("first_taken_at"),
+        F.max("taken_at").alias("last_taken_at"),
+        *(_latest(answer).alias(name) for name, answer in answers.items()),
+        is_true(conflict).alias("has_conflict"),
     )
+    return counts.join(latest, "user_id")
 
 
 def validate_sittings(results: DataFrame, catalogue: Catalogue) -> DataFrame:
