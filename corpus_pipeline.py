@@ -5,6 +5,8 @@ columns that they were given, extra ones included, and every stage turns an empt
 empty one.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -100,3 +102,12 @@ def _without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     rows = docs.select("doc_id", F.struct("*").alias("row"))
     ids = unwanted.select("doc_id").distinct()
     return summary_join(rows, ids, ["doc_id"], "left_anti", nulls_match=True).select("row.*")
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Turn a folder's documents into token files.")
+    parser.add_argument("tables_dir", help="holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output_dir", help="a new folder for the token files")
+    arguments = parser.parse_args()
+    receipts = run(SparkSession.builder.getOrCreate(), arguments.tables_dir, arguments.output_dir)
+    receipts.agg(F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens")).show()
