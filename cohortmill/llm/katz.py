@@ -284,9 +284,11 @@ def _text_scores(words: np.ndarray, answers: list[bytes], tables: _Tables) -> di
     model = tables.model
     ends = np.flatnonzero(words[0] == BOUNDARY) + 1
     wanted, index = ngrams.distinct(words)
-    values = np.empty((3 * model.order - 2, wanted.shape[1]), np.int64)
-    for columns, parcel in zip(tables.routing.deal(wanted)[1], answers, strict=True):
-        values[:, columns] = ngrams.unpack(parcel, len(values))
+    shards, depth = tables.routing.place(wanted)
+    order, _ = ngrams.by_shard(shards)
+    column = np.empty_like(order)
+    column[order] = np.arange(len(order))
+    values, index = ngrams.unpack_all(answers, 3 * model.order - 2), column[index]
 
     def by_text(per_token: np.ndarray) -> np.ndarray:
         return np.add.reduceat(per_token, np.append(0, ends[:-1]))
@@ -297,7 +299,8 @@ def _text_scores(words: np.ndarray, answers: list[bytes], tables: _Tables) -> di
     for length in range(1, model.order + 1):
         of_length = values[3 * length - 3 : 3 * length]
         if length < model.order:
-            of_length += tables.in_frequent(wanted[:length])
+            frequent = np.flatnonzero(depth[order] >= length)
+            of_length[:, frequent] = tables.in_frequent(wanted[:length].take(order[frequent], 1))
         count = of_length[0][index]
         seen = count > 0
         share = np.divide(count - model.freed(length, count), total, np.ones(len(seen)), where=seen)

@@ -32,26 +32,32 @@ class Routing:
     frequent_hashes: np.ndarray
 
     def place(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each n-gram's shard, and whether it is frequent together with all its suffixes."""
-        key = np.zeros(words.shape[1], np.uint64)
-        frequent = np.ones(words.shape[1], bool)
-        for older in words:
-            at = np.flatnonzero(frequent)
+        """Each n-gram's shard, and up to which length all of its suffixes are frequent."""
+        key, depth = extended_hash(np.uint64(0), words[0]), np.zeros(words.shape[1], np.int8)
+        at = self._frequent_among(key)
+        for older in words[1:]:
+            depth[at] += 1
             key[at] = longer = extended_hash(key[at], older[at])
-            frequent[at] = find_sorted(self.frequent_hashes, longer) < len(self.frequent_hashes)
-        return (key % np.uint64(self.shards)).astype(np.int64), frequent
+            at = at[self._frequent_among(longer)]
+        depth[at] += 1
+        return ((key >> 32) * self.shards >> 32).view(np.int64), depth
 
-    def deal(self, words: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-        """The shards that get some of the n-grams, ascending, and the columns that each gets."""
-        shard, size = self.place(words)[0], words.shape[1]
-        order = np.sort(shard << 32 | np.arange(size)) & 0xFFFFFFFF
-        firsts = _run_starts(shard[order])
-        return shard[order[firsts]], np.split(order, firsts)[1:]
+    def _frequent_among(self, hashes: np.ndarray) -> np.ndarray:
+        """The places of the frequent hashes. Neighbours that are equal are looked up once."""
+        firsts = _run_starts(hashes)
+        found = find_sorted(self.frequent_hashes, hashes[firsts]) < len(self.frequent_hashes)
+        return np.flatnonzero(np.repeat(found, np.diff(firsts, append=len(hashes))))
+
+
+def by_shard(shards: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order that puts each shard's n-grams together, and where each shard begins."""
+    order, ascending = _sorted(shards)
+    return order, _run_starts(ascending)
 
 
 def extended_hash(hashes: np.ndarray, older: np.ndarray) -> np.ndarray:
     """The hashes of n-grams that reach one word further back. The empty n-gram has hash 0."""
-    return scrambled(hashes + scrambled(older))
+    return scrambled(hashes + older.view(np.uint64))
 
 
 def ending_at_each_token(tokens: np.ndarray, length: int) -> np.ndarray:
@@ -68,9 +74,7 @@ def ending_at_each_token(tokens: np.ndarray, length: int) -> np.ndarray:
 def distinct(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-grams in ascending order, and where each given one is among them."""
     order, firsts = _sorted_runs(words)
-    index = np.empty(len(order), np.int64)
-    index[order] = np.repeat(np.arange(len(firsts)), np.diff(firsts, append=len(order)))
-    return words.take(order[firsts], axis=1), index
+    return words.take(order[firsts], axis=1), _spread(np.arange(len(firsts)), order, firsts)
 
 
 def added_up(words: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -84,8 +88,11 @@ def look_up(table: np.ndarray, words: np.ndarray) -> np.ndarray:
     """The values that an ascending table has for each n-gram, and zeros where it has none."""
     length, size = len(words), table.shape[1]
     keys = _sort_keys(np.concatenate(pair) for pair in zip(table, words))
-    values = np.pad(table[length:], ((0, 0), (0, 1)))
-    return values.take(find_sorted(keys[:size], keys[size:]), axis=1)
+    # Searching in ascending order keeps the table in the processor's cache.
+    order, ascending = _sorted(keys[size:])
+    firsts = _run_starts(ascending)
+    found = _spread(find_sorted(keys[:size], ascending[firsts]), order, firsts)
+    return np.pad(table[length:], ((0, 0), (0, 1))).take(found, axis=1)
 
 
 def pack(matrix: np.ndarray) -> bytes:
@@ -113,28 +120,50 @@ def unpack_all(parcels: Iterable[bytes], rows: int) -> np.ndarray:
 
 
 def _sorted_runs(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    keys = _sort_keys(words)
-    order = np.argsort(keys)
-    return order, _run_starts(keys[order])
+    order, ascending = _sorted(_sort_keys(words))
+    return order, _run_starts(ascending)
+
+
+def _sorted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of non-negative keys, and the keys in it. Short keys carry their places along."""
+    place_bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + place_bits > 63:
+        order = np.argsort(keys)
+        return order, keys[order]
+    both = keys << place_bits
+    both |= np.arange(len(keys))
+    both.sort()
+    return both & (2**place_bits - 1), both >> place_bits
+
+
+def _spread(by_run: np.ndarray, order: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """Give every n-gram, in its original place, the number that its run of equal ones has."""
+    numbers = np.empty(len(order), np.int32)
+    numbers[order] = np.repeat(by_run.astype(np.int32), np.diff(firsts, append=len(order)))
+    return numbers
 
 
-def _run_starts(ascending: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(np.diff(ascending, prepend=-1) > 0)
+def _run_starts(values: np.ndarray) -> np.ndarray:
+    differs = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=differs[1:])
+    return np.flatnonzero(differs)
 
 
 def _sort_keys(words: Iterable[np.ndarray]) -> np.ndarray:
     """One integer per n-gram that compares as its words do."""
     keys, bound = 0, 1
     for ids in words:
-        is_hash = ids < 0
-        hashes, ranks = np.unique(ids[is_hash], return_inverse=True)
+        hashed = np.flatnonzero(ids < 0)
+        hashes, ranks = np.unique(ids[hashed], return_inverse=True)
         digits = ids + len(hashes)
-        digits[is_hash] = ranks
+        digits[hashed] = ranks
         base = int(digits.max(initial=0)) + 1
         if bound * base >= 2**63:
             seen, keys = np.unique(keys, return_inverse=True)
             bound = len(seen)
-        keys, bound = keys * base + digits, bound * base
+        keys *= base
+        keys += digits
+        bound *= base
     return keys
 
 

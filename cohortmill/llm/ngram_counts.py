@@ -65,9 +65,10 @@ def token_blocks(documents: DataFrame, ranked_words: np.ndarray, sizes: TaskSize
         for block in in_blocks(batches, "text", sizes.block_bytes):
             known, rank = ranks.value
             ids, index, ends = _words(block["text"])
-            found = find_sorted(known, ids)
+            ascending = np.argsort(ids)
+            found = find_sorted(known, ids[ascending])
             is_ranked = found < len(known)
-            ids[is_ranked] = FIRST_WORD + rank[found[is_ranked]]
+            ids[ascending[is_ranked]] = FIRST_WORD + rank[found[is_ranked]]
             tokens = np.insert(ids[index], ends, BOUNDARY)
             yield pa.record_batch(
                 {
@@ -131,21 +132,20 @@ def count_ngrams(blocks: DataFrame, order: int, routing: Routing, max_tallied: i
                     is_sent = words[-1] != NOTHING
                     if length < order:
                         opens_text = (words[-1] == BOUNDARY) & (length > 1)
-                        is_sent &= opens_text | routing.place(words)[1]
-                    yield parcels_by_shard(table[:, is_sent], length, routing)
+                        is_sent &= opens_text | (routing.place(words)[1] == length)
+                    yield parcels_by_shard(table.compress(is_sent, axis=1), length, routing)
 
     def merge(received: pa.Table) -> pa.Table:
         rows, implied = [], np.zeros((order + 1, 0), np.int64)
         for length in range(order, 0, -1):
             table = np.hstack([implied, unpack_length(received, length, length + 1)])
             table = ngrams.added_up(table[:length], table[length:])
-            is_frequent = routing.place(table[:length])[1]
+            _, depth = routing.place(table[:length])
             for frequent in (False, True):
-                part = table[:, is_frequent == frequent]
+                part = table.compress((depth == length) == frequent, axis=1)
                 tally = np.bincount(part[-1].clip(max=max_tallied + 1), minlength=max_tallied + 2)
                 rows.append(table_row(received, length, frequent, part) | {"tally": tally})
-            implied = np.delete(table, length - 1, axis=0)
-            implied = implied[:, ~routing.place(implied[:-1])[1]]
+            implied = np.delete(table, length - 1, axis=0).compress(depth < length - 1, axis=1)
         return pa.Table.from_pylist(rows)
 
     sent = map_batches(blocks.select("tokens"), send, PARCELS)
@@ -154,7 +154,9 @@ def count_ngrams(blocks: DataFrame, order: int, routing: Routing, max_tallied: i
 
 def parcels_by_shard(table: np.ndarray, length: int, routing: Routing) -> pa.RecordBatch:
     """Rows of ``PARCELS`` that take each n-gram, with its values, to its shard."""
-    shards, columns = routing.deal(table[:length])
+    shards, _ = routing.place(table[:length])
+    order, firsts = ngrams.by_shard(shards)
+    shards, columns = shards[order[firsts]], np.split(order, firsts)[1:]
     parcels = pa.array([ngrams.pack(table.take(some, axis=1)) for some in columns], pa.binary())
     lengths = np.full_like(shards, length)
     return pa.record_batch({"shard": shards, "length": lengths, "parcel": parcels})
