@@ -12,13 +12,16 @@ from cohortmill.sources.catalog import TableTarget
 from tests import building
 
 # Short runs on few rows gain nothing from the optimising compiler, large buffers or diagnostics.
+# They do gain from keeping generated code, since the same plans run on several inputs.
 QUICK_SESSION = {
     "spark.driver.extraJavaOptions": (
         "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC"
     ),
     "spark.buffer.pageSize": "1m",
+    "spark.driver.memory": "3g",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
     "spark.sql.ui.retainedExecutions": "10",
