@@ -117,6 +117,13 @@ def page_evidence(pages: DataFrame) -> DataFrame:
     )
 
 
+def document_evidence(documents: DataFrame) -> DataFrame:
+    """The same for documents, whose ``lang`` tag is a declaration and whose source is a host."""
+    return documents.select(
+        "doc_id", "text", F.col("lang").alias("declared"), F.col("source").alias("host")
+    )
+
+
 def identify_languages(
     evidence: DataFrame, model: TextModel, key: str, trust: Trust = Trust()
 ) -> DataFrame:

@@ -71,11 +71,17 @@ def toxic_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Identify the language of every page, with text models counted from the documents."""
+def identified_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Identify the language of every document and every page; a row has one of the two ids.
+
+    The text models are counted from the documents.
+    """
     pages, documents = load_tables(spark, tables_dir, "pages", "documents")
     model = language.fit_text_model(documents)
-    return language.identify_languages(language.page_evidence(pages), model, "page_id")
+    of_texts = language.identify_languages(language.document_evidence(documents), model, "doc_id")
+    of_pages = language.identify_languages(language.page_evidence(pages), model, "page_id")
+    both = of_texts.unionByName(of_pages, allowMissingColumns=True)
+    return both.select("doc_id", *of_pages.columns)
 
 
 def warc_round_trip(

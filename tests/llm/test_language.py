@@ -7,7 +7,7 @@ import pytest
 
 from cohortmill.llm import language, queries
 from tests.comparing import assert_same_rows
-from tests.llm.building import ODD_TEXTS, SYLLABLES, prose, table
+from tests.llm.building import ODD_TEXTS, SYLLABLES, prose, stored_rows, table
 
 
 @pytest.fixture(scope="module")
@@ -28,10 +28,13 @@ def identify(spark, model):
     return run
 
 
-def test_the_text_alone_identifies_the_sample_pages(spark, medium_tables):
-    found = queries.page_languages(spark, medium_tables).collect()
-    assert np.mean([row.text_language == row.declared for row in found]) >= 0.97
-    assert np.mean([row.accepted and row.language == row.declared for row in found]) >= 0.97
+def test_the_text_alone_identifies_the_sample_pages_and_documents(spark, medium_tables):
+    both = queries.identified_languages(spark, medium_tables).collect()
+    for name, key in {"pages": "page_id", "documents": "doc_id"}.items():
+        found = [row for row in both if row[key] is not None]
+        assert len(found) == len(stored_rows(medium_tables, name))
+        assert np.mean([row.text_language == row.declared for row in found]) >= 0.97
+        assert np.mean([row.accepted and row.language == row.declared for row in found]) >= 0.97
 
 
 def test_pages_yield_their_prose_declaration_and_host(spark):

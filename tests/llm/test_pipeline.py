@@ -21,7 +21,7 @@ COLUMNS = {
     queries.benchmark_contamination: "doc_id:bigint,contaminated:boolean,n_items:bigint",
     queries.maximal_chats: "conv_id:bigint,part:bigint,n_turns:bigint,text:string",
     queries.toxic_spans: "doc_id:bigint,held_out:boolean,score:double,predicted:int",
-    queries.page_languages: "page_id:bigint,language:string,confidence:double,accepted:boolean",
+    queries.identified_languages: "doc_id:bigint,page_id:bigint,language:string,confidence:double",
     queries.warc_round_trip: "page_id:bigint,payload_bytes:bigint,payload_digest:string,"
     "record_type:string,refers_to:bigint",
     queries.simhash_groups: "doc_id:bigint,fingerprint:string,component_id:bigint",
