@@ -29,9 +29,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     any of them is accepted, and rows without an id go.
     """
     named = docs.where(F.col("doc_id").isNotNull())
-    evidence = named.select(
-        "doc_id", "text", F.col("lang").alias("declared"), F.col("source").alias("host")
-    )
+    evidence = language.document_evidence(named)
     verdicts = language.identify_languages(evidence, language.fit_text_model(docs), "doc_id")
     by_id = verdicts.groupBy("doc_id").agg(F.bool_or("accepted").alias("accepted"))
     return _without(named, by_id.where("NOT accepted"))
