@@ -25,8 +25,14 @@ _supplied: WeakSet[SparkContext] = WeakSet()
 
 def map_batches(df: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Pass each partition's Arrow batches through a function."""
+
+    def run(batches: Batches) -> Batches:
+        yield from function(batches)
+        # The worker lives on, and its next task may need the memory outside of Arrow.
+        pa.default_memory_pool().release_unused()
+
     _ship_library(df.sparkSession)
-    return df.mapInArrow(function, schema)
+    return df.mapInArrow(run, schema)
 
 
 def map_groups(

@@ -12,6 +12,7 @@ little-endian. A file needs nothing else to be decoded::
 """
 
 import math
+import os
 import struct
 import zlib
 from functools import lru_cache, partial
@@ -41,7 +42,7 @@ _FRAME = struct.Struct("<IIQI")
 _ENTRY = np.dtype([("doc_id", "<i8"), ("no_id", "?"), ("n_tokens", "<i8")])
 _CHECKPOINT = np.dtype("<i8")
 
-_TEXT_BLOCK_BYTES = 12 * 2**20
+_TEXT_BLOCK_BYTES = 4 * 2**20
 _FRAME_BYTES = 2 * 2**20
 
 
@@ -118,8 +119,11 @@ def _tokenised(documents: DataFrame, definition: str, end_id: int, id_type: np.d
     shared = documents.sparkSession.sparkContext.broadcast(definition)
 
     def tokenise(batches: Batches) -> Batches:
+        # A task has one core, and the tokenizer would otherwise start a thread for each.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         for block in in_blocks(batches, "text", _TEXT_BLOCK_BYTES):
             ids, bounds = _load_encoder(shared.value).encode(block["text"])
+            pa.default_memory_pool().release_unused()
             ended = np.insert(ids.astype(id_type), bounds[1:], end_id)
             yield block.select(["doc_id"]).append_column("ids", _packed(ended, np.diff(bounds) + 1))
 

@@ -1,4 +1,4 @@
-"""Token ids from the ``tokenizers`` library, with each distinct word of a batch encoded once."""
+"""Token ids from the ``tokenizers`` library, without encoding the same word over and over."""
 
 from itertools import chain
 
@@ -9,6 +9,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 from cohortmill.llm.tasks import offsets_of
 
 _PIECES_PER_CALL = 256
+_REMEMBERED_BYTES = 24 * 2**20
 
 # The bytes that come last but one in the UTF-8 forms of white space beyond ASCII.
 _WITHIN_WIDE_SPACE = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
@@ -30,6 +31,7 @@ class Encoder:
         self._token_bytes = np.zeros(self.n_ids, np.int32)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._by_pieces = _keeps_words_apart(self._tokenizer)
+        self._remembered = pa.array([], pa.large_string()), pa.array([], pa.large_list(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text's ids. Null is empty."""
@@ -40,10 +42,18 @@ class Encoder:
         is_cut = _safe_cuts(data)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        pieces = _strings(data, cuts).dictionary_encode()
-        encoded = self._encode_pieces(pieces.dictionary).take(pieces.indices)
+        encoded = self._look_up(_strings(data, cuts))
         return encoded.values.to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
 
+    def _look_up(self, pieces: pa.Array) -> pa.LargeListArray:
+        """Each piece's ids. The pieces met first, which include the common ones, are remembered."""
+        known, known_ids = self._remembered
+        both = pa.concat_arrays([known, pieces]).dictionary_encode()
+        ids = pa.concat_arrays([known_ids, self._encode_pieces(both.dictionary[len(known) :])])
+        if both.dictionary.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
+            self._remembered = both.dictionary, ids
+        return ids.take(both.indices[len(known) :])
+
     def _encode_pieces(self, pieces: pa.Array) -> pa.LargeListArray:
         """Each piece's ids. Pieces are run together where that is safe, to save calls."""
         data, bounds = _buffers(pieces)
