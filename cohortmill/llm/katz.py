@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from cohortmill.llm import files
 from cohortmill.llm import ngram_arrays as ngrams
 from cohortmill.llm import ngram_counts as counting
-from cohortmill.llm.ngram_arrays import BOUNDARY, Routing
+from cohortmill.llm.ngram_arrays import BOUNDARY, NOTHING, Routing
 from cohortmill.llm.ngram_counts import TaskSizes
 from cohortmill.llm.tasks import Batches, map_batches, map_groups, offsets_of, passing_work
 from cohortmill.session import parallelism
@@ -71,7 +71,7 @@ class KatzModel:
 
 @dataclass(frozen=True)
 class _Tables:
-    """A task's view of a model: its shard's files, and the frequent n-grams of each length.
+    """What every task is given: the model's description, and its frequent n-grams by length.
 
     An n-gram's values are its count and, up to length ``weighted``, its spare occurrence and the
     bits of its log weight.
@@ -82,22 +82,36 @@ class _Tables:
     frequent: dict[int, np.ndarray]
     weighted: int
 
-    def stored_counts(self, shard: int, length: int, frequent: bool) -> np.ndarray:
-        return counting.read_shard(_counts(self.model.folder), shard, length, frequent, length + 1)
+    def in_frequent(self, words: np.ndarray) -> np.ndarray:
+        return ngrams.look_up(self.frequent[len(words)], words)
+
+
+class _Shard:
+    """One partition of the stored tables, as a task reads it."""
+
+    def __init__(self, tables: _Tables, number: int) -> None:
+        self._tables, self._number = tables, number
+        self._counts = counting.read_shard(_counts(tables.model.folder), number)
+
+    def counts(self, length: int, frequent: bool) -> np.ndarray:
+        return _unpacked(self._counts, length, frequent, rows=length + 1)
 
-    def in_shard(self, shard: int, words: np.ndarray) -> np.ndarray:
+    def own_values(self, words: np.ndarray) -> np.ndarray:
         length = len(words)
-        table = self.stored_counts(shard, length, False)
-        if length <= self.weighted:
-            weights = counting.read_shard(_weights(self.model, length), shard, length, False, 2)
-            table = np.vstack([table, weights])
+        table = self.counts(length, frequent=False)
+        if length <= self._tables.weighted:
+            weights = counting.read_shard(_weights(self._tables.model, length), self._number)
+            table = np.vstack([table, _unpacked(weights, length, False, rows=2)])
         return ngrams.look_up(table, words)
 
-    def in_frequent(self, words: np.ndarray) -> np.ndarray:
-        return ngrams.look_up(self.frequent[len(words)], words)
-
-    def values(self, shard: int, words: np.ndarray) -> np.ndarray:
-        return self.in_shard(shard, words) + self.in_frequent(words)
+    def values(self, words: np.ndarray) -> np.ndarray:
+        """The values of the suffixes of this shard's n-grams, which come in runs of equal ones."""
+        firsts = np.flatnonzero(np.diff(words, prepend=NOTHING).any(axis=0))
+        wanted = words.take(firsts, axis=1)
+        found = self.own_values(wanted)
+        elsewhere = np.flatnonzero(found[0] == 0)
+        found[:, elsewhere] = self._tables.in_frequent(wanted.take(elsewhere, axis=1))
+        return np.repeat(found, np.diff(firsts, append=words.shape[1]), axis=1)
 
 
 def train_katz(
@@ -202,24 +216,24 @@ def _backoff_weights(spark: SparkSession, tables: _Tables, length: int) -> DataF
 
     def report(batches: Batches) -> Batches:
         view = shared.value
-        for shard in (shard for batch in batches for shard in batch["id"].to_pylist()):
-            parts = [view.stored_counts(shard, length + 1, frequent) for frequent in (False, True)]
-            longer = np.hstack(parts)
-            below = view.values(shard, longer[:length])[0]
+        for number in (number for batch in batches for number in batch["id"].to_pylist()):
+            shard = _Shard(view, number)
+            longer = np.hstack([shard.counts(length + 1, frequent) for frequent in (False, True)])
+            below = shard.values(longer[:length])[0]
             masses = [model.freed(length + 1, longer[-1]), below - model.freed(length, below)]
             by_context = ngrams.added_up(longer[1:-1], np.stack(masses))
             yield counting.parcels_by_shard(by_context, length, view.routing)
 
     def weigh(received: pa.Table) -> pa.Table:
-        view, shard, rows = shared.value, received["shard"][0].as_py(), []
+        shard, rows = _Shard(shared.value, received["shard"][0].as_py()), []
         reports = counting.unpack_length(received, length, length + 2)
         reports = ngrams.added_up(reports[:length], reports[length:].view(np.float64))
         for frequent in (False, True):
-            contexts = view.stored_counts(shard, length, frequent)
+            contexts = shard.counts(length, frequent)
             freed, taken_below = ngrams.look_up(reports, contexts[:length]).view(np.float64)
             total_below = model.word_total
             if length > 1:
-                total_below = view.values(shard, contexts[: length - 1])[:2].sum(axis=0)
+                total_below = shard.values(contexts[: length - 1])[:2].sum(axis=0)
             spare = freed == 0
             left = (freed + spare) / (contexts[-1] + spare)
             weight = np.where(taken_below > 0, left * total_below / (total_below - taken_below), 1)
@@ -244,11 +258,11 @@ def _score_blocks(blocks: DataFrame, tables: _Tables, sizes: TaskSizes) -> DataF
                 yield parcels.append_column("block", pa.repeat(block, len(parcels)))
 
     def answer(questions: pa.Table) -> pa.Table:
-        shard = questions["shard"][0].as_py()
+        shard = _Shard(shared.value, questions["shard"][0].as_py())
         asked = [ngrams.unpack(parcel, order) for parcel in questions["parcel"].to_pylist()]
         bounds = offsets_of([words.shape[1] for words in asked])
         asked = np.hstack(asked)
-        found = [shared.value.in_shard(shard, asked[:length]) for length in range(1, order + 1)]
+        found = [shard.own_values(asked[:length]) for length in range(1, order + 1)]
         parcels = [
             ngrams.pack(np.vstack([values[:, start:end] for values in found]))
             for start, end in zip(bounds, bounds[1:])
@@ -332,6 +346,11 @@ def _open_tables(spark: SparkSession, model: KatzModel, weighted: int) -> _Table
     return _Tables(model, Routing(model.shards, np.sort(np.hstack(hashes))), frequent, weighted)
 
 
+def _unpacked(parcels: dict, length: int, frequent: bool, rows: int) -> np.ndarray:
+    """A stored matrix. A shard that received no n-gram has none."""
+    return ngrams.unpack_all(filter(None, [parcels.get((length, frequent))]), rows)
+
+
 def _counts(folder: str) -> str:
     return storage.join(folder, "counts")
 

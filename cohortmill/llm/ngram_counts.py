@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -174,16 +175,19 @@ def table_row(received: pa.Table, length: int, frequent: bool, matrix: np.ndarra
     return {"shard": shard, "length": length, "frequent": frequent, "parcel": ngrams.pack(matrix)}
 
 
-def read_shard(folder: str, shard: int, length: int, frequent: bool, rows: int) -> np.ndarray:
-    """Within a task, one matrix of a stored table's partition; empty if there is none."""
-    file_system, path = files.resolve(f"{folder}/shard={shard}")
-    try:
-        stored = pq.read_table(path, filesystem=file_system, partitioning=None, use_threads=False)
-    except FileNotFoundError:
-        if not file_system.get_file_info(path.rpartition("/")[0]).type:
-            raise
-        return ngrams.unpack_all([], rows)
-    return unpack_length(stored.filter(pc.equal(stored["frequent"], frequent)), length, rows)
+def read_shard(folder: str, shard: int) -> dict[tuple[int, bool], bytes]:
+    """Within a task, the parcels of a stored table's partition, by ``length`` and ``frequent``."""
+    file_system, path = files.resolve(folder)
+    if file_system.get_file_info(path).type == fs.FileType.NotFound:
+        raise FileNotFoundError(folder)
+    parcels = {}
+    partition = fs.FileSelector(f"{path}/shard={shard}", allow_not_found=True)
+    for file in file_system.get_file_info(partition):
+        if file.extension == "parquet":
+            with pq.ParquetFile(file.path, filesystem=file_system) as stored:
+                for row in stored.read(use_threads=False).to_pylist():
+                    parcels[row["length"], row["frequent"]] = row["parcel"]
+    return parcels
 
 
 def read_frequent(spark: SparkSession, folder: str, length: int, rows: int) -> np.ndarray:
