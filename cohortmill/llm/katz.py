@@ -105,13 +105,10 @@ class _Shard:
         return ngrams.look_up(table, words)
 
     def values(self, words: np.ndarray) -> np.ndarray:
-        """The values of the suffixes of this shard's n-grams, which come in runs of equal ones."""
-        firsts = np.flatnonzero(np.diff(words, prepend=NOTHING).any(axis=0))
-        wanted = words.take(firsts, axis=1)
-        found = self.own_values(wanted)
+        found = self.own_values(words)
         elsewhere = np.flatnonzero(found[0] == 0)
-        found[:, elsewhere] = self._tables.in_frequent(wanted.take(elsewhere, axis=1))
-        return np.repeat(found, np.diff(firsts, append=words.shape[1]), axis=1)
+        found[:, elsewhere] = self._tables.in_frequent(words.take(elsewhere, axis=1))
+        return found
 
 
 def train_katz(
@@ -290,7 +287,7 @@ def _score_blocks(blocks: DataFrame, tables: _Tables, sizes: TaskSizes) -> DataF
 
 
 def _text_scores(words: np.ndarray, answers: list[bytes], tables: _Tables) -> dict[str, np.ndarray]:
-    """Run the backoff recursion for every token, from single words upwards, and sum by text.
+    """Run the backoff recursion for every token, and sum by text.
 
     A token's context is the n-gram that ends at the token before it, so its count and weight are
     among the answers already.
@@ -307,22 +304,28 @@ def _text_scores(words: np.ndarray, answers: list[bytes], tables: _Tables) -> di
     def by_text(per_token: np.ndarray) -> np.ndarray:
         return np.add.reduceat(per_token, np.append(0, ends[:-1]))
 
-    log_probability = -math.log10(model.unknown_words)
-    total = model.word_total
-    log_weight = math.log10((model.freed_from_words or 1) / total)
-    for length in range(1, model.order + 1):
-        of_length = values[3 * length - 3 : 3 * length]
-        if length < model.order:
-            frequent = np.flatnonzero(depth[order] >= length)
-            of_length[:, frequent] = tables.in_frequent(wanted[:length].take(order[frequent], 1))
-        count = of_length[0][index]
-        seen = count > 0
-        share = np.divide(count - model.freed(length, count), total, np.ones(len(seen)), where=seen)
-        log_probability = np.where(seen, np.log10(share), log_weight + log_probability)
-        if length < model.order:
-            before = np.roll(index, 1)
-            total = (of_length[0] + of_length[1])[before]
-            log_weight = of_length[2].astype(np.uint32).view(np.float32)[before]
+    depth = depth[order]
+    for length in range(1, model.order):
+        frequent = np.flatnonzero(depth >= length)
+        asked = wanted[:length].take(order[frequent], axis=1)
+        values[3 * length - 3 : 3 * length, frequent] = tables.in_frequent(asked)
+
+    def log_probability(tokens: np.ndarray, length: int) -> np.ndarray:
+        count = values[3 * length - 3][index[tokens]]
+        unseen = np.flatnonzero(count == 0)
+        if length == 1:
+            total = model.word_total
+            backed_off = math.log10((model.freed_from_words or 1) / total / model.unknown_words)
+        else:
+            context = index[tokens - 1]
+            seen, spare, weight = values[3 * length - 6 : 3 * length - 3]
+            total = (seen + spare)[context]
+            log_weight = weight[context[unseen]].astype(np.uint32).view(np.float32)
+            backed_off = log_weight + log_probability(tokens[unseen], length - 1)
+        count[unseen] = 1
+        found = np.log10((count - model.freed(length, count)) / np.maximum(total, 1))
+        found[unseen] = backed_off
+        return found
 
     word_count = values[0][index]
     base_total = model.n_tokens + BASE_SMOOTHING * (model.n_types + 1)
@@ -330,7 +333,7 @@ def _text_scores(words: np.ndarray, answers: list[bytes], tables: _Tables) -> di
         "n_tokens": np.diff(ends, prepend=0),
         "n_known": by_text((word_count > 0).astype(np.int64)),
         "base_score": by_text(np.log10((word_count + BASE_SMOOTHING) / base_total)),
-        "score": by_text(log_probability),
+        "score": by_text(log_probability(np.arange(len(index)), model.order)),
     }
 
 

@@ -84,14 +84,21 @@ def added_up(words: np.ndarray, values: np.ndarray) -> np.ndarray:
     return np.vstack([words.take(order[firsts], axis=1), sums.view(np.int64)])
 
 
+def suffix_counts(table: np.ndarray) -> np.ndarray:
+    """From ascending n-grams above their counts, the same for those one word shorter."""
+    firsts = _run_starts(table[:-2])
+    return np.vstack([table[:-2].take(firsts, axis=1), np.add.reduceat(table[-1], firsts)])
+
+
 def look_up(table: np.ndarray, words: np.ndarray) -> np.ndarray:
     """The values that an ascending table has for each n-gram, and zeros where it has none."""
-    length, size = len(words), table.shape[1]
-    keys = _sort_keys(np.concatenate(pair) for pair in zip(table, words))
+    length, size, runs = len(words), table.shape[1], _run_starts(words)
+    keys = _sort_keys(np.concatenate([ours, theirs[runs]]) for ours, theirs in zip(table, words))
     # Searching in ascending order keeps the table in the processor's cache.
     order, ascending = _sorted(keys[size:])
     firsts = _run_starts(ascending)
     found = _spread(find_sorted(keys[:size], ascending[firsts]), order, firsts)
+    found = np.repeat(found, np.diff(runs, append=words.shape[1]))
     return np.pad(table[length:], ((0, 0), (0, 1))).take(found, axis=1)
 
 
@@ -106,17 +113,22 @@ def pack(matrix: np.ndarray) -> bytes:
 
 def unpack(parcel: bytes, rows: int) -> np.ndarray:
     """The matrix in a parcel."""
-    content = np.frombuffer(_decompressor().decompress(parcel), np.uint8)
-    used, planes = content[: 8 * rows].reshape(rows, 8) > 0, content[8 * rows :]
-    size = len(planes) // used.sum()
-    octets = np.zeros((rows, size, 8), np.uint8)
-    octets.transpose(0, 2, 1)[used] = planes.reshape(used.sum(), size)
-    return octets.view("<i8")[:, :, 0]
+    return unpack_all([parcel], rows)
 
 
 def unpack_all(parcels: Iterable[bytes], rows: int) -> np.ndarray:
     """The matrices of any number of parcels, side by side."""
-    return np.hstack([np.zeros((rows, 0), np.int64), *(unpack(each, rows) for each in parcels)])
+    opened = []
+    for parcel in parcels:
+        content = np.frombuffer(_decompressor().decompress(parcel), np.uint8)
+        used = content[: 8 * rows].reshape(rows, 8) > 0
+        opened.append((used, content[8 * rows :].reshape(np.count_nonzero(used), -1)))
+    octets = np.zeros((rows, sum(planes.shape[1] for _, planes in opened), 8), np.uint8)
+    start = 0
+    for used, planes in opened:
+        octets[:, start : start + planes.shape[1]].transpose(0, 2, 1)[used] = planes
+        start += planes.shape[1]
+    return octets.view("<i8")[:, :, 0]
 
 
 def _sorted_runs(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -144,8 +156,11 @@ def _spread(by_run: np.ndarray, order: np.ndarray, firsts: np.ndarray) -> np.nda
 
 
 def _run_starts(values: np.ndarray) -> np.ndarray:
-    differs = np.ones(len(values), bool)
-    np.not_equal(values[1:], values[:-1], out=differs[1:])
+    """Where an element, or a column, differs from the one before it."""
+    differs = np.zeros(values.shape[-1], bool)
+    differs[:1] = True
+    for row in np.atleast_2d(values):
+        differs[1:] |= row[1:] != row[:-1]
     return np.flatnonzero(differs)
 
 

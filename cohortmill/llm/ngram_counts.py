@@ -10,13 +10,12 @@ import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from cohortmill.llm import files
 from cohortmill.llm import ngram_arrays as ngrams
-from cohortmill.llm.letters import find_sorted
-from cohortmill.llm.ngram_arrays import BOUNDARY, FIRST_WORD, NOTHING, Routing
+from cohortmill.llm.ngram_arrays import BOUNDARY, NOTHING, Routing
 from cohortmill.llm.tasks import Batches, in_blocks, map_batches, map_groups
+from cohortmill.llm.word_ids import WordIds, hash_words
 from cohortmill.sources.workspace import materialize
 
 MAX_RANKED_WORDS = 2**20
@@ -49,9 +48,9 @@ def rank_words(documents: DataFrame, sizes: TaskSizes) -> np.ndarray:
     """
 
     def count(batches: Batches) -> Batches:
-        for block in in_blocks(batches, "text", sizes.block_bytes):
-            hashes, index, _ = _words(block["text"])
-            yield pa.record_batch({"key": hashes, "n": np.bincount(index, minlength=len(hashes))})
+        for block in in_blocks(batches, "text", 2 * sizes.block_bytes):
+            keys, n = np.unique(hash_words(block["text"])[0], return_counts=True)
+            yield pa.record_batch({"key": keys, "n": n})
 
     counts = map_batches(documents.select("text"), count, "key long, n long")
     return _commonest(counts, MAX_RANKED_WORDS, 1)
@@ -59,18 +58,12 @@ def rank_words(documents: DataFrame, sizes: TaskSizes) -> np.ndarray:
 
 def token_blocks(documents: DataFrame, ranked_words: np.ndarray, sizes: TaskSizes) -> DataFrame:
     """Whole texts in stored blocks: ``block``, ``doc_ids``, ``n_tokens`` and packed ``tokens``."""
-    by_hash = np.argsort(ranked_words).astype(np.int32)
-    ranks = documents.sparkSession.sparkContext.broadcast((ranked_words[by_hash], by_hash))
+    word_ids = documents.sparkSession.sparkContext.broadcast(WordIds(ranked_words))
 
     def encode(batches: Batches) -> Batches:
         for block in in_blocks(batches, "text", sizes.block_bytes):
-            known, rank = ranks.value
-            ids, index, ends = _words(block["text"])
-            ascending = np.argsort(ids)
-            found = find_sorted(known, ids[ascending])
-            is_ranked = found < len(known)
-            ids[ascending[is_ranked]] = FIRST_WORD + rank[found[is_ranked]]
-            tokens = np.insert(ids[index], ends, BOUNDARY)
+            hashes, ends = hash_words(block["text"])
+            tokens = np.insert(word_ids.value.of(hashes), ends, BOUNDARY)
             yield pa.record_batch(
                 {
                     "doc_ids": pa.ListArray.from_arrays([0, len(block)], block["doc_id"]),
@@ -126,14 +119,14 @@ def count_ngrams(blocks: DataFrame, order: int, routing: Routing, max_tallied: i
         for batch in batches:
             for tokens in batch["tokens"]:
                 words = block_ngrams(tokens, order)
-                counts = np.ones_like(words[:1])
-                for length in range(order, 0, -1):
-                    table = ngrams.added_up(words[:length], counts)
-                    words, counts = table[:length], table[length:]
-                    is_sent = words[-1] != NOTHING
-                    if length < order:
-                        opens_text = (words[-1] == BOUNDARY) & (length > 1)
-                        is_sent &= opens_text | (routing.place(words)[1] == length)
+                table = ngrams.added_up(words, np.ones_like(words[:1]))
+                is_sent = table[-2] != NOTHING
+                yield parcels_by_shard(table.compress(is_sent, axis=1), order, routing)
+                for length in range(order - 1, 0, -1):
+                    table = ngrams.suffix_counts(table)
+                    is_sent = routing.place(table[:-1])[1] == length
+                    if length > 1:
+                        is_sent |= table[-2] == BOUNDARY
                     yield parcels_by_shard(table.compress(is_sent, axis=1), length, routing)
 
     def merge(received: pa.Table) -> pa.Table:
@@ -146,7 +139,7 @@ def count_ngrams(blocks: DataFrame, order: int, routing: Routing, max_tallied: i
                 part = table.compress((depth == length) == frequent, axis=1)
                 tally = np.bincount(part[-1].clip(max=max_tallied + 1), minlength=max_tallied + 2)
                 rows.append(table_row(received, length, frequent, part) | {"tally": tally})
-            implied = np.delete(table, length - 1, axis=0).compress(depth < length - 1, axis=1)
+            implied = ngrams.suffix_counts(table.compress(depth < length - 1, axis=1))
         return pa.Table.from_pylist(rows)
 
     sent = map_batches(blocks.select("tokens"), send, PARCELS)
@@ -197,18 +190,6 @@ def read_frequent(spark: SparkSession, folder: str, length: int, rows: int) -> n
     return unpack_length(found.sort_by("shard"), length, rows)
 
 
-def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hashes of the distinct words, which of them each word is, and where each text ends."""
-    pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
-    is_word = pc.greater(pc.binary_length(pieces.values), 0)
-    words = pieces.values.filter(is_word).dictionary_encode()
-    spellings = words.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64) | np.uint64(2**63)
-    places = np.flatnonzero(is_word.to_numpy(zero_copy_only=False))
-    ends = np.searchsorted(places, pieces.offsets.to_numpy()[1:])
-    return hashes.view(np.int64), words.indices.to_numpy(), ends
-
-
 def _commonest(partial_counts: DataFrame, limit: int, at_least: float) -> np.ndarray:
     """Up to ``limit`` keys with the greatest totals, descending; ties are taken or left together.
 

@@ -7,11 +7,13 @@ from collections import Counter, defaultdict
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cohortmill.llm import ngram_arrays, queries
 from cohortmill.llm.katz import load_katz, score_texts, train_katz
 from cohortmill.llm.ngram_counts import TaskSizes
+from cohortmill.llm.word_ids import WordIds, hash_words
 from tests.comparing import assert_same_rows
 from tests.llm.building import ODD_TEXTS, plain_words, prose, stored_rows, table
 
@@ -138,6 +140,18 @@ def test_the_query_beats_single_words_on_held_out_documents(spark, small_tables)
     assert sum(row.score - row.base_score for row in found if row.held_out) > 0
 
 
+def test_words_have_the_same_id_exactly_if_they_are_the_same():
+    rng = random.Random(0)
+    words = ["a" * at + odd + "a" * rest for at in range(36) for odd in "A\x00é" for rest in (0, 7)]
+    texts = [*ODD_TEXTS, *(" ".join(rng.choices(words, k=200)) for _ in range(10))]
+    hashes, ends = hash_words(pa.array(texts))
+    assert np.diff(ends, prepend=0).tolist() == [len(plain_words(text)) for text in texts]
+    ids = WordIds(np.unique(hashes)[::-2]).of(hashes).tolist()
+    spelled = [word for text in texts for word in plain_words(text)]
+    assert len(set(zip(spelled, ids))) == len(set(spelled)) == len(set(ids))
+    assert len({word_id for word_id in ids if word_id > 0}) == (len(set(ids)) + 1) // 2
+
+
 @pytest.mark.parametrize("size", [0, 1, 500])
 def test_parcels_give_back_any_matrix(size):
     rng = np.random.default_rng(0)
