@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from cohortmill.llm import files
 from cohortmill.llm import ngram_arrays as ngrams
 from cohortmill.llm import ngram_counts as counting
-from cohortmill.llm.ngram_arrays import BOUNDARY, NOTHING, Routing
+from cohortmill.llm.ngram_arrays import BOUNDARY, Routing
 from cohortmill.llm.ngram_counts import TaskSizes
 from cohortmill.llm.tasks import Batches, map_batches, map_groups, offsets_of, passing_work
 from cohortmill.session import parallelism
@@ -287,11 +287,7 @@ def _score_blocks(blocks: DataFrame, tables: _Tables, sizes: TaskSizes) -> DataF
 
 
 def _text_scores(words: np.ndarray, answers: list[bytes], tables: _Tables) -> dict[str, np.ndarray]:
-    """Run the backoff recursion for every token, and sum by text.
-
-    A token's context is the n-gram that ends at the token before it, so its count and weight are
-    among the answers already.
-    """
+    """Line the shards' answers up with a block's tokens, and sum the tokens' scores by text."""
     model = tables.model
     ends = np.flatnonzero(words[0] == BOUNDARY) + 1
     wanted, index = ngrams.distinct(words)
@@ -310,33 +306,41 @@ def _text_scores(words: np.ndarray, answers: list[bytes], tables: _Tables) -> di
         asked = wanted[:length].take(order[frequent], axis=1)
         values[3 * length - 3 : 3 * length, frequent] = tables.in_frequent(asked)
 
-    def log_probability(tokens: np.ndarray, length: int) -> np.ndarray:
-        count = values[3 * length - 3][index[tokens]]
-        unseen = np.flatnonzero(count == 0)
-        if length == 1:
-            total = model.word_total
-            backed_off = math.log10((model.freed_from_words or 1) / total / model.unknown_words)
-        else:
-            context = index[tokens - 1]
-            seen, spare, weight = values[3 * length - 6 : 3 * length - 3]
-            total = (seen + spare)[context]
-            log_weight = weight[context[unseen]].astype(np.uint32).view(np.float32)
-            backed_off = log_weight + log_probability(tokens[unseen], length - 1)
-        count[unseen] = 1
-        found = np.log10((count - model.freed(length, count)) / np.maximum(total, 1))
-        found[unseen] = backed_off
-        return found
-
-    word_count = values[0][index]
+    word_count, every_token = values[0][index], np.arange(len(index))
     base_total = model.n_tokens + BASE_SMOOTHING * (model.n_types + 1)
     return {
         "n_tokens": np.diff(ends, prepend=0),
         "n_known": by_text((word_count > 0).astype(np.int64)),
         "base_score": by_text(np.log10((word_count + BASE_SMOOTHING) / base_total)),
-        "score": by_text(log_probability(np.arange(len(index)), model.order)),
+        "score": by_text(_log_probability(model, values, index, every_token, model.order)),
     }
 
 
+def _log_probability(
+    model: KatzModel, values: np.ndarray, index: np.ndarray, tokens: np.ndarray, length: int
+) -> np.ndarray:
+    """The backoff recursion for some ``tokens``, whose columns of ``values`` are in ``index``.
+
+    A token's context is the n-gram that ends at the token before it, so its count and weight are
+    among the values already.
+    """
+    count = values[3 * length - 3][index[tokens]]
+    unseen = np.flatnonzero(count == 0)
+    if length == 1:
+        total = model.word_total
+        backed_off = math.log10((model.freed_from_words or 1) / total / model.unknown_words)
+    else:
+        context = index[tokens - 1]
+        seen, spare, weight = values[3 * length - 6 : 3 * length - 3]
+        total = (seen + spare)[context]
+        log_weight = weight[context[unseen]].astype(np.uint32).view(np.float32)
+        backed_off = log_weight + _log_probability(model, values, index, tokens[unseen], length - 1)
+    count[unseen] = 1
+    found = np.log10((count - model.freed(length, count)) / np.maximum(total, 1))
+    found[unseen] = backed_off
+    return found
+
+
 def _open_tables(spark: SparkSession, model: KatzModel, weighted: int) -> _Tables:
     frequent, hashes = {}, []
     for length in range(1, model.order):
