@@ -8,17 +8,21 @@ from cohortmill.cli.common import Commands, print_json, session, table_target
 from cohortmill.plans.compaction import SORT_ORDER, compact_table
 from cohortmill.plans.corrections import merge_corrections
 from cohortmill.plans.exclusion import sole_access
+from cohortmill.plans.expiry import KEEP_LAST, expire_versions
 from cohortmill.plans.purge import purge_withdrawn
 from cohortmill.sources import catalog
 from cohortmill.sources.parquet import read_parquet, write_parquet
 
 
 def register(commands: Commands) -> None:
-    """Add ``versions``, ``rollback``, ``merge``, ``purge`` and ``compact``."""
+    """Add ``versions``, ``rollback``, ``expire``, ``merge``, ``purge`` and ``compact``."""
     commands.add_on_table("versions", _versions)
     commands.add_on_table("rollback", _rollback).add_argument("version", type=int)
     commands.add_on_table("merge", _merge).add_argument("changes", help="the feed, as Parquet")
 
+    expire = commands.add_on_table("expire", _expire)
+    expire.add_argument("--keep-last", type=int, default=KEEP_LAST, help="beside the current one")
+
     purge = commands.add_on_table("purge", _purge, several=True)
     purge.add_argument("withdrawals", help="the requests, as Parquet")
     purge.add_argument("receipts", help="a folder to replace with one receipt per participant")
@@ -44,6 +48,13 @@ def _rollback(arguments: Namespace) -> None:
         catalog.roll_back(spark, target, arguments.version)
 
 
+def _expire(arguments: Namespace) -> None:
+    """Expire a table's old versions, and list the folders that nothing uses any more."""
+    spark, target = session(), table_target(arguments)
+    with sole_access(spark, target.folder):
+        print_json(asdict(expire_versions(spark, target, arguments.keep_last)))
+
+
 def _merge(arguments: Namespace) -> None:
     """Apply a feed of corrections to a table of results."""
     spark, target = session(), table_target(arguments)

@@ -75,7 +75,7 @@ def _removed_counts(target: TableTarget, withdrawn: SizedTable) -> DataFrame:
 
 
 def _purge_table(target: TableTarget, withdrawn: SizedTable) -> None:
-    """Rewrite the versions that hold such rows, newest first, and what killed runs left behind."""
+    """Rewrite the versions that hold such rows, newest first, and then the unused folders."""
     spark = withdrawn.df.sparkSession
     copies = _copies(spark, target)
     for version in reversed(catalog.list_versions(spark, target)):
@@ -95,7 +95,8 @@ def _purge_table(target: TableTarget, withdrawn: SizedTable) -> None:
 
 def _copies(spark: SparkSession, target: TableTarget) -> dict[str, DataFrame]:
     """The rows in each of the table's folders that can name a participant."""
-    schemas = {v.folder(target): v.struct_type for v in catalog.list_versions(spark, target)}
+    versions = catalog.list_versions(spark, target, with_expired=True)
+    schemas = {version.folder(target): version.struct_type for version in versions}
     current = catalog.read_current(spark, target).schema
     copies = {
         folder: read_parquet(spark, folder, schemas.get(folder, current))

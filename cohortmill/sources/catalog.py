@@ -5,14 +5,14 @@ the new ones exist. Here each publication is written to a folder of its own, and
 is pointed at that folder only once it is complete. Earlier folders stay as readable versions::
 
     <warehouse>/<database>/<table>/data/<id>/    the Parquet files of one publication
-    <warehouse>/<database>/<table>/history/      one record per publication or rollback
+    <warehouse>/<database>/<table>/history/      one record per publication, rollback or expiry
 
 The history record is written last and alone decides whether a publication happened. The name
 follows the history: at once after an error, and at the next read after a process was killed.
 """
 
 import re
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
@@ -33,6 +33,11 @@ TABLE_PROPERTIES = {"format": "parquet", DATA_CODEC: "snappy", METADATA_CODEC: "
 
 Audit = Callable[[DataFrame], None]
 
+# The data folders that this run has made, by full address: those of publications that are under
+# way, and the others with the function that removes each. No other folder is ever removed.
+_being_published: set[str] = set()
+_removers: dict[str, Callable[[], None]] = {}
+
 
 @dataclass(frozen=True)
 class TableTarget:
@@ -144,11 +149,18 @@ def current_version(spark: SparkSession, target: TableTarget) -> TableVersion |
     return TableVersion(**latest["version"]) if latest else None
 
 
-def list_versions(spark: SparkSession, target: TableTarget) -> list[TableVersion]:
-    """Every published version, oldest first, whichever process published it."""
-    entries = _history(spark, target).entries()
-    versions = [TableVersion(**entry.get("moved", entry["version"])) for entry in entries]
-    return list({version.number: version for version in versions}.values())
+def list_versions(
+    spark: SparkSession, target: TableTarget, with_expired: bool = False
+) -> list[TableVersion]:
+    """The published versions, oldest first, whichever process published them."""
+    versions = {}
+    for entry in _history(spark, target).entries():
+        version = TableVersion(**entry.get("moved", entry["version"]))
+        versions[version.number] = version
+        if not with_expired:
+            for number in entry.get("expired", ()):
+                versions.pop(number, None)
+    return list(versions.values())
 
 
 def read_version(spark: SparkSession, target: TableTarget, number: int) -> DataFrame:
@@ -158,8 +170,18 @@ def read_version(spark: SparkSession, target: TableTarget, number: int) -> DataF
 
 def roll_back(spark: SparkSession, target: TableTarget, number: int) -> None:
     """Point the table's name at an earlier version. No data is read, written or lost."""
-    versions = list_versions(spark, target)
-    _make_current(spark, target, _find(versions, number, target), published=len(versions))
+    version = _find(list_versions(spark, target), number, target)
+    _make_current(spark, target, version, published=_history(spark, target).last()["published"])
+
+
+def record_expiry(spark: SparkSession, target: TableTarget, numbers: Sequence[int]) -> None:
+    """Note that no process may read these versions or return to them. Their files are untouched."""
+    history = _history(spark, target)
+    latest = history.last()
+    current, published = latest["version"], latest["published"]
+    if current["number"] in numbers:
+        raise ValueError(f"the current version of {target.name} cannot expire")
+    history.append({"version": current, "published": published, "expired": list(numbers)})
 
 
 def rewrite_version(df: DataFrame, target: TableTarget, version: TableVersion) -> None:
@@ -181,6 +203,28 @@ def data_folders(spark: SparkSession, target: TableTarget) -> list[str]:
     return [storage.join(root, name) for name in sorted(storage.list_folder(spark, root))]
 
 
+def unused_folders(spark: SparkSession, target: TableTarget) -> list[str]:
+    """The folders of expired versions and of stopped publications."""
+    kept = {version.folder(target) for version in list_versions(spark, target)}
+    return [
+        folder
+        for folder in data_folders(spark, target)
+        if folder not in kept and storage.absolute(spark, folder) not in _being_published
+    ]
+
+
+def remove_if_own(spark: SparkSession, folder: str) -> bool:
+    """Remove a data folder if this run made it, and say whether it did."""
+    address = storage.absolute(spark, folder)
+    if address not in _removers:
+        return False
+    _removers[address]()
+    if storage.exists(spark, address):
+        return False
+    del _removers[address]
+    return True
+
+
 def _history(spark: SparkSession, target: TableTarget) -> Journal:
     compressed = target.properties.get(METADATA_CODEC) == "gzip"
     return Journal(spark, storage.join(target.folder, "history"), compressed)
@@ -190,7 +234,7 @@ def _find(versions: list[TableVersion], number: int, target: TableTarget) -> Tab
     for version in versions:
         if version.number == number:
             return version
-    raise LookupError(f"{target.name} has no version {number}")
+    raise LookupError(f"{target.name} has no version {number}, or it has expired")
 
 
 def _refuse_managed_table(spark: SparkSession, target: TableTarget) -> None:
@@ -210,13 +254,16 @@ def _staged(df: DataFrame, target: TableTarget) -> Iterator[tuple[str, DataFrame
     spark = df.sparkSession
     name, remove = storage.make_unique_folder(spark, storage.join(target.folder, "data"))
     data_folder = f"data/{name}"
+    address = storage.absolute(spark, storage.join(target.folder, data_folder))
+    _being_published.add(address)
     try:
-        rows = write_parquet(df, storage.join(target.folder, data_folder), _codec(target))
-        yield data_folder, rows
+        yield data_folder, write_parquet(df, address, _codec(target))
     finally:
+        _removers[address] = remove
+        _being_published.remove(address)
         latest = _history(spark, target).last()
         if not latest or latest.get("moved", latest["version"])["data_folder"] != data_folder:
-            remove()
+            remove_if_own(spark, address)
 
 
 def _record_move(spark: SparkSession, target: TableTarget, moved: TableVersion) -> None:

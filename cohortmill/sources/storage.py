@@ -38,6 +38,13 @@ def list_folder(spark: SparkSession, path: str) -> dict[str, float]:
     }
 
 
+def usage(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The number of files in and below a folder, and their bytes."""
+    file_system, location = _resolve(spark, path)
+    summary = file_system.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """The content of a small JSON file."""
     file_system, location = _resolve(spark, path)

@@ -58,6 +58,8 @@ def test_refreshing_listing_runs_and_versions_and_rolling_back(run, config, tmp_
     assert failed_stages == ["extract", None, None, "publish"]
     run("rollback", 1, *naming(config.target))
     assert run("versions", *naming(config.target)) == "1\t2 rows\tcurrent\n2\t3 rows\n"
+    assert run("expire", "--keep-last", 0, *naming(config.target))["expired"] == [2]
+    assert run("versions", *naming(config.target)) == "1\t2 rows\tcurrent\n"
 
 
 def test_each_stage_runs_on_its_own(run, config, target):
