@@ -14,6 +14,7 @@ RESPONSE_HEAD = (
 )
 
 _MAX_LINE_BYTES = 2**24
+_BYTES_AT_ONCE = 2**22
 _HEAD_END = re.compile(rb"\r?\n\r?\n")
 _CHUNKED = re.compile(rb"(?im)^transfer-encoding:.*\bchunked\s*$")
 _CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n")
@@ -98,10 +99,7 @@ def parse_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
                 name, _, value = line.partition(":")
                 name = name.lower()
                 fields[name] = value.strip()
-        length = whole_number(fields.get("content-length"))
-        if length is None or length < 0 or len(block := stream.read(length)) < length:
-            raise Damaged("record cut short")
-        yield fields, block
+        yield fields, _read_block(stream, whole_number(fields.get("content-length")))
 
 
 def whole_number(value: str | None) -> int | None:
@@ -109,3 +107,14 @@ def whole_number(value: str | None) -> int | None:
     if value and re.fullmatch(r"-?[0-9]{1,19}", value) and -(2**63) <= int(value) < 2**63:
         return int(value)
     return None
+
+
+def _read_block(stream: BinaryIO, length: int | None) -> bytes:
+    """Read in pieces, so that a damaged length claims no more memory than there are bytes."""
+    pieces, missing = [], length or 0
+    while missing > 0 and (piece := stream.read(min(missing, _BYTES_AT_ONCE))):
+        pieces.append(piece)
+        missing -= len(piece)
+    if length is None or missing:
+        raise Damaged("record cut short")
+    return b"".join(pieces)

@@ -84,6 +84,13 @@ def test_a_compressed_file_that_breaks_off_keeps_its_whole_records(spark, tmp_pa
     assert_same_rows(found, [("a", b"body"), ("b", b"body"), (None, None)])
 
 
+@pytest.mark.parametrize("length", [b"9" * 18, b"-4", b"four", b""])
+def test_an_impossible_length_is_damage_like_any_other(length):
+    stream = io.BufferedReader(io.BytesIO(b"WARC/1.1\r\nContent-Length: %b\r\n\r\nbody" % length))
+    with pytest.raises(warc_format.Damaged, match="cut short"):
+        list(warc_format.parse_records(stream))
+
+
 @pytest.mark.parametrize("payload", [b"", b"\r\n0\r\n\r\n" * 20])
 def test_a_standard_http_client_reads_the_chunks(payload):
     sent = io.BytesIO(warc_format.chunked_response(payload, 17))
