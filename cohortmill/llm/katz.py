@@ -21,6 +21,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,10 +34,11 @@ from cohortmill.llm.tasks import Batches, map_batches, map_groups, offsets_of, p
 from cohortmill.session import parallelism
 from cohortmill.sources import storage
 from cohortmill.sources.parquet import read_parquet, write_parquet, write_partitioned
-from cohortmill.sources.workspace import scratch_folder
+from cohortmill.sources.workspace import materialize, scratch_folder
 
 BASE_SMOOTHING = 0.1
 
+_ANSWERS = "sender long, shard long, parcel binary"
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -134,7 +136,8 @@ def train_katz(
         blocks = counting.token_blocks(documents, ranked, sizes)
         n_tokens = counting.total_tokens(blocks)
         routing = counting.plan_routing(blocks, order, sizes)
-        counts = counting.count_ngrams(blocks, order, routing, max_discounted + 1)
+        legs = routing.legs(sizes.fan_out)
+        counts = counting.count_ngrams(blocks, order, legs, max_discounted + 1)
         counts = write_partitioned(counts, _counts(folder), ["shard"])
 
     tallies = np.zeros((order, max_discounted + 3), np.int64)
@@ -148,7 +151,7 @@ def train_katz(
 
     for length in range(1, order):
         with passing_work(spark):
-            weights = _backoff_weights(spark, _open_tables(spark, model, length - 1), length)
+            weights = _backoff_weights(spark, _open_tables(spark, model, length - 1), length, sizes)
             write_partitioned(weights, _weights(model, length), ["shard"])
     storage.write_json(spark, storage.join(folder, "model.json"), asdict(model))
     return model
@@ -204,12 +207,15 @@ def good_turing_discounts(tally: list[int]) -> list[float]:
     return discounts
 
 
-def _backoff_weights(spark: SparkSession, tables: _Tables, length: int) -> DataFrame:
+def _backoff_weights(
+    spark: SparkSession, tables: _Tables, length: int, sizes: TaskSizes
+) -> DataFrame:
     """For the contexts of one length, spare occurrences and log weights in the order of ``counts``.
 
     Every n-gram tells its context what it gave up, and what its suffix has one order below.
     """
     shared, model = spark.sparkContext.broadcast(tables), tables.model
+    legs = tables.routing.legs(sizes.fan_out)
 
     def report(batches: Batches) -> Batches:
         view = shared.value
@@ -219,7 +225,7 @@ def _backoff_weights(spark: SparkSession, tables: _Tables, length: int) -> DataF
             below = shard.values(longer[:length])[0]
             masses = [model.freed(length + 1, longer[-1]), below - model.freed(length, below)]
             by_context = ngrams.added_up(longer[1:-1], np.stack(masses))
-            yield counting.parcels_by_shard(by_context, length, view.routing)
+            yield counting.parcels_by_shard(by_context, length, legs[0], number)
 
     def weigh(received: pa.Table) -> pa.Table:
         shard, rows = _Shard(shared.value, received["shard"][0].as_py()), []
@@ -240,62 +246,99 @@ def _backoff_weights(spark: SparkSession, tables: _Tables, length: int) -> DataF
         return pa.Table.from_pylist(rows)
 
     shards = spark.range(model.shards, numPartitions=min(model.shards, parallelism(spark)))
-    reports = map_batches(shards, report, counting.PARCELS)
+    reports = counting.relayed(map_batches(shards, report, counting.PARCELS), legs, 2, np.float64)
     return map_groups(reports, ["shard"], weigh, counting.TABLE)
 
 
 def _score_blocks(blocks: DataFrame, tables: _Tables, sizes: TaskSizes) -> DataFrame:
     shared, order = blocks.sparkSession.sparkContext.broadcast(tables), tables.model.order
+    legs = tables.routing.legs(sizes.fan_out)
 
     def ask(batches: Batches) -> Batches:
         for batch in batches:
-            for block, tokens in zip(batch["block"], batch["tokens"]):
+            for block, tokens in zip(batch["block"].to_pylist(), batch["tokens"]):
                 wanted, _ = ngrams.distinct(counting.block_ngrams(tokens, order))
-                parcels = counting.parcels_by_shard(wanted, order, shared.value.routing)
-                yield parcels.append_column("block", pa.repeat(block, len(parcels)))
-
-    def answer(questions: pa.Table) -> pa.Table:
-        shard = _Shard(shared.value, questions["shard"][0].as_py())
-        asked = [ngrams.unpack(parcel, order) for parcel in questions["parcel"].to_pylist()]
-        bounds = offsets_of([words.shape[1] for words in asked])
-        asked = np.hstack(asked)
-        found = [shard.own_values(asked[:length]) for length in range(1, order + 1)]
-        parcels = [
-            ngrams.pack(np.vstack([values[:, start:end] for values in found]))
-            for start, end in zip(bounds, bounds[1:])
-        ]
-        return questions.select(["block", "shard"]).append_column("parcel", pa.array(parcels))
+                yield counting.parcels_by_shard(wanted, order, legs[0], block)
 
     def evaluate(block: pa.Table, answers: pa.Table) -> pa.Table:
         words = counting.block_ngrams(block["tokens"][0], order)
-        parcels = answers.sort_by("shard")["parcel"].to_pylist()
-        scores = _text_scores(words, parcels, shared.value)
+        scores = _text_scores(words, answers, legs[0], shared.value)
         return pa.table({"doc_id": block["doc_ids"][0].values, **scores})
 
     # Where the texts outweigh the model, several tasks share the questions to one shard.
     load = counting.total_tokens(blocks) / (tables.model.shards * sizes.shard_tokens)
-    desk = F.pmod(F.xxhash64("block"), F.lit(max(math.ceil(load), 1)))
-    tokens = blocks.select("block", "tokens")
-    questions = map_batches(tokens, ask, f"{counting.PARCELS}, block long")
-    answers = map_groups(
-        questions.withColumn("desk", desk),
-        ["shard", "desk"],
-        answer,
-        "block long, shard long, parcel binary",
-    )
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(evaluate, _SCORES)
-
-
-def _text_scores(words: np.ndarray, answers: list[bytes], tables: _Tables) -> dict[str, np.ndarray]:
+    questions = map_batches(blocks.select("block", "tokens"), ask, counting.PARCELS)
+    answers = _answered(questions, legs, load, shared, order).groupBy("sender")
+    return blocks.groupBy("block").cogroup(answers).applyInArrow(evaluate, _SCORES)
+
+
+def _answered(
+    questions: DataFrame, legs: list[Routing], load: float, tables: Broadcast, order: int
+) -> DataFrame:
+    """For each parcel of n-grams, one of their values in the same order.
+
+    After the last leg a desk looks them up. An earlier one asks on for the distinct ones.
+    """
+    leg, *onward = legs
+
+    def opened(received: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        asked = [ngrams.unpack(parcel, order) for parcel in received["parcel"].to_pylist()]
+        return np.hstack(asked), offsets_of([words.shape[1] for words in asked])
+
+    def replies(received: pa.Table, found: list[np.ndarray], bounds: np.ndarray) -> pa.Table:
+        parcels = [
+            ngrams.pack(np.vstack([values[:, start:end] for values in found]))
+            for start, end in zip(bounds, bounds[1:])
+        ]
+        return received.select(["sender", "shard"]).append_column("parcel", pa.array(parcels))
+
+    def look_up(received: pa.Table) -> pa.Table:
+        shard = _Shard(tables.value, received["shard"][0].as_py())
+        asked, bounds = opened(received)
+        found = [shard.own_values(asked[:length]) for length in range(1, order + 1)]
+        return replies(received, found, bounds)
+
+    def ask_on(received: pa.Table) -> pa.Table:
+        wanted, _ = ngrams.distinct(opened(received)[0])
+        desk = received["desk"][0].as_py()
+        return pa.Table.from_batches([counting.parcels_by_shard(wanted, order, onward[0], desk)])
+
+    def hand_back(received: pa.Table, answers: pa.Table) -> pa.Table:
+        asked, bounds = opened(received)
+        wanted, index = ngrams.distinct(asked)
+        values, _, column = _lined_up(answers, onward[0].place(wanted)[0], order)
+        return replies(received, [values.take(column[index], axis=1)], bounds)
+
+    questions = counting.with_desks(questions, leg, load)
+    if not onward:
+        return map_groups(questions, ["desk"], look_up, _ANSWERS)
+    questions = materialize(questions)
+    further = map_groups(questions, ["desk"], ask_on, counting.PARCELS)
+    answers = _answered(further, onward, load, tables, order).groupBy("sender")
+    return questions.groupBy("desk").cogroup(answers).applyInArrow(hand_back, _ANSWERS)
+
+
+def _lined_up(
+    answers: pa.Table, shards: np.ndarray, length: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The values of n-grams sent to ``shards``, each column's n-gram and each n-gram's column."""
+    order, _ = ngrams.by_shard(shards)
+    column = np.empty_like(order)
+    column[order] = np.arange(len(order))
+    parcels = answers.sort_by("shard")["parcel"].to_pylist()
+    return ngrams.unpack_all(parcels, 3 * length - 2), order, column
+
+
+def _text_scores(
+    words: np.ndarray, answers: pa.Table, routing: Routing, tables: _Tables
+) -> dict[str, np.ndarray]:
     """Line the shards' answers up with a block's tokens, and sum the tokens' scores by text."""
     model = tables.model
     ends = np.flatnonzero(words[0] == BOUNDARY) + 1
     wanted, index = ngrams.distinct(words)
-    shards, depth = tables.routing.place(wanted)
-    order, _ = ngrams.by_shard(shards)
-    column = np.empty_like(order)
-    column[order] = np.arange(len(order))
-    values, index = ngrams.unpack_all(answers, 3 * model.order - 2), column[index]
+    shards, depth = routing.place(wanted)
+    values, order, column = _lined_up(answers, shards, model.order)
+    index = column[index]
 
     def by_text(per_token: np.ndarray) -> np.ndarray:
         return np.add.reduceat(per_token, np.append(0, ends[:-1]))

@@ -6,9 +6,11 @@ hold values. Spark shuffles and stores such matrices as compressed parcels, whic
 bytes per n-gram where a row each would take dozens.
 """
 
+import math
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache
+from typing import Self
 
 import numpy as np
 import zstandard
@@ -26,10 +28,22 @@ class Routing:
 
     The few frequent n-grams are copied to every task. So an n-gram finds all of its suffixes
     without a further shuffle, and the extensions of a common word or phrase spread over all shards.
+    Every ``span`` neighbouring shards count as one.
     """
 
     shards: int
     frequent_hashes: np.ndarray
+    span: int = 1
+
+    def legs(self, fan_out: int) -> list[Self]:
+        """Ever finer routings, ending at single shards, that each branch up to ``fan_out`` ways.
+
+        If every block wrote to every shard, the number of parcels would grow with the square of
+        the corpus. Regrouped after each leg, they keep their size however many shards there are.
+        """
+        n_legs = max(math.ceil(math.log(self.shards, fan_out)), 1)
+        ways = math.ceil(self.shards ** (1 / n_legs))
+        return [replace(self, span=ways**to_come) for to_come in reversed(range(n_legs))]
 
     def place(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each n-gram's shard, and up to which length all of its suffixes are frequent."""
@@ -40,7 +54,7 @@ class Routing:
             key[at] = longer = extended_hash(key[at], older[at])
             at = at[self._frequent_among(longer)]
         depth[at] += 1
-        return ((key >> 32) * self.shards >> 32).view(np.int64), depth
+        return ((key >> 32) * self.shards >> 32).view(np.int64) // self.span, depth
 
     def _frequent_among(self, hashes: np.ndarray) -> np.ndarray:
         """The places of the frequent hashes. Neighbours that are equal are looked up once."""

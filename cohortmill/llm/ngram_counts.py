@@ -21,7 +21,7 @@ from cohortmill.sources.workspace import materialize
 MAX_RANKED_WORDS = 2**20
 MAX_FREQUENT_NGRAMS = 2**20
 
-PARCELS = "shard long, length long, parcel binary"
+PARCELS = "sender long, shard long, length long, parcel binary"
 TABLE = "shard long, length long, frequent boolean, parcel binary"
 
 # An n-gram is frequent if it alone would fill this part of a shard.
@@ -32,12 +32,14 @@ _FREQUENT_SHARE = 1 / 64
 class TaskSizes:
     """How much one task holds in memory: bytes of text in a block, and tokens in a shard.
 
-    Results do not depend on them. A block sends a parcel to every shard, so raise both as far as
-    the executors' memory allows on a large corpus; a task needs about 200 bytes per token.
+    A task needs about 200 bytes per token, and cuts what it sends into at most ``fan_out`` parcels.
+    Each further power of that in the number of shards costs a shuffle. Results depend on none of
+    the three.
     """
 
     block_bytes: int = 5 * 2**20
     shard_tokens: int = 1_200_000
+    fan_out: int = 2048
 
 
 def rank_words(documents: DataFrame, sizes: TaskSizes) -> np.ndarray:
@@ -107,27 +109,28 @@ def plan_routing(blocks: DataFrame, order: int, sizes: TaskSizes) -> Routing:
     return Routing(shards, np.sort(frequent.view(np.uint64)))
 
 
-def count_ngrams(blocks: DataFrame, order: int, routing: Routing, max_tallied: int) -> DataFrame:
+def count_ngrams(blocks: DataFrame, order: int, legs: list[Routing], max_tallied: int) -> DataFrame:
     """The counts of all n-grams up to ``order``, as rows of ``TABLE`` with a ``tally``.
 
     ``tally[r]`` is the number of n-grams seen ``r`` times, and the last entry takes all above
     ``max_tallied``. A block adds up its own n-grams first. It sends a shorter one only if no longer
     one in the same shard implies it: a frequent one, or one at the beginning of a text.
     """
+    routing = legs[0]
 
     def send(batches: Batches) -> Batches:
         for batch in batches:
-            for tokens in batch["tokens"]:
+            for block, tokens in zip(batch["block"].to_pylist(), batch["tokens"]):
                 words = block_ngrams(tokens, order)
                 table = ngrams.added_up(words, np.ones_like(words[:1]))
                 is_sent = table[-2] != NOTHING
-                yield parcels_by_shard(table.compress(is_sent, axis=1), order, routing)
+                yield parcels_by_shard(table.compress(is_sent, axis=1), order, routing, block)
                 for length in range(order - 1, 0, -1):
                     table = ngrams.suffix_counts(table)
                     is_sent = routing.place(table[:-1])[1] == length
                     if length > 1:
                         is_sent |= table[-2] == BOUNDARY
-                    yield parcels_by_shard(table.compress(is_sent, axis=1), length, routing)
+                    yield parcels_by_shard(table.compress(is_sent, axis=1), length, routing, block)
 
     def merge(received: pa.Table) -> pa.Table:
         rows, implied = [], np.zeros((order + 1, 0), np.int64)
@@ -142,18 +145,49 @@ def count_ngrams(blocks: DataFrame, order: int, routing: Routing, max_tallied: i
             implied = ngrams.suffix_counts(table.compress(depth < length - 1, axis=1))
         return pa.Table.from_pylist(rows)
 
-    sent = map_batches(blocks.select("tokens"), send, PARCELS)
+    sent = relayed(map_batches(blocks.select("block", "tokens"), send, PARCELS), legs, 1, np.int64)
     return map_groups(sent, ["shard"], merge, f"{TABLE}, tally array<long>")
 
 
-def parcels_by_shard(table: np.ndarray, length: int, routing: Routing) -> pa.RecordBatch:
+def parcels_by_shard(
+    table: np.ndarray, length: int, routing: Routing, sender: int
+) -> pa.RecordBatch:
     """Rows of ``PARCELS`` that take each n-gram, with its values, to its shard."""
     shards, _ = routing.place(table[:length])
     order, firsts = ngrams.by_shard(shards)
     shards, columns = shards[order[firsts]], np.split(order, firsts)[1:]
     parcels = pa.array([ngrams.pack(table.take(some, axis=1)) for some in columns], pa.binary())
-    lengths = np.full_like(shards, length)
-    return pa.record_batch({"shard": shards, "length": lengths, "parcel": parcels})
+    senders, lengths = np.full_like(shards, sender), np.full_like(shards, length)
+    return pa.record_batch(
+        {"sender": senders, "shard": shards, "length": lengths, "parcel": parcels}
+    )
+
+
+def relayed(parcels: DataFrame, legs: list[Routing], n_values: int, value_type: type) -> DataFrame:
+    """Take parcels that were cut for the first leg over the others, adding up equal n-grams."""
+    leg, *onward = legs
+    if not onward:
+        return parcels
+
+    def forward(received: pa.Table) -> pa.Table:
+        desk, sent = received["desk"][0].as_py(), []
+        for length in pc.unique(received["length"]).to_pylist():
+            table = unpack_length(received, length, length + n_values)
+            table = ngrams.added_up(table[:length], table[length:].view(value_type))
+            sent.append(parcels_by_shard(table, length, onward[0], desk))
+        return pa.Table.from_batches(sent)
+
+    forwarded = map_groups(with_desks(parcels, leg), ["desk"], forward, PARCELS)
+    return relayed(forwarded, onward, n_values, value_type)
+
+
+def with_desks(parcels: DataFrame, leg: Routing, load: float = 1) -> DataFrame:
+    """Add a ``desk`` that divides each destination's parcels into what one task can hold.
+
+    ``load`` is the number of tasks that the parcels for a single shard would fill.
+    """
+    desks = F.lit(max(math.ceil(leg.span * load), 1))
+    return parcels.withColumn("desk", F.col("shard") * desks + F.pmod(F.xxhash64("sender"), desks))
 
 
 def unpack_length(parcels: pa.Table, length: int, rows: int) -> np.ndarray:

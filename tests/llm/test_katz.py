@@ -4,6 +4,7 @@ import math
 import random
 import zlib
 from collections import Counter, defaultdict
+from dataclasses import replace
 from functools import cache
 
 import numpy as np
@@ -87,14 +88,15 @@ def corpus():
     return [" of the ".join([*some, prose(rng, 10)]) for some in phrases] + ODD_TEXTS * 2
 
 
-@pytest.mark.parametrize("order", [2, 3, 4])
-def test_scores_equal_the_textbook_recursion(spark, tmp_path, corpus, order):
-    train_katz(documents(spark, corpus), str(tmp_path / "a model"), order, sizes=SMALL_TASKS)
+@pytest.mark.parametrize(("order", "fan_out"), [(2, 4), (3, 2), (3, 1000), (4, 1000)])
+def test_scores_equal_the_textbook_recursion(spark, tmp_path, corpus, order, fan_out):
+    sizes = replace(SMALL_TASKS, fan_out=fan_out)
+    train_katz(documents(spark, corpus), str(tmp_path / "a model"), order, sizes=sizes)
     rng = random.Random(1)
     texts = [*corpus[30:], prose(rng, 20_000), "of the unheard of the " + corpus[0]]
     rows = [*enumerate(texts), (0, texts[0]), (None, "of")]
     model = load_katz(spark, str(tmp_path / "a model"))
-    found = score_texts(table(spark, "documents", rows), model, SMALL_TASKS)
+    found = score_texts(table(spark, "documents", rows), model, sizes)
     score = textbook_scorer(corpus, order)
     assert_same_rows(found, [(doc_id, *score(text)) for doc_id, text in rows], tolerance=1e-6)
 
@@ -121,6 +123,16 @@ def test_a_common_phrase_spreads_over_all_shards(spark, tmp_path):
     assert len(sizes) == model.shards and max(sizes) < 1.5 * np.mean(sizes)
 
 
+@pytest.mark.parametrize(("shards", "n_legs"), [(1, 1), (16, 1), (17, 2), (4000, 3)])
+def test_no_leg_branches_more_ways_than_allowed(shards, n_legs):
+    words = np.random.default_rng(0).integers(2, 10**6, (2, 50_000))
+    routing = ngram_arrays.Routing(shards, np.zeros(0, np.uint64))
+    stops = [leg.place(words)[0].tolist() for leg in routing.legs(16)]
+    assert len(stops) == n_legs and stops[-1] == routing.place(words)[0].tolist()
+    for starts, ends in zip([[0] * 50_000, *stops], stops):
+        assert max(Counter(start for start, _ in set(zip(starts, ends))).values()) <= 16
+
+
 def test_a_model_that_saw_nothing_scores_zero(spark, tmp_path):
     model = train_katz(documents(spark, []), str(tmp_path))
     assert_same_rows(score_texts(documents(spark, ["a b"]), model), [(0, 3, 0, 0.0, 0.0)])
