@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cohortmill.functions.constants import constant_array
 from cohortmill.llm.letters import fold_letters
-from cohortmill.llm.tasks import Batches, in_blocks, map_batches
+from cohortmill.llm.tasks import Batches, in_blocks, map_batches, small_batches
 from cohortmill.operators.bounded import collect_bounded
 from cohortmill.operators.joins import summary_join
 from cohortmill.sources.workspace import materialize
@@ -99,7 +99,8 @@ def fit_text_model(documents: DataFrame) -> TextModel:
         yield pa.record_batch({"cell": seen, "n": counts[seen]})
 
     partial = map_batches(labelled, count, "cell long, n long")
-    totals = partial.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    with small_batches(documents.sparkSession):
+        totals = partial.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros((len(languages), _BUCKETS), np.float32)
     counts.flat[totals["cell"].to_numpy()] = totals["n"].to_numpy()
     shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
@@ -139,7 +140,8 @@ def identify_languages(
     """
     names = constant_array([UNDETERMINED, *model.languages], "string")
     size = len(model.languages) + 1
-    rows = materialize(_own_evidence(_text_likelihoods(evidence, model, key), names, trust))
+    with small_batches(evidence.sparkSession):
+        rows = materialize(_own_evidence(_text_likelihoods(evidence, model, key), names, trust))
     posterior = F.zip_with("own", "prior", lambda own, prior: own * prior)
     known = (F.col("language") != UNDETERMINED) & F.col("has_letters")
     return (

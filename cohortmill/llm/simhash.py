@@ -10,7 +10,7 @@ from xxhash import xxh64_intdigest
 
 from cohortmill.functions.constants import constant_array
 from cohortmill.llm.components import connected_components
-from cohortmill.llm.tasks import Batches, map_batches
+from cohortmill.llm.tasks import Batches, map_batches, small_batches
 from cohortmill.operators.joins import lookup_join, summary_join
 from cohortmill.sources.workspace import materialize
 
@@ -33,7 +33,8 @@ def near_duplicate_texts(
 
     Equal fingerprints are merged first, so any number of copies costs as much as one text.
     """
-    prints = materialize(fingerprints(documents, shingle_words))
+    with small_batches(documents.sparkSession):
+        prints = materialize(fingerprints(documents, shingle_words))
     classes = materialize(
         prints.where(F.col("doc_id").isNotNull())
         .groupBy("fingerprint")

@@ -3,7 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from importlib import resources
 from weakref import WeakSet
 
@@ -20,6 +20,7 @@ from cohortmill.sources.workspace import shared_root, short_lived_scratch
 Batches = Iterator[pa.RecordBatch]
 
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
@@ -76,6 +77,14 @@ def passing_work(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Hand rows to Python in small Arrow batches during the actions of a block.
+
+    Texts fill Spark's default of 64 MiB, which the JVM and the worker then each hold for a task.
+    """
+    return temporary_settings(spark, _SMALL_BATCHES)
+
+
 def _ship_library(spark: SparkSession) -> None:
     """Make the library importable on executors that do not have it installed."""
     if spark.sparkContext in _supplied:

@@ -25,7 +25,14 @@ from pyspark.sql import functions as F
 
 from cohortmill.llm import files
 from cohortmill.llm.huffman import Code, code_lengths
-from cohortmill.llm.tasks import Batches, in_blocks, map_batches, offsets_of, passing_work
+from cohortmill.llm.tasks import (
+    Batches,
+    in_blocks,
+    map_batches,
+    offsets_of,
+    passing_work,
+    small_batches,
+)
 from cohortmill.llm.tokenizing import Encoder
 from cohortmill.operators.joins import lookup_join
 from cohortmill.operators.ordered import running_sum, scan_in_order
@@ -69,7 +76,7 @@ def write_token_files(
     n_ids = max(_load_encoder(definition).n_ids, end_id + 1)
     id_type = _id_type(n_ids)
 
-    with passing_work(spark):
+    with passing_work(spark), small_batches(spark):
         tokenised = _tokenised(documents, definition, end_id, id_type).withColumns(
             {"content": F.xxhash64("ids"), "copy": F.monotonically_increasing_id()}
         )
