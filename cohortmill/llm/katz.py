@@ -30,10 +30,10 @@ from cohortmill.llm import ngram_arrays as ngrams
 from cohortmill.llm import ngram_counts as counting
 from cohortmill.llm.ngram_arrays import BOUNDARY, Routing
 from cohortmill.llm.ngram_counts import TaskSizes
-from cohortmill.llm.tasks import Batches, map_batches, map_groups, offsets_of, passing_work
+from cohortmill.llm.tasks import Batches, map_batches, map_groups, offsets_of
 from cohortmill.session import parallelism
 from cohortmill.sources import storage
-from cohortmill.sources.parquet import read_parquet, write_parquet, write_partitioned
+from cohortmill.sources.parquet import read_parquet, write_parquet
 from cohortmill.sources.workspace import materialize, scratch_folder
 
 BASE_SMOOTHING = 0.1
@@ -129,7 +129,7 @@ def train_katz(
         raise ValueError("order must be at least 2, and max_discounted at least 1")
     spark = documents.sparkSession
     folder = files.new_folder(spark, folder)
-    with passing_work(spark):
+    with counting.parcel_work(spark):
         ranked = counting.rank_words(documents, sizes)
         words = spark.createDataFrame(pa.table({"rank": np.arange(len(ranked)), "hash": ranked}))
         write_parquet(words.coalesce(1), storage.join(folder, "ranked_words"))
@@ -138,7 +138,7 @@ def train_katz(
         routing = counting.plan_routing(blocks, order, sizes)
         legs = routing.legs(sizes.fan_out)
         counts = counting.count_ngrams(blocks, order, legs, max_discounted + 1)
-        counts = write_partitioned(counts, _counts(folder), ["shard"])
+        counts = counting.write_shards(counts, _counts(folder))
 
     tallies = np.zeros((order, max_discounted + 3), np.int64)
     sums = (F.sum(F.col("tally")[seen]) for seen in range(tallies.shape[1]))
@@ -150,9 +150,9 @@ def train_katz(
     model = KatzModel(folder, order, routing.shards, n_tokens, n_types, discounts, freed)
 
     for length in range(1, order):
-        with passing_work(spark):
+        with counting.parcel_work(spark):
             weights = _backoff_weights(spark, _open_tables(spark, model, length - 1), length, sizes)
-            write_partitioned(weights, _weights(model, length), ["shard"])
+            counting.write_shards(weights, _weights(model, length))
     storage.write_json(spark, storage.join(folder, "model.json"), asdict(model))
     return model
 
@@ -184,7 +184,7 @@ def score_texts(
     for number in range(passes):
         part = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(passes)) == number)
         folder = scratch_folder(spark)
-        with passing_work(spark):
+        with counting.parcel_work(spark):
             blocks = counting.token_blocks(part, ranked, sizes)
             scored.append(write_parquet(_score_blocks(blocks, tables, sizes), folder))
     return reduce(DataFrame.unionByName, scored)
@@ -217,15 +217,16 @@ def _backoff_weights(
     shared, model = spark.sparkContext.broadcast(tables), tables.model
     legs = tables.routing.legs(sizes.fan_out)
 
+    def by_context(shard: _Shard) -> np.ndarray:
+        longer = np.hstack([shard.counts(length + 1, frequent) for frequent in (False, True)])
+        below = shard.values(longer[:length])[0]
+        masses = np.stack([model.freed(length + 1, longer[-1]), below - model.freed(length, below)])
+        return ngrams.added_up(longer[1:-1], masses)
+
     def report(batches: Batches) -> Batches:
-        view = shared.value
         for number in (number for batch in batches for number in batch["id"].to_pylist()):
-            shard = _Shard(view, number)
-            longer = np.hstack([shard.counts(length + 1, frequent) for frequent in (False, True)])
-            below = shard.values(longer[:length])[0]
-            masses = [model.freed(length + 1, longer[-1]), below - model.freed(length, below)]
-            by_context = ngrams.added_up(longer[1:-1], np.stack(masses))
-            yield counting.parcels_by_shard(by_context, length, legs[0], number)
+            shard = _Shard(shared.value, number)
+            yield counting.parcels_by_shard(by_context(shard), length, legs[0], number)
 
     def weigh(received: pa.Table) -> pa.Table:
         shard, rows = _Shard(shared.value, received["shard"][0].as_py()), []

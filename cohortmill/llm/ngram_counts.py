@@ -1,6 +1,8 @@
 """Counting all n-grams of a corpus into a table that is partitioned by shard."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,9 +16,18 @@ from pyspark.sql import functions as F
 from cohortmill.llm import files
 from cohortmill.llm import ngram_arrays as ngrams
 from cohortmill.llm.ngram_arrays import BOUNDARY, NOTHING, Routing
-from cohortmill.llm.tasks import Batches, in_blocks, map_batches, map_groups
+from cohortmill.llm.tasks import (
+    Batches,
+    in_blocks,
+    map_batches,
+    map_groups,
+    passing_work,
+    small_batches,
+)
 from cohortmill.llm.word_ids import WordIds, hash_words
-from cohortmill.sources.workspace import materialize
+from cohortmill.session import temporary_settings
+from cohortmill.sources.parquet import write_parquet, write_partitioned
+from cohortmill.sources.workspace import materialize, scratch_folder
 
 MAX_RANKED_WORDS = 2**20
 MAX_FREQUENT_NGRAMS = 2**20
@@ -27,6 +38,10 @@ TABLE = "shard long, length long, frequent boolean, parcel binary"
 # An n-gram is frequent if it alone would fill this part of a shard.
 _FREQUENT_SHARE = 1 / 64
 
+# Parcels are compressed already, and a codec keeps buffers of their size outside the JVM's heap.
+_PARCEL_COMPRESSION = "uncompressed"
+_FEW_ROWS = {"spark.sql.parquet.columnarReaderBatchSize": "4"}
+
 
 @dataclass(frozen=True)
 class TaskSizes:
@@ -42,6 +57,16 @@ class TaskSizes:
     fan_out: int = 2048
 
 
+@contextmanager
+def parcel_work(spark: SparkSession) -> Iterator[None]:
+    """:func:`passing_work` on rows of megabytes, which are read and handed on a few at a time.
+
+    Spark's own batches hold thousands of rows, and so all the texts or parcels of a partition.
+    """
+    with passing_work(spark), small_batches(spark), temporary_settings(spark, _FEW_ROWS):
+        yield
+
+
 def rank_words(documents: DataFrame, sizes: TaskSizes) -> np.ndarray:
     """The hashes of the commonest words, most frequent first.
 
@@ -76,7 +101,10 @@ def token_blocks(documents: DataFrame, ranked_words: np.ndarray, sizes: TaskSize
 
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     blocks = map_batches(texts, encode, "doc_ids array<long>, n_tokens long, tokens binary")
-    return materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
+    blocks = blocks.withColumn("block", F.monotonically_increasing_id())
+    stored = write_parquet(blocks, scratch_folder(documents.sparkSession), _PARCEL_COMPRESSION)
+    word_ids.destroy()
+    return stored
 
 
 def total_tokens(blocks: DataFrame) -> int:
@@ -202,6 +230,11 @@ def table_row(received: pa.Table, length: int, frequent: bool, matrix: np.ndarra
     return {"shard": shard, "length": length, "frequent": frequent, "parcel": ngrams.pack(matrix)}
 
 
+def write_shards(table: DataFrame, folder: str) -> DataFrame:
+    """Store rows of ``TABLE`` with a partition for each shard, and return them as stored."""
+    return write_partitioned(table, folder, ["shard"], compression=_PARCEL_COMPRESSION)
+
+
 def read_shard(folder: str, shard: int) -> dict[tuple[int, bool], bytes]:
     """Within a task, the parcels of a stored table's partition, by ``length`` and ``frequent``."""
     file_system, path = files.resolve(folder)

@@ -46,6 +46,7 @@ def write_partitioned(
     *,
     keep_other_partitions: bool = False,
     gather: bool = False,
+    compression: str = COMPRESSION,
 ) -> DataFrame:
     """Write one subfolder per value of ``by``, and return all rows that the folder then holds.
 
@@ -60,6 +61,6 @@ def write_partitioned(
     rows = df.hint("rebalance", *by) if gather else df
     with temporary_settings(df.sparkSession, _KEEP_SMALL_TASKS if gather else {}):
         rows.write.option("partitionOverwriteMode", mode).parquet(
-            path, mode="overwrite", partitionBy=list(by), compression=COMPRESSION
+            path, mode="overwrite", partitionBy=list(by), compression=compression
         )
     return read_parquet(df.sparkSession, path, df.schema)

@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 from dataclasses import replace
@@ -9,11 +10,13 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from cohortmill.llm import ngram_arrays, queries
+from cohortmill.llm import katz, ngram_arrays, ngram_counts, queries
 from cohortmill.llm.katz import load_katz, score_texts, train_katz
 from cohortmill.llm.ngram_counts import TaskSizes
+from cohortmill.llm.tasks import map_batches
 from cohortmill.llm.word_ids import WordIds, hash_words
 from tests.comparing import assert_same_rows
 from tests.llm.building import ODD_TEXTS, plain_words, prose, stored_rows, table
@@ -140,6 +143,53 @@ def test_a_model_that_saw_nothing_scores_zero(spark, tmp_path):
         train_katz(documents(spark, []), str(tmp_path))
 
 
+def test_a_large_partition_reaches_its_task_in_small_batches(spark, tmp_path, monkeypatch):
+    def map_small_batches(df, function, schema):
+        def checked(batch):
+            if batch.nbytes > 3 * 2**20:
+                raise MemoryError(f"a batch of {batch.nbytes} bytes")
+            return batch
+
+        return map_batches(df, lambda batches: function(map(checked, batches)), schema)
+
+    monkeypatch.setattr(ngram_counts, "map_batches", map_small_batches)
+    text = "repeat(concat(repeat('a', 500), id, ' '), 100) AS text"
+    texts = spark.range(400, numPartitions=1).selectExpr("id AS doc_id", text)
+    scores = score_texts(texts, train_katz(texts, str(tmp_path), order=2), passes=1)
+    assert_same_rows(scores.select("doc_id", "n_known"), [(i, 101) for i in range(400)])
+
+
+def test_a_task_lets_go_of_one_shard_before_it_opens_the_next(spark, tmp_path, monkeypatch):
+    def map_without_leftovers(df, function, schema):
+        def traced(batches):
+            tracemalloc.start()
+            try:
+                for batch in function(batches):
+                    arrays = tracemalloc.DomainFilter(True, np.lib.tracemalloc_domain)
+                    traces = tracemalloc.take_snapshot().filter_traces([arrays]).traces
+                    if (held := sum(trace.size for trace in traces)) > batch.nbytes:
+                        raise MemoryError(f"{held} bytes are held after sending {batch.nbytes}")
+                    yield batch
+            finally:
+                tracemalloc.stop()
+
+        return map_batches(df, traced, schema)
+
+    monkeypatch.setattr(katz, "map_batches", map_without_leftovers)
+    text = " ".join(f"w{i}" for i in range(20_000))
+    assert train_katz(documents(spark, [text]), str(tmp_path), order=2).n_types == 20_001
+
+
+def test_stored_parcels_are_not_compressed_a_second_time(spark, tmp_path):
+    texts = documents(spark, ["a b a c", "b b"])
+    train_katz(texts, str(tmp_path), order=2)
+    blocks = ngram_counts.token_blocks(texts, np.zeros(0, np.int64), SMALL_TASKS)
+    stored = [*map(str, tmp_path.glob("*/shard=*/*.parquet")), *blocks.inputFiles()]
+    groups = [group for file in stored for group in pq.read_metadata(file).to_dict()["row_groups"]]
+    codecs = {column["compression"] for group in groups for column in group["columns"]}
+    assert codecs == {"UNCOMPRESSED"}
+
+
 def test_the_query_beats_single_words_on_held_out_documents(spark, small_tables):
     texts = {row[0]: row[1] for row in stored_rows(small_tables, "documents")}
     held_out = {doc_id for doc_id in texts if zlib.crc32(str(doc_id).encode()) % 10 == 0}
